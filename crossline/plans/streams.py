@@ -11,7 +11,7 @@ from crossline.operators.bars import newest_time
 from crossline.schemas import RUN_KEY
 from crossline.sources.quote_client import Provider
 from crossline.sources.quotes import ANSWERS
-from crossline.sources.tables import read_table, table_path
+from crossline.sources.tables import read_parquet, read_table, table_path
 from crossline.sources.workspace import scratch_folder
 from crossline.streaming.bars import LiveSignals, RevisedSignals, StatusBoard, WatchlistAlerts
 from crossline.streaming.live_job import LiveJob
@@ -85,7 +85,7 @@ def live_quote_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = newest_time(read_table(spark, data_dir, "quote_payloads"), "run_at")
     delivery = poller.poll(datetime.fromisoformat(newest) if newest else utc_now())
     refresh.catch_up()
-    answers = spark.read.schema(ANSWERS).parquet(delivery).drop("body")
+    answers = read_parquet(spark, delivery, ANSWERS).drop("body")
     return answers.join(read_ticker_report(spark, refresh.settings), list(RUN_KEY))
 
 

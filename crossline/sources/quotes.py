@@ -17,6 +17,7 @@ from crossline.schemas import RUN_KEY
 from crossline.settings import SettingsError, require_positive, require_text
 from crossline.sources import quote_client
 from crossline.sources.quote_client import Provider
+from crossline.sources.tables import read_parquet
 
 ANSWERS = "run_at TIMESTAMP_NTZ, ticker STRING, attempts INT, body STRING, error STRING"
 
@@ -56,7 +57,7 @@ def fetch_quotes(requests: DataFrame, provider: Provider) -> DataFrame:
 
 def _recorded_answers(spark: SparkSession, provider: Provider) -> DataFrame:
     """Per run and ticker, the recorded answers in order, as far as the attempts can reach."""
-    payloads = spark.read.schema(schemas.QUOTE_PAYLOADS).parquet(provider.location)
+    payloads = read_parquet(spark, provider.location, schemas.QUOTE_PAYLOADS)
     reachable = top_per_key(payloads, RUN_KEY, [F.asc("request_id")], provider.attempts, "attempt")
     in_order = F.sort_array(F.collect_list(F.struct("attempt", "body", "error")))
     return reachable.groupBy(*RUN_KEY).agg(in_order.alias("recorded"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from crossline.operators.skew import last_per_key
 from crossline.settings import SettingsError, require_text
 from crossline.sources.files import Folder
-from crossline.sources.tables import write_counted
+from crossline.sources.tables import no_rows, write_counted
 
 MAX_UPSERT_FOLDERS = 24
 
@@ -63,10 +63,10 @@ class Version:
         return newest.unionByName(unchanged)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, table.schema)
         locations = [f"{self._location}/{folder}" for folder in folders]
-        rows = self._spark.read.schema(table.schema).parquet(*locations)
-        # A limit of 0 tells Catalyst that the table is empty, so it drops the joins against it.
-        return rows if locations else rows.limit(0)
+        return self._spark.read.schema(table.schema).parquet(*locations)
 
 
 class Draft(Version):

@@ -9,6 +9,16 @@ from crossline.functions.times import run_stamp
 from crossline.schemas import INPUT_TABLES
 
 
+def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A Parquet table with the given schema; nothing is inferred."""
+    return spark.read.schema(schema).parquet(location)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Catalyst knows to be empty, so that it drops the joins against it."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of an input table in a folder of tables."""
     return f"{data_dir}/{name}.parquet"
@@ -16,7 +26,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables in :data:`crossline.schemas.INPUT_TABLES`."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:
@@ -53,4 +63,4 @@ def replace_runs(frame: DataFrame, location: str, run_time: str = "run_at") -> N
 
 def read_runs(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """All runs of a table that :func:`replace_runs` wrote."""
-    return spark.read.schema(f"{schema}, run STRING").parquet(location).drop("run")
+    return read_parquet(spark, location, f"{schema}, run STRING").drop("run")

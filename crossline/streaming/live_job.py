@@ -12,6 +12,7 @@ from crossline.functions.times import time_literal
 from crossline.settings import require_text
 from crossline.sources.files import Folder
 from crossline.sources.table_set import Draft, TableSet
+from crossline.sources.tables import no_rows
 
 
 class LiveJob(ABC):
@@ -106,7 +107,7 @@ class ClockedJob(TableJob):
     def finish(self) -> None:
         with self.tables.update() as draft:
             draft.keep_settings(**self._settings)
-            nothing = self.spark.read.schema(self.input_schema).parquet().limit(0)
+            nothing = no_rows(self.spark, self.input_schema)
             self._move_clock(nothing, draft, self.all_final_at(draft))
 
     @abstractmethod

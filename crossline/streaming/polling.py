@@ -16,6 +16,7 @@ from crossline.settings import require_text
 from crossline.sources.files import Folder
 from crossline.sources.quote_client import Provider
 from crossline.sources.quotes import fetch_quotes
+from crossline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class QuotePoller:
         """Deliver the run that starts at ``run_at`` (UTC), unless it is there; return its location."""
         name = f"run-{run_at:%Y-%m-%d_%H-%M-%S}"
         if not self._inbox.has(name):
-            lists = self._spark.read.schema(schemas.WATCHLISTS).parquet(self._watchlists)
+            lists = read_parquet(self._spark, self._watchlists, schemas.WATCHLISTS)
             requests = watched_tickers(lists).withColumn("run_at", time_literal(run_at))
             draft = f"_{name}-{uuid4().hex[:8]}"
             fetch_quotes(requests, self._provider).write.parquet(self._inbox.path(draft))
