@@ -55,7 +55,7 @@ def missing_bars(
     """
     slots = _numbered_slots(sessions, interval_minutes)
     series = bar_series(bars)
-    filled = series.regroup(series.frame.join(slots, "datetime"), series.keys, series.order)
+    filled = series.regroup(series.keys, series.order, lambda rows: rows.join(slots, "datetime"))
     missing_count = F.col("slot_no") - F.col("previous_no") - 1
     return (
         filled.with_previous(previous_no="slot_no", first_missing="next_slot")

@@ -11,13 +11,7 @@ from crossline.functions.crossing import BUY, SELL, Average, is_alert
 from crossline.functions.prices import from_units
 from crossline.operators.averages import later_units, with_averages, with_later_closes
 from crossline.operators.bars import bar_series
-from crossline.operators.series import (
-    Running,
-    running_count,
-    running_last,
-    running_max,
-    running_sum,
-)
+from crossline.operators.running import Running, running_count, running_last, running_max, running_sum
 from crossline.operators.signals import label
 from crossline.settings import HORIZONS, PERIOD
 

@@ -10,13 +10,13 @@ from crossline.functions.prices import from_units, mean_price, to_units
 from crossline.functions.times import minutes, period_start
 from crossline.operators.asof import asof_join
 from crossline.operators.averages import with_averages
-from crossline.operators.bars import bar_series
-from crossline.operators.signals import alerts
-from crossline.operators.trades import TRADE_ORDER, distinct_trades
+from crossline.operators.bars import time_order, usable_bars
+from crossline.operators.series import Series
+from crossline.operators.signals import label
+from crossline.operators.skew import find_hot_keys
+from crossline.operators.trades import TRADE_ORDER, trade_series
 from crossline.settings import INTERVAL_MINUTES, PERIOD
 
-_KNOWN_ORDER = ("known_at", "bar_id")
-
 
 def first_trades_after_alerts(
     bars: DataFrame,
@@ -29,26 +29,15 @@ def first_trades_after_alerts(
 
     The trade's columns are null if there is none within ``patience_minutes``.
     """
-    alert_columns = ["bar_id", "ticker", "datetime", "status", "close"]
-    known = alerts(bars, period).select(
-        *alert_columns, (F.col("datetime") + minutes(interval_minutes)).alias("known_at")
-    )
-    matched = asof_join(
-        known,
-        _trades(ticks),
-        ["ticker"],
-        _KNOWN_ORDER,
-        TRADE_ORDER,
-        "trade",
-        forward=True,
-        sized_like=_all_tickers(bars, ticks),
-    )
-    trade = F.col("trade")
+    bar_series, trades = _split_alike(bars, ticks)
+    alerts = _by_known_time(label(bar_series, Average(period)).where(is_alert()), interval_minutes)
+    matched = asof_join(alerts, trades, ["seq", "ts", "price"], forward=True)
+    trade = F.col("match")
     in_time = trade["ts"] < F.col("known_at") + minutes(patience_minutes)
     rise = to_units(trade["price"]) - to_units(F.col("close"))
     slippage = from_units(F.when(F.col("status") == BUY, rise).otherwise(-rise))
-    return matched.withColumn("trade", F.when(in_time, trade)).select(
-        *alert_columns, "trade.seq", "trade.ts", "trade.price", slippage.alias("slippage")
+    return matched.withColumn("match", F.when(in_time, trade)).select(
+        "bar_id", "ticker", "datetime", "status", "close", "match.*", slippage.alias("slippage")
     )
 
 
@@ -63,29 +52,19 @@ def intrabar_crosses(
     ``trial_mms`` averages the trade's price with the closes of the bars that had ended by then.
     """
     average = Average(period)
+    bar_series, trades = _split_alike(bars, ticks)
     averaged = with_averages(
-        bar_series(bars),
+        bar_series,
         [average],
         neighbours=lambda window: {"oldest": F.lag("units", period - 1, 0).over(window)},
     )
-    bases = averaged.frame.select(
-        "ticker",
-        (F.col("datetime") + minutes(interval_minutes)).alias("known_at"),
-        "bar_id",
+    next_window = [
         average.gap.alias("gap"),
         (average.total - F.col("oldest")).alias("staying_total"),
         F.least(average.count + 1, F.lit(period)).alias("next_count"),
-    )
-    trials = asof_join(
-        _trades(ticks),
-        bases,
-        ["ticker"],
-        TRADE_ORDER,
-        _KNOWN_ORDER,
-        "base",
-        sized_like=_all_tickers(bars, ticks),
-    )
-    base, units = F.col("base"), F.col("units")
+    ]
+    trials = asof_join(trades, _by_known_time(averaged, interval_minutes), next_window)
+    base, units = F.col("match"), F.col("units")
     total = base["staying_total"] + units
     trial_mms = mean_price(total, base["next_count"]).alias("trial_mms")
     return (
@@ -99,9 +78,13 @@ def intrabar_crosses(
     )
 
 
-def _trades(ticks: DataFrame) -> DataFrame:
-    return distinct_trades(ticks.select("ticker", *TRADE_ORDER, "price"))
+def _split_alike(bars: DataFrame, ticks: DataFrame) -> tuple[Series, Series]:
+    hot = find_hot_keys(bars.select("ticker").union(ticks.select("ticker")), ["ticker"])
+    trades = trade_series(ticks.select("ticker", *TRADE_ORDER, "price"), hot)
+    return Series.split(usable_bars(bars), ["ticker"], time_order(bars), hot), trades
 
 
-def _all_tickers(bars: DataFrame, ticks: DataFrame) -> DataFrame:
-    return bars.select("ticker").unionByName(ticks.select("ticker"))
+def _by_known_time(bars: Series, interval_minutes: int) -> Series:
+    """Order bars by ``known_at``, their end, which is when their close becomes known."""
+    ended = bars.with_columns(known_at=F.col("datetime") + minutes(interval_minutes))
+    return ended.regroup(bars.keys, ["known_at", "bar_id"])

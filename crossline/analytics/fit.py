@@ -12,7 +12,7 @@ from crossline.functions.metrics import mae, rmse
 from crossline.functions.prices import from_units, mean_price
 from crossline.operators.averages import later_units, with_averages, with_later_closes
 from crossline.operators.bars import bar_series
-from crossline.operators.series import running_count
+from crossline.operators.running import running_count
 from crossline.settings import HORIZONS, PERIOD
 
 

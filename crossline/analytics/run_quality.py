@@ -10,7 +10,8 @@ from crossline.functions.metrics import mae, rmse, status_counts
 from crossline.functions.times import market_time
 from crossline.operators.bars import is_last_at_its_time
 from crossline.operators.runs import answer_report, final_answers, label_runs
-from crossline.operators.series import Series, running_count
+from crossline.operators.running import running_count
+from crossline.operators.series import Series
 from crossline.operators.skew import salted_join
 from crossline.schemas import BAR_KEY, RUN_KEY
 from crossline.settings import PERIOD

@@ -18,6 +18,11 @@ def time_literal(value: datetime | str | None) -> Column:
     return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
 
 
+def microsecond() -> Column:
+    """The smallest interval between two times."""
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def minutes(count: int) -> Column:
     """A fixed-length interval of ``count`` minutes."""
     return F.expr(f"INTERVAL '{int(count)}' MINUTE")
@@ -38,7 +43,7 @@ def epoch_to_datetime(seconds: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 (BIGINT) of a UTC clock time."""
-    return F.call_function("div", time - time_literal(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", time - time_literal(_EPOCH), microsecond())
 
 
 def epoch_periods(time: Column, length_minutes: int) -> Column:
@@ -46,6 +51,16 @@ def epoch_periods(time: Column, length_minutes: int) -> Column:
     return F.call_function("div", time - time_literal(_EPOCH), minutes(length_minutes))
 
 
+def as_instant(utc_time: Column) -> Column:
+    """A UTC clock time as a ``TIMESTAMP``, the only type that can carry a watermark."""
+    return F.timestamp_micros(epoch_micros(utc_time))
+
+
+def as_utc(instant: Column) -> Column:
+    """The inverse of :func:`as_instant`."""
+    return time_literal(_EPOCH) + F.unix_micros(instant) * microsecond()
+
+
 def period_start(time: Column | str, length_minutes: int) -> Column:
     """Start of the left-closed, epoch-aligned period that holds ``time``.
 

@@ -101,10 +101,7 @@ def run_analysis(
     with cached(final_answers(wanted, settings.array_field)) as answers:
         report = answer_report(answers)
         summaries = _summarise(report, settings)
-        # Ranges of whole payloads serve the windows and the files' order alike, so the bars
-        # themselves are never shuffled.
-        in_file_order = answers.repartitionByRange(*RUN_KEY)
-        write_snapshots(_snapshot_rows(in_file_order, settings), settings.output)
+        write_snapshots(_snapshot_rows(answers, settings), settings.output)
         replace_runs(report, settings.report_location)
     for summary in summaries:
         _log(summary, settings)
@@ -123,17 +120,16 @@ def read_ticker_report(spark: SparkSession, settings: AnalysisSettings) -> DataF
 
 
 def _snapshot_rows(answers: DataFrame, settings: AnalysisSettings) -> DataFrame:
-    period = settings.period
-
-    def named_and_sorted(labelled: DataFrame) -> DataFrame:
-        named = labelled.withColumn(FILE_NAME, snapshot_name(F.col("run_at"), settings.name_prefix))
-        return named.sortWithinPartitions(FILE_NAME, "ticker", *PAYLOAD_ORDER)
-
+    named = answers.withColumn(FILE_NAME, snapshot_name(F.col("run_at"), settings.name_prefix))
+    # Ranges of whole payloads serve the windows and the files' order alike, so the bars are sorted
+    # once and never shuffled one by one.
+    ranges = named.repartitionByRange(FILE_NAME, "ticker")
+    average = Average(settings.period, min_periods=settings.period if settings.compact else 1)
+    labelled = label_runs(ranges, average, mark_last=not settings.compact, run=FILE_NAME)
+    rows = labelled.sortWithinPartitions(FILE_NAME, "ticker", *PAYLOAD_ORDER)
     if settings.compact:
-        last_bars = label_runs(answers, Average(period, period)).where(F.isnull("next_time"))
-        return compact_alerts(named_and_sorted(last_bars), period, keep=[FILE_NAME])
-    labelled = label_runs(answers, Average(period), mark_last=True)
-    return named_and_sorted(labelled).select(FILE_NAME, *SIGNAL_COLUMNS)
+        return compact_alerts(rows.where(F.isnull("next_time")), settings.period, keep=[FILE_NAME])
+    return rows.select(FILE_NAME, *SIGNAL_COLUMNS)
 
 
 def _summarise(report: DataFrame, settings: AnalysisSettings) -> list[RunSummary]:

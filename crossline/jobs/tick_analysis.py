@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossline import schemas
-from crossline.operators.signals import signals
+from crossline.functions.crossing import Average
+from crossline.operators.series import Series
+from crossline.operators.signals import label
 from crossline.operators.trades import is_trade, resample_ohlcv
 from crossline.settings import INTERVAL_MINUTES, PERIOD
 from crossline.sources.table_set import Table, TableSet
-from crossline.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,10 @@ def run_tick_analysis(
     """
     tables = TableSet(ticks.sparkSession, output)
     reason = F.when(F.isnull("ts"), "missing_time").otherwise("invalid_price")
-    with tables.update() as draft, cached(resample_ohlcv(ticks, interval_minutes)) as bars:
-        stored = draft.replace(SIGNALS, signals(bars, period))
+    # However busy a ticker is, it has one bar per interval.
+    bars = Series.bounded(resample_ohlcv(ticks, interval_minutes), ["ticker"], ["datetime"])
+    with tables.update() as draft:
+        stored = draft.replace(SIGNALS, label(bars, Average(period), mark_last=True).frame)
         draft.replace(QUARANTINE, ticks.where(~is_trade()).withColumn("reason", reason))
     log.info("rows written to %s: %s", output, draft.written)
     return stored

@@ -12,6 +12,7 @@ from crossline.functions.crossing import Average
 from crossline.functions.times import time_literal
 from crossline.operators.bars import is_usable_bar, newest_loaded, newest_time, usable_bars
 from crossline.operators.revisions import revised_versions
+from crossline.operators.runs import final_answers, run_bars
 from crossline.operators.signals import label
 from crossline.operators.skew import last_per_key
 from crossline.operators.updates import as_archived, relabel, winning_updates
@@ -51,7 +52,7 @@ class BarStore:
         """Merge one delivery; neither the order of deliveries nor repeating one matters."""
         action = F.when(F.col("old.merge_action") != "inserted", "replaced").otherwise("inserted")
         with self.tables.update() as draft:
-            winners = winning_updates(draft.read(self.BARS), updates)
+            winners = winning_updates(draft.read_days_of(self.BARS, updates), updates)
             draft.add(self.BARS, winners.withColumn("merge_action", action))
             draft.add(self.QUARANTINE, self._unusable(updates, "bar_updates", "update_id"))
         log.info("merged %s", draft.written)
@@ -124,8 +125,8 @@ class RevisionStore:
                 if not payloads.where(~is_newer).select("run_at").subtract(added).isEmpty():
                     raise ValueError(f"a run before {newest} was never added; rebuild the versions")
                 payloads = payloads.where(is_newer)
-            open_versions = draft.read(self.VERSIONS).where(F.isnull("valid_to"))
-            draft.add(self.VERSIONS, revised_versions(open_versions, payloads))
+            stored = draft.read_days_of(self.VERSIONS, run_bars(final_answers(payloads)))
+            draft.add(self.VERSIONS, revised_versions(stored.where(F.isnull("valid_to")), payloads))
             draft.replace(self.RUNS, added.union(payloads.select("run_at")).distinct())
 
     def read(self) -> DataFrame:

@@ -15,9 +15,11 @@ from crossline.functions.crossing import HOLD, Average
 from crossline.functions.prices import is_finite
 from crossline.operators.averages import attach_averages
 from crossline.operators.bars import bar_series
-from crossline.operators.series import Series
+from crossline.operators.signals import signals
+from crossline.operators.skew import salted_join
 from crossline.settings import PERIOD
 from crossline.sources.table_set import Table, TableSet
+from crossline.sources.workspace import stage
 
 PROFILES = Table(
     "profiles", "ticker STRING, usual_surprise DOUBLE, usual_volume DOUBLE, volume_spread DOUBLE"
@@ -32,7 +34,7 @@ _USUAL_SURPRISE_BOUNDS = (0.01, 0.1)
 _VOLUME_SPREAD_BOUNDS = (0.5, 1.25)
 
 
-def observe_quotes(bars: DataFrame, period: int = PERIOD) -> Series:
+def observe_quotes(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     """The usable bars with ``expected_close``, ``surprise`` (a log ratio) and ``raises_alert``."""
     average = Average(period)
     close, votes = F.col("close"), F.col("votes")
@@ -52,20 +54,20 @@ def observe_quotes(bars: DataFrame, period: int = PERIOD) -> Series:
         expected_close=middle,
         surprise=F.least(*map(distance_from, (middle, upper_middle, F.col("last_close")))),
         raises_alert=average.status != HOLD,
-    )
+    ).frame
 
 
-def learn_profiles(observed: Series) -> DataFrame:
+def learn_profiles(observed: DataFrame) -> DataFrame:
     """Per ticker, the surprise that nine in ten quotes stay under, and its usual log volume."""
     quartiles = F.percentile_approx(_log_volume(), [0.25, 0.5, 0.75], 200)
-    return observed.frame.groupBy("ticker").agg(
+    return observed.groupBy("ticker").agg(
         _within(F.percentile_approx("surprise", 0.9, 200), _USUAL_SURPRISE_BOUNDS).alias("usual_surprise"),
         quartiles[1].alias("usual_volume"),
         _within(quartiles[2] - quartiles[0], _VOLUME_SPREAD_BOUNDS).alias("volume_spread"),
     )
 
 
-def flag_quotes(observed: Series, profiles: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
+def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
     """The quotes that are impossible, or over ``max_score`` times as far off as is usual.
 
     A ticker without a profile is judged by the widest bounds. ``raises_alert`` tells whether the
@@ -84,7 +86,7 @@ def flag_quotes(observed: Series, profiles: DataFrame, max_score: float = MAX_SC
         .when(F.col("volume_score") > max_score, "volume_spike")
     )
     return (
-        observed.join(profiles, "left")
+        salted_join(observed, profiles, ["ticker"], spread_by="bar_id", how="left")
         .withColumns(scores)
         .select(
             *["bar_id", "ticker", "datetime", "close", "expected_close", "volume", *scores],
@@ -103,9 +105,21 @@ def detect_bad_quotes(bars: DataFrame, model_path: str, period: int = PERIOD) ->
     return flag_quotes(observed, profiles)
 
 
-def without_wrong_prices(bars: DataFrame, flagged: DataFrame) -> DataFrame:
-    """``bars`` less those whose close was flagged; a wrong volume does not affect signals."""
-    return bars.join(flagged.where(F.col("reason").isin(*WRONG_PRICE_REASONS)), "bar_id", "left_anti")
+def distorted_signals(bars: DataFrame, flagged: DataFrame, period: int = PERIOD) -> DataFrame:
+    """The bars whose ``status`` differs from ``screened_status``, that without the wrong prices.
+
+    A wrong close stays in the average for a whole period, so it both raises false alerts and hides
+    real ones. A wrong bar itself has no screened status, and is listed if it is an alert.
+    """
+    wrong = stage(flagged.where(F.col("reason").isin(*WRONG_PRICE_REASONS)), "wrong-prices")
+    affected = salted_join(bars, wrong.select("ticker").distinct(), ["ticker"], spread_by="bar_id")
+    as_quoted = signals(affected, period, mark_last=False)
+    screened = signals(affected.join(wrong, "bar_id", "left_anti"), period, mark_last=False)
+    return (
+        as_quoted.select("bar_id", "ticker", "datetime", "close", "status")
+        .join(screened.select("bar_id", F.col("status").alias("screened_status")), "bar_id", "left")
+        .where(F.col("status") != F.coalesce("screened_status", F.lit(HOLD)))
+    )
 
 
 def _price(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""As-of join: match each row with the nearest row in time of another table."""
+"""As-of join: match each row with the nearest row in time of another series."""
 
 from __future__ import annotations
 
@@ -8,40 +8,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossline.functions.times import epoch_micros
-from crossline.operators.series import Series, running_last
+from crossline.operators.running import running_last
+from crossline.operators.series import Series
+
+_MERGED_ORDER = ("_time", "_is_left", "_tie")
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_order: tuple[str, str],
-    right_order: tuple[str, str],
-    match: str,
-    *,
-    forward: bool = False,
-    sized_like: DataFrame | None = None,
+    left: Series, right: Series, columns: Sequence[str | Column], forward: bool = False
 ) -> DataFrame:
     """Add to each ``left`` row the struct ``match``: the last ``right`` row at or before its time.
 
-    With ``forward`` it is the first row at or after its time. It is null if the key has no such
-    row. Each order names a time column and an integer column that breaks ties.
+    With ``forward`` it is the first row at or after its time. ``match`` holds the given ``columns``
+    of that row, and is null if the key has no such row. Both series must be split by the same hot
+    keys, and ordered by a time and an integer that breaks ties.
 
-    Both sides are merged into one ordered series and the latest right row is carried along it, so
-    the work is linear however many rows a key or an instant has. ``sized_like`` is that of
-    :meth:`Series.of <crossline.operators.series.Series.of>`.
+    The two are merged into one series and the latest right row is carried along it, so the work is
+    linear however many rows a key or an instant has.
     """
 
-    def place(order: tuple[str, str], side: int) -> dict[str, Column]:
-        time, tie = F.col(order[0]), F.col(order[1])
+    def placed(series: Series, is_left: bool, *kept: str | Column) -> Series:
+        time, tie = map(F.col, series.order)
         if forward:
             time, tie = -epoch_micros(time), F.bitwise_not(tie)
-        return {"_time": time, "_side": F.lit(side), "_tie": tie}
-
-    order = ["_time", "_side", "_tie"]
-    values = F.struct(*[name for name in right.columns if name not in keys])
-    offers = right.withColumns(place(right_order, 0)).select(*keys, *order, values.alias("_offer"))
-    merged = left.withColumns(place(left_order, 1)).unionByName(offers, allowMissingColumns=True)
-    series = Series.of(merged, keys, order, sized_like)
-    carried = series.running(**{match: running_last(F.col("_offer"))}).frame
-    return carried.where(F.col("_side") == 1).select(*left.columns, match)
+        place = [part.alias(name) for part, name in zip((time, F.lit(is_left), tie), _MERGED_ORDER)]
+        return series.regroup(series.keys, _MERGED_ORDER, lambda rows: rows.select(*kept, *place))
+
+    offers = placed(right, False, *right.keys, F.struct(*columns).alias("_offer"))
+    merged = placed(left, True, "*").union(offers).running(match=running_last(F.col("_offer")))
+    return merged.frame.where("_is_left").drop("_offer", *_MERGED_ORDER)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from crossline.functions.crossing import Average
 from crossline.functions.prices import from_units, to_units
-from crossline.operators.series import Series, running_count, running_last, running_sum
+from crossline.operators.running import Running, running_count, running_last, running_sum
+from crossline.operators.series import Series
 from crossline.settings import SettingsError
 
 Neighbours = Callable[[WindowSpec], Mapping[str, Column]]
@@ -91,8 +92,7 @@ def with_own_average(series: Series, average: Average) -> DataFrame:
     summed = F.col("_summed")
     numbered = (
         series.with_columns(units=to_units(F.col("close"), average.decimals))
-        .with_previous(previous_units="units")
-        .running(_seen=running_count(), _summed=running_sum(units.cast("decimal(19, 0)")))
+        .running(**_position_and_previous(), _summed=running_sum(units.cast("decimal(19, 0)")))
         .with_columns(_phase=F.col("_seen") % F.col(average.period))
     )
 
@@ -105,12 +105,12 @@ def with_own_average(series: Series, average: Average) -> DataFrame:
             }
         )
 
-    phases = numbered.regroup(numbered.frame, [*series.keys, "_phase"], ["_seen"])
+    phases = numbered.regroup([*series.keys, "_phase"], ["_seen"])
     return phases.rolling(attach, before=1, after=1).frame
 
 
 def with_exponential_average(series: Series, period: int) -> Series:
-    """Attach ``ema``, the exponential average of the close, and ``ema_gap``, close minus ``ema``.
+    """Attach the exponential average ``ema``, ``ema_gap`` (close minus it) and the previous gap.
 
     With ``decay = 1 - 2 / (period + 1)`` the gap follows ``gap = decay * (previous gap + move)``,
     which is a weighted running sum of price moves. The weights grow without limit, so the sum
@@ -127,9 +127,8 @@ def with_exponential_average(series: Series, period: int) -> Series:
 
     moves = (
         series.with_columns(units=to_units(F.col("close")))
-        .with_previous(previous_units="units")
+        .running(**_position_and_previous())
         .with_columns(_move=from_units(units - F.coalesce("previous_units", units)))
-        .running(_seen=running_count())
     )
     in_block = (
         Window.partitionBy(*series.keys, index - offset)
@@ -144,5 +143,15 @@ def with_exponential_average(series: Series, period: int) -> Series:
         moves.with_columns(_weighted=weighted)
         .running(_inherited=block_end)
         .with_columns(ema_gap=own_gap + inherited)
-        .with_columns(ema=from_units(units) - F.col("ema_gap"))
+        .with_columns(
+            ema=from_units(units) - F.col("ema_gap"),
+            previous_ema_gap=F.col("ema_gap") / decay - F.col("_move"),
+        )
     )
+
+
+def _position_and_previous() -> dict[str, Running]:
+    return {
+        "_seen": running_count(),
+        "previous_units": running_last(F.col("units"), include_current=False),
+    }

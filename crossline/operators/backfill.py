@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from crossline.functions.crossing import HOLD, Average, closing_status, crossing, is_alert
+from crossline.functions.crossing import Average, closing_status, crossing, is_alert
 from crossline.functions.prices import mean_price
 from crossline.functions.times import days, epoch_periods
 from crossline.operators.averages import attach_averages
 from crossline.operators.bars import bar_series
-from crossline.operators.series import running_count
+from crossline.operators.running import running_count
 from crossline.settings import LOOKBACK_DAYS, PERIOD, require_positive
 
 _JOIN_BUCKET_MINUTES = 240
@@ -115,24 +115,30 @@ def _runs_within(roles: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _label_opening(units: Column) -> Column:
     """Fold the closes of a filling window into its ``total``, ``count``, ``alerts`` and ``status``."""
-    start = F.struct(
-        F.lit(0).cast("long").alias("total"),
-        F.lit(0).alias("count"),
-        F.lit(None).cast("long").alias("gap"),
-        F.lit(0).alias("alerts"),
-        F.lit(HOLD).alias("status"),
-    )
+    zero = F.lit(0).cast("long")
+    start = _record(total=zero, count=zero, side=F.lit(0.0), previous_side=F.lit(0.0), alerts=zero)
+
+    def counting_the_last(so_far: Column) -> Column:
+        side = so_far["side"]
+        return so_far["alerts"] + ((side != so_far["previous_side"]) & (side != 0)).cast("long")
 
     def step(so_far: Column, close: Column) -> Column:
-        total, count = so_far["total"] + close, so_far["count"] + 1
-        gap = close * count - total
-        status = crossing(gap, so_far["gap"])
-        return F.struct(
-            total.alias("total"),
-            count.alias("count"),
-            gap.alias("gap"),
-            (so_far["alerts"] + (status != HOLD).cast("int")).alias("alerts"),
-            status.alias("status"),
+        return _record(
+            total=so_far["total"] + close,
+            count=so_far["count"] + 1,
+            side=F.signum(close * so_far["count"] - so_far["total"]),
+            previous_side=so_far["side"],
+            alerts=counting_the_last(so_far),
+        )
+
+    def finish(whole: Column) -> Column:
+        status = crossing(whole["side"], whole["previous_side"])
+        return _record(
+            total=whole["total"], count=whole["count"], alerts=counting_the_last(whole), status=status
         )
 
-    return F.aggregate(units, start, step)
+    return F.aggregate(units, start, step, finish)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from crossline.settings import LOOKBACK_DAYS, require_positive
 
 ARRIVAL_ORDER = ("received_at", "update_id")
 
+_MAX_SKIPPED_GAPS = 8
+
 
 def normalize_bars(frame: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
     """Rename a source's columns and keep the seven bar columns in their declared types."""
@@ -83,6 +88,25 @@ def newest_time(frame: DataFrame, column: str = "datetime") -> str | None:
     return time_span(frame, column)[1]
 
 
+def on_days_of(bars: DataFrame) -> Column:
+    """A filter that keeps at least the UTC days on which ``bars`` has a row.
+
+    It is a few constant ranges, cut at the widest gaps, so it reaches the scan and one stray date
+    does not make it useless. The calendar bounds the number of days that are fetched for it.
+    """
+    found = bars.select(F.unix_date(F.to_date("datetime"))).dropna().distinct().collect()
+    numbers = sorted(number for number, in found)
+    if not numbers:
+        return F.lit(False)
+    gaps = [(before + 1, after) for before, after in pairwise(numbers) if after > before + 1]
+    widest = heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [numbers[0], *chain.from_iterable(sorted(widest)), numbers[-1] + 1]
+    midnights = [F.date_from_unix_date(F.lit(edge)).cast("timestamp_ntz") for edge in edges]
+    time = F.col("datetime")
+    ranges = zip(midnights[::2], midnights[1::2])
+    return reduce(or_, [(time >= start) & (time < end) for start, end in ranges])
+
+
 def lookback(
     bars: DataFrame, lookback_days: int = LOOKBACK_DAYS, as_of: datetime | str | None = None
 ) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.functions.times import minutes
 from crossline.operators.asof import asof_join
-from crossline.operators.series import Series, running_count
+from crossline.operators.running import running_count, running_last
+from crossline.operators.series import Series
 from crossline.operators.skew import salted_join
 from crossline.settings import require_positive
 from crossline.sources.workspace import stage
@@ -34,14 +35,10 @@ def apply_cooldown(alerts: Series, columns: Sequence[str], quiet_minutes: int =
     """
     require_positive(quiet_minutes=quiet_minutes)
     quiet = minutes(quiet_minutes)
-
-    def mark_starts(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        too_soon = F.col("datetime") < F.lag("datetime").over(window) + quiet
-        return frame.withColumn("_starts", ~F.coalesce(too_soon, F.lit(False)))
-
-    numbered = alerts.rolling(mark_starts, before=1).running(
-        _position=running_count(), _burst=running_count(F.col("_starts"))
-    )
+    time = F.col("datetime")
+    numbered = alerts.running(
+        _position=running_count(), _previous=running_last(time, include_current=False)
+    ).running(_burst=running_count(time >= F.col("_previous") + quiet))
     bursts = stage(
         numbered.frame.select(*_BURST, "_position", "datetime", F.struct(*columns).alias("_alert")),
         "bursts",
@@ -79,11 +76,10 @@ def _sent_by_folding(bursts: DataFrame, quiet: Column) -> DataFrame:
 
 def _sent_by_doubling(bursts: DataFrame, quiet: Column) -> DataFrame:
     """``hops`` leads from an alert to the one sent 1, then 2, 4, ... sendings after it."""
-    times = bursts.select(*_BURST, "_position", "datetime")
-    order = ("datetime", "_position")
-    due = times.withColumn("datetime", F.col("datetime") + quiet)
-    followed = asof_join(due, times, _BURST, order, order, "_next", forward=True)
-    hops = stage(followed.select(*_ALERT, F.col("_next._position").alias("_to")).dropna(), "hops")
+    times = Series.of(bursts.select(*_BURST, "_position", "datetime"), _BURST, ["datetime", "_position"])
+    due = times.with_columns(datetime=F.col("datetime") + quiet)
+    followed = asof_join(due, times, [F.col("_position").alias("_to")], forward=True)
+    hops = stage(followed.select(*_ALERT, "match._to").dropna(), "hops")
     sent = bursts.where(F.col("_position") == F.col("_start")).select(*_ALERT)
     while not hops.isEmpty():
         sent = stage(sent.union(sent.join(hops, _ALERT).select("ticker", "_to")), "sent")

@@ -1,93 +1,130 @@
-"""Cutting the series of hot keys into consecutive pieces that overlap by a known number of rows.
+"""Windows over series that are too long for one task, computed in consecutive pieces.
 
-The cut points are every ``step``-th row of an ordered sample of the key. Sampled rows are real
-rows, so the sampled row ``n`` places before a cut is at least ``n`` real rows before it. A piece
-that starts reading there has all the neighbours its windows need, with no second pass to fetch
-them. The sample decides only where the cuts fall; every row is kept.
+The cuts are every ``step``-th row of an ordered sample of the series. Sampled rows are real rows,
+so the sampled row ``n`` places before a cut is at least ``n`` real rows before it. A piece that
+starts reading there has all the neighbours its windows need, with no second pass to fetch them.
+The sample decides only where the cuts fall; every row is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crossline.operators.skew import HotKeys
+from crossline.operators.running import Running
 
-PIECE = "_piece"
-BORROWED = "_borrowed"
+WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+_PIECE = "_piece"
 _MIN_SAMPLES_PER_PIECE = 32
 _PIECE_TO_OVERLAP_RATIO = 6
 
 
-def cut_into_pieces(
-    frame: DataFrame, hot: HotKeys, order: Sequence[str], before: int = 0, after: int = 0
-) -> DataFrame:
-    """Number each row's piece in ``PIECE``; the whole of an ordinary key is piece 0.
+@dataclass(frozen=True)
+class Pieces:
+    """The rows of hot keys, to be processed about ``piece_rows`` at a time.
 
-    Each piece also gets copies, marked ``BORROWED``, of at least the ``before`` rows that precede
-    it and the ``after`` rows that follow it.
+    The two tables that are broadcast here have one entry per cut, and
+    :class:`~crossline.operators.skew.HotKeys` bounds the number of cuts.
     """
-    cuts = pin(_cut_points(frame, hot, order, before, after))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    place = F.struct(*order)
-    piece = F.col(PIECE)
-
-    located = frame.join(F.broadcast(cuts), list(hot.keys), "left").withColumn(PIECE, F.lit(0))
-    # A binary search over the cuts, unrolled so that it stays inside generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = piece + 2**bit
-        reached = place >= F.get("_cuts", further - 1)["cut"]
-        located = located.withColumn(PIECE, F.when(reached, further).otherwise(piece))
-
-    def copy(needed: Column, number: Column, borrowed: bool) -> Column:
-        return F.struct(F.when(needed, number).alias(PIECE), F.lit(borrowed).alias(BORROWED))
-
-    copies = F.array(
-        copy(F.lit(True), piece, False),
-        copy(place >= F.get("_cuts", piece)["overlap_from"], piece + 1, True),
-        copy(place < F.get("_cuts", piece - 1)["overlap_until"], piece - 1, True),
-    )
-    return (
-        located.select(*frame.columns, copies.alias("_copies"))
-        .select(*frame.columns, F.inline_outer("_copies"))
-        .where(piece.isNotNull())
-    )
-
-
-def pin(per_piece: DataFrame) -> DataFrame:
-    """Evaluate a frame with at most one entry per piece, so that later passes do not repeat it."""
-    schema = per_piece.schema.toNullable()
-    entries = per_piece.select(*[F.col(field.name).cast(field.dataType) for field in schema])
-    return per_piece.sparkSession.createDataFrame(entries.toArrow(), schema)
-
-
-def _cut_points(
-    frame: DataFrame, hot: HotKeys, order: Sequence[str], before: int, after: int
-) -> DataFrame:
-    step = max(_MIN_SAMPLES_PER_PIECE, _PIECE_TO_OVERLAP_RATIO * (before + after))
-    one_in = max(1, hot.piece_rows // step)
-    sample = (
-        hot.rows_of(frame.where(F.pmod(F.xxhash64(*order), F.lit(one_in)) == 0))
-        .select(*hot.keys, F.struct(*order).alias("cut"))
-        .distinct()
-    )
-    window = Window.partitionBy(*hot.keys).orderBy("cut")
-    return (
-        sample.withColumns(
-            {
-                "overlap_from": F.lag("cut", before).over(window),
-                "overlap_until": F.lead("cut", after).over(window),
-                "number": F.row_number().over(window),
-            }
+
+    frame: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    piece_rows: int
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows without their piece numbers."""
+        return self.frame.drop(_PIECE)
+
+    def rolling(self, add_columns: WindowStep, before: int, after: int) -> Pieces:
+        """Lend each piece the rows around it, apply the step, and take the borrowed rows away."""
+        place, own = F.struct(*self.order), F.col(_PIECE)
+        readers = F.array(
+            own,
+            F.when(place >= F.get("_cuts", own)["overlap_from"], own + 1),
+            F.when(place < F.get("_cuts", own - 1)["overlap_until"], own - 1),
+        )
+        lent = (
+            self._locate(before, after)
+            .withColumns({"_owner": own, "_readers": readers})
+            .drop("_cuts")
+            .withColumn(_PIECE, F.explode_outer("_readers"))
+            .where(F.isnotnull(_PIECE))
+        )
+        owned = add_columns(lent, self._window()).where(F.col(_PIECE) == F.col("_owner"))
+        return replace(self, frame=owned.drop("_owner", "_readers"))
+
+    def running(self, aggregates: Mapping[str, Running]) -> Pieces:
+        """Run the aggregates within each piece, and combine them with those of earlier pieces."""
+        pieces = self.frame if _PIECE in self.frame.columns else self._locate(0, 0).drop("_cuts")
+        carried, _ = _broadcast_once(self._carried_into(pieces, aggregates))
+        window, earlier = self._window(), F.col("_earlier")
+        combined = (
+            pieces.withColumns({name: a.over(window) for name, a in aggregates.items()})
+            .join(carried, [*self.keys, _PIECE], "left")
+            .withColumns({n: a.combine(earlier[n], F.col(n)) for n, a in aggregates.items()})
         )
-        .where((F.col("number") % step == 0) & F.col("overlap_until").isNotNull())
-        .groupBy(*hot.keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("cut", "overlap_from", "overlap_until"))).alias(
-                "_cuts"
-            )
+        return replace(self, frame=combined.drop("_earlier"))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _PIECE).orderBy(*self.order)
+
+    def _locate(self, before: int, after: int) -> DataFrame:
+        """The rows with their series' ``_cuts`` and their piece: the number of cuts they passed."""
+        cuts, entries = _broadcast_once(self._cuts(before, after))
+        most_cuts = pc.max(pc.list_value_length(entries["_cuts"])).as_py() or 0
+        place, piece = F.struct(*self.order), F.col(_PIECE)
+        located = self.rows.join(cuts, list(self.keys), "left").withColumn(_PIECE, F.lit(0))
+        # A binary search, unrolled so that it stays inside generated code.
+        for bit in reversed(range(most_cuts.bit_length())):
+            further = piece + 2**bit
+            reached = place >= F.get("_cuts", further - 1)["cut"]
+            located = located.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
+        return located
+
+    def _cuts(self, before: int, after: int) -> DataFrame:
+        step = max(_MIN_SAMPLES_PER_PIECE, _PIECE_TO_OVERLAP_RATIO * (before + after))
+        one_in = max(1, self.piece_rows // step)
+        in_order = Window.partitionBy(*self.keys).orderBy("cut")
+        overlap = {
+            "overlap_from": F.lag("cut", before).over(in_order),
+            "overlap_until": F.lead("cut", after).over(in_order),
+        }
+        return (
+            self.frame.where(F.xxhash64(*self.order) % one_in == 0)
+            .select(*self.keys, F.struct(*self.order).alias("cut"))
+            .distinct()
+            .withColumns({**overlap, "number": F.row_number().over(in_order)})
+            .where((F.col("number") % step == 0) & F.isnotnull("overlap_until"))
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(F.struct("cut", *overlap))).alias("_cuts"))
+        )
+
+    def _carried_into(self, pieces: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        """Per piece after the first, the aggregates of all ``_earlier`` pieces."""
+        place = F.struct(*self.order)
+        totals = pieces.groupBy(*self.keys, _PIECE).agg(
+            *[a.summarise(a.value, place).alias(name) for name, a in aggregates.items()]
         )
-    )
+        in_order = Window.partitionBy(*self.keys).orderBy(_PIECE)
+
+        def of_earlier(name: str, aggregate: Running) -> Column:
+            total = replace(aggregate, value=F.col(name), include_current=False)
+            return total.over(in_order).alias(name)
+
+        earlier = F.struct(*[of_earlier(*named) for named in aggregates.items()])
+        return totals.select(*self.keys, _PIECE, earlier.alias("_earlier")).where(F.col(_PIECE) > 0)
+
+
+def _broadcast_once(per_cut: DataFrame) -> tuple[DataFrame, pa.Table]:
+    """Evaluate a table with one entry per cut now, so that later passes do not compute it again."""
+    schema = per_cut.schema.toNullable()
+    entries = per_cut.select(*[F.col(f.name).cast(f.dataType) for f in schema]).toArrow()
+    return F.broadcast(per_cut.sparkSession.createDataFrame(entries, schema)), entries

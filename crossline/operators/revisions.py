@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crossline.operators.runs import final_answers, run_bars
-from crossline.operators.series import Series, running_sum
-from crossline.operators.skew import last_per_key
+from crossline.operators.running import running_sum
+from crossline.operators.series import Series
+from crossline.operators.skew import find_hot_keys, last_per_key
 from crossline.schemas import BAR_COLUMNS, BAR_KEY, RUN_KEY, VALUE_COLUMNS
 
 
@@ -31,9 +32,9 @@ def revised_versions(open_versions: DataFrame, payloads: DataFrame) -> DataFrame
         return frame.withColumn("valid_to", F.lead("valid_from").over(window))
 
     # A bar is seen at most once per payload of its ticker, and payloads are cheap to count.
-    requests = Series.of(payloads, ["ticker"], ["request_id"])
+    hot = find_hot_keys(payloads, ["ticker"])
     versions = (
-        requests.regroup(timeline, BAR_KEY, ["valid_from"])
+        Series.split(timeline, BAR_KEY, ["valid_from"], hot)
         .rolling(mark_changes, before=1)
         .where(F.col("_differs"))
         .rolling(close, after=1)

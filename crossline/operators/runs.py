@@ -14,7 +14,7 @@ from crossline.operators.bars import usable_bars
 from crossline.operators.series import Series
 from crossline.operators.signals import label
 from crossline.operators.skew import last_per_key
-from crossline.schemas import BAR_KEY, RUN_KEY
+from crossline.schemas import BAR_KEY, RUN_KEY, VALUE_COLUMNS
 from crossline.settings import BAR_ARRAY_FIELD
 from crossline.sources.payloads import decode_payloads, explode_bars
 
@@ -32,18 +32,20 @@ def final_answers(payloads: DataFrame, array_field: str = BAR_ARRAY_FIELD) -> Da
     return decoded.select(*RUN_KEY, "error", "bars", "reason")
 
 
-def run_bars(answers: DataFrame) -> DataFrame:
-    """The usable bars of decoded answers, with ``run_at`` and their position ``bar_no``."""
-    return usable_bars(explode_bars(answers, *RUN_KEY))
+def run_bars(answers: DataFrame, run: str = "run_at") -> DataFrame:
+    """The usable bars of decoded answers, with their ``run`` column and their position ``bar_no``."""
+    return usable_bars(explode_bars(answers, run, "ticker"))
 
 
-def label_runs(answers: DataFrame, average: Average, mark_last: bool = False) -> DataFrame:
-    """Label the bars of each run and ticker as a series of their own.
+def label_runs(
+    answers: DataFrame, average: Average, mark_last: bool = False, run: str = "run_at"
+) -> DataFrame:
+    """Label the bars of each ticker and value of the ``run`` column as a series of their own.
 
     Such a series is the content of one payload, so it cannot outgrow a task. Its window reuses the
     shuffle that chose the final attempts.
     """
-    series = Series.bounded(run_bars(answers), RUN_KEY, PAYLOAD_ORDER)
+    series = Series.bounded(run_bars(answers, run), [run, "ticker"], PAYLOAD_ORDER)
     return label(series, average, mark_last=mark_last).frame
 
 
@@ -67,3 +69,36 @@ def newest_versions(history: DataFrame, recency: Sequence[str]) -> DataFrame:
     Stored labels are dropped: each run restarts its average, so they do not form one series.
     """
     return last_per_key(history.drop("mms", "status"), BAR_KEY, recency)
+
+
+def bars_across_runs(answers: DataFrame) -> DataFrame:
+    """Each bar as the newest run sent it, with the ``first_run_at`` and ``last_run_at`` that held it."""
+    newest = F.max_by(F.struct(*VALUE_COLUMNS), F.struct("run_at", "bar_no"))
+    return (
+        run_bars(answers)
+        .groupBy(*BAR_KEY)
+        .agg(
+            *[newest[name].alias(name) for name in VALUE_COLUMNS],
+            F.min("run_at").alias("first_run_at"),
+            F.max("run_at").alias("last_run_at"),
+        )
+    )
+
+
+def history_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows to upsert so that one result of :func:`bars_across_runs` takes in another.
+
+    An older or repeated run never replaces values; it can only move ``first_run_at`` back.
+    """
+    is_newer = F.isnull("old.last_run_at") | (F.col("new.last_run_at") > F.col("old.last_run_at"))
+    values = [
+        F.when(is_newer, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name in (*VALUE_COLUMNS, "last_run_at")
+    ]
+    first_run_at = F.least("new.first_run_at", "old.first_run_at")
+    return (
+        arrived.alias("new")
+        .join(stored.alias("old"), list(BAR_KEY), "left")
+        .where(is_newer | (first_run_at < F.col("old.first_run_at")))
+        .select(*BAR_KEY, *values, first_run_at.alias("first_run_at"))
+    )

@@ -1,86 +1,36 @@
 """Ordered windows per key that stay parallel when one key holds much of the data.
 
 ``Window.partitionBy("ticker")`` sends a whole ticker through one task. A :class:`Series` counts
-the rows per key once. If no key is too big, its operations are that plain window: one shuffle and
-one sort. Otherwise the big keys are cut into pieces, and the results are still exactly the same.
+the rows per key once. Ordinary keys then take that plain window: one shuffle and one sort. Keys too
+big for a task are cut into pieces, with exactly the same results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crossline.operators.pieces import BORROWED, PIECE, cut_into_pieces, pin
-from crossline.operators.skew import HotKeys, find_hot_keys
-
-
-@dataclass(frozen=True)
-class Running:
-    """An associative aggregate from the start of a series up to the current row.
-
-    ``accumulate`` is its window function. ``summarise(value, place)`` is the same aggregate over
-    unordered rows, and ``combine(earlier, later)`` joins the results of two stretches.
-    """
-
-    value: Column
-    accumulate: Callable[[Column], Column]
-    summarise: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-    include_current: bool = True
-
-    def over(self, window: WindowSpec) -> Column:
-        """The aggregate within one window partition."""
-        last_row = Window.currentRow if self.include_current else -1
-        rows = window.rowsBetween(Window.unboundedPreceding, last_row)
-        return self.accumulate(self.value).over(rows)
-
-
-def running_sum(value: Column) -> Running:
-    """Sum so far of a value that is never null."""
-    return Running(
-        value,
-        F.sum,
-        lambda values, _: F.sum(values),
-        lambda earlier, later: F.coalesce(earlier, F.lit(0)) + later,
-    )
-
-
-def running_count(condition: Column | None = None) -> Running:
-    """Number of rows so far, or of those that meet ``condition``."""
-    return running_sum(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
-
-
-def running_max(value: Column, include_current: bool = True) -> Running:
-    """Greatest value so far."""
-    return Running(value, F.max, lambda values, _: F.max(values), F.greatest, include_current)
-
-
-def running_last(value: Column, include_current: bool = True) -> Running:
-    """Most recent value that is not null."""
-    return Running(
-        value,
-        lambda values: F.last(values, ignorenulls=True),
-        lambda values, place: F.max_by(values, F.when(values.isNotNull(), place)),
-        lambda earlier, later: F.coalesce(later, earlier),
-        include_current,
-    )
+from crossline.operators.pieces import Pieces, WindowStep
+from crossline.operators.running import Running
+from crossline.operators.skew import HotKeys, drop_copies, find_hot_keys
 
 
 @dataclass(frozen=True)
 class Series:
-    """The rows of ``frame`` as one sequence per ``keys``, ascending by the ``order`` columns.
+    """Rows as one sequence per ``keys``, ascending by the ``order`` columns.
 
-    The order columns must not be null and should tell the rows of a key apart. ``frame`` must give
-    the same rows each time it is evaluated.
+    The order columns must not be null and should tell the rows of a key apart. The underlying frame
+    must give the same rows each time it is evaluated.
     """
 
-    frame: DataFrame
+    ordinary: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot: HotKeys | None
+    hot: Pieces | None = None
 
     @classmethod
     def of(
@@ -95,87 +45,97 @@ class Series:
         ``sized_like`` is a cheaper frame with at least as many rows per key, to be counted instead.
         """
         hot = find_hot_keys(frame if sized_like is None else sized_like, keys)
-        return cls(frame.drop(PIECE), tuple(keys), tuple(order), hot)
+        return cls.split(frame, keys, order, hot)
+
+    @classmethod
+    def split(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
+    ) -> Series:
+        """Series whose hot keys are known, from counting by ``keys`` or by some of them."""
+        if not hot:
+            return cls.bounded(frame, keys, order)
+        is_hot = hot.is_hot()
+        pieces = Pieces(frame.where(is_hot), tuple(keys), tuple(order), hot.piece_rows)
+        return cls(frame.where(~is_hot), tuple(keys), tuple(order), pieces)
 
     @classmethod
     def bounded(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Series that are short by construction, such as the bars of one payload."""
-        return cls(frame, tuple(keys), tuple(order), None)
+        return cls(frame, tuple(keys), tuple(order))
 
-    def regroup(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Series derived from these and no longer than they are; recounted only if these are hot."""
-        return (Series.of if self.hot else Series.bounded)(frame, keys, order)
+    @property
+    def frame(self) -> DataFrame:
+        """All rows."""
+        return self.ordinary.unionByName(self.hot.rows) if self.hot else self.ordinary
 
     def where(self, condition: Column) -> Series:
         """Keep the rows that meet ``condition``."""
-        return replace(self, frame=self.frame.where(condition))
+        return self._row_by_row(lambda frame: frame.where(condition))
 
     def with_columns(self, **columns: Column) -> Series:
-        """Add columns that are computed from each row alone."""
-        return replace(self, frame=self.frame.withColumns(columns))
+        """Add columns that do not depend on the order of the series."""
+        return self._row_by_row(lambda frame: frame.withColumns(columns))
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join on the keys, salted where a key is hot."""
-        if self.hot is None:
-            return self.frame.join(lookup, list(self.keys), how)
-        return self.hot.join(self.frame.drop(PIECE), lookup, self.order, how)
+    def without_copies(self) -> Series:
+        """Keep one of the rows that agree in keys and order, which must be exact copies.
 
-    def rolling(
+        Ordinary keys do this inside the shuffle that their windows need anyway.
+        """
+        identity = [*self.keys, *self.order]
+        ordinary = drop_copies(self.ordinary.repartition(*self.keys), identity)
+        hot = self.hot and replace(self.hot, frame=drop_copies(self.hot.rows, identity))
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def union(self, other: Series) -> Series:
+        """Merge with series that were split by the same hot keys; missing columns are null."""
+        if bool(self.hot) != bool(other.hot):
+            raise ValueError("the series were not split by the same hot keys")
+        merge = partial(DataFrame.unionByName, allowMissingColumns=True)
+        hot = self.hot and replace(self.hot, frame=merge(self.hot.rows, other.hot.rows))
+        return replace(self, ordinary=merge(self.ordinary, other.ordinary), hot=hot)
+
+    def regroup(
         self,
-        add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
-        before: int = 0,
-        after: int = 0,
+        keys: Sequence[str],
+        order: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda frame: frame,
     ) -> Series:
+        """Series under finer ``keys``, of what ``derive`` makes of each key without adding rows."""
+        keys, order = tuple(keys), tuple(order)
+        hot = self.hot and Pieces(derive(self.hot.rows), keys, order, self.hot.piece_rows)
+        return Series(derive(self.ordinary), keys, order, hot)
+
+    def rolling(self, add_columns: WindowStep, before: int = 0, after: int = 0) -> Series:
         """Apply ``add_columns(frame, window)``, whose columns depend on nearby rows only.
 
         They may look at most ``before`` rows back and ``after`` rows ahead.
         """
-        if self.hot is None:
-            return replace(self, frame=add_columns(self.frame, self._window()))
-        pieces = cut_into_pieces(self.frame.drop(PIECE), self.hot, self.order, before, after)
-        extended = add_columns(pieces, self._window(PIECE))
-        return replace(self, frame=extended.where(~F.col(BORROWED)).drop(BORROWED))
+        return replace(
+            self,
+            ordinary=add_columns(self.ordinary, self._window()),
+            hot=self.hot and self.hot.rolling(add_columns, before, after),
+        )
 
-    def with_previous(self, **columns: Column | str) -> Series:
+    def with_previous(self, **columns: str) -> Series:
         """Add, under each given name, the previous row's value of a column; null on a first row."""
-        return self.rolling(
-            lambda frame, window: frame.withColumns(
-                {name: F.lag(column).over(window) for name, column in columns.items()}
-            ),
-            before=1,
-        )
+
+        def add_columns(frame: DataFrame, window: WindowSpec) -> DataFrame:
+            return frame.withColumns({name: F.lag(c).over(window) for name, c in columns.items()})
+
+        return self.rolling(add_columns, before=1)
 
     def running(self, **aggregates: Running) -> Series:
         """Add columns that depend on all earlier rows of the series."""
-        if self.hot is None:
-            window = self._window()
-            return self.with_columns(**{name: a.over(window) for name, a in aggregates.items()})
-        pieces = self.frame
-        if PIECE not in pieces.columns:
-            pieces = cut_into_pieces(pieces, self.hot, self.order).drop(BORROWED)
-        window = self._window(PIECE)
-        carried = pin(self._carried_into_pieces(self.hot.rows_of(pieces), aggregates))
-        frame = (
-            pieces.withColumns({name: a.over(window) for name, a in aggregates.items()})
-            .join(F.broadcast(carried), [*self.keys, PIECE], "left")
-            .withColumns(
-                {name: a.combine(F.col("_carried")[name], F.col(name)) for name, a in aggregates.items()}
-            )
-            .drop("_carried")
+        window = self._window()
+        return replace(
+            self,
+            ordinary=self.ordinary.withColumns({n: a.over(window) for n, a in aggregates.items()}),
+            hot=self.hot and self.hot.running(aggregates),
         )
-        return replace(self, frame=frame)
 
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def _carried_into_pieces(self, pieces: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """Per piece, the aggregates of all pieces before it."""
-        place = F.struct(*self.order)
-        totals = pieces.groupBy(*self.keys, PIECE).agg(
-            *[a.summarise(a.value, place).alias(name) for name, a in aggregates.items()]
-        )
-        earlier = (
-            Window.partitionBy(*self.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = [a.accumulate(F.col(name)).over(earlier).alias(name) for name, a in aggregates.items()]
-        return totals.select(*self.keys, PIECE, F.struct(*carried).alias("_carried"))
+    def _row_by_row(self, step: Callable[[DataFrame], DataFrame]) -> Series:
+        hot = self.hot and replace(self.hot, frame=step(self.hot.frame))
+        return replace(self, ordinary=step(self.ordinary), hot=hot)

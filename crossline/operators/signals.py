@@ -11,7 +11,7 @@ from crossline.functions.crossing import Average, closing_status, crossing, is_a
 from crossline.operators.averages import Neighbours, with_averages, with_exponential_average
 from crossline.operators.bars import bar_series, newest_loaded, roll_up
 from crossline.operators.series import Series
-from crossline.operators.trades import TRADE_ORDER, distinct_trades
+from crossline.operators.trades import trade_series
 from crossline.schemas import VALUE_COLUMNS
 from crossline.settings import PERIOD, PRICE_DECIMALS
 
@@ -98,8 +98,7 @@ def with_previous_bar(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
 def trade_signals(ticks: DataFrame, period: int = PERIOD) -> DataFrame:
     """Each trade once, labelled against the mean of its ticker's last ``period`` trade prices."""
-    series = Series.of(distinct_trades(ticks), ["ticker"], TRADE_ORDER, sized_like=ticks)
-    labelled = label(series, Average(period), price="price", mark_last=True)
+    labelled = label(trade_series(ticks), Average(period), price="price", mark_last=True)
     return labelled.frame.select(*ticks.columns, "mms", "status")
 
 
@@ -119,10 +118,12 @@ def exponential_signals(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
     A close within half a unit of the average is level with it.
     """
-    gap = F.col("ema_gap")
-    side = F.when(F.abs(gap) > _EMA_TOLERANCE, F.signum(gap)).otherwise(0.0)
-    averaged = with_exponential_average(bar_series(bars), period).with_previous(previous_side=side)
-    status = crossing(side, F.col("previous_side"))
+
+    def beyond_level(gap: str) -> Column:
+        return F.when(F.abs(gap) > _EMA_TOLERANCE, F.col(gap)).otherwise(0.0)
+
+    averaged = with_exponential_average(bar_series(bars), period)
+    status = crossing(beyond_level("ema_gap"), beyond_level("previous_ema_gap"))
     return averaged.frame.select(*_own_columns(bars), "ema", status.alias("status"))
 
 
@@ -130,10 +131,9 @@ def interval_signals(
     bars: DataFrame, intervals: Sequence[int] = (60, 120, 1440), period: int = PERIOD
 ) -> DataFrame:
     """Roll the last loaded version of each bar up to ``intervals`` minutes and label each series."""
-    series = newest_loaded(bars)
-    longer = roll_up(series.frame, intervals)
     keys = ["ticker", "interval_minutes"]
-    labelled = label(series.regroup(longer, keys, ["datetime"]), Average(period), mark_last=True)
+    longer = newest_loaded(bars).regroup(keys, ["datetime"], lambda rows: roll_up(rows, intervals))
+    labelled = label(longer, Average(period), mark_last=True)
     return labelled.frame.select(*keys, "datetime", *VALUE_COLUMNS, "mms", "status")
 
 

@@ -19,7 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossline.operators.series import Series, running_count
+from crossline.operators.running import running_count
+from crossline.operators.series import Series
 from crossline.operators.skew import salted_join
 from crossline.settings import require_positive
 from crossline.sources.workspace import stage
@@ -27,7 +28,8 @@ from crossline.sources.workspace import stage
 TILE_MEMBERS = 256
 
 _BITS_PER_ELEMENT = 16
-_MAX_BITMAP_WORDS = 64
+# More words would make the join's generated method too long for the JVM to compile.
+_MAX_BITMAP_WORDS = 24
 
 
 def similar_pairs(
@@ -100,7 +102,7 @@ def _prefix_buckets(
     prefixes = ranked.where(F.col("rank") <= F.col("size") - must_share + 1)
     members = F.count("*").over(Window.partitionBy("group", "bucket"))
     return (
-        prefixes.join(entries.drop("size"))
+        salted_join(entries.drop("size"), prefixes.frame, ["item"], spread_by="group")
         .select(*entries.columns, F.col("element").alias("bucket"))
         .withColumn("tiles", F.ceil(members / TILE_MEMBERS))
     )
@@ -108,17 +110,19 @@ def _prefix_buckets(
 
 def _candidates(buckets: DataFrame, words: int, min_overlap: float) -> DataFrame:
     def side(own: str, other: str) -> DataFrame:
-        return buckets.select(
+        return buckets.selectExpr(
             "group",
             "bucket",
-            F.pmod(F.hash("item"), "tiles").alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
-            *[F.col(name).alias(f"{name}_{own}") for name in ("item", "size", "bitmap")],
+            f"pmod(hash(item), tiles) AS tile_{own}",
+            f"explode(sequence(0, tiles - 1)) AS tile_{other}",
+            f"item AS item_{own}",
+            f"size AS size_{own}",
+            *[f"coalesce(bitmap[{word}], 0) AS {own}{word}" for word in range(words)],
         )
 
-    differing = F.expr(" + ".join(f"bit_count(bitmap_a[{w}] ^ bitmap_b[{w}])" for w in range(words)))
+    differing = F.expr(" + ".join(f"bit_count(a{word} ^ b{word})" for word in range(words)))
     both = F.col("size_a") + F.col("size_b")
-    may_qualify = (both - differing) / (both + differing) >= min_overlap
+    may_qualify = differing <= F.ceil(both * ((1 - min_overlap) / (1 + min_overlap)))
     return (
         side("a", "b")
         .join(side("b", "a"), ["group", "bucket", "tile_a", "tile_b"])

@@ -2,68 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MIN_PIECE_ROWS_SETTING = "spark.crossline.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 50_000
+HOT_KEY_ROWS_SETTING = "spark.crossline.hotKeyMinRows"
+
+_DEFAULT_HOT_KEY_ROWS = 50_000
+_MAX_HOT_KEYS = 20_000
 _PIECES_PER_PARTITION = 4
-_MAX_PIECES = 100_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``piece_rows`` rows, and into how many ``_pieces`` each divides.
+    """The values of ``keys`` that would each overfill a shuffle partition; false if there are none.
 
-    ``piece_rows`` is at least a fixed share of all rows, so ``table`` has at most ``_MAX_PIECES``
-    rows however large the data is. That is what makes it safe to broadcast.
+    ``rows`` maps a hot key's hash to its number of rows. An ordinary key with the same hash is
+    merely split without need. ``piece_rows``, the size to split into, is at least a fixed share of
+    all rows, so the number of pieces is bounded however large the data is.
     """
 
-    table: DataFrame
     keys: tuple[str, ...]
+    rows: Mapping[int, int]
     piece_rows: int
 
-    def rows_of(self, frame: DataFrame) -> DataFrame:
-        """The rows of ``frame`` that belong to a hot key."""
-        return frame.join(F.broadcast(self.table), list(self.keys), "left_semi")
+    def __bool__(self) -> bool:
+        return bool(self.rows)
+
+    def is_hot(self) -> Column:
+        """True on the rows of a hot key. As a plain filter, it is pushed down to the scans."""
+        return F.expr(self._among(self.rows))
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """The join of :func:`salted_join`, for these keys."""
-        pieces = F.coalesce("_pieces", F.lit(1))
-        salted = self._with_salt(rows, F.pmod(F.xxhash64(*spread_by), pieces))
-        repeated = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        if not self:
+            return rows.join(lookup, list(self.keys), how)
+        salts = self._salt_count()
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
-        counted = frame.join(F.broadcast(self.table), list(self.keys), "left")
-        return counted.withColumn("_salt", salt).drop("_pieces")
+    def _salt_count(self) -> Column:
+        """A key's number of pieces, raised to a power of two so that few cases remain."""
+        classes = defaultdict(list)
+        for key, rows in self.rows.items():
+            classes[2 ** (rows // self.piece_rows).bit_length()].append(key)
+        cases = [f"WHEN {self._among(keys)} THEN {salts}" for salts, keys in classes.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+    def _among(self, hashes: Iterable[int]) -> str:
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows per key in one pre-aggregated pass; None if every key fits into a task."""
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count the rows per key in one pre-aggregated pass over the key columns.
+
+    A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys
+    than partitions, and more than the setting ``spark.crossline.hotKeyMinRows``.
+    """
     spark = frame.sparkSession
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
-    pieces = _piece_target(spark)
-    rows = F.col("_rows")
-    counts = frame.groupingSets([list(keys), []], *keys).agg(
-        F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
+    min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    partitions = min(_shuffle_partitions(spark), _MAX_HOT_KEYS)
+    largest = dict(
+        frame.select(F.xxhash64(*keys).alias("key"))
+        .rollup("key")
+        .count()
+        .where(f"count > {min_rows}")
+        .orderBy(F.desc("count"))
+        .take(partitions + 1)
     )
-    largest = counts.where(rows > min_rows).orderBy(rows.desc()).limit(pieces + 1).toArrow()
-    total, *key_rows = largest["_rows"].to_pylist() or [0]
-    piece_rows = max(min_rows, -(-total // pieces))
-    if max(key_rows, default=0) <= piece_rows:
-        return None
-    table = (
-        spark.createDataFrame(largest, counts.schema)
-        .where(~F.col("_is_total") & (rows > piece_rows))
-        .select(*keys, F.ceil(rows / piece_rows).alias("_pieces"))
-    )
-    return HotKeys(table, tuple(keys), piece_rows)
+    limit = max(min_rows, largest.pop(None, 0) // partitions)
+    hot = {key: rows for key, rows in largest.items() if rows > limit}
+    return HotKeys(tuple(keys), hot, max(1, limit // _PIECES_PER_PARTITION))
 
 
 def salted_join(
@@ -81,8 +97,6 @@ def salted_join(
     ``rows``, to be counted in its place.
     """
     hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
-    if hot is None:
-        return rows.join(lookup, list(keys), how)
     return hot.join(rows, lookup, [spread_by], how)
 
 
@@ -91,8 +105,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
-    Spark applies such a limit on the map side as well, so a hot key sends no more than ``count``
-    rows per task into the shuffle.
+    Spark applies such a limit, up to 1000, on the map side as well, so a hot key sends no more than
+    ``count`` rows per task into the shuffle.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return frame.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
@@ -104,8 +118,13 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_per_key(frame, keys, descending, 1, "_rank").drop("_rank")
 
 
-def _piece_target(spark: SparkSession) -> int:
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    return min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
+def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are exact copies; they collapse on the map side."""
+    others = [F.first(name).alias(name) for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(*others) if others else frame.distinct()
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

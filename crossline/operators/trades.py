@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossline.functions.prices import is_finite
-from crossline.functions.times import period_start
+from crossline.functions.times import minutes, period_start
+from crossline.operators.series import Series
+from crossline.operators.skew import HotKeys, drop_copies, find_hot_keys
 from crossline.settings import INTERVAL_MINUTES, require_positive
 
 TRADE_ORDER = ("ts", "seq")
@@ -17,15 +19,24 @@ def is_trade() -> Column:
     return F.col("ts").isNotNull() & is_finite("price")
 
 
+def bar_deadline(interval_minutes: int, grace_minutes: int) -> Column:
+    """The last moment at which a trade can arrive and still count for its bar."""
+    return period_start("ts", interval_minutes) + minutes(interval_minutes + grace_minutes)
+
+
 def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Each trade once; copies collapse before the shuffle.
+    """Each trade once.
 
     Ticks with the same ``seq`` are exact copies, so grouping by ticker and time as well changes no
     result. It keeps the step a hash aggregate and lets filters on them reach the scan.
     """
-    key = ["ticker", *TRADE_ORDER]
-    others = [F.first(name).alias(name) for name in ticks.columns if name not in key]
-    return ticks.where(is_trade()).groupBy(*key).agg(*others)
+    return drop_copies(ticks.where(is_trade()), ["ticker", *TRADE_ORDER])
+
+
+def trade_series(ticks: DataFrame, hot: HotKeys | None = None) -> Series:
+    """Each trade once, as one series per ticker; hot tickers are looked for unless given."""
+    hot = find_hot_keys(ticks, ["ticker"]) if hot is None else hot
+    return Series.split(ticks.where(is_trade()), ["ticker"], TRADE_ORDER, hot).without_copies()
 
 
 def resample_trades(trades: DataFrame, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:
@@ -48,4 +59,7 @@ def resample_trades(trades: DataFrame, interval_minutes: int = INTERVAL_MINUTES)
 
 def resample_ohlcv(ticks: DataFrame, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:
     """Bars from a raw feed: unusable ticks are left out and redelivered ones count once."""
-    return resample_trades(distinct_trades(ticks), interval_minutes)
+    bars = trade_series(ticks).regroup(
+        ["ticker"], ["datetime"], lambda trades: resample_trades(trades, interval_minutes)
+    )
+    return bars.frame

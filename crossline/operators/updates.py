@@ -15,7 +15,7 @@ from crossline.functions.prices import to_units
 from crossline.operators.bars import ARRIVAL_ORDER, usable_bars
 from crossline.operators.series import Series
 from crossline.operators.signals import label
-from crossline.operators.skew import last_per_key, top_per_key
+from crossline.operators.skew import find_hot_keys, last_per_key, top_per_key
 from crossline.schemas import BAR_KEY
 from crossline.settings import PERIOD
 
@@ -51,10 +51,10 @@ def relabel(
     """
     versioned = ["close", *ARRIVAL_ORDER]
     updates = usable_bars(updates).select(*BAR_KEY, *versioned)
-    all_tickers = stored.select("ticker").unionByName(updates.select("ticker"))
-    table = Series.of(stored, ["ticker"], ["datetime"], sized_like=all_tickers)
+    hot = find_hot_keys(stored.select("ticker").union(updates.select("ticker")), ["ticker"])
 
-    touched = table.join(updates.groupBy("ticker").agg(F.min("datetime").alias("_since")))
+    earliest = updates.groupBy("ticker").agg(F.min("datetime").alias("_since"))
+    touched = hot.join(stored, earliest, spread_by=["datetime"])
     is_earlier = F.col("datetime") < F.col("_since")
     context = top_per_key(
         touched.where(is_earlier), ["ticker"], [F.desc("datetime")], period + 1, "steps_back"
@@ -68,7 +68,7 @@ def relabel(
         .withColumn("_replaced", _update_wins())
         .withColumns({n: F.when(F.col("_replaced"), F.col(n)).otherwise(old[n]) for n in versioned})
     )
-    series = table.regroup(merged, ["ticker"], ["datetime"])
+    series = Series.split(merged, ["ticker"], ["datetime"], hot)
     unchanged = (
         F.col("units").eqNullSafe(to_units(old["close"]))
         & F.col("mms").eqNullSafe(old["mms"])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crossline.functions.crossing import Average, closing_status, is_alert
 from crossline.functions.times import days, time_literal
 from crossline.operators.averages import with_own_average
-from crossline.operators.bars import bar_series, lookback, newest_time
-from crossline.operators.skew import salted_join
+from crossline.operators.bars import lookback, newest_time, time_order, usable_bars
+from crossline.operators.skew import find_hot_keys, salted_join
 from crossline.settings import LOOKBACK_DAYS, PERIOD
 
 _ANALYSIS_KEY = ("ticker", "periodo_mms", "lookback_days")
@@ -54,13 +54,16 @@ def member_statuses(bars: DataFrame, listed: DataFrame) -> DataFrame:
     analyses = listed.select(*_ANALYSIS_KEY).distinct()
     end = newest_time(bars)
     longest = listed.agg(F.max("lookback_days")).first()[0] or 1
-    recent = bar_series(lookback(bars, min(longest, _DAYS_BEYOND_ANY_ARCHIVE), end))
+    recent = usable_bars(lookback(bars, min(longest, _DAYS_BEYOND_ANY_ARCHIVE), end))
+    hot = find_hot_keys(recent, ["ticker"])
     whole_days_old = F.call_function("div", time_literal(end) - F.col("datetime"), days(1))
-    in_range = recent.join(analyses).where(whole_days_old < F.col("lookback_days"))
+    in_range = hot.join(recent, analyses, ["bar_id"]).where(whole_days_old < F.col("lookback_days"))
 
+    # No analysis has more bars than its ticker, so they need counting only if a ticker is hot.
+    series = (Series.of if hot else Series.bounded)(in_range, _ANALYSIS_KEY, time_order(bars))
     average = Average("periodo_mms")
-    labelled = with_own_average(recent.regroup(in_range, _ANALYSIS_KEY, recent.order), average)
-    last = F.struct(*recent.order, "close", average.value.alias("mms"), "status")
+    labelled = with_own_average(series, average)
+    last = F.struct(*series.order, "close", average.value.alias("mms"), "status")
     results = (
         labelled.withColumn("status", average.status)
         .groupBy(*_ANALYSIS_KEY)

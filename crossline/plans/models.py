@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossline.models.bad_quotes import detect_bad_quotes
+from crossline.models.bad_quotes import detect_bad_quotes, distorted_signals
 from crossline.models.next_alert import evaluate_alert_model
 from crossline.models.next_close import evaluate_close_model
 from crossline.models.ticker_types import behaviour, cluster_tickers
@@ -32,5 +32,11 @@ def bad_quote_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_bad_quotes(read_table(spark, data_dir, "bars"), _model_path(spark))
 
 
+def false_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that wrong prices raised or hid, found by labelling again without those prices."""
+    flagged = bad_quote_detection(spark, data_dir)
+    return distorted_signals(read_table(spark, data_dir, "bars"), flagged)
+
+
 def _model_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'model')}/model"

@@ -18,7 +18,7 @@ from crossline.streaming.live_job import LiveJob
 from crossline.streaming.polling import QuotePoller, utc_now
 from crossline.streaming.replay import replay
 from crossline.streaming.runs import HistoryUpsert, NewAlerts, SnapshotRefresh
-from crossline.streaming.trades import ClosedBarSignals, FeedSilences, LiveBars
+from crossline.streaming.trades import ClosedBarSignals, FeedDelays, FeedSilences, LiveBars
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, "ticks", FeedSilences, sessions=sessions)
 
 
+def stream_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per half hour of arrival, how late the trade feed runs and how many ticks miss their bar."""
+    return _replay(spark, data_dir, "ticks", FeedDelays)
+
+
 def live_quote_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     """One poll for all watched tickers, fed to the streaming refresh; how each ticker fared.
 

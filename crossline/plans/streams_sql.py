@@ -65,3 +65,11 @@ STREAM_FEED_SILENCES = """
           FROM ticks JOIN market_sessions ON received_at >= opens_at AND received_at < closes_at)
     WINDOW w AS (PARTITION BY ticker, session_date ORDER BY received_at)
     QUALIFY silent_to > silent_from + INTERVAL 30 MINUTE"""
+
+STREAM_FEED_DELAYS = """
+    SELECT time_bucket(INTERVAL 30 MINUTE, received_at) AS arrived_from, count(*) AS tick_count,
+           count(*) FILTER (received_at > time_bucket(INTERVAL 30 MINUTE, ts) + INTERVAL 40 MINUTE)
+               AS late_count,
+           avg(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS mean_delay_seconds,
+           max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
+    FROM ticks WHERE ts IS NOT NULL GROUP BY arrived_from"""

@@ -16,8 +16,13 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Recording the Python call site of every column expression triples planning time.
+            # Recording the Python call site of every column expression slows planning down.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Let micro-batches and restarted streams reuse code that is already compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Prices compress well, so even a small shuffle holds enough rows for every core.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             **(config or {}),
         }
     )

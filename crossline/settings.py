@@ -5,6 +5,7 @@ from __future__ import annotations
 PERIOD = 20
 LOOKBACK_DAYS = 5
 INTERVAL_MINUTES = 30
+GRACE_MINUTES = 10
 RECENT_ALERTS = 5
 HORIZONS = (1, 5, 20)
 PRICE_DECIMALS = 6

@@ -9,6 +9,7 @@ in order. Single files or folders that carry the plain name are read as snapshot
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from crossline.sources.files import Folder
 
 FILE_NAME = "file_name"
 
-_STAMP = r"(\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)"
+_ENDING_LENGTH = len("YYYY-MM-DD_HH-MM-SS.csv")
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -33,8 +34,8 @@ _CSV_FORMAT = {
 
 def check_prefix(prefix: str) -> None:
     """Fail unless ``prefix`` is safe as the start of a file name on every file system."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", prefix or ""):
-        raise SettingsError(f"prefix must be letters, digits, '_' and '-', not {prefix!r}")
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_-]*", prefix or ""):
+        raise SettingsError(f"prefix must be a letter and then letters, digits, _ or -, not {prefix!r}")
 
 
 def snapshot_name(run_at: Column, prefix: str = SNAPSHOT_PREFIX) -> Column:
@@ -44,8 +45,8 @@ def snapshot_name(run_at: Column, prefix: str = SNAPSHOT_PREFIX) -> Column:
 
 
 def snapshot_time(name: Column) -> Column:
-    """The exchange's clock time in a snapshot's name; null if it is no real time."""
-    return F.regexp_replace(name, rf"^.*_{_STAMP}\.csv$", "$1 $2:$3:$4").try_cast("timestamp_ntz")
+    """The exchange's clock time in a snapshot's name."""
+    return F.to_timestamp_ntz(F.right(name, F.lit(_ENDING_LENGTH)), F.lit("yyyy-MM-dd_HH-mm-ss'.csv'"))
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -75,19 +76,27 @@ def read_snapshots(
 ) -> DataFrame:
     """All rows of a folder's snapshots after their ``file_name``; other entries are ignored."""
     check_prefix(prefix)
-    name = rf"{prefix}_{_STAMP}\.csv"
     entries = Folder(spark, folder)
-    matches = (re.fullmatch(rf"(?:{FILE_NAME}=)?({name})", entry) for entry in entries.names())
-    locations = {match[1]: entries.path(match[0]) for match in matches if match}
-    rows = read_csv(spark, list(locations.values()), schema)
-    file_name = F.regexp_extract(F.col("_metadata.file_path"), rf"({name})(/[^/]*)?$", 1)
+    by_name = {entry.removeprefix(f"{FILE_NAME}="): entry for entry in sorted(entries.names(), key=len)}
+    locations = [entries.path(entry) for name, entry in by_name.items() if _is_snapshot(name, prefix)]
+    rows = read_csv(spark, locations, schema)
+    after_prefix = F.substring_index("_metadata.file_path", f"{prefix}_", -1)
+    file_name = F.concat(F.lit(f"{prefix}_"), F.left(after_prefix, F.lit(_ENDING_LENGTH)))
     return rows.select(file_name.alias(FILE_NAME), *rows.columns)
 
 
 def read_history(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """The rows of all snapshots, tagged with ``run_ts``, the time in the snapshot's name."""
-    rows = read_snapshots(spark, folder, prefix).withColumn("run_ts", snapshot_time(F.col(FILE_NAME)))
-    return rows.where(F.isnotnull("run_ts")).drop(FILE_NAME)
+    rows = read_snapshots(spark, folder, prefix)
+    return rows.withColumn("run_ts", snapshot_time(F.col(FILE_NAME))).drop(FILE_NAME)
+
+
+def _is_snapshot(name: str, prefix: str) -> bool:
+    pattern = f"{prefix}_%Y-%m-%d_%H-%M-%S.csv"
+    try:
+        return datetime.strptime(name, pattern).strftime(pattern) == name
+    except ValueError:
+        return False
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:

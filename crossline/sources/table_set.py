@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crossline.operators.bars import on_days_of
 from crossline.operators.skew import last_per_key
 from crossline.settings import SettingsError, require_text
 from crossline.sources.files import Folder
@@ -62,6 +63,14 @@ class Version:
         unchanged = self._scan(table, folders[:1]).join(changes, list(table.key), "left_anti")
         return newest.unionByName(unchanged)
 
+    def read_days_of(self, table: Table, bars: DataFrame) -> DataFrame:
+        """The rows of ``table`` that can match ``bars`` in ``datetime``.
+
+        Joining a delivery to these costs in proportion to the days it touches, not to all history.
+        """
+        stored = self.read(table)
+        return stored.where(on_days_of(bars)) if table.name in self.folders else stored
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, table.schema)
@@ -108,6 +117,9 @@ class Draft(Version):
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
         folder = f"{table.name}/{self.number:010d}-{uuid4().hex[:8]}"
         declared = rows.to(StructType.fromDDL(table.schema))
+        if "datetime" in table.key:
+            # Parquet's statistics can then skip the days that a reader does not ask for.
+            declared = declared.sortWithinPartitions("datetime")
         return folder, write_counted(declared, f"{self._location}/{folder}")
 
 

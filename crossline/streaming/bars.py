@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crossline import schemas
 from crossline.functions.crossing import Average, closing_status, is_alert
 from crossline.operators.bars import ARRIVAL_ORDER, usable_bars
-from crossline.operators.series import Series, running_max
+from crossline.operators.running import running_max
+from crossline.operators.series import Series
 from crossline.operators.skew import salted_join
 from crossline.operators.updates import relabel
 from crossline.operators.watchlists import members, with_checked_settings
@@ -16,7 +17,7 @@ from crossline.schemas import BAR_KEY
 from crossline.settings import PERIOD
 from crossline.sources.table_set import Draft, Table
 from crossline.streaming.live_job import TableJob
-from crossline.streaming.tails import continue_from, label_with_tail
+from crossline.streaming.tails import after_tail, label_with_tail
 
 _CLOSE = "ticker STRING, datetime TIMESTAMP_NTZ, update_id BIGINT, close DOUBLE"
 _SIGNAL = f"{_CLOSE}, mms DOUBLE, status STRING"
@@ -29,7 +30,7 @@ def accepted_bars(tail: DataFrame, updates: DataFrame, keys: list[str]) -> Serie
     This drops late, resent and revised bars, so what remains is in time order as well.
     """
     time = F.col("datetime")
-    arrivals = continue_from(tail, usable_bars(updates), keys, ARRIVAL_ORDER)
+    arrivals = Series.of(after_tail(tail, usable_bars(updates)), keys, ["is_new", *ARRIVAL_ORDER])
     marked = arrivals.running(newest_before=running_max(time, include_current=False))
     return marked.where(F.isnull("newest_before") | (time > F.col("newest_before")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossline.functions.times import time_literal
-from crossline.settings import require_text
+from crossline.settings import require_positive, require_text
 from crossline.sources.files import Folder
 from crossline.sources.table_set import Draft, TableSet
 from crossline.sources.tables import no_rows
@@ -77,6 +77,7 @@ class TableJob(LiveJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, **settings: int) -> None:
         super().__init__(spark, inbox, output)
+        require_positive(**settings)
         self.tables = TableSet(spark, output)
         self._settings = settings
 

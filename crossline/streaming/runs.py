@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from crossline import schemas
 from crossline.functions.crossing import Average, is_alert
 from crossline.jobs.analysis import AnalysisSettings, read_results, run_analysis
-from crossline.operators.runs import final_answers, label_runs, run_bars
+from crossline.operators.runs import bars_across_runs, final_answers, history_changes, label_runs
 from crossline.operators.skew import top_per_key
-from crossline.schemas import BAR_KEY, VALUE_COLUMNS
+from crossline.schemas import BAR_KEY
 from crossline.settings import PERIOD
 from crossline.sources.table_set import Draft, Table
+from crossline.sources.workspace import cached
 from crossline.streaming.live_job import LiveJob, TableJob
 
 
@@ -47,29 +48,9 @@ class HistoryUpsert(TableJob):
     )
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
-        values = F.struct(*VALUE_COLUMNS)
-        arrived = (
-            run_bars(final_answers(batch))
-            .groupBy(*BAR_KEY)
-            .agg(
-                F.max_by(values, F.struct("run_at", "bar_no")).alias("sent"),
-                F.min("run_at").alias("earliest"),
-                F.max("run_at").alias("latest"),
-            )
-        )
-        is_newer = F.isnull("last_run_at") | (F.col("latest") > F.col("last_run_at"))
-        changes = (
-            arrived.join(draft.read(self.BARS), list(BAR_KEY), "left")
-            .where(is_newer | (F.col("earliest") < F.col("first_run_at")))
-            .withColumn("winner", F.when(is_newer, F.col("sent")).otherwise(values))
-            .select(
-                *BAR_KEY,
-                "winner.*",
-                F.least("earliest", "first_run_at").alias("first_run_at"),
-                F.greatest("latest", "last_run_at").alias("last_run_at"),
-            )
-        )
-        draft.add(self.BARS, changes)
+        with cached(bars_across_runs(final_answers(batch))) as arrived:
+            stored = draft.read_days_of(self.BARS, arrived)
+            draft.add(self.BARS, history_changes(stored, arrived))
 
     def result(self) -> DataFrame:
         return self.tables.read(self.BARS)
@@ -100,7 +81,9 @@ class NewAlerts(TableJob):
             is_alert() & ~self._average.is_warming_up
         )
         earliest = top_per_key(found, identity, [F.asc("run_at"), F.asc("bar_no")], 1, "sighting")
-        draft.add(self.ALERT_LOG, earliest.join(draft.read(self.ALERT_LOG), identity, "left_anti"))
+        with cached(earliest.select(*self.ALERT_LOG.columns)) as alerts:
+            announced = draft.read_days_of(self.ALERT_LOG, alerts)
+            draft.add(self.ALERT_LOG, alerts.join(announced, identity, "left_anti"))
 
     def result(self) -> DataFrame:
         return self.tables.read(self.ALERT_LOG)

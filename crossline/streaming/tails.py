@@ -6,7 +6,7 @@ rows depend on, so the state does not grow with time and never has to expire.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -19,13 +19,10 @@ from crossline.sources.table_set import Draft, Table
 from crossline.sources.workspace import cached
 
 
-def continue_from(
-    tail: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> Series:
-    """Series of the tail followed by ``rows``, which are marked ``is_new``."""
+def after_tail(tail: DataFrame, rows: DataFrame) -> DataFrame:
+    """The tail together with ``rows``, which are marked ``is_new``."""
     new = rows.select(*tail.columns, F.lit(True).alias("is_new"))
-    both = new.unionByName(tail.withColumn("is_new", F.lit(False)))
-    return Series.of(both, keys, ["is_new", *order])
+    return new.unionByName(tail.withColumn("is_new", F.lit(False)))
 
 
 @contextmanager

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossline import schemas
 from crossline.functions.crossing import Average
-from crossline.functions.times import minutes, period_start
-from crossline.operators.trades import distinct_trades, is_trade, resample_trades
+from crossline.functions.times import (
+    as_instant,
+    as_utc,
+    epoch_micros,
+    microsecond,
+    minutes,
+    period_start,
+)
+from crossline.operators.series import Series
+from crossline.operators.trades import bar_deadline, distinct_trades, is_trade, resample_trades
 from crossline.schemas import BAR_KEY
 from crossline.session import session_defaults
-from crossline.settings import INTERVAL_MINUTES, PERIOD, require_positive
+from crossline.settings import GRACE_MINUTES, INTERVAL_MINUTES, PERIOD
 from crossline.sources.table_set import Draft, Table
 from crossline.sources.workspace import cached
 from crossline.streaming.live_job import ClockedJob, TableJob
-from crossline.streaming.tails import continue_from, label_with_tail
+from crossline.streaming.tails import after_tail, label_with_tail
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,7 +61,14 @@ class LiveBars(TableJob):
             return super().start(every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return resample_trades(stream.where(is_trade()).dropDuplicates(["seq"]), self._interval)
+        def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["seq"], return_index=True)[1])
+
+        # Streaming deduplication has no map-side step, so a flood of one trade would reach one task.
+        trades = stream.where(is_trade()).drop("received_at")
+        thinned = trades.mapInArrow(thin_copies, trades.schema)
+        return resample_trades(thinned.dropDuplicates(["seq"]), self._interval)
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
         draft.add(self.BARS, batch)
@@ -58,6 +77,59 @@ class LiveBars(TableJob):
         return self.tables.read(self.BARS)
 
 
+class FeedDelays(TableJob):
+    """Per period of arrival, how many timed ticks came, how late, and how many after their bar closed.
+
+    This shows whether the grace period of :class:`ClosedBarSignals` suits the feed. The feed comes
+    in arrival order; a period's state is released once the feed is a day past it.
+    """
+
+    input_schema = schemas.TICKS
+
+    DELAYS = Table(
+        "delays",
+        "arrived_from TIMESTAMP_NTZ, tick_count BIGINT, late_count BIGINT, "
+        "mean_delay_seconds DOUBLE, max_delay_seconds DOUBLE",
+        key=("arrived_from",),
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        interval_minutes: int = INTERVAL_MINUTES,
+        grace_minutes: int = GRACE_MINUTES,
+    ) -> None:
+        super().__init__(
+            spark, inbox, output, interval_minutes=interval_minutes, grace_minutes=grace_minutes
+        )
+        self._interval = interval_minutes
+        self._grace = grace_minutes
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        received = F.col("received_at")
+        delay = (epoch_micros(received) - epoch_micros(F.col("ts"))) / 1e6
+        return (
+            stream.withColumn("deadline", bar_deadline(self._interval, self._grace))
+            .withColumn("arrival", as_instant(received))
+            .withWatermark("arrival", "1 day")
+            .groupBy(F.window("arrival", f"{self._interval} minutes"))
+            .agg(
+                F.count("*").alias("tick_count"),
+                F.count_if(received > F.col("deadline")).alias("late_count"),
+                F.avg(delay).alias("mean_delay_seconds"),
+                F.max(delay).alias("max_delay_seconds"),
+            )
+        )
+
+    def update(self, batch: DataFrame, draft: Draft) -> None:
+        draft.add(self.DELAYS, batch.withColumn("arrived_from", as_utc(F.col("window.start"))))
+
+    def result(self) -> DataFrame:
+        return self.tables.read(self.DELAYS)
+
+
 class ClosedBarSignals(ClockedJob):
     """From trades to final bars to signals; a bar closes ``grace_minutes`` after its end.
 
@@ -79,9 +151,8 @@ class ClosedBarSignals(ClockedJob):
         output: str,
         period: int = PERIOD,
         interval_minutes: int = INTERVAL_MINUTES,
-        grace_minutes: int = 10,
+        grace_minutes: int = GRACE_MINUTES,
     ) -> None:
-        require_positive(interval_minutes=interval_minutes, grace_minutes=grace_minutes)
         super().__init__(
             spark,
             inbox,
@@ -96,23 +167,24 @@ class ClosedBarSignals(ClockedJob):
 
     def advance(self, batch: DataFrame, draft: Draft, before: Column, now: Column) -> None:
         deadline = F.col("deadline")
-        arrived = batch.where(is_trade()).withColumn(
-            "deadline", period_start("ts", self._interval) + minutes(self._interval + self._grace)
-        )
+        timed = batch.where(is_trade())
+        arrived = timed.withColumn("deadline", bar_deadline(self._interval, self._grace))
         is_late = F.greatest("received_at", before) > deadline
-        draft.add(self.LATE_TRADES, distinct_trades(arrived.where(is_late)))
-
-        counted = arrived.where(~is_late).unionByName(draft.read(self._OPEN_TRADES))
-        draft.replace(self._OPEN_TRADES, distinct_trades(counted.where(deadline >= now)))
-        closing = resample_trades(distinct_trades(counted.where(deadline < now)), self._interval)
-        with cached(closing.select(*self._TAIL.columns)) as bars:
-            series = continue_from(draft.read(self._TAIL), bars, ["ticker"], ["datetime"])
-            with label_with_tail(series, self._average, draft, self._TAIL) as labelled:
-                draft.add(self.SIGNALS, labelled)
+        with cached(distinct_trades(arrived.unionByName(draft.read(self._OPEN_TRADES)))) as trades:
+            draft.add(self.LATE_TRADES, trades.where(is_late))
+            draft.replace(self._OPEN_TRADES, trades.where(~is_late & (deadline >= now)))
+            closed = resample_trades(trades.where(~is_late & (deadline < now)), self._interval)
+            self._append_signals(closed, draft)
+
+    def _append_signals(self, closed: DataFrame, draft: Draft) -> None:
+        # However busy a ticker is, it closes one bar per interval that the micro-batch covers.
+        bars = after_tail(draft.read(self._TAIL), closed)
+        series = Series.bounded(bars, ["ticker"], ["datetime"])
+        with label_with_tail(series, self._average, draft, self._TAIL) as labelled:
+            draft.add(self.SIGNALS, labelled)
 
     def all_final_at(self, draft: Draft) -> DataFrame:
-        just_after = F.max("deadline") + F.expr("INTERVAL '0.000001' SECOND")
-        return draft.read(self._OPEN_TRADES).agg(just_after)
+        return draft.read(self._OPEN_TRADES).agg(F.max("deadline") + microsecond())
 
     def result(self) -> DataFrame:
         return self.tables.read(self.SIGNALS)
@@ -145,7 +217,6 @@ class FeedSilences(ClockedJob):
         sessions: DataFrame,
         silence_minutes: int = INTERVAL_MINUTES,
     ) -> None:
-        require_positive(silence_minutes=silence_minutes)
         super().__init__(spark, inbox, output, silence_minutes=silence_minutes)
         self._sessions = sessions
         self._silence = silence_minutes

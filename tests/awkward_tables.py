@@ -128,12 +128,13 @@ def _bars(rng: Random) -> list[tuple]:
     bars = [("LONE3", slots[-9], 1.0, 1.0, 1.0, 1.0, 1), ("VOID3", slots[-1] + HALF_HOUR, *[None] * 5)]
     for ticker in TICKERS:
         if ticker in TWINS:
-            shift = 25 * TWINS.index(ticker)
-            series = list(zip(slots[-200:], twin_closes))[shift : shift + 110]
+            shift = 35 * TWINS.index(ticker)
+            series = list(zip(slots[-200:], twin_closes))[shift : shift + 95]
+            bars += [(ticker, at, close, close, close, close, 100) for at, close in series]
         else:
             length = 1100 if ticker == BUSY else rng.choice([2, 19, 20, 21, 60, 120])
             series = zip(sorted(rng.choices(slots, k=length)), _walk(rng, ticker, length))
-        bars += [_dirty_bar(rng, ticker, at, close) for at, close in series]
+            bars += [_dirty_bar(rng, ticker, at, close) for at, close in series]
     bars += [_dirty_bar(rng, BUSY, slots[800], close) for close in _walk(rng, BUSY, 300)]
     rng.shuffle(bars)
     return [(bar_id, *bar) for bar_id, bar in enumerate(bars, -50)]

@@ -2,27 +2,52 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from crossline.operators.skew import HOT_KEY_ROWS_SETTING
 from crossline.plans.catalog import named_queries
-from tests.support import assert_matches_sql, run_sql, stated_sql
+from tests.support import assert_same_rows, run_sql, stated_sql
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if stated_sql(name)]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_market_data(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, stated_sql(name))
+@pytest.fixture(scope="module")
+def folders(medium_dir, awkward_dir, empty_dir):
+    return {"market": medium_dir, "awkward_with_hot_keys": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries' futures. Such small jobs leave most cores idle, so several run at once."""
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_KEY_ROWS_SETTING, "5")
+
+    def run(name: str, data: str) -> tuple[list[str], list]:
+        session = splitting if data == "awkward_with_hot_keys" else spark
+        result = QUERIES[name](session, folders[data])
+        return result.columns, result.collect()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["market", "awkward_with_hot_keys"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, tiny_pieces, name):
-    _, expected = run_sql(awkward_dir, stated_sql(name))
-    assert expected, "the awkward tables should exercise every query"
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, stated_sql(name))
+def test_query_matches_its_sql(results, folders, name, data):
+    expected_columns, expected_rows = run_sql(folders[data], stated_sql(name))
+    columns, rows = results[name, data].result()
+    assert expected_rows, "the tables should exercise every query"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(results, name, data):
+    _, rows = results[name, data].result()
+    assert rows == []
