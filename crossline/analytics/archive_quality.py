@@ -13,7 +13,8 @@ from crossline.operators.bars import bar_series, is_usable_bar, usable_bars
 from crossline.schemas import BAR_KEY
 from crossline.settings import INTERVAL_MINUTES
 
-_RANGE_TOLERANCE = 0.001
+# The margin keeps a close that is exactly 0.001 out from failing on floating-point noise.
+_RANGE_TOLERANCE = 0.001 + 5e-10
 
 
 def dropped_bars(bars: DataFrame) -> DataFrame:

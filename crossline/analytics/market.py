@@ -74,7 +74,7 @@ def deviation_quantiles(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
 
 def daily_alert_summaries(alerts: DataFrame) -> DataFrame:
-    """Per UTC day and status, the number of alerts and a sketch of at most 9 KB of their tickers."""
+    """Per UTC day and status, the number of alerts and a 16 KiB sketch of their tickers."""
     # The sketch skips empty strings, which are valid tickers, so it is given their hashes.
     tickers = F.hll_sketch_agg(F.xxhash64("ticker"), _DISTINCT_SKETCH_BITS)
     return alerts.groupBy(F.to_date("datetime").alias("day"), "status").agg(

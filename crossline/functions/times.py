@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from crossline.settings import MARKET_TIME_ZONE
 
+RUN_STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
+
 _EPOCH = "1970-01-01 00:00:00"
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
@@ -81,5 +83,5 @@ def iso_text(time: Column) -> Column:
 
 
 def run_stamp(time: Column) -> Column:
-    """``YYYY-MM-DD_HH-MM-SS``: a time as it appears in file names."""
+    """A time as it appears in file names, in :data:`RUN_STAMP_FORMAT`."""
     return F.translate(iso_text(time), "T:", "_-")

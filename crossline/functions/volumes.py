@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXACT_TYPE = "DECIMAL(38, 18)"
 EXACT_DOUBLE_LIMIT = float(2**53)
 _BIGINT_LIMIT = float(2**63)
 
@@ -12,7 +13,7 @@ _BIGINT_LIMIT = float(2**63)
 def whole_volume(approximate: Column, exact: Column) -> Column:
     """A volume without its fraction as BIGINT; null if it is no number or needs over 64 bits.
 
-    ``approximate`` is the volume as a double. ``exact``, the same as a decimal, is evaluated only
+    ``approximate`` is the volume as a double. ``exact``, the same as ``EXACT_TYPE``, is evaluated only
     where a double would have lost digits.
     """
     size = F.abs(approximate)

@@ -16,7 +16,7 @@ from crossline.functions.crossing import Average
 from crossline.functions.times import time_literal
 from crossline.operators.bars import filter_tickers
 from crossline.operators.runs import PAYLOAD_ORDER, answer_report, final_answers, label_runs
-from crossline.schemas import RUN_KEY, SIGNAL_COLUMNS
+from crossline.schemas import SIGNAL_COLUMNS
 from crossline.settings import (
     BAR_ARRAY_FIELD,
     COMPACT_PREFIX,

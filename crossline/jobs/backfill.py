@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crossline.functions.times import days, time_literal
 from crossline.operators.backfill import statuses_at_runs
-from crossline.operators.bars import time_span
 from crossline.settings import LOOKBACK_DAYS, PERIOD, require_text
 from crossline.sources.tables import read_runs, replace_runs
 
@@ -26,10 +25,12 @@ def backfill_statuses(
 ) -> DataFrame:
     """Write the statuses of ``runs``, replacing only those runs, and return the whole table.
 
-    Only the stretch of the archive that these runs can see is read.
+    Only the stretch of the archive that these runs can see is read. The table has a partition per
+    run, and the list of those is all that leaves the executors.
     """
     require_text(output=output)
-    first, last = map(time_literal, time_span(runs, "run_at"))
+    starts = {run.run_at for run in runs.select("run_at").collect()}
+    first, last = time_literal(min(starts, default=None)), time_literal(max(starts, default=None))
     visible = bars.where(F.col("datetime").between(first - days(lookback_days), last))
-    replace_runs(statuses_at_runs(visible, runs, period, lookback_days), output)
+    replace_runs(statuses_at_runs(visible, runs, period, lookback_days), output, runs=starts)
     return read_runs(bars.sparkSession, output, STATUSES)

@@ -44,15 +44,12 @@ def observe_quotes(bars: DataFrame, period: int = PERIOD) -> DataFrame:
         in_order = F.sort_array(F.array_compact(F.array(_price(F.col("open")), *earlier)))
         return attach_averages(frame, window, [average], votes=in_order, last_close=earlier[0])
 
-    def distance_from(price: Column) -> Column:
-        return F.abs(F.log(_price(close) / price))
-
     middle = F.get(votes, F.floor((F.size(votes) - 1) / 2).cast("int"))
     upper_middle = F.get(votes, F.floor(F.size(votes) / 2).cast("int"))
     voted = bar_series(bars).rolling(add_votes, before=max(period, _CLOSES_CONSULTED))
     return voted.with_columns(
         expected_close=middle,
-        surprise=F.least(*map(distance_from, (middle, upper_middle, F.col("last_close")))),
+        surprise=F.least(*map(_log_distance, (middle, upper_middle, F.col("last_close")))),
         raises_alert=average.status != HOLD,
     ).frame
 
@@ -70,6 +67,9 @@ def learn_profiles(observed: DataFrame) -> DataFrame:
 def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
     """The quotes that are impossible, or over ``max_score`` times as far off as is usual.
 
+    A far-off close is a ``price_gap`` if its bar opened there too, as after a share split, and
+    otherwise a ``price_jump``. A gap is listed for review but does not count as a wrong price.
+
     A ticker without a profile is judged by the widest bounds. ``raises_alert`` tells whether the
     quote is a BUY or SELL as long as it stays in the series.
     """
@@ -79,9 +79,10 @@ def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX
         "price_score": F.col("surprise") / usual,
         "volume_score": (_log_volume() - F.col("usual_volume")) / F.col("volume_spread"),
     }
+    opened_there = _log_distance(F.col("open")) <= max_score * usual
     reason = (
         F.when(F.col("close") <= 0, "nonpositive_close")
-        .when(F.col("price_score") > max_score, "price_jump")
+        .when(F.col("price_score") > max_score, F.when(opened_there, "price_gap").otherwise("price_jump"))
         .when(F.col("volume") < 0, "negative_volume")
         .when(F.col("volume_score") > max_score, "volume_spike")
     )
@@ -126,6 +127,10 @@ def _price(value: Column) -> Column:
     return F.when(is_finite(value) & (value > 0), value)
 
 
+def _log_distance(price: Column) -> Column:
+    return F.abs(F.log(_price(F.col("close")) / _price(price)))
+
+
 def _log_volume() -> Column:
     return F.when(F.col("volume") > 0, F.log("volume"))
 

@@ -76,9 +76,9 @@ def alert_examples(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
 
 def train_alert_model(examples: DataFrame, model_path: str) -> None:
-    """Fit the model to ``examples`` and save it."""
+    """Fit the model to ``examples`` and save it at a path that is not taken yet."""
     regression = LogisticRegression(maxIter=30, tol=1e-4, regParam=1e-4)
-    regression.fit(training_set(examples, FEATURES, [0.0, 1.0])).write().overwrite().save(model_path)
+    regression.fit(training_set(examples, FEATURES, [0.0, 1.0])).save(model_path)
 
 
 def estimate_alert_chances(examples: DataFrame, model_path: str) -> DataFrame:

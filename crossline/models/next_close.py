@@ -72,9 +72,9 @@ def close_examples(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
 
 def train_close_model(examples: DataFrame, model_path: str) -> None:
-    """Fit the model in one pass over ``examples`` and save it."""
+    """Fit the model in one pass over ``examples`` and save it at a path that is not taken yet."""
     regression = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
-    regression.fit(training_set(examples, FEATURES, [0.0])).write().overwrite().save(model_path)
+    regression.fit(training_set(examples, FEATURES, [0.0])).save(model_path)
 
 
 def forecast_closes(examples: DataFrame, model_path: str) -> DataFrame:

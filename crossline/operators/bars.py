@@ -78,14 +78,9 @@ def filter_tickers(frame: DataFrame, tickers: Sequence[str] | None) -> DataFrame
     return frame if tickers is None else frame.where(F.col("ticker").isin(list(tickers)))
 
 
-def time_span(frame: DataFrame, column: str = "datetime") -> tuple[str | None, str | None]:
-    """The least and greatest time in a column, as text for ``time_literal``; None without any."""
-    return tuple(frame.agg(F.min(column).cast("string"), F.max(column).cast("string")).first())
-
-
 def newest_time(frame: DataFrame, column: str = "datetime") -> str | None:
-    """The end of :func:`time_span`."""
-    return time_span(frame, column)[1]
+    """The greatest time in a column, as text for ``time_literal``; None if there is none."""
+    return frame.agg(F.max(column).cast("string")).first()[0]
 
 
 def on_days_of(bars: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossline.functions.prices import finite_or_null
-from crossline.functions.volumes import whole_volume
+from crossline.functions.volumes import EXACT_TYPE, whole_volume
 from crossline.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 FILE_COLUMNS = ("time", "open", "high", "low", "close", "volume")
@@ -50,7 +50,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.isnull("datetime"), "invalid_time")
         .when(F.isnull("close"), "invalid_close")
     )
-    volume = whole_volume(_number(text["volume"]), text["volume"].try_cast("decimal(38, 18)"))
+    volume = whole_volume(_number(text["volume"]), text["volume"].try_cast(EXACT_TYPE))
     lines = F.posexplode(F.split("content", r"\r?\n")).alias("_index", "line")
     return (
         files.select("file_id", "ticker", lines)

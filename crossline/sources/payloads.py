@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossline.functions.times import epoch_to_datetime
-from crossline.functions.volumes import EXACT_DOUBLE_LIMIT, whole_volume
+from crossline.functions.volumes import EXACT_DOUBLE_LIMIT, EXACT_TYPE, whole_volume
 from crossline.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 from crossline.settings import BAR_ARRAY_FIELD
 
@@ -113,7 +113,7 @@ def _bars_one_by_one(body: Column, array_field: str) -> Column:
 
     def decoded(element: Column) -> Column:
         sent = element["sent"]
-        digits = F.from_json(element["text"], "volume DECIMAL(38, 18)", _STRICT_JSON)["volume"]
+        digits = F.from_json(element["text"], f"volume {EXACT_TYPE}", _STRICT_JSON)["volume"]
         return F.struct(
             *[sent[name].alias(name) for name in ("date", *PRICE_COLUMNS)],
             whole_volume(sent["volume"], digits).alias("volume"),

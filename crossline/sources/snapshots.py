@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from crossline import schemas
-from crossline.functions.times import market_time, run_stamp
+from crossline.functions.times import RUN_STAMP_FORMAT, market_time, run_stamp
+from crossline.functions.volumes import EXACT_TYPE, whole_volume
 from crossline.settings import SNAPSHOT_PREFIX, SettingsError
 from crossline.sources.files import Folder
 
@@ -56,8 +57,12 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
 def read_csv(spark: SparkSession, locations: str | list[str], schema: str) -> DataFrame:
     """Read CSV files in the snapshot format; a line that does not fit ``schema`` is an error."""
-    reader = spark.read.schema(schema).options(**_CSV_FORMAT)
+    # Other tools write a volume of 500 as 500.0, which Spark does not parse as BIGINT.
+    reader = spark.read.schema(schema.replace("volume BIGINT", "volume STRING")).options(**_CSV_FORMAT)
     rows = reader.csv(locations, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    if "volume" in rows.columns:
+        volume = F.col("volume")
+        rows = rows.withColumn("volume", whole_volume(volume.cast("double"), volume.cast(EXACT_TYPE)))
     # CSV cannot tell an empty ticker from a null one, and a ticker is never null.
     return rows.withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
@@ -92,7 +97,7 @@ def read_history(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX
 
 
 def _is_snapshot(name: str, prefix: str) -> bool:
-    pattern = f"{prefix}_%Y-%m-%d_%H-%M-%S.csv"
+    pattern = f"{prefix}_{RUN_STAMP_FORMAT}.csv"
     try:
         return datetime.strptime(name, pattern).strftime(pattern) == name
     except ValueError:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.functions.times import run_stamp
+from crossline.functions.times import RUN_STAMP_FORMAT, run_stamp
 from crossline.schemas import INPUT_TABLES
+from crossline.sources.files import Folder
 
 
 def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -46,11 +50,19 @@ def write_counted(frame: DataFrame, location: str, mode: str = "errorifexists")
     return size.get["rows"]
 
 
-def replace_runs(frame: DataFrame, location: str, run_time: str = "run_at") -> None:
+def replace_runs(
+    frame: DataFrame, location: str, run_time: str = "run_at", runs: Iterable[datetime] = ()
+) -> None:
     """Write to a table with one partition per run, replacing only the runs that ``frame`` holds.
 
-    Rebalancing gives a small run one file and still spreads a large one over many tasks.
+    The given ``runs`` are replaced even if it holds no rows for them. Rebalancing gives a small run
+    one file and still spreads a large one over many tasks.
     """
+    spark = frame.sparkSession
+    table = Folder(spark, location)
+    named = {f"run={run:{RUN_STAMP_FORMAT}}" for run in runs}.intersection(table.names())
+    partitions = [Folder(spark, table.path(name)) for name in named]
+    files_before = [partition.names() for partition in partitions]
     (
         frame.withColumn("run", run_stamp(F.col(run_time)))
         .hint("rebalance", "run")
@@ -59,6 +71,9 @@ def replace_runs(frame: DataFrame, location: str, run_time: str = "run_at") -> N
         .partitionBy("run")
         .parquet(location)
     )
+    for partition, files in zip(partitions, files_before):
+        if partition.names() == files:
+            frame.limit(0).write.mode("overwrite").parquet(partition.location)
 
 
 def read_runs(spark: SparkSession, location: str, schema: str) -> DataFrame:

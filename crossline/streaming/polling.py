@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crossline import schemas
-from crossline.functions.times import time_literal
+from crossline.functions.times import RUN_STAMP_FORMAT, time_literal
 from crossline.operators.watchlists import watched_tickers
 from crossline.settings import require_text
 from crossline.sources.files import Folder
@@ -37,7 +37,7 @@ class QuotePoller:
 
     def poll(self, run_at: datetime) -> str:
         """Deliver the run that starts at ``run_at`` (UTC), unless it is there; return its location."""
-        name = f"run-{run_at:%Y-%m-%d_%H-%M-%S}"
+        name = f"run-{run_at:{RUN_STAMP_FORMAT}}"
         if not self._inbox.has(name):
             lists = read_parquet(self._spark, self._watchlists, schemas.WATCHLISTS)
             requests = watched_tickers(lists).withColumn("run_at", time_literal(run_at))
