@@ -111,6 +111,7 @@ def walk_forward(
     best = F.array_min(
         F.array(*[F.struct((-gains[p]).alias("loss"), F.lit(p).alias("period")) for p in periods])
     )
+    # However many bars a ticker has, it is down to one row per week here.
     weeks = Window.partitionBy("ticker").orderBy("week_start")
     return (
         weekly.withColumn("chosen", F.lag(best).over(weeks))

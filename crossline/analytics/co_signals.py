@@ -23,7 +23,7 @@ def linked_pairs(
     """
     time_and_status = epoch_micros(F.col("datetime")) * 2 + (F.col("status") == BUY).cast("long")
     alert_sets = alerts.select(F.col("ticker").alias("item"), time_and_status.alias("element"))
-    lists = members(watchlists).select(F.col("watchlist_id").alias("group"), F.col("ticker").alias("item"))
+    lists = members(watchlists).selectExpr("watchlist_id AS group", "ticker AS item")
     pairs = similar_pairs(stage(alert_sets.distinct(), "alert-sets"), lists, min_shared, min_overlap)
     return pairs.withColumnsRenamed(
         {"item_a": "ticker_a", "item_b": "ticker_b", "group_count": "watchlist_count"}

@@ -55,6 +55,7 @@ def market_alerts(signals: DataFrame, count: int = RECENT_ALERTS) -> DataFrame:
     """The newest ``count`` BUY and SELL rows of all tickers together, with their ``recency``."""
     order = _across_tickers(signals)
     newest = signals.where(is_alert()).orderBy(*order).limit(count)
+    # The window has no partitions, but sees only the rows that the limit left.
     return newest.withColumn("recency", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -27,8 +27,10 @@ PROFILES = Table(
 WRONG_PRICE_REASONS = ("nonpositive_close", "price_jump")
 MAX_SCORE = 8.0
 
+_SHOWN = ("bar_id", "ticker", "datetime", "close", "expected_close", "volume")
 _CLOSES_CONSULTED = 4
 _PRICE_STEP = 0.01
+_QUANTILE_ACCURACY = 200
 # Bounds in log units. They stand in for what a still or very short history cannot show.
 _USUAL_SURPRISE_BOUNDS = (0.01, 0.1)
 _VOLUME_SPREAD_BOUNDS = (0.5, 1.25)
@@ -56,9 +58,10 @@ def observe_quotes(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
 def learn_profiles(observed: DataFrame) -> DataFrame:
     """Per ticker, the surprise that nine in ten quotes stay under, and its usual log volume."""
-    quartiles = F.percentile_approx(_log_volume(), [0.25, 0.5, 0.75], 200)
+    quartiles = F.percentile_approx(_log_volume(), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+    surprise = F.percentile_approx("surprise", 0.9, _QUANTILE_ACCURACY)
     return observed.groupBy("ticker").agg(
-        _within(F.percentile_approx("surprise", 0.9, 200), _USUAL_SURPRISE_BOUNDS).alias("usual_surprise"),
+        _within(surprise, _USUAL_SURPRISE_BOUNDS).alias("usual_surprise"),
         quartiles[1].alias("usual_volume"),
         _within(quartiles[2] - quartiles[0], _VOLUME_SPREAD_BOUNDS).alias("volume_spread"),
     )
@@ -89,11 +92,7 @@ def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX
     return (
         salted_join(observed, profiles, ["ticker"], spread_by="bar_id", how="left")
         .withColumns(scores)
-        .select(
-            *["bar_id", "ticker", "datetime", "close", "expected_close", "volume", *scores],
-            reason.alias("reason"),
-            "raises_alert",
-        )
+        .select(*_SHOWN, *scores, reason.alias("reason"), "raises_alert")
         .where(F.isnotnull("reason"))
     )
 

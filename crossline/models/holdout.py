@@ -42,16 +42,15 @@ def with_feature_vector(examples: DataFrame, features: Sequence[str]) -> DataFra
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
-def training_set(past: DataFrame, features: Sequence[str], neutral_labels: list[float]) -> DataFrame:
-    """Vectors and labels, with a prior: one all-zero example for each of the ``neutral_labels``.
+def with_prior(examples: DataFrame, features: Sequence[str], neutral_labels: list[float]) -> DataFrame:
+    """The features and labels, and as a prior one all-zero example for each of the ``neutral_labels``.
 
     The prior is negligible beside real data. Without any, it gives a model that predicts neutrally.
     """
-    prior = past.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(0.0).alias(name) for name in features], F.explode(F.lit(neutral_labels)).alias("label")
-    )
-    examples = past.select(*features, "label").unionByName(prior)
-    return with_feature_vector(examples, features).select("features", "label")
+    zeros = [F.lit(0.0).alias(name) for name in features]
+    labels = F.explode(F.lit(neutral_labels)).alias("label")
+    prior = examples.sparkSession.range(1, numPartitions=1).select(*zeros, labels)
+    return examples.select(*features, "label").unionByName(prior)
 
 
 def clip(value: Column, limit: Column | float) -> Column:

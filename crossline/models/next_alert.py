@@ -11,7 +11,7 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crossline.functions.crossing import HOLD, Average
@@ -20,12 +20,13 @@ from crossline.models.holdout import (
     Evaluation,
     clip,
     split_at_cutoff,
-    training_set,
     with_feature_vector,
+    with_prior,
 )
 from crossline.operators.averages import attach_averages
 from crossline.operators.bars import bar_series
 from crossline.settings import PERIOD, require_text
+from crossline.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -39,46 +40,33 @@ _FAR_IN_MOVES = 8.0
 def alert_examples(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     """Each usable bar with :data:`FEATURES` from its past, and ``next_alert`` and ``label``."""
     average = Average(period)
-    units, alert = F.col("units"), F.col("alert")
-
-    def add_history(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        recent = window.rowsBetween(1 - _RECENT_BARS, 0)
-        move = F.abs(units - F.coalesce("previous_units", units))
-        return (
-            attach_averages(frame, window, [average], oldest=F.lag(units, period - 1, 0).over(window))
-            .withColumn("alert", average.status != HOLD)
-            .withColumns(
-                {
-                    "usual_move": F.avg(F.least(move, _LARGEST_MOVE_SHARE * F.abs(units))).over(recent),
-                    "still_share": F.avg((move == 0).cast("int")).over(recent),
-                    "alert_share": F.avg(alert.cast("int")).over(recent),
-                    "next_alert": F.lead(alert).over(window),
-                    "next_time": F.lead("datetime").over(window),
-                }
-            )
-        )
-
-    history = bar_series(bars).rolling(add_history, before=period + _RECENT_BARS, after=1).frame
-    to_pass = F.try_divide(average.total - F.col("oldest"), F.least(average.count, F.lit(period - 1)))
-    ahead_by = F.signum(average.gap) * F.coalesce(units - to_pass, F.lit(0.0))
-    return history.withColumns(
-        {
-            "distance": clip(ahead_by / (F.col("usual_move") + 1), _FAR_IN_MOVES),
-            "level": (average.gap == 0).cast("double"),
-        }
-    ).select(
-        *["bar_id", "ticker", "datetime", "next_alert", "next_time"],
-        *["distance", "level", "still_share", "alert_share"],
-        F.tanh("distance").alias("nearness"),
-        (F.col("level") * F.col("still_share")).alias("level_and_still"),
-        F.col("next_alert").cast("double").alias("label"),
-    )
+    staying_count = F.least(average.count, F.lit(period - 1))
+    to_pass = F.try_divide(average.total - F.col("oldest"), staying_count)
+    ahead_by = F.signum(average.gap) * F.coalesce(F.col("units") - to_pass, F.lit(0.0))
+    measured = {
+        "distance": _in_steps(clip(ahead_by / (F.col("usual_move") + 1), _FAR_IN_MOVES), 0.25),
+        "still_share": _in_steps(F.col("still_share"), 1 / _RECENT_BARS),
+        "alert_share": _in_steps(F.col("alert_share"), 1 / _RECENT_BARS),
+        "level": (average.gap == 0).cast("double"),
+        "label": F.col("next_alert").cast("double"),
+    }
+    derived = {
+        "nearness": F.tanh("distance"),
+        "level_and_still": F.col("level") * F.col("still_share"),
+    }
+    examples = _with_recent_history(bars, average).withColumns(measured).withColumns(derived)
+    return examples.select("bar_id", "ticker", "datetime", "next_alert", "next_time", *FEATURES, "label")
 
 
 def train_alert_model(examples: DataFrame, model_path: str) -> None:
-    """Fit the model to ``examples`` and save it at a path that is not taken yet."""
-    regression = LogisticRegression(maxIter=30, tol=1e-4, regParam=1e-4)
-    regression.fit(training_set(examples, FEATURES, [0.0, 1.0])).save(model_path)
+    """Fit the model to ``examples`` and save it at a path that is not taken yet.
+
+    The features move in steps, so one pass reduces any number of examples to a bounded table of
+    counts, and the solver's iterations read only that.
+    """
+    counts = with_prior(examples, FEATURES, [0.0, 1.0]).groupBy(*FEATURES, "label").count()
+    regression = LogisticRegression(weightCol="count", maxIter=30, tol=1e-4, regParam=1e-4)
+    regression.fit(with_feature_vector(stage(counts, "alert-cases"), FEATURES)).save(model_path)
 
 
 def estimate_alert_chances(examples: DataFrame, model_path: str) -> DataFrame:
@@ -107,3 +95,32 @@ def evaluate_alert_model(
     metrics = errors.first().asDict()
     log.info("errors in predicting the next alert: %s", metrics)
     return Evaluation(scored, metrics)
+
+
+def _with_recent_history(bars: DataFrame, average: Average) -> DataFrame:
+    units, alert = F.col("units"), F.col("alert")
+    move = F.abs(units - F.coalesce("previous_units", units))
+    believable_move = F.least(move, _LARGEST_MOVE_SHARE * F.abs(units))
+
+    def add_history(frame: DataFrame, window: WindowSpec) -> DataFrame:
+        recent = window.rowsBetween(1 - _RECENT_BARS, 0)
+        oldest = F.lag(units, average.period - 1, 0).over(window)
+        return (
+            attach_averages(frame, window, [average], oldest=oldest)
+            .withColumn("alert", average.status != HOLD)
+            .withColumns(
+                {
+                    "usual_move": F.avg(believable_move).over(recent),
+                    "still_share": F.avg((move == 0).cast("int")).over(recent),
+                    "alert_share": F.avg(alert.cast("int")).over(recent),
+                    "next_alert": F.lead(alert).over(window),
+                    "next_time": F.lead("datetime").over(window),
+                }
+            )
+        )
+
+    return bar_series(bars).rolling(add_history, before=average.period + _RECENT_BARS, after=1).frame
+
+
+def _in_steps(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step

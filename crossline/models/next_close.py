@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossline.functions.crossing import Average
@@ -20,8 +20,8 @@ from crossline.models.holdout import (
     Evaluation,
     clip,
     split_at_cutoff,
-    training_set,
     with_feature_vector,
+    with_prior,
 )
 from crossline.operators.bars import bar_series
 from crossline.operators.signals import label
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("from_spike", "last_move", "to_average", "trend")
 
+_SHOWN = ("bar_id", "ticker", "datetime", "close", "mms", "next_close")
 _SPIKE_SHARE = 0.5
 _USUAL_MOVE_SHARE = 0.005
 _SMALLEST_SCALE = 1e-6
@@ -39,7 +40,7 @@ _MOST_USUAL_MOVES = 4.0
 
 def close_examples(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     """Each usable bar with :data:`FEATURES` from its past, and ``next_close`` and ``label``."""
-    close, previous, before_that = F.col("close"), F.col("back_1"), F.col("back_2")
+    close, spike, scale = F.col("close"), F.col("spike"), F.col("scale")
     labelled = label(
         bar_series(bars),
         Average(period),
@@ -50,40 +51,43 @@ def close_examples(bars: DataFrame, period: int = PERIOD) -> DataFrame:
             "back_period": F.coalesce(F.lag(close, period).over(window), close),
         },
     )
-    median = F.greatest(F.least(previous, before_that), F.least(F.greatest(previous, before_that), close))
-    spike, scale = F.col("spike"), F.col("scale")
+    low, high = F.least("back_1", "back_2"), F.greatest("back_1", "back_2")
+    median_of_three = F.greatest(low, F.least(high, close))
+    is_spike = F.abs(close - median_of_three) > _SPIKE_SHARE * F.abs(median_of_three)
 
-    def pull(amount):
-        return F.when(spike == 0, clip(amount / scale, _MOST_USUAL_MOVES)).otherwise(0.0)
+    def in_usual_moves(amount: Column) -> Column:
+        return clip(amount / scale, _MOST_USUAL_MOVES)
+
+    def pull(amount: Column) -> Column:
+        return F.when(spike == 0, in_usual_moves(amount)).otherwise(0.0)
 
-    is_spike = F.abs(close - median) > _SPIKE_SHARE * F.abs(median)
     return (
-        labelled.frame.withColumn("spike", F.when(is_spike, close - median).otherwise(0.0))
+        labelled.frame.withColumn("spike", F.when(is_spike, close - median_of_three).otherwise(0.0))
         .withColumn("scale", F.abs(spike) + _USUAL_MOVE_SHARE * F.abs(close) + _SMALLEST_SCALE)
-        .select(
-            *["bar_id", "ticker", "datetime", "close", "mms", "next_close", "next_time", "scale"],
-            (-spike / scale).alias("from_spike"),
-            pull(close - previous).alias("last_move"),
-            pull(F.col("mms") - close).alias("to_average"),
-            pull((close - F.col("back_period")) / period).alias("trend"),
-            clip((F.col("next_close") - close) / scale, _MOST_USUAL_MOVES).alias("label"),
+        .withColumns(
+            {
+                "from_spike": -spike / scale,
+                "last_move": pull(close - F.col("back_1")),
+                "to_average": pull(F.col("mms") - close),
+                "trend": pull((close - F.col("back_period")) / period),
+                "label": in_usual_moves(F.col("next_close") - close),
+            }
         )
+        .select(*_SHOWN, "next_time", "scale", *FEATURES, "label")
     )
 
 
 def train_close_model(examples: DataFrame, model_path: str) -> None:
     """Fit the model in one pass over ``examples`` and save it at a path that is not taken yet."""
     regression = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
-    regression.fit(training_set(examples, FEATURES, [0.0])).save(model_path)
+    regression.fit(with_feature_vector(with_prior(examples, FEATURES, [0.0]), FEATURES)).save(model_path)
 
 
 def forecast_closes(examples: DataFrame, model_path: str) -> DataFrame:
     """Score ``examples`` with the saved model."""
     scored = LinearRegressionModel.load(model_path).transform(with_feature_vector(examples, FEATURES))
     forecast = F.col("close") + F.col("prediction") * F.col("scale")
-    return scored.select(
-        "bar_id", "ticker", "datetime", "close", "mms", "next_close", forecast.alias("forecast")
-    )
+    return scored.select(*_SHOWN, forecast.alias("forecast"))
 
 
 def evaluate_close_model(

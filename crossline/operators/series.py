@@ -79,11 +79,14 @@ class Series:
     def without_copies(self) -> Series:
         """Keep one of the rows that agree in keys and order, which must be exact copies.
 
-        Ordinary keys do this inside the shuffle that their windows need anyway.
+        Ordinary keys do this in the shuffle and sort that their windows need anyway. Hot keys do it
+        on the map side, since the copies may be what made them hot.
         """
-        identity = [*self.keys, *self.order]
-        ordinary = drop_copies(self.ordinary.repartition(*self.keys), identity)
-        hot = self.hot and replace(self.hot, frame=drop_copies(self.hot.rows, identity))
+        is_copy = F.lit(True)
+        for name in self.order:
+            is_copy &= F.lag(name).over(self._window()).eqNullSafe(F.col(name))
+        ordinary = self.ordinary.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+        hot = self.hot and replace(self.hot, frame=drop_copies(self.hot.rows, self.keys + self.order))
         return replace(self, ordinary=ordinary, hot=hot)
 
     def union(self, other: Series) -> Series:

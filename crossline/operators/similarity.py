@@ -38,8 +38,10 @@ def similar_pairs(
     """Pairs that share a group, ``min_shared`` elements and ``min_overlap`` of their union.
 
     ``sets`` has distinct rows ``item, element`` with integer elements, and should be a stored
-    table, as it is read several times. ``groups`` has distinct rows ``group, item``. The result has
-    ``item_a < item_b``, ``shared_count``, ``overlap`` and ``group_count``.
+    table, as it is read several times. ``groups`` has distinct rows ``group, item``; the list of a
+    group's members, though not its pairs, must fit a task, as it does if it came from one array.
+
+    The result has ``item_a < item_b``, ``shared_count``, ``overlap`` and ``group_count``.
     """
     require_positive(min_shared=min_shared, min_overlap=min_overlap)
     words = _bitmap_words(sets)

@@ -56,8 +56,7 @@ class HotKeys:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def _among(self, hashes: Iterable[int]) -> str:
-        columns = ", ".join(f"`{key}`" for key in self.keys)
-        return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
+        return f"{_hash_of(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -70,7 +69,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     partitions = min(_shuffle_partitions(spark), _MAX_HOT_KEYS)
     largest = dict(
-        frame.select(F.xxhash64(*keys).alias("key"))
+        frame.selectExpr(f"{_hash_of(keys)} AS key")
         .rollup("key")
         .count()
         .where(f"count > {min_rows}")
@@ -124,6 +123,11 @@ def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(*others) if others else frame.distinct()
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    """Hashed as text, so that equal keys agree even if a join's sides differ in integer width."""
+    return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -58,7 +58,8 @@ def member_statuses(bars: DataFrame, listed: DataFrame) -> DataFrame:
     recent = usable_bars(lookback(bars, min(longest, _DAYS_BEYOND_ANY_ARCHIVE), end))
     hot = find_hot_keys(recent, ["ticker"])
     whole_days_old = F.call_function("div", time_literal(end) - F.col("datetime"), days(1))
-    in_range = hot.join(recent, analyses, ["bar_id"]).where(whole_days_old < F.col("lookback_days"))
+    aged = recent.withColumn("days_old", whole_days_old)
+    in_range = hot.join(aged, analyses, ["bar_id"]).where(F.col("days_old") < F.col("lookback_days"))
 
     # No analysis has more bars than its ticker, so they need counting only if a ticker is hot.
     series = (Series.of if hot else Series.bounded)(in_range, _ANALYSIS_KEY, time_order(bars))

@@ -25,7 +25,7 @@ from crossline.settings import SettingsError, require_text
 from crossline.sources.files import Folder
 from crossline.sources.tables import no_rows, write_counted
 
-MAX_UPSERT_FOLDERS = 24
+MAX_FOLDERS = 24
 
 
 @dataclass(frozen=True)
@@ -43,25 +43,21 @@ class Table:
 
 
 class Version:
-    """The tables as one manifest lists them, with the ``notes`` that their writer left."""
+    """The tables as one manifest lists them, with the ``notes`` that their writer left.
+
+    ``folders`` gives each table's folders, oldest first, with their numbers of rows.
+    """
 
     def __init__(self, spark: SparkSession, location: str, manifest: dict[str, Any]) -> None:
         self._spark = spark
         self._location = location
         self.number: int = manifest["number"]
-        self.folders: dict[str, list[str]] = manifest["folders"]
+        self.folders: dict[str, dict[str, int]] = manifest["folders"]
         self.notes: dict[str, Any] = manifest["notes"]
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``; none if it was never written."""
-        folders = self.folders.get(table.name, [])
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders)
-        changes = self._scan(table, folders[1:])
-        in_order = changes.withColumn("_file", F.col("_metadata.file_path"))
-        newest = last_per_key(in_order, table.key, ["_file"]).drop("_file")
-        unchanged = self._scan(table, folders[:1]).join(changes, list(table.key), "left_anti")
-        return newest.unionByName(unchanged)
+        return self._resolve(table, list(self.folders.get(table.name, {})))
 
     def read_days_of(self, table: Table, bars: DataFrame) -> DataFrame:
         """The rows of ``table`` that can match ``bars`` in ``datetime``.
@@ -71,6 +67,17 @@ class Version:
         stored = self.read(table)
         return stored.where(on_days_of(bars)) if table.name in self.folders else stored
 
+    def _resolve(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows of ``folders``, where the newest folder wins for each key."""
+        if not table.key or len(folders) < 2:
+            return self._scan(table, folders)
+        changes = self._scan(table, folders[1:])
+        unchanged = self._scan(table, folders[:1]).join(changes, list(table.key), "left_anti")
+        if len(folders) > 2:
+            in_order = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = last_per_key(in_order, table.key, ["_file"]).drop("_file")
+        return changes.unionByName(unchanged)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, table.schema)
@@ -96,24 +103,30 @@ class Draft(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folder, self.written[table.name] = self._write(table, rows)
-        self.folders[table.name] = [folder]
-        return self.read(table)
+        self.folders.pop(table.name, None)
+        return self.add(table, rows)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append or upsert ``rows``, at most one per key, and return them as stored.
-
-        Only these rows are written. Once enough upserts have piled up, they are merged.
-        """
-        folder, self.written[table.name] = self._write(table, rows)
-        if self.written[table.name] == 0:
+        """Append or upsert ``rows``, at most one per key and version, and return them as stored."""
+        folder, count = self._write(table, rows)
+        self.written[table.name] = count
+        if count == 0:
             return self._scan(table, [])
-        folders = self.folders[table.name] = [*self.folders.get(table.name, []), folder]
-        if table.key and len(folders) > MAX_UPSERT_FOLDERS:
-            merged, _ = self._write(table, self.read(table))
-            self.folders[table.name] = [merged]
+        self.folders.setdefault(table.name, {})[folder] = count
+        if len(self.folders[table.name]) > MAX_FOLDERS:
+            self._merge_small_folders(table)
         return self._scan(table, [folder])
 
+    def _merge_small_folders(self, table: Table) -> None:
+        """Merge the newest folders, sparing old ones that are larger than all after them."""
+        sizes = self.folders[table.name]
+        small = list(sizes)
+        while len(small) > 2 and sizes[small[0]] > sum(sizes[name] for name in small[1:]):
+            small.pop(0)
+        merged, count = self._write(table, self._resolve(table, small))
+        kept = {name: size for name, size in sizes.items() if name not in small}
+        self.folders[table.name] = {**kept, merged: count}
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
         folder = f"{table.name}/{self.number:010d}-{uuid4().hex[:8]}"
         declared = rows.to(StructType.fromDDL(table.schema))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,17 @@ class SnapshotRefresh(LiveJob):
     input_schema = schemas.QUOTE_PAYLOADS
     arrival_column = "run_at"
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, **settings) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        tickers: Sequence[str] | None = None,
+        period: int = PERIOD,
+        prefix: str | None = None,
+    ) -> None:
         super().__init__(spark, inbox, output)
-        self.settings = AnalysisSettings(output, **settings)
+        self.settings = AnalysisSettings(output, tickers, period, prefix)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         run_analysis(batch, self.settings)

@@ -111,7 +111,8 @@ class FeedDelays(TableJob):
         received = F.col("received_at")
         delay = (epoch_micros(received) - epoch_micros(F.col("ts"))) / 1e6
         return (
-            stream.withColumn("deadline", bar_deadline(self._interval, self._grace))
+            stream.where(F.isnotnull("ts"))
+            .withColumn("deadline", bar_deadline(self._interval, self._grace))
             .withColumn("arrival", as_instant(received))
             .withWatermark("arrival", "1 day")
             .groupBy(F.window("arrival", f"{self._interval} minutes"))
@@ -243,7 +244,8 @@ class FeedSilences(ClockedJob):
         dated = batch.withColumn("session_date", F.to_date(received)).join(
             F.broadcast(self._sessions), "session_date"
         )
-        return dated.where((received >= F.greatest("opens_at", before)) & (received < F.col("closes_at")))
+        since = F.greatest("opens_at", before)
+        return dated.where((received >= since) & (received < F.col("closes_at")))
 
     def _pauses(self, arrivals: DataFrame) -> DataFrame:
         """The pauses that can be silences.

@@ -26,7 +26,7 @@ def prices(spark, **by_ticker):
 
 
 def test_keyed_tables_upsert_and_others_append(spark, tables, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
     expected = {}
     for delivery in ({"A": 1.0, "B": 1.0}, {"B": 2.0}, {"B": None, "C": 3.0}, {"A": 4.0}, {"C": 5.0}):
         with tables.update() as draft:
@@ -38,6 +38,18 @@ def test_keyed_tables_upsert_and_others_append(spark, tables, monkeypatch):
     assert len(tables.current().folders[PRICES.name]) == 2
 
 
+def test_merging_small_changes_does_not_rewrite_a_large_table(spark, tables, monkeypatch):
+    monkeypatch.setattr(table_set, "MAX_FOLDERS", 2)
+    with tables.update() as draft:
+        draft.replace(PRICES, prices(spark, **dict.fromkeys("ABCDEF", 0.0)))
+    [large] = tables.current().folders[PRICES.name]
+    for price in (1.0, 2.0, 3.0):
+        with tables.update() as draft:
+            draft.add(PRICES, prices(spark, A=price))
+    assert large in tables.current().folders[PRICES.name]
+    assert sorted(tables.read(PRICES).collect()) == [("A", 3.0), *[(name, 0.0) for name in "BCDEF"]]
+
+
 def test_an_update_that_stops_midway_publishes_nothing(spark, tables):
     with tables.update() as draft:
         draft.replace(PRICES, prices(spark, A=1.0))
