@@ -13,26 +13,38 @@ from crossline.operators.skew import salted_join
 from crossline.operators.watchlists import members
 from crossline.sources.workspace import stage
 
+MIN_SHARED = 5
+MIN_OVERLAP = 0.25
+
 
 def linked_pairs(
-    alerts: DataFrame, watchlists: DataFrame, min_shared: int = 5, min_overlap: float = 0.25
+    alerts: DataFrame,
+    watchlists: DataFrame,
+    min_shared: int = MIN_SHARED,
+    min_overlap: float = MIN_OVERLAP,
 ) -> DataFrame:
     """Pairs on a common list that share ``min_shared`` alerts and ``min_overlap`` of their union.
 
     Alerts coincide if they have the same time and status.
     """
-    time_and_status = epoch_micros(F.col("datetime")) * 2 + (F.col("status") == BUY).cast("long")
-    alert_sets = alerts.select(F.col("ticker").alias("item"), time_and_status.alias("element"))
-    lists = members(watchlists).selectExpr("watchlist_id AS group", "ticker AS item")
-    pairs = similar_pairs(stage(alert_sets.distinct(), "alert-sets"), lists, min_shared, min_overlap)
+    pairs = similar_pairs(_alert_sets(alerts), _lists(watchlists), min_shared, min_overlap)
     return pairs.withColumnsRenamed(
         {"item_a": "ticker_a", "item_b": "ticker_b", "group_count": "watchlist_count"}
     )
 
 
-def ticker_groups(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
+def ticker_groups(
+    tickers: DataFrame,
+    alerts: DataFrame,
+    watchlists: DataFrame,
+    min_shared: int = MIN_SHARED,
+    min_overlap: float = MIN_OVERLAP,
+) -> DataFrame:
     """Each distinct ticker with the smallest ticker and the size of its chain of linked pairs."""
-    components = stage(connected_components(pairs.select("ticker_a", "ticker_b")), "components")
+    links = similar_pairs(
+        _alert_sets(alerts), _lists(watchlists), min_shared, min_overlap, only_connect=True
+    )
+    components = stage(connected_components(links.select("item_a", "item_b")), "components")
     groups = components.groupBy("component").agg(
         F.min("node").alias("group_ticker"), F.count("*").alias("group_size")
     )
@@ -47,3 +59,13 @@ def ticker_groups(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def _alert_sets(alerts: DataFrame) -> DataFrame:
+    time_and_status = epoch_micros(F.col("datetime")) * 2 + (F.col("status") == BUY).cast("long")
+    elements = alerts.select(F.col("ticker").alias("item"), time_and_status.alias("element"))
+    return stage(elements.distinct(), "alert-sets")
+
+
+def _lists(watchlists: DataFrame) -> DataFrame:
+    return members(watchlists).selectExpr("watchlist_id AS group", "ticker AS item")

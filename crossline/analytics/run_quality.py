@@ -16,6 +16,7 @@ from crossline.operators.skew import salted_join
 from crossline.schemas import BAR_KEY, RUN_KEY
 from crossline.settings import PERIOD
 from crossline.sources.payloads import decode_payloads
+from crossline.sources.texts import where_parsed
 
 RATE_LIMITED = "HTTP 429"
 
@@ -23,9 +24,7 @@ RATE_LIMITED = "HTTP 429"
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """The requests that gave no bar array, with the ``reason`` and whether a retry ``superseded`` them."""
     last_attempts = payloads.groupBy(*RUN_KEY).agg(F.max("request_id").alias("last_id"))
-    # Exploding filters on the reason without Catalyst copying the parse into a pushed-down filter.
-    reason = F.explode(F.array_compact(F.array("reason"))).alias("reason")
-    rejected = decode_payloads(payloads).select(*payloads.columns, reason)
+    rejected = where_parsed(decode_payloads(payloads), F.isnotnull("reason"))
     return salted_join(rejected, last_attempts, RUN_KEY, "request_id", sized_like=payloads).select(
         *payloads.columns, "reason", (F.col("request_id") < F.col("last_id")).alias("superseded")
     )

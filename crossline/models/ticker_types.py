@@ -11,7 +11,7 @@ from crossline.models.holdout import with_feature_vector
 from crossline.operators.averages import with_averages
 from crossline.operators.bars import bar_series
 from crossline.settings import PERIOD
-from crossline.sources.workspace import cached, stage
+from crossline.sources.workspace import stage
 
 SHARES = ("alert_share", "above_share", "still_share")
 
@@ -38,13 +38,13 @@ def cluster_tickers(behaviours: DataFrame, clusters: int = 4) -> DataFrame:
     With no more distinct points than clusters, each point is a cluster.
     """
     tickers = stage(behaviours, "behaviour")
-    with cached(tickers.groupBy(*SHARES).count()) as points:
-        few = sorted(points.select(*SHARES).take(clusters + 1))
-        if len(few) <= clusters:
-            known = F.array(*[F.lit(list(point)) for point in few]).cast("array<array<double>>")
-            place = F.array_position(known, F.array(*SHARES))
-            return tickers.withColumn("cluster_no", (place - 1).cast("int"))
-        model = _fit_without_empty_clusters(with_feature_vector(points, SHARES), clusters)
+    points = stage(tickers.groupBy(*SHARES).count(), "points")
+    few = sorted(points.select(*SHARES).take(clusters + 1))
+    if len(few) <= clusters:
+        known = F.array(*[F.lit(list(point)) for point in few]).cast("array<array<double>>")
+        place = F.array_position(known, F.array(*SHARES))
+        return tickers.withColumn("cluster_no", (place - 1).cast("int"))
+    model = _fit_without_empty_clusters(with_feature_vector(points, SHARES), clusters)
     return model.transform(with_feature_vector(tickers, SHARES)).drop("features")
 
 

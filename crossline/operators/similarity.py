@@ -33,7 +33,7 @@ _MAX_BITMAP_WORDS = 24
 
 
 def similar_pairs(
-    sets: DataFrame, groups: DataFrame, min_shared: int, min_overlap: float
+    sets: DataFrame, groups: DataFrame, min_shared: int, min_overlap: float, only_connect: bool = False
 ) -> DataFrame:
     """Pairs that share a group, ``min_shared`` elements and ``min_overlap`` of their union.
 
@@ -42,18 +42,27 @@ def similar_pairs(
     group's members, though not its pairs, must fit a task, as it does if it came from one array.
 
     The result has ``item_a < item_b``, ``shared_count``, ``overlap`` and ``group_count``.
+
+    With ``only_connect``, members of a group that have the same set are paired only with the first of
+    them, which stands in for the rest. The pairs still connect the same items, but many copies no
+    longer make their number quadratic.
     """
     require_positive(min_shared=min_shared, min_overlap=min_overlap)
     words = _bitmap_words(sets)
     profiles = _profiles(sets, words).where(F.col("size") >= min_shared)
     entries = stage(_entries(groups, profiles, min_overlap), "entries")
 
+    is_copy = F.col("item") != F.col("original") if only_connect else F.lit(False)
     is_large = F.col("group_size") > TILE_MEMBERS
-    buckets = entries.where(~is_large).withColumns({"bucket": F.lit(0), "tiles": F.lit(1)})
-    large = entries.where(is_large)
+    buckets = entries.where(~is_copy & ~is_large).withColumns({"bucket": F.lit(0), "tiles": F.lit(1)})
+    large = entries.where(~is_copy & is_large)
     if not large.isEmpty():
         buckets = buckets.unionByName(_prefix_buckets(large, sets, min_shared, min_overlap))
-    return _verified(_candidates(buckets, words, min_overlap), sets, min_shared, min_overlap)
+    copies = entries.where(is_copy).selectExpr(
+        "group", "original AS item_a", "item AS item_b", "2 * size AS both_sizes"
+    )
+    candidates = _candidates(buckets, words, min_overlap).unionByName(copies)
+    return _verified(candidates, sets, min_shared, min_overlap)
 
 
 def _bitmap_words(sets: DataFrame) -> int:
@@ -69,14 +78,19 @@ def _profiles(sets: DataFrame, words: int) -> DataFrame:
     return (
         sets.withColumn("bit", F.pmod(F.hash("element"), F.lit(64 * words)))
         .groupBy("item")
-        .agg(F.count("*").alias("size"), F.expr(f"array({bitmap})").alias("bitmap"))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"array({bitmap})").alias("bitmap"),
+            F.bit_xor(F.xxhash64("element")).alias("digest"),
+        )
     )
 
 
 def _entries(groups: DataFrame, profiles: DataFrame, min_overlap: float) -> DataFrame:
-    """The members whose group holds another of a compatible size."""
+    """The members whose group holds another of a compatible size, and which of them are copies."""
     group = Window.partitionBy("group")
     by_size = group.orderBy("size")
+    same_set = Window.partitionBy("group", "size", "digest", "bitmap")
     size = F.col("size")
     has_partner = (F.lag(size).over(by_size) / size >= min_overlap) | (
         size / F.lead(size).over(by_size) >= min_overlap
@@ -85,7 +99,8 @@ def _entries(groups: DataFrame, profiles: DataFrame, min_overlap: float) -> Data
         salted_join(groups, profiles, ["item"], spread_by="group")
         .withColumns({"has_partner": has_partner, "group_size": F.count("*").over(group)})
         .where("has_partner")
-        .drop("has_partner")
+        .withColumn("original", F.min("item").over(same_set))
+        .drop("has_partner", "digest")
     )
 
 
@@ -129,8 +144,7 @@ def _candidates(buckets: DataFrame, words: int, min_overlap: float) -> DataFrame
         side("a", "b")
         .join(side("b", "a"), ["group", "bucket", "tile_a", "tile_b"])
         .where((F.col("item_a") < F.col("item_b")) & may_qualify)
-        .groupBy("item_a", "item_b", both.alias("both_sizes"))
-        .agg(F.count_distinct("group").alias("group_count"))
+        .select("group", "item_a", "item_b", both.alias("both_sizes"))
     )
 
 
@@ -138,10 +152,13 @@ def _verified(
     candidates: DataFrame, sets: DataFrame, min_shared: int, min_overlap: float
 ) -> DataFrame:
     shared = F.col("shared_count")
+    pairs = candidates.groupBy("item_a", "item_b", "both_sizes").agg(
+        F.count_distinct("group").alias("group_count")
+    )
     return (
-        candidates.join(sets.withColumnRenamed("item", "item_a"), "item_a")
+        pairs.join(sets.withColumnRenamed("item", "item_a"), "item_a")
         .join(sets.withColumnRenamed("item", "item_b"), ["item_b", "element"])
-        .groupBy(*candidates.columns)
+        .groupBy(*pairs.columns)
         .agg(F.count("*").alias("shared_count"))
         .withColumn("overlap", shared / (F.col("both_sizes") - shared))
         .where((shared >= min_shared) & (F.col("overlap") >= min_overlap))

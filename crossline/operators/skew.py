@@ -13,6 +13,7 @@ HOT_KEY_ROWS_SETTING = "spark.crossline.hotKeyMinRows"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 20_000
+_MAX_BROADCAST_ROWS = 500_000
 _PIECES_PER_PARTITION = 4
 
 
@@ -99,6 +100,14 @@ def salted_join(
     return hot.join(rows, lookup, [spread_by], how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if a count shows it is small; otherwise its joins shuffle.
+
+    Adaptive execution finds that out too, but only after it has begun to shuffle the large side.
+    """
+    return F.broadcast(lookup) if lookup.count() <= _MAX_BROADCAST_ROWS else lookup
+
+
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

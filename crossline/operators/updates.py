@@ -15,7 +15,7 @@ from crossline.functions.prices import to_units
 from crossline.operators.bars import ARRIVAL_ORDER, usable_bars
 from crossline.operators.series import Series
 from crossline.operators.signals import label
-from crossline.operators.skew import find_hot_keys, last_per_key, top_per_key
+from crossline.operators.skew import broadcast_if_small, find_hot_keys, last_per_key, top_per_key
 from crossline.schemas import BAR_KEY
 from crossline.settings import PERIOD
 
@@ -54,7 +54,7 @@ def relabel(
     hot = find_hot_keys(stored.select("ticker").union(updates.select("ticker")), ["ticker"])
 
     earliest = updates.groupBy("ticker").agg(F.min("datetime").alias("_since"))
-    touched = hot.join(stored, earliest, spread_by=["datetime"])
+    touched = hot.join(stored, broadcast_if_small(earliest), spread_by=["datetime"])
     is_earlier = F.col("datetime") < F.col("_since")
     context = top_per_key(
         touched.where(is_earlier), ["ticker"], [F.desc("datetime")], period + 1, "steps_back"

@@ -14,7 +14,8 @@ from crossline.schemas import BAR_COLUMNS, RUN_KEY
 from crossline.sources import payloads
 from crossline.sources.csv_bars import good_lines, parse_lines
 from crossline.sources.quote_client import Provider
-from crossline.sources.tables import read_table, spread_over_cores, table_path
+from crossline.sources.tables import read_table, table_path
+from crossline.sources.texts import spread_over_cores
 from crossline.sources.workspace import scratch_folder
 
 

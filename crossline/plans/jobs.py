@@ -12,7 +12,8 @@ from crossline.jobs.history import consolidate_history, load_history
 from crossline.jobs.tick_analysis import run_tick_analysis
 from crossline.jobs.upserts import BarStore, RevisionStore, SignalStore
 from crossline.jobs.watchlists import run_watchlists
-from crossline.sources.tables import read_table, spread_over_cores
+from crossline.sources.tables import read_table
+from crossline.sources.texts import spread_over_cores
 from crossline.sources.workspace import scratch_folder
 
 

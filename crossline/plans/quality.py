@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crossline.analytics import archive_quality, run_quality
 from crossline.operators.skew import salted_join
 from crossline.sources.csv_bars import good_lines, parse_lines
-from crossline.sources.tables import read_table, spread_over_cores
+from crossline.sources.tables import read_table
+from crossline.sources.texts import spread_over_cores
 
 
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,5 +84,5 @@ def co_signal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_signal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers connected through chains of coinciding alerts."""
-    tickers = usable_bars(read_table(spark, data_dir, "bars"))
-    return co_signals.ticker_groups(tickers, co_signal_pairs(spark, data_dir))
+    bars, watchlists = read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "watchlists")
+    return co_signals.ticker_groups(usable_bars(bars), alerts(bars), watchlists)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from crossline.functions.prices import finite_or_null
 from crossline.functions.volumes import EXACT_TYPE, whole_volume
 from crossline.schemas import BAR_COLUMNS, PRICE_COLUMNS
+from crossline.sources.texts import where_parsed
 
 FILE_COLUMNS = ("time", "open", "high", "low", "close", "volume")
+LONG_FILE_BYTES = 1_000_000
 
 # Java patterns; \z is the very end of the text, where $ would also accept a final line break.
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -51,9 +53,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.isnull("close"), "invalid_close")
     )
     volume = whole_volume(_number(text["volume"]), text["volume"].try_cast(EXACT_TYPE))
-    lines = F.posexplode(F.split("content", r"\r?\n")).alias("_index", "line")
     return (
-        files.select("file_id", "ticker", lines)
+        _lines(files)
         .withColumn("_fields", F.split("line", ","))
         .withColumns(
             {
@@ -70,7 +71,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """The bars among parsed lines, with ``file_id`` and ``line_no``."""
-    return lines.where(F.isnull("reason")).drop("line", "reason")
+    return where_parsed(lines, F.isnull("reason")).drop("line", "reason")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -79,5 +80,14 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(faulty).select("file_id", "ticker", "line_no", "line", "reason")
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    """Numbered lines. Those of long files are dealt out to all tasks before they are parsed."""
+    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    columns = ["file_id", "ticker", F.posexplode(F.split(text, "\n")).alias("_index", "line")]
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    dealt = files.where(is_long).select(*columns).repartition("file_id", "_index")
+    return files.where(~is_long).select(*columns).union(dealt)
+
+
 def _number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

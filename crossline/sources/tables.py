@@ -33,16 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan of texts that has fewer splits than there are cores to parse them.
-
-    Texts compress so well that one split can hold minutes of parsing. Large inputs have enough
-    splits already and are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def write_counted(frame: DataFrame, location: str, mode: str = "errorifexists") -> int:
     """Write a Parquet table and return its number of rows, counted in the same pass."""
     size = Observation()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from crossline import schemas
 from crossline.sources.csv_bars import bad_lines, good_lines, parse_lines, read_bar_files
 from crossline.sources.payloads import decode_payloads, parse_quotes
@@ -98,7 +100,9 @@ def test_the_array_field_can_be_chosen(spark):
     assert column(parse_quotes(payloads, "prices"), "close", ["bar_no"]) == [1.0, None]
 
 
-def test_lines_are_numbered_and_bad_ones_explained(spark):
+@pytest.mark.parametrize("long_file_bytes", [1_000_000, 10], ids=["short file", "long file"])
+def test_lines_are_numbered_and_bad_ones_explained(spark, monkeypatch, long_file_bytes):
+    monkeypatch.setattr("crossline.sources.csv_bars.LONG_FILE_BYTES", long_file_bytes)
     lines = [
         "﻿time,open,high,low,close,volume",
         " 2025-11-27T13:00:00 , n/d ,, 1e999 , +.5e1 ,500.0",

@@ -66,6 +66,21 @@ def test_similarity_join_loses_no_pair(spark, monkeypatch, tile_members, min_sha
     assert_same_rows(found.collect(), expected)
 
 
+def test_copies_are_connected_without_pairing_them_all(spark):
+    copies = [f"C{number:03}" for number in range(200)]
+    elements = [(item, element) for item in copies for element in range(10)]
+    elements += [("NEAR", element) for element in range(3, 13)]
+    found = similarity.similar_pairs(
+        frame(spark, elements, "item STRING, element BIGINT"),
+        frame(spark, [(1, item) for item in [*copies, "NEAR"]], "group BIGINT, item STRING"),
+        min_shared=5,
+        min_overlap=0.25,
+        only_connect=True,
+    )
+    expected = [("C000", other) for other in [*copies[1:], "NEAR"]]
+    assert_same_rows(found.select("item_a", "item_b").collect(), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(100)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]
