@@ -35,7 +35,7 @@ from crossline.sources.tables import read_parquet
 from crossline.streaming.bars import LiveSignals, RevisedSignals, StatusBoard, WatchlistAlerts
 from crossline.streaming.polling import QuotePoller, utc_now
 from crossline.streaming.runs import HistoryUpsert, NewAlerts, SnapshotRefresh
-from crossline.streaming.trades import ClosedBarSignals, FeedSilences, LiveBars
+from crossline.streaming.trades import ClosedBarSignals, FeedDelays, FeedSilences, LiveBars
 
 COMMANDS: list[Callable[..., None]] = []
 
@@ -50,6 +50,7 @@ _STREAMS = {
     "bars": LiveBars,
     "tick-signals": ClosedBarSignals,
     "silences": FeedSilences,
+    "delays": FeedDelays,
 }
 _MODELS = {
     "next-close": lambda *arguments: evaluate_close_model(*arguments).scored,
@@ -241,8 +242,8 @@ def stream(
     """Run a streaming --job until caught up, or at an interval such as --every "1 hour".
 
     Jobs: refresh, history, new-alerts, signals, revised-signals, status-board, watchlist-alerts
-    (needs --watchlists), bars, tick-signals and silences (needs --sessions). --finish declares the
-    end of the input, which closes open bars and sessions.
+    (needs --watchlists), bars, tick-signals, delays and silences (needs --sessions). --finish declares
+    the end of the input, which closes open bars and sessions.
     """
     kind = _choose(_STREAMS, job)
     settings = {

@@ -1,8 +1,10 @@
 """A forecast of each bar's next close.
 
-One linear model for all tickers predicts the next move from four pulls: back from a spike, on with
-the last move, towards the average, and along the trend. Pulls and move are divided by a scale of
-the bar's own, so cheap and dear shares weigh alike and a price that never moves is forecast as is.
+One linear model for all tickers predicts the next move from the pulls on a bar. An ordinary bar is
+pulled on by its last move, towards its average, and along its trend. A spike is pulled back. Where
+the average has lately been the better forecast, closes are *scattered* and are pulled towards their
+median. Pulls and move are divided by a scale of the bar's own, so cheap and dear shares weigh alike
+and a price that never moves is forecast as it is.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crossline.functions.crossing import Average
@@ -23,54 +25,54 @@ from crossline.models.holdout import (
     with_feature_vector,
     with_prior,
 )
+from crossline.operators.averages import attach_averages
 from crossline.operators.bars import bar_series
-from crossline.operators.signals import label
 from crossline.settings import PERIOD, require_text
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("from_spike", "last_move", "to_average", "trend")
+FEATURES = ("from_spike", "to_median", "last_move", "to_average", "trend")
 
 _SHOWN = ("bar_id", "ticker", "datetime", "close", "mms", "next_close")
+_RECENT_BARS = 20
 _SPIKE_SHARE = 0.5
 _USUAL_MOVE_SHARE = 0.005
 _SMALLEST_SCALE = 1e-6
-_MOST_USUAL_MOVES = 4.0
+_LARGEST_SCALED_MOVE = 4.0
 
 
 def close_examples(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     """Each usable bar with :data:`FEATURES` from its past, and ``next_close`` and ``label``."""
-    close, spike, scale = F.col("close"), F.col("spike"), F.col("scale")
-    labelled = label(
-        bar_series(bars),
-        Average(period),
-        neighbours=lambda window: {
-            "next_close": F.lead(close).over(window),
-            "back_1": F.coalesce(F.lag(close).over(window), close),
-            "back_2": F.coalesce(F.lag(close, min(2, period)).over(window), close),
-            "back_period": F.coalesce(F.lag(close, period).over(window), close),
-        },
-    )
-    low, high = F.least("back_1", "back_2"), F.greatest("back_1", "back_2")
-    median_of_three = F.greatest(low, F.least(high, close))
-    is_spike = F.abs(close - median_of_three) > _SPIKE_SHARE * F.abs(median_of_three)
+    close, spike, scattered, scale = map(F.col, ("close", "spike", "scattered", "scale"))
+    recent = F.col("recent_closes")
+
+    def back(steps: int) -> Column:
+        return F.coalesce(F.try_element_at(recent, F.lit(-1 - steps)), close)
+
+    median_of_three = F.sort_array(F.array(close, back(1), back(2)))[1]
+    median = F.get(F.sort_array(recent), (F.size(recent) / 2).cast("int"))
+    is_spike = ~scattered & (F.abs(close - median_of_three) > _SPIKE_SHARE * F.abs(median_of_three))
+    is_ordinary = ~scattered & (spike == 0)
+    unrest = F.when(scattered, F.col("usual_move")).otherwise(F.abs(spike))
 
-    def in_usual_moves(amount: Column) -> Column:
-        return clip(amount / scale, _MOST_USUAL_MOVES)
+    def scaled(amount: Column) -> Column:
+        return clip(amount / scale, _LARGEST_SCALED_MOVE)
 
-    def pull(amount: Column) -> Column:
-        return F.when(spike == 0, in_usual_moves(amount)).otherwise(0.0)
+    def pull(amount: Column, applies: Column = is_ordinary) -> Column:
+        return F.when(applies, scaled(amount)).otherwise(0.0)
 
     return (
-        labelled.frame.withColumn("spike", F.when(is_spike, close - median_of_three).otherwise(0.0))
-        .withColumn("scale", F.abs(spike) + _USUAL_MOVE_SHARE * F.abs(close) + _SMALLEST_SCALE)
+        _with_recent_history(bars, Average(period))
+        .withColumn("spike", F.when(is_spike, close - median_of_three).otherwise(0.0))
+        .withColumn("scale", unrest + _USUAL_MOVE_SHARE * F.abs(close) + _SMALLEST_SCALE)
         .withColumns(
             {
-                "from_spike": -spike / scale,
-                "last_move": pull(close - F.col("back_1")),
+                "from_spike": scaled(-spike),
+                "to_median": pull(median - close, scattered),
+                "last_move": pull(close - back(1)),
                 "to_average": pull(F.col("mms") - close),
-                "trend": pull((close - F.col("back_period")) / period),
-                "label": in_usual_moves(F.col("next_close") - close),
+                "trend": pull((close - recent[0]) / _RECENT_BARS),
+                "label": scaled(F.col("next_close") - close),
             }
         )
         .select(*_SHOWN, "next_time", "scale", *FEATURES, "label")
@@ -106,3 +108,29 @@ def evaluate_close_model(
     metrics = scored.agg(*errors).first().asDict()
     log.info("errors in forecasting the next close: %s", metrics)
     return Evaluation(scored, metrics)
+
+
+def _with_recent_history(bars: DataFrame, average: Average) -> DataFrame:
+    close, previous = F.col("close"), F.col("previous_close")
+
+    def relative_miss(guess: Column) -> Column:
+        """At most 1, so that a single spike cannot decide which forecast was better."""
+        return F.try_divide(F.abs(close - guess), F.abs(close) + F.abs(guess))
+
+    def add_history(frame: DataFrame, window: WindowSpec) -> DataFrame:
+        recent = window.rowsBetween(1 - _RECENT_BARS, 0)
+        edge_of_average = relative_miss(previous) - relative_miss(average.previous_value)
+        has_history = F.lag(close, _RECENT_BARS).over(window).isNotNull()
+        averaged = attach_averages(frame, window, [average], previous_close=F.lag(close).over(window))
+        return averaged.withColumns(
+            {
+                "mms": average.value,
+                "recent_closes": F.collect_list(close).over(recent),
+                "usual_move": F.avg(F.abs(close - previous)).over(recent),
+                "scattered": has_history & (F.sum(F.nvl(edge_of_average, F.lit(0.0))).over(recent) > 0),
+                "next_close": F.lead(close).over(window),
+                "next_time": F.lead("datetime").over(window),
+            }
+        )
+
+    return bar_series(bars).rolling(add_history, before=average.period + _RECENT_BARS, after=1).frame

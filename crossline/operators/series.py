@@ -73,7 +73,7 @@ class Series:
         return self._row_by_row(lambda frame: frame.where(condition))
 
     def with_columns(self, **columns: Column) -> Series:
-        """Add columns that do not depend on the order of the series."""
+        """Add columns that need no window over the whole series."""
         return self._row_by_row(lambda frame: frame.withColumns(columns))
 
     def without_copies(self) -> Series:

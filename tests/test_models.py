@@ -44,6 +44,13 @@ def test_the_forecast_beats_the_average_and_keeps_up_with_the_close(spark, data_
     assert np.mean(errors) <= 1.1 * evaluation.metrics["close_mae"]
 
 
+def test_the_forecast_beats_the_average_on_scattered_closes_too(spark, tmp_path):
+    rng = Random(4)
+    bars = frame(spark, bar_rows(A=[rng.lognormvariate(3, 1) for _ in range(3000)]), schemas.BARS)
+    metrics = evaluate_close_model(bars, str(tmp_path / "model"), holdout_days=21).metrics
+    assert metrics["forecast_mae"] < metrics["mms_mae"] < metrics["close_mae"]
+
+
 def test_alert_chances_beat_the_constant_guess(spark, data_dir, tmp_path):
     evaluation = evaluate_alert_model(read_table(spark, data_dir, "bars"), str(tmp_path / "model"))
     sql = f"SELECT bar_id, ticker, datetime, next_alert FROM {LAST_WEEK}"
