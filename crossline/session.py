@@ -32,13 +32,16 @@ def build_session(
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, set those ``options`` that the session's owner has not set."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set ``options`` for the length of a block, and then put back what was there."""
+    previous = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

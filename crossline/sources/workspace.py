@@ -8,11 +8,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossline.session import session_options
 from crossline.settings import SettingsError
 from crossline.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the cluster's shared checkpoint folder, kept until the application ends."""
@@ -31,8 +34,13 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in executor storage for a block of actions; lost parts are recomputed."""
-    frame.persist()
+    """Keep ``frame`` in executor storage for a block of actions; lost parts are recomputed.
+
+    Its partitions are sized to the data. By default a cached frame keeps every shuffle partition, and
+    each table written from it would get that many files.
+    """
+    with session_options(frame.sparkSession, {_COALESCE_CACHED: "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossline.functions.times import time_literal
+from crossline.session import session_options
 from crossline.settings import require_positive, require_text
 from crossline.sources.files import Folder
 from crossline.sources.table_set import Draft, TableSet
 from crossline.sources.tables import no_rows
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
+
 
 class LiveJob(ABC):
     """A stream over the Parquet deliveries that appear under ``inbox``.
@@ -96,6 +107,25 @@ class TableJob(LiveJob):
         """Bring the tables of ``draft`` up to date with one micro-batch."""
 
 
+class StateStoreJob(TableJob):
+    """A job whose :meth:`prepare` uses Spark's stateful operators, with their state in RocksDB.
+
+    Each state partition costs a commit per micro-batch and cannot be coalesced, so their number is
+    the job's own setting rather than the session's. The checkpoint keeps that of the first start.
+    """
+
+    def __init__(
+        self, spark: SparkSession, inbox: str, output: str, state_partitions: int, **settings: int
+    ) -> None:
+        super().__init__(spark, inbox, output, **settings)
+        self._state_options = {**_ROCKSDB, "spark.sql.shuffle.partitions": str(state_partitions)}
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # A stream copies the session's options as it starts.
+        with _STARTING, session_options(self.spark, self._state_options):
+            return super().start(every)
+
+
 class ClockedJob(TableJob):
     """A job on a feed in arrival order, whose results become final as time passes.
 

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from crossline import schemas
 from crossline.functions.crossing import Average
@@ -23,27 +22,18 @@ from crossline.functions.times import (
 from crossline.operators.series import Series
 from crossline.operators.trades import bar_deadline, distinct_trades, is_trade, resample_trades
 from crossline.schemas import BAR_KEY
-from crossline.session import session_defaults
 from crossline.settings import GRACE_MINUTES, INTERVAL_MINUTES, PERIOD
 from crossline.sources.table_set import Draft, Table
 from crossline.sources.workspace import cached
-from crossline.streaming.live_job import ClockedJob, TableJob
+from crossline.streaming.live_job import ClockedJob, StateStoreJob
 from crossline.streaming.tails import after_tail, label_with_tail
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-class LiveBars(TableJob):
+class LiveBars(StateStoreJob):
     """Bars from the trade feed, corrected for late trades and unaffected by redelivered ones.
 
     Every trade counts however late it comes, so there is no watermark and each ``seq`` is
-    remembered. That state is spread evenly by ``seq`` and kept in RocksDB, off the heap.
+    remembered. That state is spread evenly by ``seq``; give it more ``state_partitions`` for a long feed.
     """
 
     input_schema = schemas.TICKS
@@ -51,15 +41,17 @@ class LiveBars(TableJob):
     BARS = Table("bars", f"{schemas.BAR}, trade_count BIGINT", key=BAR_KEY)
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output: str, interval_minutes: int = INTERVAL_MINUTES
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        interval_minutes: int = INTERVAL_MINUTES,
+        state_partitions: int | None = None,
     ) -> None:
-        super().__init__(spark, inbox, output, interval_minutes=interval_minutes)
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        super().__init__(spark, inbox, output, partitions, interval_minutes=interval_minutes)
         self._interval = interval_minutes
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        with session_defaults(self.spark, _STATE_ON_DISK):
-            return super().start(every)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -77,7 +69,7 @@ class LiveBars(TableJob):
         return self.tables.read(self.BARS)
 
 
-class FeedDelays(TableJob):
+class FeedDelays(StateStoreJob):
     """Per period of arrival, how many timed ticks came, how late, and how many after their bar closed.
 
     This shows whether the grace period of :class:`ClosedBarSignals` suits the feed. The feed comes
@@ -92,6 +84,8 @@ class FeedDelays(TableJob):
         "mean_delay_seconds DOUBLE, max_delay_seconds DOUBLE",
         key=("arrived_from",),
     )
+    # Ticks are summed on the map side, and the state is one row per period of a day.
+    _STATE_PARTITIONS = 4
 
     def __init__(
         self,
@@ -101,9 +95,8 @@ class FeedDelays(TableJob):
         interval_minutes: int = INTERVAL_MINUTES,
         grace_minutes: int = GRACE_MINUTES,
     ) -> None:
-        super().__init__(
-            spark, inbox, output, interval_minutes=interval_minutes, grace_minutes=grace_minutes
-        )
+        settings = {"interval_minutes": interval_minutes, "grace_minutes": grace_minutes}
+        super().__init__(spark, inbox, output, self._STATE_PARTITIONS, **settings)
         self._interval = interval_minutes
         self._grace = grace_minutes
 

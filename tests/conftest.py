@@ -7,7 +7,7 @@ import os
 import pytest
 
 from crossline.operators.skew import HOT_KEY_ROWS_SETTING
-from crossline.session import build_session, session_defaults
+from crossline.session import build_session, session_options
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -37,7 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tiny_pieces(spark):
     """Make even small keys count as hot, so that they are cut into pieces and salted."""
-    with session_defaults(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+    with session_options(spark, {HOT_KEY_ROWS_SETTING: "5"}):
         yield
 
 

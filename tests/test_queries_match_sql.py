@@ -22,11 +22,11 @@ def folders(medium_dir, awkward_dir, empty_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected queries' futures. Such small jobs leave most cores idle, so several run at once."""
-    splitting = spark.newSession()
-    splitting.conf.set(HOT_KEY_ROWS_SETTING, "5")
 
     def run(name: str, data: str) -> tuple[list[str], list]:
-        session = splitting if data == "awkward_with_hot_keys" else spark
+        session = spark.newSession()
+        if data == "awkward_with_hot_keys":
+            session.conf.set(HOT_KEY_ROWS_SETTING, "5")
         result = QUERIES[name](session, folders[data])
         return result.columns, result.collect()
 

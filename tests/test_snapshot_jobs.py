@@ -15,7 +15,7 @@ from crossline.functions.times import time_literal
 from crossline.jobs import dashboard
 from crossline.jobs.analysis import AnalysisSettings, RunSummary, read_ticker_report, run_analysis
 from crossline.jobs.history import consolidate_history, load_history
-from crossline.session import session_defaults
+from crossline.session import session_options
 from crossline.settings import SettingsError
 from crossline.sources.snapshots import read_history, snapshot_name
 from crossline.sources.table_set import TableSet
@@ -100,7 +100,7 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, payloads, tmp_path):
 
 def test_part_files_in_name_order_are_sorted_by_ticker_and_time(spark, medium_dir, tmp_path):
     answered = read_table(spark, medium_dir, "quote_payloads").where("error IS NULL")
-    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         run_analysis(answered, AnalysisSettings(str(tmp_path)))
     assert any(len(files) > 1 for files in parts(tmp_path).values())
     for files in parts(tmp_path).values():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crossline import schemas
 from crossline.plans import streams_sql
+from crossline.session import session_options
 from crossline.sources.tables import read_table
 from crossline.streaming.bars import LiveSignals, RevisedSignals, StatusBoard, WatchlistAlerts
 from crossline.streaming.replay import replay
@@ -92,6 +93,15 @@ def test_tails_carry_across_deliveries_shorter_than_the_period(build, awkward_di
     assert job.tables.current().number == 8
 
 
+@pytest.mark.parametrize("kind", [LiveSignals, LiveBars])
+def test_a_small_delivery_makes_few_files_in_a_session_sized_for_large_ones(spark, build, kind):
+    job, feed, _ = build(kind)
+    with session_options(spark, {"spark.sql.shuffle.partitions": "500"}):
+        deliver(job, feed)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(job.result().inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def ticks_of(spark, *trades):
     """Ticks from ``(seq, ticker, minute traded, minute received)``, priced at their ``seq``."""
     rows = [
