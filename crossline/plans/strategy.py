@@ -1,4 +1,4 @@
-"""Queries that judge the average and its alerts by what happened next."""
+"""Queries that measure the average and its alerts against what happened next."""
 
 from __future__ import annotations
 
