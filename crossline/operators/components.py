@@ -2,7 +2,8 @@
 
 In each pass every node joins the neighbour, or itself, with the lowest hash, and the edges are
 redrawn between the merged nodes. The hash changes from pass to pass, so the graph is expected to
-shrink by a constant factor each time, even if it is one long chain.
+shrink by a constant factor each time, even if it is one long chain. The first pass goes by the nodes'
+own order instead, which settles cliques, and stars around their smallest node, at once.
 """
 
 from __future__ import annotations
@@ -33,9 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *[F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab"]
-    )
+    lots = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    lower_end = F.least(*[F.struct(lots[end].alias("lot"), F.col(end).alias("id")) for end in "ab"])
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
         .groupBy("node")

@@ -60,19 +60,20 @@ class HotKeys:
         return f"{_hash_of(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys:
     """Count the rows per key in one pre-aggregated pass over the key columns.
 
     A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys
-    than partitions, and more than the setting ``spark.crossline.hotKeyMinRows``.
+    than partitions, and more than the setting ``spark.crossline.hotKeyMinRows``. If ``frame``
+    already holds counts, ``weight`` names their column.
     """
     spark = frame.sparkSession
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     partitions = min(_shuffle_partitions(spark), _MAX_HOT_KEYS)
     largest = dict(
-        frame.selectExpr(f"{_hash_of(keys)} AS key")
+        frame.selectExpr(f"{_hash_of(keys)} AS key", f"{weight} AS weight")
         .rollup("key")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(f"count > {min_rows}")
         .orderBy(F.desc("count"))
         .take(partitions + 1)
@@ -108,6 +109,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= _MAX_BROADCAST_ROWS else lookup
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a narrow ``lookup``: broadcast if a count shows it is small, and salted otherwise."""
+    if lookup.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

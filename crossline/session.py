@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let local Python workers import this library. A cluster gets it from ``--py-files``."""
+    environment = spark.sparkContext.environment
+    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
+    home = str(Path(__file__).resolve().parents[1])
+    if is_local(spark) and home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set ``options`` for the length of a block, and then put back what was there."""
