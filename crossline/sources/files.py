@@ -20,6 +20,10 @@ class Folder:
         """Location of an entry of this folder."""
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full URI, with the scheme and host that a plain path leaves to the settings."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the folder itself exists."""
         return self._system.exists(self._root)
