@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
+from tokenizers import Tokenizer
+
+from crossline.llm.tokens import Vocabulary
+
 Texts = Mapping[int, str | None]
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,3 +114,15 @@ def sequence_fills(lengths: Sequence[int], capacity: int) -> list[int]:
             fills.remove(fullest)
         fills.append(fullest + length)
     return sorted(fills)
+
+
+def token_ids(texts: Texts, vocabulary: Vocabulary) -> dict[int, list[int]]:
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    end = [] if vocabulary.end_id is None else [vocabulary.end_id]
+    return {
+        doc_id: tokenizer.encode(text or "", add_special_tokens=False).ids + end for doc_id, text in texts.items()
+    }
+
+
+def id_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
