@@ -74,7 +74,8 @@ def _intersections(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray,
 
     sparse = np.flatnonzero((partners > 0) & (partners <= _MAX_SPARSE_PARTNERS))
     for step in np.split(sparse, range(_POSTINGS_PER_STEP, len(sparse), _POSTINGS_PER_STEP)):
-        rows, columns = np.repeat(left_sets[step], partners[step]), right_sets[arrays.ranges(firsts[step], partners[step])]
+        rows = np.repeat(left_sets[step], partners[step])
+        columns = right_sets[arrays.ranges(firsts[step], partners[step])]
         np.add.at(shared.reshape(-1), rows * shared.shape[1] + columns, 1)
 
     common = np.unique(left_shingles[partners > _MAX_SPARSE_PARTNERS])

@@ -46,7 +46,7 @@ def edited(random: Random, text: str, edits: int) -> str:
 def odd_texts() -> dict[int, str | None]:
     """Null, empty, blank, tiny, equal, non-Latin and very long texts, under negative and huge ids."""
     twin = prose(Random(1), 90)
-    texts = [None, "", " \t\r\n", "one", twin, twin, "ΟΔΟΣ İz é \U0001f600 文字。\x00"]
+    texts = [None, "", " \t\r\n", "one", twin, twin, "ΟΔΟΣ İz\u00a0e\u0301 \U0001f600 文字。\x00"]
     return {-number: text for number, text in enumerate(texts, 1)} | {2**62: prose(Random(2), 110_000)}
 
 

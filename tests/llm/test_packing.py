@@ -70,7 +70,8 @@ def test_the_sequences_of_odd_rows_hold_every_piece_once(spark):
         for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, row.n_tokens]))
     ]
     ids = token_ids(texts, vocabulary)
-    assert_same_rows(found, [(n, id_bytes(own[at : at + 256])) for n, own in ids.items() for at in range(0, len(own), 256)])
+    pieces = [(doc_id, id_bytes(own[at : at + 256])) for doc_id, own in ids.items() for at in range(0, len(own), 256)]
+    assert_same_rows(found, pieces)
     assert max(row.n_tokens for row in sequences) == 256
     assert pack_documents(documents(spark, {}), vocabulary).isEmpty()
 

@@ -59,8 +59,8 @@ def test_only_whole_terms_within_the_context_count(spark):
 def test_odd_rows_and_overlapping_identifiers(spark):
     texts = odd_texts()
     long = texts.pop(2**62)
-    extra = {1: f"{long} {CARD}.", 2: "﻿😀 +10.20.30.40 x﻿", 3: "+15550109999@b.c"}
-    expected = {1: f"{long} [CARD].", 2: "﻿😀 [PHONE] x﻿", 3: "[PHONE][EMAIL]"}
+    extra = {1: f"{long} {CARD}.", 2: "\ufeff😀 +10.20.30.40 x\ufeff", 3: "+15550109999@b.c"}
+    expected = {1: f"{long} [CARD].", 2: "\ufeff😀 [PHONE] x\ufeff", 3: "[PHONE][EMAIL]"}
     assert sanitised(odd_table(spark, texts | extra)) == texts | expected
     assert sanitised(documents(spark, {})) == {}
 

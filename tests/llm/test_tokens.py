@@ -21,7 +21,7 @@ from tests.llm.brute_force import id_bytes, token_ids
 from tests.llm.corpora import column_of, documents, odd_table, odd_texts, stored_texts
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"aZ9.,!'\"_ \t\n\x1c\x85  ́̌İΣJक़文😀", "'s", "'LL", "<|endoftext|>", "word"]
+FRAGMENTS = [*"aZ9.,!'\"_ \t\n\x1c\x85\u00a0\u2000\u0301\u030cİΣJ\u0958文😀", "'s", "'LL", "<|endoftext|>", "word"]
 
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "byte_bpe_50k.json"])

@@ -12,7 +12,7 @@ from tests.llm.brute_force import words_of
 from tests.llm.corpora import column_of
 from tests.support import assert_same_rows, frame
 
-BATCHES = st.lists(st.text("aAb.é\x00 ́文\U0001d400 \n\x0b", max_size=40), max_size=5)
+BATCHES = st.lists(st.text("aAb.é\x00\u00a0\u0301文\U0001d400 \n\x0b", max_size=40), max_size=5)
 
 
 def assert_hashes_tell_apart(hashes, words):
