@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from crossline.functions.crossing import BUY, SELL, Average, is_alert
 from crossline.functions.prices import from_units
 from crossline.operators.averages import later_units, with_averages, with_later_closes
-from crossline.operators.bars import bar_series
+from crossline.operators.bars import bar_series, time_order
 from crossline.operators.running import Running, running_count, running_last, running_max, running_sum
+from crossline.operators.series import Series
 from crossline.operators.signals import label
 from crossline.settings import HORIZONS, PERIOD
 
@@ -46,7 +47,7 @@ def round_trips(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     is_entry = (F.col("status") == BUY) & ~held
     is_exit = (F.col("status") == SELL) & held
     trades = (
-        label(bar_series(bars), average)
+        label(_closes(bars), average)
         .running(held=_held(average), position=running_count())
         .where(is_entry | is_exit)
         .running(trip_no=running_count(is_entry))
@@ -74,7 +75,7 @@ def performance(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     gain = _gain("held")
     equity = F.col("equity")
     accounts = (
-        with_averages(bar_series(bars), [average])
+        with_averages(_closes(bars), [average])
         .running(held=_held(average))
         .running(equity=running_sum(gain))
         .running(peak=running_max(F.greatest(equity, F.lit(0))))
@@ -97,7 +98,7 @@ def walk_forward(
     """
     averages = [Average(period) for period in sorted({*periods, default_period})]
     weekly = (
-        with_averages(bar_series(bars), averages)
+        with_averages(_closes(bars), averages)
         .running(**{f"held_{average.period}": _held(average) for average in averages})
         .frame.groupBy("ticker", F.trunc(F.to_date("datetime"), "week").alias("week_start"))
         .agg(
@@ -127,6 +128,11 @@ def walk_forward(
     )
 
 
+def _closes(bars: DataFrame) -> Series:
+    """Only what a backtest reads, since the rows of hot tickers are stored between its steps."""
+    return bar_series(bars.select("ticker", *time_order(bars), "close"))
+
+
 def _held(average: Average) -> Running:
     """Whether the last alert before a bar was BUY; null before the first alert.
 

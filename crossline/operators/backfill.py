@@ -18,6 +18,7 @@ from crossline.functions.times import days, epoch_periods
 from crossline.operators.averages import attach_averages
 from crossline.operators.bars import bar_series
 from crossline.operators.running import running_count
+from crossline.operators.skew import broadcast_if_small
 from crossline.settings import LOOKBACK_DAYS, PERIOD, require_positive
 
 _JOIN_BUCKET_MINUTES = 240
@@ -108,7 +109,7 @@ def _runs_within(roles: DataFrame, runs: DataFrame) -> DataFrame:
 
     return (
         roles.withColumn("bucket", F.explode(F.sequence(bucket(since), bucket(until))))
-        .join(runs.withColumn("bucket", bucket(run_at)), "bucket")
+        .join(broadcast_if_small(runs.withColumn("bucket", bucket(run_at))), "bucket")
         .where((run_at >= since) & (run_at < until))
     )
 

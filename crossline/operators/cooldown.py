@@ -51,7 +51,7 @@ def apply_cooldown(alerts: Series, columns: Sequence[str], quiet_minutes: int =
     if long_bursts.isEmpty():
         sent = _sent_by_folding(bursts, quiet)
     else:
-        marked = salted_join(bursts, long_bursts, _BURST, spread_by="_position", how="left")
+        marked = stage(salted_join(bursts, long_bursts, _BURST, "_position", how="left"), "bursts")
         sent = _sent_by_folding(marked.where(F.isnull("_end")), quiet).unionByName(
             _sent_by_doubling(marked.where(F.isnotnull("_end")), quiet)
         )

@@ -4,6 +4,9 @@ The cuts are every ``step``-th row of an ordered sample of the series. Sampled r
 so the sampled row ``n`` places before a cut is at least ``n`` real rows before it. A piece that
 starts reading there has all the neighbours its windows need, with no second pass to fetch them.
 The sample decides only where the cuts fall; every row is kept.
+
+Finding the cuts, and the totals of earlier pieces, each takes a pass of its own. The rows are stored
+before such a pass, so that whatever leads up to them is computed once.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crossline.operators.running import Running
+from crossline.sources.workspace import stage
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -63,7 +67,8 @@ class Pieces:
 
     def running(self, aggregates: Mapping[str, Running]) -> Pieces:
         """Run the aggregates within each piece, and combine them with those of earlier pieces."""
-        pieces = self.frame if _PIECE in self.frame.columns else self._locate(0, 0).drop("_cuts")
+        is_cut = _PIECE in self.frame.columns
+        pieces = stage(self.frame, "pieces") if is_cut else self._locate(0, 0).drop("_cuts")
         carried, _ = _broadcast_once(self._carried_into(pieces, aggregates))
         window, earlier = self._window(), F.col("_earlier")
         combined = (
@@ -78,10 +83,11 @@ class Pieces:
 
     def _locate(self, before: int, after: int) -> DataFrame:
         """The rows with their series' ``_cuts`` and their piece: the number of cuts they passed."""
-        cuts, entries = _broadcast_once(self._cuts(before, after))
+        rows = stage(self.rows, "hot-rows")
+        cuts, entries = _broadcast_once(self._cuts(rows, before, after))
         most_cuts = pc.max(pc.list_value_length(entries["_cuts"])).as_py() or 0
         place, piece = F.struct(*self.order), F.col(_PIECE)
-        located = self.rows.join(cuts, list(self.keys), "left").withColumn(_PIECE, F.lit(0))
+        located = rows.join(cuts, list(self.keys), "left").withColumn(_PIECE, F.lit(0))
         # A binary search, unrolled so that it stays inside generated code.
         for bit in reversed(range(most_cuts.bit_length())):
             further = piece + 2**bit
@@ -89,7 +95,7 @@ class Pieces:
             located = located.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
         return located
 
-    def _cuts(self, before: int, after: int) -> DataFrame:
+    def _cuts(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         step = max(_MIN_SAMPLES_PER_PIECE, _PIECE_TO_OVERLAP_RATIO * (before + after))
         one_in = max(1, self.piece_rows // step)
         in_order = Window.partitionBy(*self.keys).orderBy("cut")
@@ -98,7 +104,7 @@ class Pieces:
             "overlap_until": F.lead("cut", after).over(in_order),
         }
         return (
-            self.frame.where(F.xxhash64(*self.order) % one_in == 0)
+            rows.where(F.xxhash64(*self.order) % one_in == 0)
             .select(*self.keys, F.struct(*self.order).alias("cut"))
             .distinct()
             .withColumns({**overlap, "number": F.row_number().over(in_order)})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crossline.operators.running import running_count
 from crossline.operators.series import Series
-from crossline.operators.skew import salted_join
+from crossline.operators.skew import find_hot_keys, salted_join
 from crossline.settings import require_positive
 from crossline.sources.workspace import stage
 
@@ -152,11 +152,12 @@ def _verified(
     candidates: DataFrame, sets: DataFrame, min_shared: int, min_overlap: float
 ) -> DataFrame:
     shared = F.col("shared_count")
-    pairs = candidates.groupBy("item_a", "item_b", "both_sizes").agg(
-        F.count_distinct("group").alias("group_count")
-    )
+    in_groups = F.count_distinct("group").alias("group_count")
+    pairs = stage(candidates.groupBy("item_a", "item_b", "both_sizes").agg(in_groups), "pairs")
+    # Each pair fans out into the elements of its first item, so items are weighed by that.
     return (
-        pairs.join(sets.withColumnRenamed("item", "item_a"), "item_a")
+        find_hot_keys(pairs, ["item_a"], weight="both_sizes")
+        .join(pairs, sets.withColumnRenamed("item", "item_a"), spread_by=["item_b"])
         .join(sets.withColumnRenamed("item", "item_b"), ["item_b", "element"])
         .groupBy(*pairs.columns)
         .agg(F.count("*").alias("shared_count"))

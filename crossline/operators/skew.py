@@ -13,6 +13,7 @@ HOT_KEY_ROWS_SETTING = "spark.crossline.hotKeyMinRows"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 20_000
+_MAX_NAMED_KEYS = 200
 _MAX_BROADCAST_ROWS = 500_000
 _PIECES_PER_PARTITION = 4
 
@@ -23,18 +24,22 @@ class HotKeys:
 
     ``rows`` maps a hot key's hash to its number of rows. An ordinary key with the same hash is
     merely split without need. ``piece_rows``, the size to split into, is at least a fixed share of
-    all rows, so the number of pieces is bounded however large the data is.
+    all rows, so the number of pieces is bounded however large the data is. ``names`` lists the keys
+    themselves, if they are a few texts.
     """
 
     keys: tuple[str, ...]
     rows: Mapping[int, int]
     piece_rows: int
+    names: tuple[str, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.rows)
 
     def is_hot(self) -> Column:
-        """True on the rows of a hot key. As a plain filter, it is pushed down to the scans."""
+        """True on the rows of a hot key. With ``names``, a Parquet scan can apply it itself."""
+        if self.names:
+            return F.isnotnull(self.keys[0]) & F.col(self.keys[0]).isin(*self.names)
         return F.expr(self._among(self.rows))
 
     def join(
@@ -70,17 +75,19 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str = "1") -> H
     spark = frame.sparkSession
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     partitions = min(_shuffle_partitions(spark), _MAX_HOT_KEYS)
-    largest = dict(
-        frame.selectExpr(f"{_hash_of(keys)} AS key", f"{weight} AS weight")
-        .rollup("key")
-        .agg(F.sum("weight").alias("count"))
-        .where(f"count > {min_rows}")
-        .orderBy(F.desc("count"))
+    found = (
+        frame.groupingSets([keys, []], *keys)
+        .agg(F.sum(F.expr(weight)).alias("_rows"), F.grouping_id().alias("_level"))
+        .where(F.col("_rows") > min_rows)
+        .selectExpr(f"if(_level = 0, {_hash_of(keys)}, NULL)", f"`{keys[0]}`", "_rows")
+        .orderBy(F.desc("_rows"))
         .take(partitions + 1)
     )
-    limit = max(min_rows, largest.pop(None, 0) // partitions)
-    hot = {key: rows for key, rows in largest.items() if rows > limit}
-    return HotKeys(tuple(keys), hot, max(1, limit // _PIECES_PER_PARTITION))
+    limit = max([min_rows, *(rows // partitions for key, _, rows in found if key is None)])
+    hot = {key: rows for key, _, rows in found if key is not None and rows > limit}
+    names = tuple(name for key, name, _ in found if key in hot and isinstance(name, str))
+    is_named = len(keys) == 1 and len(names) == len(hot) <= _MAX_NAMED_KEYS
+    return HotKeys(tuple(keys), hot, max(1, limit // _PIECES_PER_PARTITION), names if is_named else ())
 
 
 def salted_join(

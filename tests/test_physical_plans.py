@@ -6,7 +6,12 @@ import re
 
 import pytest
 
+from crossline.analytics.backtest import performance
+from crossline.analytics.execution import intrabar_crosses
+from crossline.operators.signals import trade_signals
+from crossline.operators.skew import find_hot_keys
 from crossline.plans.catalog import named_queries
+from crossline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -73,3 +78,30 @@ def test_a_well_formed_body_is_parsed_once(plan_of, name):
 @pytest.mark.parametrize("name", ["alert_first_trade", "intrabar_crosses", "missing_bars"])
 def test_time_ranges_need_no_nested_loop(plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(name))
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+@pytest.mark.parametrize(
+    ("compute", "tables"), [(performance, ["bars"]), (trade_signals, ["ticks"]), (intrabar_crosses, ["bars", "ticks"])]
+)
+def test_a_table_with_a_hot_ticker_is_read_three_times(spark, awkward_dir, compute, tables):
+    def counting(rows, counter):
+        def count(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    inputs = [read_table(spark, awkward_dir, name) for name in tables]
+    counters = [spark.sparkContext.accumulator(0) for _ in tables]
+    assert find_hot_keys(inputs[-1], ["ticker"])
+    compute(*map(counting, inputs, counters)).collect()
+    assert [counter.value for counter in counters] == [3 * rows.count() for rows in inputs]
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+def test_the_filter_for_hot_tickers_reaches_the_scan(spark, awkward_dir, capsys):
+    bars = read_table(spark, awkward_dir, "bars")
+    bars.where(find_hot_keys(bars, ["ticker"]).is_hot()).explain("formatted")
+    assert re.search(r"PushedFilters: .*ticker, ?\[?BUSY3", capsys.readouterr().out)
