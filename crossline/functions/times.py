@@ -53,16 +53,6 @@ def epoch_periods(time: Column, length_minutes: int) -> Column:
     return F.call_function("div", time - time_literal(_EPOCH), minutes(length_minutes))
 
 
-def as_instant(utc_time: Column) -> Column:
-    """A UTC clock time as a ``TIMESTAMP``, the only type that can carry a watermark."""
-    return F.timestamp_micros(epoch_micros(utc_time))
-
-
-def as_utc(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return time_literal(_EPOCH) + F.unix_micros(instant) * microsecond()
-
-
 def period_start(time: Column | str, length_minutes: int) -> Column:
     """Start of the left-closed, epoch-aligned period that holds ``time``.
 

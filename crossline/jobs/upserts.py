@@ -18,6 +18,7 @@ from crossline.operators.skew import last_per_key
 from crossline.operators.updates import as_archived, relabel, winning_updates
 from crossline.schemas import BAR_COLUMNS, BAR_KEY
 from crossline.settings import PERIOD
+from crossline.sources.daily_bars import DailyBars
 from crossline.sources.table_set import Table, TableSet
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,9 @@ class SignalStore:
         "ticker STRING, datetime TIMESTAMP_NTZ, close DOUBLE, mms DOUBLE, status STRING, "
         f"old_mms DOUBLE, old_status STRING, relabelled BOOLEAN, {_ARRIVAL}",
         key=BAR_KEY,
+        daily="datetime",
     )
+    _STORED = DailyBars(SIGNALS)
     _SIGNAL = (*BAR_KEY, "close", "mms", "status")
 
     def __init__(self, spark: SparkSession, location: str, period: int = PERIOD) -> None:
@@ -88,13 +91,14 @@ class SignalStore:
         no_past = {"old_mms": F.lit(None), "old_status": F.lit(None), "relabelled": F.lit(False)}
         with self.tables.update() as draft:
             draft.notes["period"] = self._period
-            draft.replace(self.SIGNALS, as_archived(labelled).withColumns(no_past))
+            self._STORED.replace(draft, as_archived(labelled).withColumns(no_past))
 
     def apply(self, updates: DataFrame) -> DataFrame:
         """Upsert one delivery and return the bars that are new or whose signal changed."""
         with self.tables.update() as draft:
             draft.keep_settings(period=self._period)
-            upserted = draft.add(self.SIGNALS, relabel(draft.read(self.SIGNALS), updates, self._period))
+            nearby = self._STORED.around(draft, updates, reach=self._period + 1)
+            upserted = self._STORED.upsert(draft, relabel(nearby, updates, self._period), nearby)
         return upserted.where("relabelled").select(*self._SIGNAL, "old_mms", "old_status")
 
     def read(self) -> DataFrame:

@@ -4,33 +4,43 @@ A close is *surprising* by how far it lies both from the close before it and fro
 own open and the four closes before it. So a spike is surprising, while the return from a spike and
 the second bar at a new level are not. Only earlier bars are consulted, which lets a quote be judged
 as it arrives. A ticker's profile is made of quantiles, which the wrong quotes barely move.
+
+Profiles are learned from the past and saved. :func:`screen_quotes` applies them to live quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from crossline.functions.crossing import HOLD, Average
 from crossline.functions.prices import is_finite
+from crossline.functions.times import epoch_micros
 from crossline.operators.averages import attach_averages
 from crossline.operators.bars import bar_series
 from crossline.operators.signals import signals
-from crossline.operators.skew import salted_join
-from crossline.settings import PERIOD
+from crossline.operators.skew import lookup_join, salted_join
+from crossline.settings import PERIOD, SettingsError
 from crossline.sources.table_set import Table, TableSet
 from crossline.sources.workspace import stage
 
 PROFILES = Table(
-    "profiles", "ticker STRING, usual_surprise DOUBLE, usual_volume DOUBLE, volume_spread DOUBLE"
+    "profiles",
+    "ticker STRING, usual_close DOUBLE, usual_surprise DOUBLE, usual_volume DOUBLE, volume_spread DOUBLE",
 )
 WRONG_PRICE_REASONS = ("nonpositive_close", "price_jump")
 MAX_SCORE = 8.0
+LEARNING_SHARE = 0.8
 
 _SHOWN = ("bar_id", "ticker", "datetime", "close", "expected_close", "volume")
 _CLOSES_CONSULTED = 4
 _PRICE_STEP = 0.01
 _QUANTILE_ACCURACY = 200
+# As factors of a ticker's usual close: what is always believed, and what never is.
+_FAMILIAR_LEVEL = 1.25
+_IMPLAUSIBLE_LEVEL = 4.0
 # Bounds in log units. They stand in for what a still or very short history cannot show.
 _USUAL_SURPRISE_BOUNDS = (0.01, 0.1)
 _VOLUME_SPREAD_BOUNDS = (0.5, 1.25)
@@ -57,16 +67,51 @@ def observe_quotes(bars: DataFrame, period: int = PERIOD) -> DataFrame:
 
 
 def learn_profiles(observed: DataFrame) -> DataFrame:
-    """Per ticker, the surprise that nine in ten quotes stay under, and its usual log volume."""
+    """Per ticker: its median close, the surprise that nine in ten quotes stay under, its usual log volume."""
     quartiles = F.percentile_approx(_log_volume(), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     surprise = F.percentile_approx("surprise", 0.9, _QUANTILE_ACCURACY)
     return observed.groupBy("ticker").agg(
+        F.percentile_approx(_price(F.col("close")), 0.5).alias("usual_close"),
         _within(surprise, _USUAL_SURPRISE_BOUNDS).alias("usual_surprise"),
         quartiles[1].alias("usual_volume"),
         _within(quartiles[2] - quartiles[0], _VOLUME_SPREAD_BOUNDS).alias("volume_spread"),
     )
 
 
+def save_profiles(observed: DataFrame, model_path: str) -> DataFrame:
+    """Learn the profiles of observed quotes, make them the model at ``model_path``, and return them."""
+    with TableSet(observed.sparkSession, model_path).update() as draft:
+        return draft.replace(PROFILES, learn_profiles(observed))
+
+
+def read_profiles(spark: SparkSession, model_path: str) -> DataFrame:
+    """The profiles last saved at ``model_path``."""
+    saved = TableSet(spark, model_path).current()
+    if not saved.number:
+        raise SettingsError(f"no quote profiles have been saved at {model_path}")
+    return saved.read(PROFILES)
+
+
+def screen_quotes(quotes: DataFrame, profiles: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
+    """The quotes with the ``reason``, if any, to distrust their close. No quote depends on another.
+
+    A ``price_jump`` is a close off its ticker's familiar level that is also over ``max_score`` times
+    the usual surprise away from its own bar's open. A ticker without a profile has no familiar level
+    and the widest bounds. A close at several times the usual one, or without an open at a small
+    fraction of it, is ``off_level`` until the profiles are learned again.
+    """
+    level = F.log(_price(F.col("close")) / F.col("usual_close"))
+    is_familiar = F.coalesce(F.abs(level) <= math.log(_FAMILIAR_LEVEL) + 1e-9, F.lit(False))
+    from_open = _log_distance(F.col("open"))
+    reason = (
+        F.when(F.col("close") <= 0, "nonpositive_close")
+        .when(~is_familiar & (from_open > max_score * _usual_surprise(_price(F.col("open")))), "price_jump")
+        .when(F.when(from_open.isNull(), F.abs(level)).otherwise(level) > math.log(_IMPLAUSIBLE_LEVEL), "off_level")
+    )
+    profiled = lookup_join(quotes, profiles, ["ticker"], spread_by="update_id", how="left")
+    return profiled.select(*quotes.columns, reason.alias("reason"))
+
+
 def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
     """The quotes that are impossible, or over ``max_score`` times as far off as is usual.
 
@@ -76,8 +121,7 @@ def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX
     A ticker without a profile is judged by the widest bounds. ``raises_alert`` tells whether the
     quote is a BUY or SELL as long as it stays in the series.
     """
-    one_step = F.log1p(_PRICE_STEP / F.col("expected_close"))
-    usual = F.greatest(F.coalesce("usual_surprise", F.lit(max(_USUAL_SURPRISE_BOUNDS))), one_step / 2)
+    usual = _usual_surprise(F.col("expected_close"))
     scores = {
         "price_score": F.col("surprise") / usual,
         "volume_score": (_log_volume() - F.col("usual_volume")) / F.col("volume_spread"),
@@ -90,19 +134,24 @@ def flag_quotes(observed: DataFrame, profiles: DataFrame, max_score: float = MAX
         .when(F.col("volume_score") > max_score, "volume_spike")
     )
     return (
-        salted_join(observed, profiles, ["ticker"], spread_by="bar_id", how="left")
+        lookup_join(observed, profiles, ["ticker"], spread_by="bar_id", how="left")
         .withColumns(scores)
         .select(*_SHOWN, *scores, reason.alias("reason"), "raises_alert")
         .where(F.isnotnull("reason"))
     )
 
 
-def detect_bad_quotes(bars: DataFrame, model_path: str, period: int = PERIOD) -> DataFrame:
-    """Learn and save the tickers' profiles, and flag ``bars`` with the saved ones."""
-    observed = observe_quotes(bars, period)
-    with TableSet(bars.sparkSession, model_path).update() as draft:
-        profiles = draft.replace(PROFILES, learn_profiles(observed))
-    return flag_quotes(observed, profiles)
+def detect_bad_quotes(
+    bars: DataFrame, model_path: str, period: int = PERIOD, learning_share: float = LEARNING_SHARE
+) -> DataFrame:
+    """Learn and save profiles from the oldest ``learning_share`` of ``bars``, and flag all with the saved ones.
+
+    The bars after that cutoff are thus judged as they would have been on arrival.
+    """
+    observed = stage(observe_quotes(bars, period).select(*_SHOWN, "open", "surprise", "raises_alert"), "observed")
+    time = epoch_micros(F.col("datetime"))
+    cutoff = observed.agg(F.percentile_approx(time, learning_share)).first()[0]
+    return flag_quotes(observed, save_profiles(observed.where(time <= F.lit(cutoff)), model_path))
 
 
 def distorted_signals(bars: DataFrame, flagged: DataFrame, period: int = PERIOD) -> DataFrame:
@@ -122,6 +171,12 @@ def distorted_signals(bars: DataFrame, flagged: DataFrame, period: int = PERIOD)
     )
 
 
+def _usual_surprise(price: Column) -> Column:
+    """The profile's, or else the widest; at least half of what one price step means at ``price``."""
+    profiled = F.coalesce("usual_surprise", F.lit(max(_USUAL_SURPRISE_BOUNDS)))
+    return F.greatest(profiled, F.log1p(_PRICE_STEP / price) / 2)
+
+
 def _price(value: Column) -> Column:
     return F.when(is_finite(value) & (value > 0), value)
 

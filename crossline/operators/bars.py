@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import chain, pairwise
@@ -21,11 +21,13 @@ from crossline.settings import LOOKBACK_DAYS, require_positive
 ARRIVAL_ORDER = ("received_at", "update_id")
 
 _MAX_SKIPPED_GAPS = 8
+_MAX_LISTED_TICKERS = 200
 
 
-def normalize_bars(frame: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename a source's columns and keep the seven bar columns in their declared types."""
+def normalize_bars(frame: DataFrame, rename: Mapping[str, str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Rename a source's columns; leave those in ``keep``, and the seven bar columns in their declared types."""
     return frame.withColumnsRenamed(dict(rename or {})).select(
+        *keep,
         F.col("ticker").cast("string"),
         F.col("datetime").cast("timestamp_ntz"),
         *[F.col(name).cast("double") for name in PRICE_COLUMNS],
@@ -78,19 +80,33 @@ def filter_tickers(frame: DataFrame, tickers: Sequence[str] | None) -> DataFrame
     return frame if tickers is None else frame.where(F.col("ticker").isin(list(tickers)))
 
 
+def of_same_tickers(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the tickers in ``rows``. A few tickers become a filter on the scan."""
+    tickers = rows.select("ticker").distinct()
+    few = [ticker for ticker, in tickers.take(_MAX_LISTED_TICKERS + 1)]
+    if len(few) <= _MAX_LISTED_TICKERS:
+        return filter_tickers(stored, few)
+    return stored.join(tickers, "ticker", "left_semi")
+
+
 def newest_time(frame: DataFrame, column: str = "datetime") -> str | None:
     """The greatest time in a column, as text for ``time_literal``; None if there is none."""
     return frame.agg(F.max(column).cast("string")).first()[0]
 
 
+def days_of(rows: DataFrame, time: str = "datetime") -> list[int]:
+    """The UTC days that occur, in order and counted from 1970. The calendar bounds their number."""
+    found = rows.select(F.unix_date(F.to_date(time))).dropna().distinct().collect()
+    return sorted(number for number, in found)
+
+
 def on_days_of(bars: DataFrame) -> Column:
     """A filter that keeps at least the UTC days on which ``bars`` has a row.
 
     It is a few constant ranges, cut at the widest gaps, so it reaches the scan and one stray date
-    does not make it useless. The calendar bounds the number of days that are fetched for it.
+    does not make it useless.
     """
-    found = bars.select(F.unix_date(F.to_date("datetime"))).dropna().distinct().collect()
-    numbers = sorted(number for number, in found)
+    numbers = days_of(bars)
     if not numbers:
         return F.lit(False)
     gaps = [(before + 1, after) for before, after in pairwise(numbers) if after > before + 1]

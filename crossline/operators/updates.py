@@ -7,7 +7,7 @@ independent of how the updates are delivered and of how often.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crossline.functions.crossing import Average
@@ -15,7 +15,7 @@ from crossline.functions.prices import to_units
 from crossline.operators.bars import ARRIVAL_ORDER, usable_bars
 from crossline.operators.series import Series
 from crossline.operators.signals import label
-from crossline.operators.skew import broadcast_if_small, find_hot_keys, last_per_key, top_per_key
+from crossline.operators.skew import last_per_key
 from crossline.schemas import BAR_KEY
 from crossline.settings import PERIOD
 
@@ -46,38 +46,31 @@ def relabel(
     Each has its ``old_mms`` and ``old_status``, null for a new bar. ``relabelled`` is false where
     an update replaced a bar without changing its rounded close, average or status.
 
-    Only the bars from a ticker's earliest update onwards are labelled again, together with the one
-    before them, which may stop being the last, and the period of closes that this one needs.
+    An update affects its own bar, the ``period`` bars after it, and the one before it, which may stop
+    being the last. So ``stored`` need only hold ``period + 1`` bars on either side of each update.
     """
     versioned = ["close", *ARRIVAL_ORDER]
     updates = usable_bars(updates).select(*BAR_KEY, *versioned)
-    hot = find_hot_keys(stored.select("ticker").union(updates.select("ticker")), ["ticker"])
-
-    earliest = updates.groupBy("ticker").agg(F.min("datetime").alias("_since"))
-    touched = hot.join(stored, broadcast_if_small(earliest), spread_by=["datetime"])
-    is_earlier = F.col("datetime") < F.col("_since")
-    context = top_per_key(
-        touched.where(is_earlier), ["ticker"], [F.desc("datetime")], period + 1, "steps_back"
-    )
-    affected = context.unionByName(touched.where(~is_earlier).withColumn("steps_back", F.lit(0)))
-
     old = F.col("old")
     merged = (
         newest_updates(updates)
-        .join(_as_old(affected.drop("_since")), list(BAR_KEY), "full")
+        .join(_as_old(stored), list(BAR_KEY), "full")
         .withColumn("_replaced", _update_wins())
         .withColumns({n: F.when(F.col("_replaced"), F.col(n)).otherwise(old[n]) for n in versioned})
     )
-    series = Series.split(merged, ["ticker"], ["datetime"], hot)
+    series = Series.of(merged, ["ticker"], ["datetime"], stored.select("ticker").union(updates.select("ticker")))
     unchanged = (
         F.col("units").eqNullSafe(to_units(old["close"]))
         & F.col("mms").eqNullSafe(old["mms"])
         & F.col("status").eqNullSafe(old["status"])
     )
+
+    def near_update(window: WindowSpec) -> dict[str, Column]:
+        return {"_affected": F.bool_or("_replaced").over(window.rowsBetween(-period, 1))}
+
     return (
-        label(series, Average(period), mark_last=mark_last)
-        .frame.where(F.coalesce(old["steps_back"], F.lit(0)) <= 1)
-        .where(F.col("_replaced") | ~unchanged)
+        label(series, Average(period), mark_last=mark_last, neighbours=near_update)
+        .frame.where(F.col("_replaced") | (F.col("_affected") & ~unchanged))
         .select(
             *BAR_KEY,
             *versioned,

@@ -7,13 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossline.jobs.analysis import read_ticker_report
+from crossline.models.bad_quotes import observe_quotes, save_profiles
 from crossline.operators.bars import newest_time
 from crossline.schemas import RUN_KEY
 from crossline.sources.quote_client import Provider
 from crossline.sources.quotes import ANSWERS
 from crossline.sources.tables import read_parquet, read_table, table_path
 from crossline.sources.workspace import scratch_folder
-from crossline.streaming.bars import LiveSignals, RevisedSignals, StatusBoard, WatchlistAlerts
+from crossline.streaming.bars import (
+    AlertCorrections,
+    LiveSignals,
+    RevisedSignals,
+    ScreenedSignals,
+    StatusBoard,
+    WatchlistAlerts,
+)
 from crossline.streaming.live_job import LiveJob
 from crossline.streaming.polling import QuotePoller, utc_now
 from crossline.streaming.replay import replay
@@ -41,6 +49,18 @@ def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, "bar_updates", LiveSignals)
 
 
+def stream_screened_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live signals from only those quotes that pass the profiles learned from the archive."""
+    model_path = scratch_folder(spark, "profiles")
+    save_profiles(observe_quotes(read_table(spark, data_dir, "bars")), model_path)
+    return _replay(spark, data_dir, "bar_updates", ScreenedSignals, model_path=model_path)
+
+
+def stream_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that each live update raises, also after the fact, and those that it withdraws."""
+    return _replay(spark, data_dir, "bar_updates", AlertCorrections)
+
+
 def stream_revised_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live signal table that stays right when bars arrive late or are revised."""
     return _replay(spark, data_dir, "bar_updates", RevisedSignals)
@@ -74,7 +94,7 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per half hour of arrival, how late the trade feed runs and how many ticks miss their bar."""
+    """Per half hour of arrival, how late the trade feed runs and how many trades miss their bar."""
     return _replay(spark, data_dir, "ticks", FeedDelays)
 
 
@@ -90,12 +110,12 @@ def live_quote_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = newest_time(read_table(spark, data_dir, "quote_payloads"), "run_at")
     delivery = poller.poll(datetime.fromisoformat(newest) if newest else utc_now())
     refresh.catch_up()
-    answers = read_parquet(spark, delivery, ANSWERS).drop("body")
+    answers = read_parquet(spark, delivery, ANSWERS).select(*RUN_KEY, "attempts", "error")
     return answers.join(read_ticker_report(spark, refresh.settings), list(RUN_KEY))
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, table: str, job: type[LiveJob], **side_inputs: DataFrame
+    spark: SparkSession, data_dir: str, table: str, job: type[LiveJob], **side_inputs: DataFrame | str
 ) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     live = job(spark, f"{folder}/inbox", f"{folder}/output", **side_inputs)

@@ -34,6 +34,26 @@ STREAM_SIGNALS = f"SELECT ticker, datetime, update_id, close, mms, status FROM {
 STREAM_REVISED_SIGNALS = f"""
     SELECT ticker, datetime, update_id, close, mms, status FROM {labelled(LAST_UPDATES)}"""
 
+_UPDATES = f"""(
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY received_at, update_id) AS turn
+    FROM bar_updates WHERE {USABLE})"""
+
+_SERIES_AFTER_EACH_UPDATE = f"""(
+    SELECT ticker, latest.turn, known.datetime, arg_max(known.close, known.turn) AS close
+    FROM {_UPDATES} latest JOIN {_UPDATES} known USING (ticker)
+    WHERE known.turn <= latest.turn GROUP BY ALL)"""
+
+STREAM_ALERT_CORRECTIONS = f"""
+    WITH after AS (
+        SELECT ticker, turn, datetime, status FROM {labelled(_SERIES_AFTER_EACH_UPDATE, "ticker, turn")}
+        WHERE status <> 'HOLD'),
+    before AS (SELECT ticker, turn + 1 AS turn, datetime, status FROM after),
+    changes AS (
+        SELECT *, 'raised' AS action FROM (FROM after EXCEPT FROM before)
+        UNION ALL SELECT *, 'withdrawn' FROM (FROM before EXCEPT FROM after))
+    SELECT update_id, received_at, ticker, changes.datetime, status, action
+    FROM changes JOIN {_UPDATES} USING (ticker, turn)"""
+
 STREAM_STATUS_BOARD = f"""
     SELECT ticker, max(datetime) AS datetime, arg_max(close, pos) AS close, arg_max(mms, pos) AS mms,
            arg_max(shown, pos) AS status,
@@ -66,10 +86,10 @@ STREAM_FEED_SILENCES = """
     WINDOW w AS (PARTITION BY ticker, session_date ORDER BY received_at)
     QUALIFY silent_to > silent_from + INTERVAL 30 MINUTE"""
 
-STREAM_FEED_DELAYS = """
-    SELECT time_bucket(INTERVAL 30 MINUTE, received_at) AS arrived_from, count(*) AS tick_count,
+STREAM_FEED_DELAYS = f"""
+    SELECT time_bucket(INTERVAL 30 MINUTE, received_at) AS arrived_from, count(*) AS trade_count,
            count(*) FILTER (received_at > time_bucket(INTERVAL 30 MINUTE, ts) + INTERVAL 40 MINUTE)
                AS late_count,
            avg(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS mean_delay_seconds,
            max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
-    FROM ticks WHERE ts IS NOT NULL GROUP BY arrived_from"""
+    FROM {TRADES} GROUP BY arrived_from"""

@@ -15,6 +15,7 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.location)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def path(self, name: str) -> str:
         """Location of an entry of this folder."""
@@ -49,6 +50,17 @@ class Folder:
         self._system.deleteOnExit(self._entry(name))
         return self.path(name)
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name to write under. Only entries named this way can be removed again."""
+        name = f"{prefix}-{uuid4().hex[:12]}"
+        self._own.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove what was written under a name that :meth:`new_name` of this object gave out."""
+        self._own.remove(name)
+        self._system.delete(self._entry(name), True)
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its public name in one step. Nothing is ever replaced."""
         if self.has(name):

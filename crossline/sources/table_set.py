@@ -2,39 +2,48 @@
 
 A job writes new folders and then publishes a small manifest that lists the folders of every table.
 Readers follow the newest manifest, so a job that stops midway leaves the previous tables readable
-and can simply run again. Nothing is overwritten or removed; folders that the newest manifest no
-longer lists are left to the storage's retention rules. One job writes to a set at a time.
+and can simply run again. One job writes to a set at a time.
+
+A writer removes the folders that it wrote itself once none of the last :data:`KEPT_VERSIONS` versions
+lists them, so a long-running stream does not pile up old state. It never removes anything else.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crossline.operators.bars import on_days_of
+from crossline.operators.bars import days_of, of_same_tickers, on_days_of
 from crossline.operators.skew import last_per_key
 from crossline.settings import SettingsError, require_text
 from crossline.sources.files import Folder
 from crossline.sources.tables import no_rows, write_counted
 
 MAX_FOLDERS = 24
+KEPT_VERSIONS = 10
+
+_DAY = "epoch_day"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a set. Added rows replace those with the same ``key``, if the table has one."""
+    """A table of a set. Added rows replace those with the same ``key``, if the table has one.
+
+    With ``daily``, the name of a time column that is never null, each UTC day has files of its own.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    daily: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -45,61 +54,82 @@ class Table:
 class Version:
     """The tables as one manifest lists them, with the ``notes`` that their writer left.
 
-    ``folders`` gives each table's folders, oldest first, with their numbers of rows.
+    ``folders`` gives each table's folders, oldest first, with their numbers of rows. ``days`` gives
+    the days in each folder of a daily table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, manifest: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, root: Folder, manifest: dict[str, Any]) -> None:
         self._spark = spark
-        self._location = location
+        self._root = root
         self.number: int = manifest["number"]
         self.folders: dict[str, dict[str, int]] = manifest["folders"]
+        self.days: dict[str, list[int]] = manifest.get("days", {})
         self.notes: dict[str, Any] = manifest["notes"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``; none if it was never written."""
-        return self._resolve(table, list(self.folders.get(table.name, {})))
+    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``table``; none if it was never written.
+
+        Of a daily table, only the files of ``days``, counted from 1970, are listed and read.
+        """
+        return self._resolve(table, list(self.folders.get(table.name, {})), days)
 
-    def read_days_of(self, table: Table, bars: DataFrame) -> DataFrame:
-        """The rows of ``table`` that can match ``bars`` in ``datetime``.
+    def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows of ``table`` that can match ``rows`` in its daily column, or else in ``datetime``.
 
         Joining a delivery to these costs in proportion to the days it touches, not to all history.
         """
+        if table.name not in self.folders:
+            return self.read(table)
+        if table.daily:
+            return self.read(table, days_of(rows, table.daily))
+        return self.read(table).where(on_days_of(rows))
+
+    def read_tickers_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose ticker occurs in ``rows``."""
         stored = self.read(table)
-        return stored.where(on_days_of(bars)) if table.name in self.folders else stored
+        return of_same_tickers(stored, rows) if table.name in self.folders else stored
 
-    def _resolve(self, table: Table, folders: list[str]) -> DataFrame:
+    def _resolve(self, table: Table, folders: list[str], days: Collection[int] | None = None) -> DataFrame:
         """The rows of ``folders``, where the newest folder wins for each key."""
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders)
-        changes = self._scan(table, folders[1:])
-        unchanged = self._scan(table, folders[:1]).join(changes, list(table.key), "left_anti")
-        if len(folders) > 2:
+        layers = [paths for folder in folders if (paths := self._paths(folder, days))]
+        if not table.key or len(layers) < 2:
+            return self._scan(table, layers)
+        changes = self._scan(table, layers[1:])
+        unchanged = self._scan(table, layers[:1]).join(changes, list(table.key), "left_anti")
+        if len(layers) > 2:
             in_order = changes.withColumn("_file", F.col("_metadata.file_path"))
             changes = last_per_key(in_order, table.key, ["_file"]).drop("_file")
         return changes.unionByName(unchanged)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _paths(self, folder: str, days: Collection[int] | None) -> list[str]:
+        if days is None or folder not in self.days:
+            return [folder]
+        return [f"{folder}/{_DAY}={day}" for day in sorted(set(days).intersection(self.days[folder]))]
+
+    def _scan(self, table: Table, layers: list[list[str]]) -> DataFrame:
+        if not layers:
             return no_rows(self._spark, table.schema)
-        locations = [f"{self._location}/{folder}" for folder in folders]
-        return self._spark.read.schema(table.schema).parquet(*locations)
+        locations = [self._root.path(path) for paths in layers for path in paths]
+        return self._spark.read.schema(table.schema).parquet(*locations, recursiveFileLookup=True)
 
 
 class Draft(Version):
     """The next version while it is being written. Its own reads see what it has written.
 
-    ``written`` maps each table's name to the number of rows last added to it or put in its place.
+    ``written`` maps each table's name to the number of rows last added to it or put in its place, and
+    ``created`` lists the folders that the draft has made.
     """
 
-    def __init__(self, spark: SparkSession, location: str, previous: dict[str, Any]) -> None:
-        super().__init__(spark, location, {**previous, "number": previous["number"] + 1})
+    def __init__(self, spark: SparkSession, root: Folder, previous: dict[str, Any]) -> None:
+        super().__init__(spark, root, {**previous, "number": previous["number"] + 1})
         self.written: dict[str, int] = {}
+        self.created: list[str] = []
 
     def keep_settings(self, **settings: Any) -> None:
         """Note settings that the stored rows depend on; fail if they were written with others."""
         for name, value in settings.items():
             if self.notes.setdefault(name, value) != value:
-                raise SettingsError(f"{self._location} was built with {name}={self.notes[name]}")
+                raise SettingsError(f"{self._root.location} was built with {name}={self.notes[name]}")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -115,7 +145,7 @@ class Draft(Version):
         self.folders.setdefault(table.name, {})[folder] = count
         if len(self.folders[table.name]) > MAX_FOLDERS:
             self._merge_small_folders(table)
-        return self._scan(table, [folder])
+        return self._scan(table, [[folder]])
 
     def _merge_small_folders(self, table: Table) -> None:
         """Merge the newest folders, sparing old ones that are larger than all after them."""
@@ -128,12 +158,18 @@ class Draft(Version):
         self.folders[table.name] = {**kept, merged: count}
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
-        folder = f"{table.name}/{self.number:010d}-{uuid4().hex[:8]}"
-        declared = rows.to(StructType.fromDDL(table.schema))
-        if "datetime" in table.key:
-            # Parquet's statistics can then skip the days that a reader does not ask for.
-            declared = declared.sortWithinPartitions("datetime")
-        return folder, write_counted(declared, f"{self._location}/{folder}")
+        folder = self._root.new_name(f"{table.name}/{self.number:010d}")
+        self.created.append(folder)
+        declared, location = rows.to(StructType.fromDDL(table.schema)), self._root.path(folder)
+        if table.daily:
+            dated = declared.withColumn(_DAY, F.unix_date(F.to_date(table.daily))).hint("rebalance", _DAY)
+            dated.sortWithinPartitions(_DAY, *table.key, table.daily).write.partitionBy(_DAY).parquet(location)
+            entries = (name.partition("=") for name in Folder(self._spark, location).names())
+            self.days[folder] = [int(day) for column, _, day in entries if column == _DAY]
+            return folder, self._scan(table, [[folder]]).count()
+        # Parquet's statistics can then skip the days or tickers that a reader does not ask for.
+        order = [name for name in ("datetime", "ticker") if name in table.key][:1]
+        return folder, write_counted(declared.sortWithinPartitions(*order) if order else declared, location)
 
 
 class TableSet:
@@ -142,12 +178,14 @@ class TableSet:
     def __init__(self, spark: SparkSession, location: str) -> None:
         require_text(location=location)
         self._spark = spark
-        self._location = location
-        self._manifests = Folder(spark, f"{location}/_versions")
+        self._root = Folder(spark, location)
+        self._manifests = Folder(spark, self._root.path("_versions"))
+        self._newest_seen = 0
+        self._last_listed: dict[str, int] = {}
 
     def current(self) -> Version:
         """The newest complete version; number 0, with no rows, before the first one."""
-        return Version(self._spark, self._location, self._newest_manifest())
+        return Version(self._spark, self._root, self._newest_manifest())
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of one table. Use :meth:`current` to read several consistently."""
@@ -156,13 +194,37 @@ class TableSet:
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Write the next version; it is published only if the block ends without an error."""
-        draft = Draft(self._spark, self._location, self._newest_manifest())
+        draft = Draft(self._spark, self._root, self._newest_manifest())
         yield draft
-        manifest = {"number": draft.number, "folders": draft.folders, "notes": draft.notes}
-        self._manifests.publish_text(f"{draft.number:010d}.json", json.dumps(manifest, indent=1))
+        listed = {folder for folders in draft.folders.values() for folder in folders}
+        days = {folder: days for folder, days in draft.days.items() if folder in listed}
+        manifest = {"number": draft.number, "folders": draft.folders, "days": days, "notes": draft.notes}
+        self._manifests.publish_text(_manifest_name(draft.number), json.dumps(manifest))
+        self._expire(draft, listed)
+
+    def _expire(self, published: Draft, listed: set[str]) -> None:
+        in_use = [*published.created, *listed.intersection(self._last_listed)]
+        self._last_listed.update(dict.fromkeys(in_use, published.number))
+        for folder, number in list(self._last_listed.items()):
+            if number <= published.number - KEPT_VERSIONS:
+                self._root.remove_own(folder)
+                del self._last_listed[folder]
 
     def _newest_manifest(self) -> dict[str, Any]:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """Manifests are numbered without gaps, so doubling and bisection find the newest."""
+
+        def is_missing(number: int) -> bool:
+            return not self._manifests.has(_manifest_name(number))
+
+        newest, step = self._newest_seen, 1
+        while not is_missing(newest + step):
+            newest, step = newest + step, 2 * step
+        newest += bisect_left(range(newest + 1, newest + step), True, key=is_missing)
+        self._newest_seen = newest
+        if not newest:
             return {"number": 0, "folders": {}, "notes": {}}
-        return json.loads(self._manifests.read_text(names[-1]))
+        return json.loads(self._manifests.read_text(_manifest_name(newest)))
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"

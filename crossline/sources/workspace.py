@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from crossline.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,11 +30,24 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
     Unlike ``checkpoint()``, a Parquet table gives later steps column pruning and its true size.
     """
-    location = f"{scratch_folder(frame.sparkSession, label)}/rows"
+    location = f"{_STAGING_FOLDER.get() or scratch_folder(frame.sparkSession, 'stage')}/{label}-{uuid4().hex}"
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` writes during a block, such as a micro-batch, when it ends."""
+    shared = Folder(spark, _shared_folder(spark))
+    name = shared.new_name("stages")
+    outer = _STAGING_FOLDER.set(shared.path(name))
+    try:
+        yield
+    finally:
+        _STAGING_FOLDER.reset(outer)
+        shared.remove_own(name)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in executor storage for a block of actions; lost parts are recomputed.

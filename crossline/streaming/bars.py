@@ -7,30 +7,36 @@ from pyspark.sql import functions as F
 
 from crossline import schemas
 from crossline.functions.crossing import Average, closing_status, is_alert
+from crossline.models.bad_quotes import read_profiles, screen_quotes
 from crossline.operators.bars import ARRIVAL_ORDER, usable_bars
+from crossline.operators.corrections import CORRECTIONS, alert_corrections
 from crossline.operators.running import running_max
 from crossline.operators.series import Series
-from crossline.operators.skew import salted_join
-from crossline.operators.updates import relabel
+from crossline.operators.skew import drop_copies, salted_join
+from crossline.operators.updates import relabel, winning_updates
 from crossline.operators.watchlists import members, with_checked_settings
 from crossline.schemas import BAR_KEY
 from crossline.settings import PERIOD
+from crossline.sources.daily_bars import DailyBars
 from crossline.sources.table_set import Draft, Table
+from crossline.sources.workspace import cached
 from crossline.streaming.live_job import TableJob
-from crossline.streaming.tails import after_tail, label_with_tail
+from crossline.streaming.tails import Tails
 
 _CLOSE = "ticker STRING, datetime TIMESTAMP_NTZ, update_id BIGINT, close DOUBLE"
+_RECEIVED_CLOSE = f"{_CLOSE}, received_at TIMESTAMP_NTZ"
 _SIGNAL = f"{_CLOSE}, mms DOUBLE, status STRING"
-_TAIL = Table("tail", f"{_CLOSE}, received_at TIMESTAMP_NTZ")
 
+TAILS = Tails(_RECEIVED_CLOSE)
 
-def accepted_bars(tail: DataFrame, updates: DataFrame, keys: list[str]) -> Series:
-    """The tail followed by the updates that are later than every bar which arrived before them.
+
+def accepted_bars(updates: DataFrame, draft: Draft, tails: Tails = TAILS) -> Series:
+    """The tails followed by the updates that are later than every bar which arrived before them.
 
     This drops late, resent and revised bars, so what remains is in time order as well.
     """
     time = F.col("datetime")
-    arrivals = Series.of(after_tail(tail, usable_bars(updates)), keys, ["is_new", *ARRIVAL_ORDER])
+    arrivals = Series.of(tails.followed_by(usable_bars(updates), draft), tails.keys, ["is_new", *ARRIVAL_ORDER])
     marked = arrivals.running(newest_before=running_max(time, include_current=False))
     return marked.where(F.isnull("newest_before") | (time > F.col("newest_before")))
 
@@ -49,27 +55,79 @@ class LiveSignals(_BarFeedJob):
     SIGNALS = Table("signals", _SIGNAL)
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
-        accepted = accepted_bars(draft.read(_TAIL), batch, ["ticker"])
-        with label_with_tail(accepted, self._average, draft, _TAIL) as labelled:
+        with TAILS.label(accepted_bars(batch, draft), self._average, draft) as labelled:
             draft.add(self.SIGNALS, labelled)
 
     def result(self) -> DataFrame:
         return self.tables.read(self.SIGNALS)
 
 
+class ScreenedSignals(_BarFeedJob):
+    """Like :class:`LiveSignals`, but wrong prices are set aside before they enter an average.
+
+    Each quote is judged on its own by the profiles saved at ``model_path``, so no later one changes
+    the verdict. Every usable update is appended to ``quotes`` once, with an average and a status if it
+    was accepted. Suspect ones also go to the quarantine with their reason.
+    """
+
+    QUOTES = Table(
+        "quotes",
+        "update_id BIGINT, ticker STRING, datetime TIMESTAMP_NTZ, close DOUBLE, suspect BOOLEAN, mms DOUBLE, "
+        "status STRING, received_at TIMESTAMP_NTZ",
+        daily="received_at",
+    )
+    QUARANTINE = Table("quarantine", f"{schemas.BAR_UPDATES}, reason STRING")
+
+    def __init__(self, spark: SparkSession, inbox: str, output: str, model_path: str, period: int = PERIOD) -> None:
+        super().__init__(spark, inbox, output, period)
+        self._profiles = read_profiles(spark, model_path)
+
+    def update(self, batch: DataFrame, draft: Draft) -> None:
+        distinct = drop_copies(usable_bars(batch), ["update_id", "ticker"])
+        unseen = distinct.join(draft.read_days_of(self.QUOTES, batch), "update_id", "left_anti")
+        with cached(screen_quotes(unseen, self._profiles).withColumn("suspect", F.isnotnull("reason"))) as quotes:
+            draft.add(self.QUARANTINE, quotes.where("suspect"))
+            with TAILS.label(accepted_bars(quotes.where("NOT suspect"), draft), self._average, draft) as labelled:
+                draft.add(self.QUOTES, quotes.join(labelled.select("update_id", "mms", "status"), "update_id", "left"))
+
+    def result(self) -> DataFrame:
+        return self.tables.read(self.QUOTES).drop("received_at")
+
+
 class RevisedSignals(_BarFeedJob):
     """A signal table that follows late and revised bars by relabelling the bars they affect."""
 
-    SIGNALS = Table("signals", f"{_SIGNAL}, received_at TIMESTAMP_NTZ", key=BAR_KEY)
+    SIGNALS = Table("signals", f"{_SIGNAL}, received_at TIMESTAMP_NTZ", key=BAR_KEY, daily="datetime")
+    _STORED = DailyBars(SIGNALS)
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
-        changes = relabel(draft.read(self.SIGNALS), batch, self._average.period, mark_last=False)
-        draft.add(self.SIGNALS, changes)
+        period = self._average.period
+        nearby = self._STORED.around(draft, batch, reach=period + 1)
+        self._STORED.upsert(draft, relabel(nearby, batch, period, mark_last=False), nearby)
 
     def result(self) -> DataFrame:
         return self.tables.read(self.SIGNALS).drop("received_at")
 
 
+class AlertCorrections(_BarFeedJob):
+    """An outbox that tells, update by update, which alerts were raised and which were withdrawn.
+
+    An update counts only if it arrived after the stored version of its bar, so a redelivery adds nothing.
+    """
+
+    OUTBOX = Table("outbox", CORRECTIONS)
+    _STORED = DailyBars(Table("closes", _RECEIVED_CLOSE, key=BAR_KEY, daily="datetime"))
+
+    def update(self, batch: DataFrame, draft: Draft) -> None:
+        period = self._average.period
+        nearby = self._STORED.around(draft, batch, reach=period)
+        draft.add(self.OUTBOX, alert_corrections(nearby, batch, period))
+        self._STORED.upsert(draft, winning_updates(nearby, batch), nearby)
+
+    def result(self) -> DataFrame:
+        return self.tables.read(self.OUTBOX)
+
+
 class StatusBoard(_BarFeedJob):
     """One row per ticker with its current status, its newest alert and its running MAE and RMSE."""
 
@@ -81,9 +139,8 @@ class StatusBoard(_BarFeedJob):
     )
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
-        accepted = accepted_bars(draft.read(_TAIL), batch, ["ticker"])
-        with label_with_tail(accepted, self._average, draft, _TAIL) as labelled:
-            draft.add(self.BOARD, self._changed_rows(draft.read(self.BOARD), labelled))
+        with TAILS.label(accepted_bars(batch, draft), self._average, draft) as labelled:
+            draft.add(self.BOARD, self._changed_rows(draft.read_tickers_of(self.BOARD, labelled), labelled))
 
     def result(self) -> DataFrame:
         bars = F.col("bar_count")
@@ -103,16 +160,14 @@ class StatusBoard(_BarFeedJob):
             }
         )
         return (
-            single_bars.select(*board.columns, "is_new")
-            .unionByName(board.withColumn("is_new", F.lit(False)))
+            single_bars.select(*board.columns)
+            .unionByName(board)
             .groupBy("ticker")
             .agg(
                 F.max(F.struct("datetime", "close", "mms", "status")).alias("last"),
                 F.max("last_alert_at").alias("last_alert_at"),
-                F.bool_or("is_new").alias("changed"),
                 *[F.sum(name).alias(name) for name in sums],
             )
-            .where("changed")
             .select("ticker", "last.*", "last_alert_at", *sums)
         )
 
@@ -131,7 +186,7 @@ class WatchlistAlerts(TableJob):
         "watchlist_id BIGINT, ticker STRING, datetime TIMESTAMP_NTZ, status STRING, close DOUBLE, "
         "mms DOUBLE, periodo_mms INT",
     )
-    _TAILS = Table("tail", f"{_TAIL.schema}, periodo_mms INT")
+    _TAILS = Tails(f"{_RECEIVED_CLOSE}, periodo_mms INT", ["ticker", "periodo_mms"])
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, watchlists: DataFrame) -> None:
         super().__init__(spark, inbox, output)
@@ -139,10 +194,10 @@ class WatchlistAlerts(TableJob):
         self._listed = members(runnable.select("watchlist_id", "tickers", "periodo_mms"))
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
-        keys = ["ticker", "periodo_mms"]
+        keys = self._TAILS.keys
         watched = salted_join(batch, self._listed.select(*keys).distinct(), ["ticker"], "update_id")
-        accepted = accepted_bars(draft.read(self._TAILS), watched, keys)
-        with label_with_tail(accepted, Average("periodo_mms"), draft, self._TAILS) as labelled:
+        accepted = accepted_bars(watched, draft, self._TAILS)
+        with self._TAILS.label(accepted, Average("periodo_mms"), draft) as labelled:
             alerts = labelled.where(is_alert())
             draft.add(self.OUTBOX, salted_join(self._listed, alerts, keys, "watchlist_id"))
 

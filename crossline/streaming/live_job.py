@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossline.functions.times import time_literal
-from crossline.session import session_options
 from crossline.settings import require_positive, require_text
 from crossline.sources.files import Folder
 from crossline.sources.table_set import Draft, TableSet
 from crossline.sources.tables import no_rows
+from crossline.sources.workspace import short_lived_stages
 
-_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
+log = logging.getLogger(__name__)
 
 
 class LiveJob(ABC):
@@ -50,9 +43,7 @@ class LiveJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(source)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.handle)
+            source.writeStream.foreachBatch(self.handle)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -62,10 +53,6 @@ class LiveJob(ABC):
         """Process what has arrived since the last stop, and return."""
         self.start().awaitTermination()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming operators to apply before :meth:`handle`; none by default."""
-        return stream
-
     def finish(self) -> None:
         """Declare the end of the input. Jobs that hold results back emit them now."""
 
@@ -94,10 +81,9 @@ class TableJob(LiveJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.current().notes.get("batch_id", -1):
-            # Published before a failure. Spark's own stateful operators must still see the rows.
-            batch.write.format("noop").mode("append").save()
+            log.info("batch %d was published before the last stop", batch_id)
             return
-        with self.tables.update() as draft:
+        with short_lived_stages(self.spark), self.tables.update() as draft:
             draft.keep_settings(**self._settings)
             draft.notes["batch_id"] = batch_id
             self.update(batch, draft)
@@ -107,32 +93,19 @@ class TableJob(LiveJob):
         """Bring the tables of ``draft`` up to date with one micro-batch."""
 
 
-class StateStoreJob(TableJob):
-    """A job whose :meth:`prepare` uses Spark's stateful operators, with their state in RocksDB.
-
-    Each state partition costs a commit per micro-batch and cannot be coalesced, so their number is
-    the job's own setting rather than the session's. The checkpoint keeps that of the first start.
-    """
-
-    def __init__(
-        self, spark: SparkSession, inbox: str, output: str, state_partitions: int, **settings: int
-    ) -> None:
-        super().__init__(spark, inbox, output, **settings)
-        self._state_options = {**_ROCKSDB, "spark.sql.shuffle.partitions": str(state_partitions)}
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        # A stream copies the session's options as it starts.
-        with _STARTING, session_options(self.spark, self._state_options):
-            return super().start(every)
-
-
 class ClockedJob(TableJob):
     """A job on a feed in arrival order, whose results become final as time passes.
 
     The clock is the newest ``received_at`` so far. Rows with exactly that time may still follow.
+    Older ones are expected to be redeliveries: they cannot change a result that is final. They are
+    counted in the log, and in the note ``behind_clock``.
     """
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
+        behind = batch.where(F.col("received_at") < time_literal(draft.notes.get("clock"))).count()
+        draft.notes["behind_clock"] = draft.notes.get("behind_clock", 0) + behind
+        if behind:
+            log.warning("%d rows were received before %s and are delivered only now", behind, draft.notes["clock"])
         self._move_clock(batch, draft, batch.agg(F.max("received_at")))
 
     def finish(self) -> None:

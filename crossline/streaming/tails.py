@@ -1,15 +1,16 @@
 """Carrying moving averages from one micro-batch to the next.
 
 A series' *tail* is its last ``period`` rows. They are all that the averages and statuses of later
-rows depend on, so the state does not grow with time and never has to expire.
+rows depend on, so the state does not grow with time and never has to expire. A micro-batch reads
+the tails of its own tickers, and writes those that it extends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.functions.crossing import Average
@@ -19,36 +20,44 @@ from crossline.sources.table_set import Draft, Table
 from crossline.sources.workspace import cached
 
 
-def after_tail(tail: DataFrame, rows: DataFrame) -> DataFrame:
-    """The tail together with ``rows``, which are marked ``is_new``."""
-    new = rows.select(*tail.columns, F.lit(True).alias("is_new"))
-    return new.unionByName(tail.withColumn("is_new", F.lit(False)))
-
-
-@contextmanager
-def label_with_tail(
-    series: Series, average: Average, draft: Draft, tail: Table
-) -> Iterator[DataFrame]:
-    """Store the next tail of ``series`` and give its new rows with ``mms``, ``status`` and ``error``."""
+class Tails:
+    """The tails of series under ``keys`` whose rows have ``schema``, with one row per ``datetime``."""
+
+    def __init__(self, schema: str, keys: Sequence[str] = ("ticker",)) -> None:
+        self.keys = list(keys)
+        # A tail never gets shorter, so numbering its rows makes a new one replace all of the old.
+        self.table = Table("tail", f"{schema}, place INT", key=(*keys, "place"))
+
+    def followed_by(self, rows: DataFrame, draft: Draft, tickers_of: DataFrame | None = None) -> DataFrame:
+        """``rows``, marked ``is_new``, and their tails. ``tickers_of`` is a cheaper frame with the same tickers."""
+        tails = draft.read_tickers_of(self.table, rows if tickers_of is None else tickers_of).drop("place")
+        new = rows.select(*tails.columns, F.lit(True).alias("is_new"))
+        return new.unionByName(tails.withColumn("is_new", F.lit(False)))
+
+    @contextmanager
+    def label(self, series: Series, average: Average, draft: Draft) -> Iterator[DataFrame]:
+        """Store the next tails of ``series`` and give its new rows with ``mms``, ``status`` and ``error``."""
+        labelled = _with_average(series, average).select(
+            *self.table.columns[:-1],
+            "is_new",
+            "in_last_window",
+            average.value.alias("mms"),
+            average.status.alias("status"),
+            average.error.alias("error"),
+        )
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("datetime"))
+        placed = {"place": F.row_number().over(newest_first), "has_grown": F.first("is_new").over(newest_first)}
+        with cached(labelled):
+            draft.add(self.table, labelled.where("in_last_window").withColumns(placed).where("has_grown"))
+            yield labelled.where("is_new")
+
+
+def _with_average(series: Series, average: Average) -> DataFrame:
     if isinstance(average.period, str):
-        averaged = with_own_average(series, average)
-    else:
-        averaged = with_averages(
-            series,
-            [average],
-            neighbours=lambda window: {
-                "in_last_window": F.lead("units", average.period).over(window).isNull()
-            },
-            ahead=average.period,
-        ).frame
-    labelled = averaged.select(
-        *tail.columns,
-        "is_new",
-        "in_last_window",
-        average.value.alias("mms"),
-        average.status.alias("status"),
-        average.error.alias("error"),
-    )
-    with cached(labelled):
-        draft.replace(tail, labelled.where("in_last_window"))
-        yield labelled.where("is_new")
+        return with_own_average(series, average)
+    return with_averages(
+        series,
+        [average],
+        neighbours=lambda window: {"in_last_window": F.lead("units", average.period).over(window).isNull()},
+        ahead=average.period,
+    ).frame

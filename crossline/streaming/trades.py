@@ -2,90 +2,104 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from abc import abstractmethod
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossline import schemas
 from crossline.functions.crossing import Average
-from crossline.functions.times import (
-    as_instant,
-    as_utc,
-    epoch_micros,
-    microsecond,
-    minutes,
-    period_start,
-)
+from crossline.functions.times import epoch_micros, microsecond, minutes, period_start, time_literal
 from crossline.operators.series import Series
-from crossline.operators.trades import bar_deadline, distinct_trades, is_trade, resample_trades
-from crossline.schemas import BAR_KEY
+from crossline.operators.skew import broadcast_if_small
+from crossline.operators.trades import TRADE_ORDER, bar_deadline, distinct_trades, resample_trades
+from crossline.schemas import BAR_KEY, PRICE_COLUMNS
 from crossline.settings import GRACE_MINUTES, INTERVAL_MINUTES, PERIOD
 from crossline.sources.table_set import Draft, Table
 from crossline.sources.workspace import cached
-from crossline.streaming.live_job import ClockedJob, StateStoreJob
-from crossline.streaming.tails import after_tail, label_with_tail
+from crossline.streaming.live_job import ClockedJob, TableJob
+from crossline.streaming.tails import Tails
 
+_PLACE = "STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT>"
 
-class LiveBars(StateStoreJob):
-    """Bars from the trade feed, corrected for late trades and unaffected by redelivered ones.
 
-    Every trade counts however late it comes, so there is no watermark and each ``seq`` is
-    remembered. That state is spread evenly by ``seq``; give it more ``state_partitions`` for a long feed.
+class _NewTradesJob(TableJob):
+    """A job that sees each trade once, however late it or its copies are delivered.
+
+    Copies agree in ``received_at``, so the trades seen so far are stored by that time, and a delivery
+    is compared only with those of the times it covers.
     """
 
     input_schema = schemas.TICKS
 
-    BARS = Table("bars", f"{schemas.BAR}, trade_count BIGINT", key=BAR_KEY)
+    SEEN = Table("seen_trades", "seq BIGINT, received_at TIMESTAMP_NTZ", daily="received_at")
+
+    def update(self, batch: DataFrame, draft: Draft) -> None:
+        bounds = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+        seen = draft.read_days_of(self.SEEN, batch).where(F.col("received_at").between(*map(time_literal, bounds)))
+        with cached(distinct_trades(batch).join(seen, "seq", "left_anti")) as trades:
+            draft.add(self.SEEN, trades)
+            self.take(trades, draft)
+
+    @abstractmethod
+    def take(self, trades: DataFrame, draft: Draft) -> None:
+        """Add trades that have not been seen before to the tables of ``draft``."""
+
+
+class LiveBars(_NewTradesJob):
+    """Bars from the trade feed, corrected for late trades and unaffected by redelivered ones."""
+
+    BARS = Table("bars", f"{schemas.BAR}, trade_count BIGINT, first {_PLACE}, last {_PLACE}", key=BAR_KEY)
 
     def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        output: str,
-        interval_minutes: int = INTERVAL_MINUTES,
-        state_partitions: int | None = None,
+        self, spark: SparkSession, inbox: str, output: str, interval_minutes: int = INTERVAL_MINUTES
     ) -> None:
-        partitions = state_partitions or spark.sparkContext.defaultParallelism
-        super().__init__(spark, inbox, output, partitions, interval_minutes=interval_minutes)
+        super().__init__(spark, inbox, output, interval_minutes=interval_minutes)
         self._interval = interval_minutes
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch["seq"], return_index=True)[1])
-
-        # Streaming deduplication has no map-side step, so a flood of one trade would reach one task.
-        trades = stream.where(is_trade()).drop("received_at")
-        thinned = trades.mapInArrow(thin_copies, trades.schema)
-        return resample_trades(thinned.dropDuplicates(["seq"]), self._interval)
-
-    def update(self, batch: DataFrame, draft: Draft) -> None:
-        draft.add(self.BARS, batch)
+    def take(self, trades: DataFrame, draft: Draft) -> None:
+        one_trade_bars = trades.select(
+            "ticker",
+            period_start("ts", self._interval).alias("datetime"),
+            *[F.col("price").alias(name) for name in PRICE_COLUMNS],
+            F.col("size").alias("volume"),
+            F.lit(1).alias("trade_count"),
+            *[F.struct(*TRADE_ORDER).alias(name) for name in ("first", "last")],
+        )
+        with cached(self._merged(one_trade_bars)) as arrived:
+            stored = draft.read_days_of(self.BARS, arrived).join(arrived, list(BAR_KEY), "left_semi")
+            draft.add(self.BARS, self._merged(arrived.unionByName(stored)))
 
     def result(self) -> DataFrame:
-        return self.tables.read(self.BARS)
+        return self.tables.read(self.BARS).drop("first", "last")
+
+    @staticmethod
+    def _merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*BAR_KEY).agg(
+            F.min_by("open", "first").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "last").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("trade_count").alias("trade_count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
 
 
-class FeedDelays(StateStoreJob):
-    """Per period of arrival, how many timed ticks came, how late, and how many after their bar closed.
+class FeedDelays(_NewTradesJob):
+    """Per period of arrival, how many trades came, how late, and how many after their bar closed.
 
-    This shows whether the grace period of :class:`ClosedBarSignals` suits the feed. The feed comes
-    in arrival order; a period's state is released once the feed is a day past it.
+    This shows whether the grace period of :class:`ClosedBarSignals` suits the feed: ``late_count``
+    counts just the trades which that job sets aside.
     """
 
-    input_schema = schemas.TICKS
-
     DELAYS = Table(
         "delays",
-        "arrived_from TIMESTAMP_NTZ, tick_count BIGINT, late_count BIGINT, "
-        "mean_delay_seconds DOUBLE, max_delay_seconds DOUBLE",
+        "arrived_from TIMESTAMP_NTZ, trade_count BIGINT, late_count BIGINT, total_micros DECIMAL(38, 0), "
+        "max_micros BIGINT",
         key=("arrived_from",),
     )
-    # Ticks are summed on the map side, and the state is one row per period of a day.
-    _STATE_PARTITIONS = 4
 
     def __init__(
         self,
@@ -95,48 +109,54 @@ class FeedDelays(StateStoreJob):
         interval_minutes: int = INTERVAL_MINUTES,
         grace_minutes: int = GRACE_MINUTES,
     ) -> None:
-        settings = {"interval_minutes": interval_minutes, "grace_minutes": grace_minutes}
-        super().__init__(spark, inbox, output, self._STATE_PARTITIONS, **settings)
+        super().__init__(spark, inbox, output, interval_minutes=interval_minutes, grace_minutes=grace_minutes)
         self._interval = interval_minutes
         self._grace = grace_minutes
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def take(self, trades: DataFrame, draft: Draft) -> None:
         received = F.col("received_at")
-        delay = (epoch_micros(received) - epoch_micros(F.col("ts"))) / 1e6
-        return (
-            stream.where(F.isnotnull("ts"))
-            .withColumn("deadline", bar_deadline(self._interval, self._grace))
-            .withColumn("arrival", as_instant(received))
-            .withWatermark("arrival", "1 day")
-            .groupBy(F.window("arrival", f"{self._interval} minutes"))
-            .agg(
-                F.count("*").alias("tick_count"),
-                F.count_if(received > F.col("deadline")).alias("late_count"),
-                F.avg(delay).alias("mean_delay_seconds"),
-                F.max(delay).alias("max_delay_seconds"),
-            )
+        delay = epoch_micros(received) - epoch_micros(F.col("ts"))
+        single = trades.withColumn("deadline", bar_deadline(self._interval, self._grace)).select(
+            period_start("received_at", self._interval).alias("arrived_from"),
+            F.lit(1).alias("trade_count"),
+            (received > F.col("deadline")).cast("long").alias("late_count"),
+            delay.cast("decimal(38, 0)").alias("total_micros"),
+            delay.alias("max_micros"),
         )
-
-    def update(self, batch: DataFrame, draft: Draft) -> None:
-        draft.add(self.DELAYS, batch.withColumn("arrived_from", as_utc(F.col("window.start"))))
+        arrived = self._merged(single)
+        stored = draft.read(self.DELAYS).join(arrived, "arrived_from", "left_semi")
+        draft.add(self.DELAYS, self._merged(arrived.unionByName(stored)))
 
     def result(self) -> DataFrame:
-        return self.tables.read(self.DELAYS)
+        return self.tables.read(self.DELAYS).select(
+            "arrived_from",
+            "trade_count",
+            "late_count",
+            (F.col("total_micros").cast("double") / F.col("trade_count") / 1e6).alias("mean_delay_seconds"),
+            (F.col("max_micros") / 1e6).alias("max_delay_seconds"),
+        )
+
+    @staticmethod
+    def _merged(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("trade_count", "late_count", "total_micros")]
+        return parts.groupBy("arrived_from").agg(*sums, F.max("max_micros").alias("max_micros"))
 
 
 class ClosedBarSignals(ClockedJob):
     """From trades to final bars to signals; a bar closes ``grace_minutes`` after its end.
 
     Each bar is appended once, when the clock has passed that deadline. Trades received after it are
-    set aside. The state is the trades of the open bars and a tail of closes per ticker.
+    set aside. The state is a tail of closes per ticker, and the trades of the open bars, which are
+    only added to until a deadline passes.
     """
 
     input_schema = schemas.TICKS
 
-    _TAIL = Table("tail", "ticker STRING, datetime TIMESTAMP_NTZ, close DOUBLE, trade_count BIGINT")
+    _CLOSED_BAR = "ticker STRING, datetime TIMESTAMP_NTZ, close DOUBLE, trade_count BIGINT"
+    _TAILS = Tails(_CLOSED_BAR)
     _OPEN_TRADES = Table("open_trades", f"{schemas.TICKS}, deadline TIMESTAMP_NTZ")
-    SIGNALS = Table("signals", f"{_TAIL.schema}, mms DOUBLE, status STRING")
-    LATE_TRADES = Table("late_trades", _OPEN_TRADES.schema, key=("seq",))
+    SIGNALS = Table("signals", f"{_CLOSED_BAR}, mms DOUBLE, status STRING")
+    LATE_TRADES = Table("late_trades", _OPEN_TRADES.schema, daily="received_at")
 
     def __init__(
         self,
@@ -161,20 +181,25 @@ class ClosedBarSignals(ClockedJob):
 
     def advance(self, batch: DataFrame, draft: Draft, before: Column, now: Column) -> None:
         deadline = F.col("deadline")
-        timed = batch.where(is_trade())
-        arrived = timed.withColumn("deadline", bar_deadline(self._interval, self._grace))
-        is_late = F.greatest("received_at", before) > deadline
-        with cached(distinct_trades(arrived.unionByName(draft.read(self._OPEN_TRADES)))) as trades:
-            draft.add(self.LATE_TRADES, trades.where(is_late))
-            draft.replace(self._OPEN_TRADES, trades.where(~is_late & (deadline >= now)))
-            closed = resample_trades(trades.where(~is_late & (deadline < now)), self._interval)
-            self._append_signals(closed, draft)
-
-    def _append_signals(self, closed: DataFrame, draft: Draft) -> None:
+        arrived = distinct_trades(batch).withColumn("deadline", bar_deadline(self._interval, self._grace))
+        is_late = F.col("received_at") > deadline
+        with cached(arrived):
+            late = arrived.where(is_late)
+            draft.add(self.LATE_TRADES, late.join(draft.read_days_of(self.LATE_TRADES, late), "seq", "left_anti"))
+            on_time = arrived.where(~is_late & F.coalesce(deadline >= before, F.lit(True)))
+            trades = on_time.unionByName(draft.read(self._OPEN_TRADES))
+            due = trades.where(deadline < now)
+            if due.isEmpty():
+                draft.add(self._OPEN_TRADES, on_time)
+            else:
+                draft.replace(self._OPEN_TRADES, trades.where(deadline >= now))
+                self._close_bars(due, draft)
+
+    def _close_bars(self, trades: DataFrame, draft: Draft) -> None:
+        closed = resample_trades(distinct_trades(trades), self._interval)
         # However busy a ticker is, it closes one bar per interval that the micro-batch covers.
-        bars = after_tail(draft.read(self._TAIL), closed)
-        series = Series.bounded(bars, ["ticker"], ["datetime"])
-        with label_with_tail(series, self._average, draft, self._TAIL) as labelled:
+        series = Series.bounded(self._TAILS.followed_by(closed, draft, trades), ["ticker"], ["datetime"])
+        with self._TAILS.label(series, self._average, draft) as labelled:
             draft.add(self.SIGNALS, labelled)
 
     def all_final_at(self, draft: Draft) -> DataFrame:
@@ -233,9 +258,8 @@ class FeedSilences(ClockedJob):
     def _in_session(self, batch: DataFrame, before: Column) -> DataFrame:
         """Arrivals in trading time, without those from behind the clock, which are redeliveries."""
         received = F.col("received_at")
-        # The calendar has at most one row per date.
         dated = batch.withColumn("session_date", F.to_date(received)).join(
-            F.broadcast(self._sessions), "session_date"
+            broadcast_if_small(self._sessions), "session_date"
         )
         since = F.greatest("opens_at", before)
         return dated.where((received >= since) & (received < F.col("closes_at")))

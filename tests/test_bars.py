@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossline import schemas
-from crossline.functions.times import as_instant, as_utc, epoch_to_datetime, iso_text, time_literal
+from crossline.functions.times import epoch_micros, epoch_to_datetime, iso_text, time_literal
 from crossline.operators.backfill import statuses_at_runs
 from crossline.operators.bars import filter_tickers, lookback, normalize_bars, on_days_of
 from crossline.operators.trades import resample_ohlcv
@@ -28,8 +28,8 @@ def test_epoch_seconds_become_utc_clock_time(spark):
 def test_a_time_that_the_session_zone_skips_is_kept(spark):
     skipped = datetime(2025, 9, 28, 3, 0, 0, 1)
     time = time_literal(skipped)
-    found = spark.range(1).select(iso_text(time), as_utc(as_instant(time))).first()
-    assert found == ("2025-09-28T03:00:00", skipped)
+    found = spark.range(1).select(iso_text(time), epoch_micros(time)).first()
+    assert found == ("2025-09-28T03:00:00", 1_759_028_400_000_001)
 
 
 def test_bars_are_left_closed_and_empty_periods_give_none(spark):

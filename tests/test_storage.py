@@ -8,8 +8,9 @@ import pytest
 
 from crossline.settings import SettingsError
 from crossline.sources import table_set
+from crossline.sources.files import Folder
 from crossline.sources.table_set import Table, TableSet
-from crossline.sources.workspace import CHECKPOINT_SETTING, scratch_folder, stage
+from crossline.sources.workspace import CHECKPOINT_SETTING, scratch_folder, short_lived_stages, stage
 from tests.support import frame
 
 PRICES = Table("prices", "ticker STRING, price DOUBLE", key=("ticker",))
@@ -69,6 +70,42 @@ def test_a_reader_keeps_its_version_while_a_new_one_appears(spark, tables):
     assert earlier.read(PRICES).collect() == [("A", 1.0)]
 
 
+def test_a_writer_expires_only_its_own_unlisted_folders(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "KEPT_VERSIONS", 2)
+    with TableSet(spark, str(tmp_path)).update() as by_another_writer:
+        by_another_writer.replace(PRICES, prices(spark, A=0.0))
+    for price in range(6):
+        with tables.update() as draft:
+            draft.replace(PRICES, prices(spark, A=float(price)))
+            draft.add(LOG, prices(spark, A=float(price)))
+    assert len(list((tmp_path / PRICES.name).iterdir())) == 1 + 2
+    assert (tmp_path / by_another_writer.created[0]).exists()
+    assert (tables.read(PRICES).collect(), tables.read(LOG).count()) == ([("A", 5.0)], 6)
+
+
+def test_the_newest_version_is_found_without_listing(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(1, 20):
+        with tables.update():
+            pass
+        assert TableSet(spark, str(tmp_path)).current().number == number
+
+
+def test_a_folder_removes_only_what_it_named_itself(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(KeyError):
+        Folder(spark, str(tmp_path)).remove_own("theirs")
+    assert (tmp_path / "theirs").exists()
+
+
+def test_short_lived_stages_end_with_their_block(spark):
+    lasting = stage(prices(spark, A=1.0), "prices")
+    with short_lived_stages(spark):
+        passing = stage(lasting, "prices").inputFiles()[0]
+    assert not Folder(spark, passing).exists()
+    assert lasting.count() == 1
+
+
 def test_of_two_overlapping_writers_the_slower_one_fails(tables):
     with pytest.raises(FileExistsError), tables.update(), tables.update() as faster:
         faster.notes["writer"] = "faster"

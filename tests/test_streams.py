@@ -9,14 +9,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crossline import schemas
-from crossline.plans import streams_sql
+from crossline.models.bad_quotes import observe_quotes, save_profiles
+from crossline.operators import corrections
+from crossline.plans import streams, streams_sql
 from crossline.session import session_options
 from crossline.sources.tables import read_table
-from crossline.streaming.bars import LiveSignals, RevisedSignals, StatusBoard, WatchlistAlerts
+from crossline.streaming.bars import (
+    TAILS,
+    AlertCorrections,
+    LiveSignals,
+    RevisedSignals,
+    ScreenedSignals,
+    StatusBoard,
+    WatchlistAlerts,
+)
 from crossline.streaming.replay import replay
 from crossline.streaming.runs import HistoryUpsert, NewAlerts, SnapshotRefresh
-from crossline.streaming.trades import ClosedBarSignals, FeedSilences, LiveBars
-from tests.support import assert_matches_sql, assert_same_rows, column, frame, slot
+from crossline.streaming.trades import ClosedBarSignals, FeedDelays, FeedSilences, LiveBars
+from tests.support import assert_matches_sql, assert_same_rows, bars_of, column, frame, slot
 
 FEED_AND_RESULT = {
     SnapshotRefresh: ("quote_payloads", streams_sql.STREAM_REFRESH),
@@ -24,10 +34,12 @@ FEED_AND_RESULT = {
     NewAlerts: ("quote_payloads", streams_sql.STREAM_NEW_ALERTS),
     LiveSignals: ("bar_updates", streams_sql.STREAM_SIGNALS),
     RevisedSignals: ("bar_updates", streams_sql.STREAM_REVISED_SIGNALS),
+    AlertCorrections: ("bar_updates", streams_sql.STREAM_ALERT_CORRECTIONS),
     StatusBoard: ("bar_updates", streams_sql.STREAM_STATUS_BOARD),
     WatchlistAlerts: ("bar_updates", streams_sql.STREAM_WATCHLIST_ALERTS),
     LiveBars: ("ticks", streams_sql.STREAM_OHLCV_BARS),
     ClosedBarSignals: ("ticks", streams_sql.STREAM_TICK_SIGNALS),
+    FeedDelays: ("ticks", streams_sql.STREAM_FEED_DELAYS),
     FeedSilences: ("ticks", streams_sql.STREAM_FEED_SILENCES),
 }
 SIDE_INPUT = {WatchlistAlerts: "watchlists", FeedSilences: "market_sessions"}
@@ -79,7 +91,7 @@ def test_a_stop_before_publishing_loses_nothing(build, awkward_dir, monkeypatch,
     assert_matches_sql(job.result(), awkward_dir, sql)
 
 
-@pytest.mark.parametrize("kind", [HistoryUpsert, RevisedSignals, LiveBars])
+@pytest.mark.parametrize("kind", [HistoryUpsert, RevisedSignals, LiveBars, FeedDelays])
 def test_deliveries_may_come_in_any_order(build, awkward_dir, kind):
     job, feed, sql = build(kind)
     for part in range(3):
@@ -102,6 +114,62 @@ def test_a_small_delivery_makes_few_files_in_a_session_sized_for_large_ones(spar
     assert len(job.result().inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_corrections_of_a_busy_ticker_are_replayed_in_independent_parts(build, awkward_dir, monkeypatch):
+    monkeypatch.setattr(corrections, "MAX_REPLAYED_UPDATES", 16)
+    job, feed, sql = build(AlertCorrections)
+    assert_matches_sql(replay(feed, job, deliveries=2), awkward_dir, sql)
+
+
+def updates_of(spark, *bars, first_id=0):
+    """Updates from ``(ticker, slot, open, close)``, arriving in this order."""
+    rows = [
+        (number, slot(number), ticker, slot(at), opening, None, None, close, 1)
+        for number, (ticker, at, opening, close) in enumerate(bars, first_id)
+    ]
+    return frame(spark, rows, schemas.BAR_UPDATES)
+
+
+def test_one_bar_rewrites_the_state_of_one_ticker_in_a_thousand(spark, tmp_path):
+    job = StatusBoard(spark, str(tmp_path / "inbox"), str(tmp_path / "output"), period=3)
+    deliver(job, updates_of(spark, *[(f"T{n}", at, 1.0, 1.0) for at in range(4) for n in range(1000)]))
+    deliver(job, updates_of(spark, ("T7", 4, 4.0, 4.0), first_id=4000))
+
+    folders = job.tables.current().folders
+    assert list(folders[TAILS.table.name].values()) == [3000, 3]
+    assert list(folders[job.BOARD.name].values()) == [1000, 1]
+    assert job.result().where("status = 'BUY'").select("ticker", "mms", "bar_count").collect() == [("T7", 2.0, 5)]
+
+
+def test_saved_profiles_keep_wrong_closes_from_raising_alerts(spark, tmp_path):
+    save_profiles(observe_quotes(bars_of(spark, A=[10.0, 10.1] * 15)), str(tmp_path / "model"))
+    job = ScreenedSignals(spark, *(str(tmp_path / name) for name in ("inbox", "output", "model")))
+    # The wrong closes are made up for the test.
+    deliver(job, updates_of(spark, ("A", 40, 10.0, 10.0), ("NEW", 40, 3.0, 30.0), ("NEW", 40, 3.0, 3.1)))
+    later = [("A", 41, 10.0, 100.0), ("A", 41, 100.0, 100.0), ("A", 41, 10.0, 0.0), ("A", 41, 90.0, 9.0)]
+    deliver(job, updates_of(spark, *later, ("A", 40, 10.0, 10.5), first_id=3))
+    before = job.tables.current().folders
+    deliver(job, updates_of(spark, *later, first_id=3))
+
+    assert job.tables.current().folders == before
+    assert column(job.result(), "status", ["update_id"]) == ["HOLD", None, "HOLD", None, None, None, "SELL", None]
+    quarantined = dict(job.tables.read(job.QUARANTINE).select("update_id", "reason").collect())
+    assert quarantined == {1: "price_jump", 3: "price_jump", 4: "off_level", 5: "nonpositive_close"}
+    assert column(job.result().where("suspect"), "update_id", ["update_id"]) == [1, 3, 4, 5]
+
+
+def test_the_screened_feed_is_labelled_like_one_without_its_suspects(spark, medium_dir):
+    quotes = streams.stream_screened_signals(spark, medium_dir)
+    prices = read_table(spark, medium_dir, "bars").where("close > 0 AND close < 1e9")
+    judged = quotes.join(prices.groupBy("ticker").agg(F.median("close").alias("usual")), "ticker")
+    assert judged.where("NOT suspect AND (close <= 0 OR close >= 5 * usual)").isEmpty()
+    assert judged.where("suspect AND abs(close / usual - 1) <= 0.2").isEmpty()
+
+    suspects = column(quotes.where("suspect"), "update_id")
+    assert 0 < len(suspects) < quotes.count() / 50
+    sql = streams_sql.STREAM_SIGNALS.replace("bar_updates WHERE", f"bar_updates WHERE update_id NOT IN {suspects} AND")
+    assert_matches_sql(quotes.where("status IS NOT NULL").select(*LiveSignals.SIGNALS.columns), medium_dir, sql)
+
+
 def ticks_of(spark, *trades):
     """Ticks from ``(seq, ticker, minute traded, minute received)``, priced at their ``seq``."""
     rows = [
@@ -129,6 +197,27 @@ def test_a_bar_is_appended_once_the_clock_has_passed_its_deadline(spark, tmp_pat
     assert column(job.result(), "trade_count") == [2, 1]
 
 
+def test_late_trades_and_delays_agree_and_a_redelivery_changes_no_table(spark, tmp_path):
+    inbox, weeks = str(tmp_path / "inbox"), 3 * 7 * 24 * 60
+    jobs = [kind(spark, inbox, str(tmp_path / kind.__name__)) for kind in (ClosedBarSignals, FeedDelays, LiveBars)]
+    closer, delays, bars = jobs
+
+    def deliver_to_all(*trades):
+        ticks_of(spark, *trades).write.mode("append").parquet(inbox)
+        for job in jobs:
+            job.catch_up()
+        return [job.tables.current().folders for job in jobs]
+
+    first = [(1, "A", 5, 5), (2, "A", 6, 45), (2, "A", 6, 45), (3, "A", weeks, weeks)]
+    assert deliver_to_all(*first) == deliver_to_all(*first[:3])
+    deliver_to_all((4, "A", 7, 50))
+
+    assert column(closer.tables.read(closer.LATE_TRADES), "seq", ["seq"]) == [2, 4]
+    assert closer.tables.current().notes["behind_clock"] == 4
+    assert delays.result().agg(F.sum("trade_count"), F.sum("late_count")).first() == (4, 2)
+    assert bars.result().orderBy("datetime").first() == ("A", slot(0), 1.0, 4.0, 1.0, 4.0, 3, 3)
+
+
 def test_a_silence_is_appended_even_if_the_ticker_never_returns(spark, tmp_path):
     day = slot(0).date()
     sessions = frame(spark, [(day, minute(0), minute(120))], schemas.MARKET_SESSIONS)
