@@ -2,19 +2,48 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from crossline.operators.skew import top_per_key
 from crossline.settings import require_text
-from crossline.sources.quote_client import Provider
+from crossline.sources.quote_client import RATE_LIMITED, Provider
 from crossline.sources.quotes import ANSWERS, fetch_quotes
 from crossline.sources.tables import read_runs, replace_runs
+from crossline.sources.workspace import stage
+
+log = logging.getLogger(__name__)
+
+_TICKERS_LOGGED = 20
 
 
 def collect_quotes(requests: DataFrame, provider: Provider, landing: str) -> DataFrame:
     """Land one answer per ``run_at, ticker`` of ``requests`` and return the whole landing table.
 
-    Collecting a run again replaces that run and no other.
+    Collecting a run again replaces that run and no other. Each run's refusals, and the tickers that
+    were given up after them, are logged; :func:`given_up` lists all of those.
     """
     require_text(landing=landing)
-    replace_runs(fetch_quotes(requests, provider), landing)
+    # Stored first, so that no later step which has to be repeated asks the provider again.
+    answers = stage(fetch_quotes(requests, provider), "answers")
+    replace_runs(answers, landing)
+    for run in refusal_report(answers).where("refusal_count > 0").orderBy("run_at").collect():
+        log.warning("run %s was refused %d times and gave up %d tickers, among them %s", *run)
     return read_runs(requests.sparkSession, landing, f"request_id BIGINT, {ANSWERS}")
+
+
+def given_up(answers: DataFrame) -> DataFrame:
+    """``run_at, ticker`` of the requests that were still refused at their last attempt."""
+    return answers.where(F.col("error") == RATE_LIMITED).select("run_at", "ticker")
+
+
+def refusal_report(answers: DataFrame) -> DataFrame:
+    """``run_at, refusal_count, given_up_count`` and the first few tickers given up, for each run."""
+    counts = answers.groupBy("run_at").agg(
+        F.sum("refusals").alias("refusal_count"), F.count_if(F.col("error") == RATE_LIMITED).alias("given_up_count")
+    )
+    first_few = top_per_key(given_up(answers), ["run_at"], [F.asc("ticker")], _TICKERS_LOGGED, "place")
+    named = first_few.groupBy("run_at").agg(F.sort_array(F.collect_list("ticker")).alias("first_given_up"))
+    return counts.join(named, "run_at", "left").withColumn("first_given_up", F.coalesce("first_given_up", F.array()))

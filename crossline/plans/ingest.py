@@ -21,9 +21,16 @@ from crossline.sources.workspace import scratch_folder
 
 def quote_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect one payload per run and ticker, retrying once, with the recorded answers as provider."""
-    requests = read_table(spark, data_dir, "quote_payloads").select(*RUN_KEY).distinct()
-    provider = Provider(table_path(data_dir, "quote_payloads"))
-    return collect_quotes(requests, provider, scratch_folder(spark, "landing")).drop("request_id")
+    return _collect_recorded(spark, data_dir).select(*RUN_KEY, "attempts", "body", "error")
+
+
+def rate_limit_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect every run from a provider that refuses all requests at first, waiting as long as it asks.
+
+    The recorded answers stand in for it. A ticker is given up at its third refusal.
+    """
+    landed = _collect_recorded(spark, data_dir, attempts=3, retry_failures=False, throttled_seconds=180)
+    return landed.select(*RUN_KEY, "attempts", "answered_at", "body", "error")
 
 
 def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def union_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     def tagged(rows: DataFrame, origin: str, identifier: str) -> DataFrame:
         line_no = F.col("line_no") if "line_no" in rows.columns else F.lit(0)
         tags = {"origin": F.lit(origin), "origin_id": F.col(identifier), "line_no": line_no}
-        return rows.withColumns(tags).select(*tags, *BAR_COLUMNS)
+        return bars.normalize_bars(rows.withColumns(tags), keep=tags)
 
     lines = parse_lines(spread_over_cores(read_table(spark, data_dir, "bar_files")))
     return bars.union_bars(
@@ -67,3 +74,9 @@ def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived bars of symbols that are on a watchlist."""
     return keep_watched(read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "watchlists"))
+
+
+def _collect_recorded(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
+    requests = read_table(spark, data_dir, "quote_payloads").select(*RUN_KEY).distinct()
+    provider = Provider(table_path(data_dir, "quote_payloads"), **settings)
+    return collect_quotes(requests, provider, scratch_folder(spark, "landing"))

@@ -8,9 +8,15 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timezone
+from email.utils import parsedate_to_datetime
+from functools import cache
+from http import HTTPStatus
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import quote, quote_plus, urlencode
@@ -18,10 +24,27 @@ from urllib.parse import quote, quote_plus, urlencode
 import pyarrow as pa
 
 TOKEN_VARIABLE = "QUOTE_PROVIDER_TOKEN"
-UNKNOWN_SYMBOL = "HTTP 404"
+UNKNOWN_SYMBOL = f"HTTP {HTTPStatus.NOT_FOUND.value}"
+RATE_LIMITED = f"HTTP {HTTPStatus.TOO_MANY_REQUESTS.value}"
 
-Answer = tuple[str | None, str | None]
-Client = Callable[[dict, int], Answer]
+_MICROS = 1_000_000
+_OUTCOME = pa.schema(
+    {
+        "attempts": pa.int32(),
+        "refusals": pa.int32(),
+        "answered_at": pa.timestamp("us"),
+        "body": pa.string(),
+        "error": pa.string(),
+    }
+)
+
+
+class Answer(NamedTuple):
+    """A body or an error, and the seconds that the provider asks to wait, if it names any."""
+
+    body: str | None
+    error: str | None
+    retry_after: float | None = None
 
 
 @dataclass(frozen=True)
@@ -29,7 +52,11 @@ class Provider:
     """Where to ask for quotes, what to ask for, and how hard to try.
 
     ``location`` is an HTTP(S) address to which ``/<ticker>`` is appended, or the path of a Parquet
-    table of recorded payloads, which then answers in the provider's place.
+    table of recorded payloads, which then answers in the provider's place. With ``throttled_seconds``
+    that stand-in also refuses everything for so long after the start of each run.
+
+    A refusal is repeated after the wait that it names, or else after ``refusal_wait_seconds``. Other
+    failures are repeated only with ``retry_failures``, after ``retry_wait_seconds``, doubled each time.
     """
 
     location: str
@@ -37,9 +64,12 @@ class Provider:
     range: str = "5d"
     timeout_seconds: float = 30.0
     attempts: int = 2
+    retry_failures: bool = True
     retry_wait_seconds: float = 2.0
+    refusal_wait_seconds: float = 180.0
     requests_per_second: float = 10.0
     connections: int = 8
+    throttled_seconds: float = 0.0
 
     @property
     def is_remote(self) -> bool:
@@ -47,37 +77,79 @@ class Provider:
         return self.location.startswith(("http://", "https://"))
 
 
-class HttpClient:
+class Connection(ABC):
     """One of the provider's ``connections``, keeping to its share of the rate limit.
 
+    A wait holds back the whole connection, so tickers that have not been requested yet do not run into
+    the same refusal. Times are microseconds since 1970.
+    """
+
+    def __init__(self, provider: Provider) -> None:
+        self._provider = provider
+        self._next_turn = 0
+
+    @abstractmethod
+    def now(self) -> int:
+        """The connection's clock."""
+
+    @abstractmethod
+    def wait_until(self, moment: int) -> None:
+        """Return once the clock has reached ``moment``."""
+
+    @abstractmethod
+    def send(self, wanted: dict, attempt: int) -> Answer:
+        """Make one request."""
+
+    def ask(self, wanted: dict) -> dict:
+        """Repeat a request until its answer is final or the attempts are used up; a failure is a row too."""
+        provider, refusals = self._provider, 0
+        for attempt in range(1, provider.attempts + 1):
+            self.wait_until(self._next_turn)
+            self._hold_back(provider.connections / provider.requests_per_second)
+            body, error, retry_after = self.send(wanted, attempt)
+            if error == RATE_LIMITED:
+                refusals += 1
+                self._hold_back(provider.refusal_wait_seconds if retry_after is None else retry_after)
+            elif error is not None and provider.retry_failures and attempt < provider.attempts:
+                self._hold_back(max(retry_after or 0, provider.retry_wait_seconds * 2 ** (attempt - 1)))
+            else:
+                break
+        outcome = attempt, refusals, self.now(), body if error is None else None, error
+        return dict(zip(_OUTCOME.names, outcome))
+
+    def _hold_back(self, seconds: float) -> None:
+        self._next_turn = max(self._next_turn, self.now() + round(seconds * _MICROS))
+
+
+class HttpConnection(Connection):
+    """Requests over the network.
+
     The access token is read from the executor's environment. Errors name only a status or a kind of
     failure, because exception texts can quote the address and with it the token.
     """
 
     def __init__(self, provider: Provider) -> None:
-        self._provider = provider
+        super().__init__(provider)
         self._token = os.environ.get(TOKEN_VARIABLE)
         if not self._token:
             raise RuntimeError(f"the environment variable {TOKEN_VARIABLE} is not set")
-        self._next_turn = 0.0
 
-    def __call__(self, wanted: dict, attempt: int) -> Answer:
-        self._wait_for_turn(attempt)
+    def now(self) -> int:
+        return round(time.time() * _MICROS)
+
+    def wait_until(self, moment: int) -> None:
+        time.sleep(max(moment - self.now(), 0) / _MICROS)
+
+    def send(self, wanted: dict, attempt: int) -> Answer:
         try:
             body = self._get(wanted["ticker"])
         except HTTPError as refusal:
             refusal.close()
-            return None, f"HTTP {refusal.code}"
+            return Answer(None, f"HTTP {refusal.code}", _seconds_to_wait((refusal.headers or {}).get("Retry-After")))
         except (OSError, HTTPException) as failure:
             timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
-            return None, "timeout" if timed_out else "connection failed"
-        return body.replace(self._token, "***").replace(quote_plus(self._token), "***"), None
-
-    def _wait_for_turn(self, attempt: int) -> None:
-        provider = self._provider
-        backoff = provider.retry_wait_seconds * 2 ** (attempt - 2) if attempt > 1 else 0.0
-        time.sleep(max(backoff, self._next_turn - time.monotonic()))
-        self._next_turn = time.monotonic() + provider.connections / provider.requests_per_second
+            return Answer(None, "timeout" if timed_out else "connection failed")
+        return Answer(body.replace(self._token, "***").replace(quote_plus(self._token), "***"), None)
 
     def _get(self, ticker: str) -> str:
         provider = self._provider
@@ -98,32 +170,50 @@ class HttpClient:
         return body.decode(errors="replace")
 
 
-def recorded_client(wanted: dict, attempt: int) -> Answer:
-    """Answer from the request's ``recorded`` answers in turn, repeating the last."""
-    recorded = wanted["recorded"]
-    if not recorded:
-        return None, UNKNOWN_SYMBOL
-    answer = recorded[min(attempt, len(recorded)) - 1]
-    return answer["body"], answer["error"]
+class RecordedConnection(Connection):
+    """Answers one run from each request's ``recorded`` answers in turn, repeating the last.
+
+    Its clock starts at ``run_at`` and jumps ahead in place of waiting.
+    """
+
+    def __init__(self, provider: Provider, run_at: int) -> None:
+        super().__init__(provider)
+        self._now = run_at
+        self._throttled_until = run_at + round(provider.throttled_seconds * _MICROS)
+
+    def now(self) -> int:
+        return self._now
 
+    def wait_until(self, moment: int) -> None:
+        self._now = max(self._now, moment)
 
-def ask(client: Client, wanted: dict, attempts: int) -> dict:
-    """Repeat a request until it succeeds or the attempts are used up; a failure is a row too."""
-    for attempt in range(1, attempts + 1):
-        body, error = client(wanted, attempt)
-        if error is None:
-            return {"attempts": attempt, "body": body, "error": None}
-    return {"attempts": attempts, "body": None, "error": error}
+    def send(self, wanted: dict, attempt: int) -> Answer:
+        if self._now < self._throttled_until:
+            return Answer(None, RATE_LIMITED, (self._throttled_until - self._now) / _MICROS)
+        if not (recorded := wanted["recorded"]):
+            return Answer(None, UNKNOWN_SYMBOL)
+        answer = recorded[min(attempt, len(recorded)) - 1]
+        names_wait = answer["error"] == RATE_LIMITED and self._provider.throttled_seconds > 0
+        return Answer(answer["body"], answer["error"], self._provider.throttled_seconds if names_wait else None)
 
 
 def answer_batches(provider: Provider, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``run_at, ticker`` into the same with ``attempts, body, error``."""
-    client = HttpClient(provider) if provider.is_remote else recorded_client
-    types = {"attempts": pa.int32(), "body": pa.string(), "error": pa.string()}
+    """Turn batches of ``run_at, ticker`` into the same with ``attempts, refusals, answered_at, body, error``."""
+    remote = HttpConnection(provider) if provider.is_remote else None
+    connection_for = cache(lambda run_at: remote or RecordedConnection(provider, run_at))
     for batch in batches:
-        wanted = batch.drop_columns("run_at").to_pylist()
-        answers = [ask(client, one, provider.attempts) for one in wanted]
-        answered = batch.select(["run_at", "ticker"])
-        for name, kind in types.items():
-            answered = answered.append_column(name, pa.array([a[name] for a in answers], kind))
-        yield answered
+        wanted = zip(batch["run_at"].cast(pa.int64()).to_pylist(), batch.drop_columns("run_at").to_pylist())
+        outcomes = pa.RecordBatch.from_pylist([connection_for(run_at).ask(one) for run_at, one in wanted], _OUTCOME)
+        yield outcomes.add_column(0, "run_at", batch["run_at"]).add_column(1, "ticker", batch["ticker"])
+
+
+def _seconds_to_wait(retry_after: str | None) -> float | None:
+    """The wait in a ``Retry-After`` header, which holds a number of seconds or a date."""
+    text = (retry_after or "").strip()
+    if text.isdecimal():
+        return float(text)
+    try:
+        moment = parsedate_to_datetime(text)
+    except ValueError:
+        return None
+    return max(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp() - time.time(), 0.0)

@@ -19,7 +19,10 @@ from crossline.sources import quote_client
 from crossline.sources.quote_client import Provider
 from crossline.sources.tables import read_parquet
 
-ANSWERS = "run_at TIMESTAMP_NTZ, ticker STRING, attempts INT, body STRING, error STRING"
+ANSWERS = (
+    "run_at TIMESTAMP_NTZ, ticker STRING, attempts INT, refusals INT, answered_at TIMESTAMP_NTZ, "
+    "body STRING, error STRING"
+)
 
 cloudpickle.register_pickle_by_value(quote_client)
 
@@ -43,6 +46,7 @@ def fetch_quotes(requests: DataFrame, provider: Provider) -> DataFrame:
     require_positive(
         timeout_seconds=provider.timeout_seconds,
         attempts=provider.attempts,
+        refusal_wait_seconds=provider.refusal_wait_seconds,
         requests_per_second=provider.requests_per_second,
         connections=provider.connections,
     )
@@ -51,13 +55,17 @@ def fetch_quotes(requests: DataFrame, provider: Provider) -> DataFrame:
         wanted = wanted.repartition(provider.connections, *RUN_KEY)
     else:
         wanted = wanted.join(_recorded_answers(requests.sparkSession, provider), list(RUN_KEY), "left")
-    answers = wanted.mapInArrow(partial(quote_client.answer_batches, provider), ANSWERS)
+    answers = wanted.sortWithinPartitions(*RUN_KEY).mapInArrow(partial(quote_client.answer_batches, provider), ANSWERS)
     return answers.withColumn("request_id", F.xxhash64(*RUN_KEY))
 
 
 def _recorded_answers(spark: SparkSession, provider: Provider) -> DataFrame:
-    """Per run and ticker, the recorded answers in order, as far as the attempts can reach."""
+    """Per run and ticker, the recorded answers in order, as far as the attempts can reach.
+
+    A throttled stand-in makes its own refusals, and so replays only the last answer.
+    """
     payloads = read_parquet(spark, provider.location, schemas.QUOTE_PAYLOADS)
-    reachable = top_per_key(payloads, RUN_KEY, [F.asc("request_id")], provider.attempts, "attempt")
+    order, count = (F.desc, 1) if provider.throttled_seconds else (F.asc, provider.attempts)
+    reachable = top_per_key(payloads, RUN_KEY, [order("request_id")], count, "attempt")
     in_order = F.sort_array(F.collect_list(F.struct("attempt", "body", "error")))
     return reachable.groupBy(*RUN_KEY).agg(in_order.alias("recorded"))

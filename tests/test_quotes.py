@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import io
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from crossline.jobs.analysis import read_ticker_report
-from crossline.jobs.collect import collect_quotes
+from crossline.jobs.collect import collect_quotes, refusal_report
+from crossline.plans.ingest import rate_limit_recovery
 from crossline.settings import SettingsError
 from crossline.sources import quote_client
-from crossline.sources.quote_client import TOKEN_VARIABLE, HttpClient, Provider, ask
+from crossline.sources.quote_client import TOKEN_VARIABLE, HttpConnection, Provider
 from crossline.sources.quotes import fetch_quotes, requests_for
 from crossline.sources.tables import table_path
 from crossline.streaming import polling
 from crossline.streaming.runs import SnapshotRefresh
-from tests.support import assert_same_rows, body_of, column, slot, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, body_of, column, slot, write_tables
 
 TOKEN = "made-up/token"
 REMOTE = Provider("https://quotes.example/api/", requests_per_second=4, connections=2)
@@ -35,6 +37,8 @@ class FakeNetwork:
     def monotonic(self):
         return self.now
 
+    time = monotonic
+
     def sleep(self, seconds):
         self.now += seconds
 
@@ -55,13 +59,24 @@ def network(monkeypatch):
     return fake
 
 
-def refusal(status):
-    return HTTPError(f"https://quotes.example/?token={TOKEN}", status, TOKEN, None, io.BytesIO())
+def refusal(status, retry_after=None):
+    headers = retry_after and {"Retry-After": retry_after}
+    return HTTPError(f"https://quotes.example/?token={TOKEN}", status, TOKEN, headers, io.BytesIO())
+
+
+def ask_for(tickers, provider=REMOTE):
+    connection = HttpConnection(provider)
+    answers = [connection.ask({"ticker": ticker}) for ticker in tickers]
+    return [(answer["attempts"], answer["body"], answer["error"]) for answer in answers]
+
+
+def seconds_of(network):
+    return [time - 100 for time, _, _ in network.requests]
 
 
 def test_a_request_carries_the_settings_and_a_time_limit(network):
     network.answers = [b"{}"]
-    assert HttpClient(REMOTE)({"ticker": "A/B 3"}, 1) == ("{}", None)
+    assert ask_for(["A/B 3"]) == [(1, "{}", None)]
     [(_, address, timeout)] = network.requests
     assert urlsplit(address).path == "/api/A%2FB%203"
     expected = {"token": [TOKEN], "interval": ["30m"], "range": ["5d"], "historical": ["True"]}
@@ -69,19 +84,31 @@ def test_a_request_carries_the_settings_and_a_time_limit(network):
     assert timeout == REMOTE.timeout_seconds
 
 
-def test_a_failure_is_retried_after_a_pause(network):
-    network.answers = [refusal(429), b"{}"]
-    answer = ask(HttpClient(REMOTE), {"ticker": "A"}, attempts=2)
-    assert answer == {"attempts": 2, "body": "{}", "error": None}
-    assert network.requests[1][0] - network.requests[0][0] == REMOTE.retry_wait_seconds
+def test_a_failure_is_retried_after_a_growing_pause(network):
+    network.answers = [refusal(500), refusal(500), b"{}"]
+    assert ask_for("A", replace(REMOTE, attempts=3)) == [(3, "{}", None)]
+    assert seconds_of(network) == [0, 2, 6]
+
+
+@pytest.mark.parametrize(
+    ("retry_after", "wait"), [("75", 75), ("Thu, 01 Jan 1970 00:05:00 GMT", 200), (None, 180), ("soon", 180)]
+)
+def test_a_refusal_is_waited_out_for_as_long_as_it_asks(network, retry_after, wait):
+    network.answers = [refusal(429, retry_after), b"{}"]
+    assert ask_for("A") == [(2, "{}", None)]
+    assert seconds_of(network) == [0, wait]
+
+
+def test_a_last_refusal_still_holds_back_the_next_ticker(network):
+    network.answers = [refusal(429, "60"), refusal(429, "30"), refusal(500)]
+    assert ask_for("AB", replace(REMOTE, retry_failures=False)) == [(2, None, "HTTP 429"), (1, None, "HTTP 500")]
+    assert seconds_of(network) == [0, 60, 90]
 
 
 def test_a_connection_keeps_to_its_share_of_the_rate_limit(network):
     network.answers = [b"{}"] * 3
-    client = HttpClient(REMOTE)
-    for ticker in "ABC":
-        client({"ticker": ticker}, 1)
-    assert [time for time, _, _ in network.requests] == [100.0, 100.5, 101.0]
+    ask_for("ABC")
+    assert seconds_of(network) == [0, 0.5, 1]
 
 
 def test_the_token_reaches_neither_errors_nor_bodies(network):
@@ -91,8 +118,8 @@ def test_the_token_reaches_neither_errors_nor_bodies(network):
 
     network.answers = [refusal(401), URLError(TOKEN), URLError(TimeoutError()), too_slow]
     network.answers.append(f"{TOKEN} made-up%2Ftoken".encode())
-    client = HttpClient(REMOTE)
-    assert [client({"ticker": "A"}, 1) for _ in range(5)] == [
+    connection = HttpConnection(REMOTE)
+    assert [connection.send({"ticker": "A"}, 1)[:2] for _ in range(5)] == [
         (None, "HTTP 401"),
         (None, "connection failed"),
         (None, "timeout"),
@@ -104,7 +131,7 @@ def test_the_token_reaches_neither_errors_nor_bodies(network):
 def test_missing_settings_stop_the_job(spark, monkeypatch):
     monkeypatch.delenv(TOKEN_VARIABLE, raising=False)
     with pytest.raises(RuntimeError, match=TOKEN_VARIABLE):
-        HttpClient(REMOTE)
+        HttpConnection(REMOTE)
     with pytest.raises(SettingsError, match="tickers"):
         requests_for(spark, [], slot(0))
     with pytest.raises(SettingsError, match="location"):
@@ -131,7 +158,7 @@ def test_collecting_a_run_again_replaces_only_that_run(spark, recorded):
     collect_quotes(requests_for(spark, ["A"], slot(2)), provider, landing)
     landed = collect_quotes(requests_for(spark, ["A", "B", "A"], slot(0)), provider, landing)
     assert_same_rows(
-        landed.drop("request_id").collect(),
+        landed.drop("request_id", "refusals", "answered_at").collect(),
         [
             (slot(0), "A", 2, body_of([1.0, 2.0]), None),
             (slot(0), "B", 2, None, "HTTP 500"),
@@ -140,6 +167,29 @@ def test_collecting_a_run_again_replaces_only_that_run(spark, recorded):
     )
 
 
+def test_refusals_and_the_tickers_given_up_are_reported(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, quote_payloads=[(1, slot(0), "A", "{}", None), (2, slot(2), "B", "x", "HTTP 429")])
+    provider = Provider(table_path(folder, "quote_payloads"), attempts=3, throttled_seconds=60)
+    requests = requests_for(spark, ["A"], slot(0)).union(requests_for(spark, ["B"], slot(2)))
+    landed = collect_quotes(requests, provider, f"{folder}/landing")
+
+    assert column(landed, "answered_at", ["run_at"]) == [slot(0) + timedelta(minutes=1), slot(2) + timedelta(minutes=2)]
+    assert_same_rows(refusal_report(landed).collect(), [(slot(0), 1, 0, []), (slot(2), 3, 1, ["B"])])
+    assert "refused 3 times and gave up 1 tickers, among them ['B']" in caplog.text
+
+
+def test_a_throttled_start_loses_no_ticker(spark, medium_dir):
+    landed = rate_limit_recovery(spark, medium_dir).selectExpr(
+        "run_at", "ticker", "body", "error", "attempts = 3 AS given_up",
+        "answered_at >= run_at + INTERVAL 3 MINUTES * if(attempts = 3, 2, 1) AS waited",
+    )
+    sql = """
+        SELECT run_at, ticker, if(error IS NULL, body, NULL) AS body, error,
+               error IS NOT DISTINCT FROM 'HTTP 429' AS given_up, true AS waited
+        FROM quote_payloads QUALIFY request_id = max(request_id) OVER (PARTITION BY run_at, ticker)"""
+    assert_matches_sql(landed, medium_dir, sql)
+
+
 def test_the_polling_stream_feeds_the_refresh(spark, recorded, monkeypatch):
     monkeypatch.setattr(polling, "utc_now", lambda: slot(0))
     refresh = SnapshotRefresh(spark, f"{recorded}/inbox", f"{recorded}/snapshots")
