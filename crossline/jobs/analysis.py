@@ -93,19 +93,19 @@ def run_analysis(
     """Write the snapshot of the run that started at ``run_at``, or of every run in ``payloads``.
 
     A ticker with a failed or unreadable answer is reported and skipped. Running a run again
-    replaces its own snapshot and report and no others. A failed write raises.
+    replaces its own snapshot and report and no others; if it now has no bars, it is left without a
+    snapshot. A failed write raises.
     """
     if run_at is not None:
         payloads = payloads.where(F.col("run_at") == time_literal(run_at))
     wanted = filter_tickers(payloads, settings.tickers)
-    with cached(final_answers(wanted, settings.array_field)) as answers:
-        report = answer_report(answers)
+    with cached(final_answers(wanted, settings.array_field)) as answers, cached(answer_report(answers)) as report:
         summaries = _summarise(report, settings)
-        write_snapshots(_snapshot_rows(answers, settings), settings.output)
+        write_snapshots(_snapshot_rows(answers, settings), settings.output, summaries)
         replace_runs(report, settings.report_location)
-    for summary in summaries:
+    for summary in summaries.values():
         _log(summary, settings)
-    return summaries
+    return list(summaries.values())
 
 
 def read_results(spark: SparkSession, settings: AnalysisSettings) -> DataFrame:
@@ -132,10 +132,12 @@ def _snapshot_rows(answers: DataFrame, settings: AnalysisSettings) -> DataFrame:
     return rows.select(FILE_NAME, *SIGNAL_COLUMNS)
 
 
-def _summarise(report: DataFrame, settings: AnalysisSettings) -> list[RunSummary]:
+def _summarise(report: DataFrame, settings: AnalysisSettings) -> dict[str, RunSummary]:
+    """Each run's summary under the name of its snapshot, oldest first."""
     rows = F.count_if(F.col("bar_count") > 0) if settings.compact else F.sum("bar_count")
-    per_run = report.groupBy("run_at").agg(rows, F.count("skip_reason")).collect()
-    return [RunSummary(*run) for run in sorted(per_run)]
+    per_run = report.groupBy("run_at").agg(rows, F.count("skip_reason"))
+    named = per_run.withColumn(FILE_NAME, snapshot_name(F.col("run_at"), settings.name_prefix))
+    return {name: RunSummary(*run) for *run, name in sorted(named.collect())}
 
 
 def _log(summary: RunSummary, settings: AnalysisSettings) -> None:

@@ -34,6 +34,8 @@ def run_csv_analysis(files: DataFrame, output: str, period: int = PERIOD) -> Dat
         quarantined = write_counted(bad_lines(lines), f"{output}/{QUARANTINE}", mode="overwrite")
         bars = last_per_key(good_lines(lines), BAR_KEY, ["file_id", "line_no"])
         labelled = signals(bars.select(*BAR_COLUMNS), period, sized_like=lines)
-        write_csv(labelled.orderBy(*BAR_KEY), f"{output}/{SNAPSHOT}")
+        # Sorting samples its input first, which would run the windows twice.
+        with cached(labelled):
+            write_csv(labelled.orderBy(*BAR_KEY), f"{output}/{SNAPSHOT}")
     log.info("saved %s/%s and quarantined %d lines", output, SNAPSHOT, quarantined)
     return read_csv(files.sparkSession, f"{output}/{SNAPSHOT}", schemas.SIGNALS)

@@ -14,7 +14,7 @@ from crossline.operators.bars import bar_series
 from crossline.operators.runs import final_answers, label_runs, newest_versions
 from crossline.operators.signals import label
 from crossline.schemas import BAR_KEY
-from crossline.settings import PERIOD, RECENT_ALERTS
+from crossline.settings import PERIOD, RECENT_ALERTS, require_text
 from crossline.sources.table_set import Table, TableSet, Version
 from crossline.sources.workspace import cached
 
@@ -24,6 +24,7 @@ ALERTS = Table("recent_alerts", f"{TREND.schema}, status STRING, recency INT")
 RUN_HISTORY = Table(
     "run_history", f"{schemas.SIGNALS}, run_at TIMESTAMP_NTZ, run_ts TIMESTAMP_NTZ, bar_no INT"
 )
+TABLES = (TREND, ERROR_METRICS, ALERTS, RUN_HISTORY)
 
 
 def refresh_dashboard(
@@ -49,6 +50,13 @@ def refresh_dashboard(
     return tables.current()
 
 
+def export_dashboard(dashboard: Version, folder: str) -> None:
+    """Copy one version's four tables to ``<folder>/<table>``, as plain Parquet that any tool can read."""
+    require_text(folder=folder)
+    for table in TABLES:
+        dashboard.read(table).write.mode("overwrite").parquet(f"{folder}/{table.name}")
+
+
 def overview(dashboard: Version) -> DataFrame:
     """Per ticker: how many runs and bars it has, its errors, and its newest alert."""
     runs = dashboard.read(RUN_HISTORY).groupBy("ticker").agg(F.count_distinct("run_at").alias("run_count"))

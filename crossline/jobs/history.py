@@ -11,7 +11,7 @@ from crossline.operators.signals import signals
 from crossline.settings import PERIOD, SNAPSHOT_PREFIX, require_text
 from crossline.sources.snapshots import read_history
 from crossline.sources.table_set import Table, TableSet
-from crossline.sources.tables import read_runs, replace_runs
+from crossline.sources.tables import read_runs, replace_runs, stored_run_stamps
 from crossline.sources.workspace import cached
 
 HISTORY = f"{schemas.SIGNALS}, run_ts TIMESTAMP_NTZ"
@@ -19,11 +19,15 @@ CONSOLIDATED = Table("consolidated", HISTORY)
 
 
 def load_history(
-    spark: SparkSession, snapshots: str, output: str, prefix: str = SNAPSHOT_PREFIX
+    spark: SparkSession, snapshots: str, output: str, prefix: str = SNAPSHOT_PREFIX, only_new: bool = False
 ) -> DataFrame:
-    """Load every snapshot into the history table and return it; a reloaded run replaces itself."""
+    """Load every snapshot into the history table and return it; a reloaded run replaces itself.
+
+    With ``only_new``, the snapshots of runs that the table already has are not read.
+    """
     require_text(snapshots=snapshots, output=output)
-    replace_runs(read_history(spark, snapshots, prefix), output, run_time="run_ts")
+    loaded = {f"{prefix}_{stamp}.csv" for stamp in stored_run_stamps(spark, output)} if only_new else ()
+    replace_runs(read_history(spark, snapshots, prefix, skip=loaded), output, run_time="run_ts")
     return read_runs(spark, output, HISTORY)
 
 

@@ -1,14 +1,16 @@
 """Timestamped CSV snapshots, one per run, and the history that they form together.
 
 A snapshot is named ``<prefix>_YYYY-MM-DD_HH-MM-SS.csv`` after its run's start on the exchange's
-clock. It is stored as the partition ``file_name=<name>`` of the snapshot folder, so that one Spark
-job writes any number of runs and replaces no others. Its part files, in name order, hold the rows
-in order. Single files or folders that carry the plain name are read as snapshots too.
+clock. It is a folder whose part files, in name order, hold the rows in order. One Spark job writes any
+number of runs into a hidden draft, from which each finished snapshot moves to its name in one step. A
+snapshot that a rerun supersedes is kept under ``_replaced``. Single files with such a name are read as
+snapshots too.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Container, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +23,7 @@ from crossline.settings import SNAPSHOT_PREFIX, SettingsError
 from crossline.sources.files import Folder
 
 FILE_NAME = "file_name"
+REPLACED = "_replaced"
 
 _ENDING_LENGTH = len("YYYY-MM-DD_HH-MM-SS.csv")
 _CSV_FORMAT = {
@@ -67,32 +70,46 @@ def read_csv(spark: SparkSession, locations: str | list[str], schema: str) -> Da
     return rows.withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
-def write_snapshots(rows: DataFrame, folder: str) -> None:
-    """Write one snapshot per ``file_name``, replacing only those snapshots.
+def write_snapshots(rows: DataFrame, folder: str, names: Iterable[str]) -> None:
+    """Replace the snapshots with the given ``names``, and no others, by the rows of that ``file_name``.
 
-    ``rows`` must be range-partitioned and sorted, by ``file_name`` first.
+    A name without rows is left without a snapshot. ``rows`` must be range-partitioned and sorted, by
+    ``file_name`` first.
     """
-    writer = _csv_writer(rows).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(FILE_NAME).csv(folder)
+    snapshots = Folder(rows.sparkSession, folder)
+    draft = snapshots.new_name("_draft")
+    _csv_writer(rows).partitionBy(FILE_NAME).csv(snapshots.path(draft))
+    for name in names:
+        if snapshots.has(name):
+            Folder(rows.sparkSession, snapshots.path(REPLACED)).create()
+            snapshots.publish(name, snapshots.new_name(f"{REPLACED}/{name}"))
+        if snapshots.has(written := f"{draft}/{FILE_NAME}={name}"):
+            snapshots.publish(written, name)
+    snapshots.remove_own(draft)
 
 
 def read_snapshots(
-    spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX, schema: str = schemas.SIGNALS
+    spark: SparkSession,
+    folder: str,
+    prefix: str = SNAPSHOT_PREFIX,
+    schema: str = schemas.SIGNALS,
+    skip: Container[str] = (),
 ) -> DataFrame:
-    """All rows of a folder's snapshots after their ``file_name``; other entries are ignored."""
+    """All rows of a folder's snapshots after their ``file_name``; other entries and ``skip`` are ignored."""
     check_prefix(prefix)
     entries = Folder(spark, folder)
-    by_name = {entry.removeprefix(f"{FILE_NAME}="): entry for entry in sorted(entries.names(), key=len)}
-    locations = [entries.path(entry) for name, entry in by_name.items() if _is_snapshot(name, prefix)]
+    locations = [entries.path(name) for name in entries.names() if _is_snapshot(name, prefix) and name not in skip]
     rows = read_csv(spark, locations, schema)
     after_prefix = F.substring_index("_metadata.file_path", f"{prefix}_", -1)
     file_name = F.concat(F.lit(f"{prefix}_"), F.left(after_prefix, F.lit(_ENDING_LENGTH)))
     return rows.select(file_name.alias(FILE_NAME), *rows.columns)
 
 
-def read_history(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+def read_history(
+    spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX, skip: Container[str] = ()
+) -> DataFrame:
     """The rows of all snapshots, tagged with ``run_ts``, the time in the snapshot's name."""
-    rows = read_snapshots(spark, folder, prefix)
+    rows = read_snapshots(spark, folder, prefix, skip=skip)
     return rows.withColumn("run_ts", snapshot_time(F.col(FILE_NAME))).drop(FILE_NAME)
 
 

@@ -6,6 +6,7 @@ import csv
 import logging
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,7 +18,7 @@ from crossline.jobs.analysis import AnalysisSettings, RunSummary, read_ticker_re
 from crossline.jobs.history import consolidate_history, load_history
 from crossline.session import session_options
 from crossline.settings import SettingsError
-from crossline.sources.snapshots import read_history, snapshot_name
+from crossline.sources.snapshots import REPLACED, read_history, snapshot_name
 from crossline.sources.table_set import TableSet
 from crossline.sources.tables import read_table
 from tests.support import assert_same_rows, body_of, column, frame, slot
@@ -40,8 +41,7 @@ def payloads(spark):
 
 
 def parts(folder) -> dict[str, list]:
-    snapshots = folder.glob("file_name=*")
-    return {path.name.partition("=")[2]: sorted(path.glob("part-*")) for path in snapshots}
+    return {path.name: sorted(path.glob("part-*")) for path in folder.glob("*.csv")}
 
 
 @pytest.mark.parametrize(
@@ -98,6 +98,34 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, payloads, tmp_path):
     assert read_history(spark, str(tmp_path)).count() == 8
 
 
+def test_a_rerun_without_bars_withdraws_its_snapshot(spark, payloads, tmp_path):
+    settings = AnalysisSettings(str(tmp_path))
+    run_analysis(payloads, settings)
+    run_analysis(frame(spark, [(9, NEWER, "A", None, "HTTP 500")], schemas.QUOTE_PAYLOADS), settings)
+
+    assert set(parts(tmp_path)) == {OLDER_NAME}
+    assert sum(column(read_ticker_report(spark, settings), "bar_count", ["run_at"])) == 5
+    assert spark.read.csv(f"{tmp_path}/analise_*.csv", header=True).count() == 5
+    assert [path.name for path in tmp_path.glob("_*")] == [REPLACED]
+    assert len(list((tmp_path / REPLACED).glob(f"{NEWER_NAME}-*/part-*"))) == 1
+
+
+def test_history_can_load_only_new_runs(spark, payloads, tmp_path):
+    snapshots, history = str(tmp_path / "snapshots"), str(tmp_path / "history")
+    run_analysis(payloads, AnalysisSettings(snapshots), run_at=OLDER)
+    earlier = load_history(spark, snapshots, history, only_new=True).inputFiles()
+    run_analysis(payloads, AnalysisSettings(snapshots), run_at=NEWER)
+    loaded = load_history(spark, snapshots, history, only_new=True)
+    assert loaded.count() == 8 and set(earlier) < set(loaded.inputFiles())
+
+
+def test_the_exported_dashboard_is_plain_parquet_at_fixed_paths(payloads, tmp_path):
+    for runs in (payloads.where("request_id = 1"), payloads):
+        published = dashboard.refresh_dashboard(runs, str(tmp_path / "versions"), period=3)
+        dashboard.export_dashboard(published, str(tmp_path))
+    assert [pq.read_table(tmp_path / table.name).num_rows for table in dashboard.TABLES] == [6, 1, 3, 8]
+
+
 def test_part_files_in_name_order_are_sorted_by_ticker_and_time(spark, medium_dir, tmp_path):
     answered = read_table(spark, medium_dir, "quote_payloads").where("error IS NULL")
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
