@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from crossline.functions.prices import finite_or_null, is_finite, to_units
 from crossline.functions.times import minutes
 from crossline.operators.bars import bar_series, is_usable_bar, usable_bars
+from crossline.operators.skew import broadcast_if_small
 from crossline.schemas import BAR_KEY
-from crossline.settings import INTERVAL_MINUTES
+from crossline.settings import INTERVAL_MINUTES, LOOKBACK_DAYS, require_positive
 
 # The margin keeps a close that is exactly 0.001 out from failing on floating-point noise.
 _RANGE_TOLERANCE = 0.001 + 5e-10
@@ -54,18 +55,62 @@ def missing_bars(
     Slots are numbered through nights and holidays, so a gap is a jump in a ticker's slot numbers;
     tickers are never multiplied by the calendar.
     """
-    slots = _numbered_slots(sessions, interval_minutes)
-    series = bar_series(bars)
-    filled = series.regroup(series.keys, series.order, lambda rows: rows.join(slots, "datetime"))
-    missing_count = F.col("slot_no") - F.col("previous_no") - 1
+    gaps = _gaps(bars, trading_slots(sessions, interval_minutes))
+    missing_count = (F.col("last_no") - F.col("first_no") + 1).cast("long")
+    return gaps.select("ticker", "first_missing", "last_missing", missing_count.alias("missing_count"))
+
+
+def refetch_plan(
+    bars: DataFrame, sessions: DataFrame, request_days: int = LOOKBACK_DAYS, interval_minutes: int = INTERVAL_MINUTES
+) -> DataFrame:
+    """The fewest requests, each for one ticker and at most ``request_days``, that cover all :func:`missing_bars`.
+
+    Starting each request on the earliest day not yet covered is optimal. That choice is sequential,
+    but a ticker is down to one row per trading day before it is made.
+    """
+    require_positive(request_days=request_days)
+    slots = trading_slots(sessions, interval_minutes)
+    days = slots.groupBy("session_date").agg(F.min("slot_no").alias("opening"), F.max("slot_no").alias("closing"))
+    on_day = F.least("last_no", "closing") - F.greatest("first_no", "opening") + 1
+    one_day_requests = (
+        _gaps(bars, slots)
+        .withColumn("session_date", F.explode(F.sequence(F.to_date("first_missing"), F.to_date("last_missing"))))
+        .join(broadcast_if_small(days), "session_date")
+        .groupBy("ticker", "session_date")
+        .agg(_request(F.col("session_date"), F.col("session_date"), F.sum(on_day)).alias("request"))
+    )
+
+    def cover(plan: Column, day: Column) -> Column:
+        last = F.element_at(plan, -1)
+        longer = _request(last["first_day"], day["last_day"], last["missing_count"] + day["missing_count"])
+        fits = F.datediff(day["last_day"], last["first_day"]) < request_days
+        earlier = F.slice(plan, 1, F.size(plan) - 1)
+        return F.when(fits, F.array_append(earlier, longer)).otherwise(F.array_append(plan, day))
+
+    plan = F.aggregate(F.slice("days", 2, F.size("days")), F.slice("days", 1, 1), cover)
     return (
-        filled.with_previous(previous_no="slot_no", first_missing="next_slot")
-        .frame.where(missing_count > 0)
+        one_day_requests.groupBy("ticker")
+        .agg(F.sort_array(F.collect_list("request")).alias("days"))
+        .select("ticker", F.posexplode(plan).alias("place", "request"))
+        .select("ticker", (F.col("place") + 1).alias("request_no"), "request.*")
+    )
+
+
+def trading_slots(sessions: DataFrame, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """The starts of the calendar's bars in one numbered sequence. It has a session per day at most."""
+    step = minutes(interval_minutes)
+    steps = F.call_function("div", F.col("closes_at") - F.col("opens_at"), step)
+    calendar = Window.orderBy("datetime")
+    return (
+        sessions.withColumn("k", F.explode(F.sequence(F.lit(0), steps)))
+        .withColumn("datetime", F.col("opens_at") + step * F.col("k"))
+        .where(F.col("datetime") < F.col("closes_at"))
         .select(
-            "ticker",
-            "first_missing",
-            F.col("previous_slot").alias("last_missing"),
-            missing_count.cast("long").alias("missing_count"),
+            "datetime",
+            "session_date",
+            F.row_number().over(calendar).alias("slot_no"),
+            F.lag("datetime").over(calendar).alias("previous_slot"),
+            F.lead("datetime").over(calendar).alias("next_slot"),
         )
     )
 
@@ -100,19 +145,17 @@ def _reasons(checks: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(applies, name) for name, applies in checks.items()]))
 
 
-def _numbered_slots(sessions: DataFrame, interval_minutes: int) -> DataFrame:
-    """The calendar's slots in one sequence. It has a row per day at most, so it stays small."""
-    step = minutes(interval_minutes)
-    steps = F.call_function("div", F.col("closes_at") - F.col("opens_at"), step)
-    calendar = Window.orderBy("datetime")
+def _gaps(bars: DataFrame, slots: DataFrame) -> DataFrame:
+    """The first and last slot of each gap, by time and by number."""
+    series, calendar = bar_series(bars), broadcast_if_small(slots)
+    filled = series.regroup(series.keys, series.order, lambda rows: rows.join(calendar, "datetime"))
     return (
-        sessions.withColumn("k", F.explode(F.sequence(F.lit(0), steps)))
-        .withColumn("datetime", F.col("opens_at") + step * F.col("k"))
-        .where(F.col("datetime") < F.col("closes_at"))
-        .select(
-            "datetime",
-            F.row_number().over(calendar).alias("slot_no"),
-            F.lag("datetime").over(calendar).alias("previous_slot"),
-            F.lead("datetime").over(calendar).alias("next_slot"),
-        )
+        filled.with_previous(previous_no="slot_no", first_missing="next_slot")
+        .frame.where("slot_no > previous_no + 1")
+        .withColumns({"first_no": F.col("previous_no") + 1, "last_no": F.col("slot_no") - 1})
+        .selectExpr("ticker", "first_missing", "previous_slot AS last_missing", "first_no", "last_no")
     )
+
+
+def _request(first_day: Column, last_day: Column, missing_count: Column) -> Column:
+    return F.struct(first_day.alias("first_day"), last_day.alias("last_day"), missing_count.alias("missing_count"))

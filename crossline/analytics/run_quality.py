@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossline.functions.crossing import BUY, HOLD, NEUTRO, SELL, Average
+from crossline.functions.crossing import BUY, HOLD, NEUTRO, SELL, Average, is_alert
 from crossline.functions.metrics import mae, rmse, status_counts
-from crossline.functions.times import market_time
+from crossline.functions.times import epoch_micros, market_time, minutes
 from crossline.operators.bars import is_last_at_its_time
 from crossline.operators.running import running_count
 from crossline.operators.runs import answer_report, final_answers, label_runs
 from crossline.operators.series import Series
 from crossline.operators.skew import salted_join
 from crossline.schemas import BAR_KEY, RUN_KEY
-from crossline.settings import PERIOD
+from crossline.settings import INTERVAL_MINUTES, PERIOD
 from crossline.sources.payloads import decode_payloads
+from crossline.sources.quote_client import RATE_LIMITED
 from crossline.sources.texts import where_parsed
 
-RATE_LIMITED = "HTTP 429"
-
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """The requests that gave no bar array, with the ``reason`` and whether a retry ``superseded`` them."""
@@ -93,6 +92,29 @@ def signal_repaints(payloads: DataFrame, period: int = PERIOD) -> DataFrame:
     )
 
 
+def alert_delays(payloads: DataFrame, period: int = PERIOD, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """Each alert with the first run that showed it, and the ``delay_seconds`` since its bar ended.
+
+    The delay is negative for an unfinished bar. Two kinds of alert say little about polling and are
+    marked: a ``warm_up`` alert came while that run's average was filling, and a ``backlog`` alert's bar
+    had ended before the ticker was first requested.
+    """
+    average = Average(period)
+    sighting = F.min(F.struct("run_at", "bar_no", average.is_warming_up.alias("warm_up"))).alias("first")
+    alerts = label_runs(final_answers(payloads), average).where(is_alert()).groupBy(*BAR_KEY, "status").agg(sighting)
+    first_runs = payloads.groupBy("ticker").agg(F.min("run_at").alias("watched_from"))
+    bar_end = F.col("datetime") + minutes(interval_minutes)
+    delay = F.call_function("div", epoch_micros(F.col("first.run_at")) - epoch_micros(bar_end), F.lit(1_000_000))
+    return salted_join(alerts, first_runs, ["ticker"], spread_by="datetime", sized_like=payloads).select(
+        *BAR_KEY,
+        "status",
+        "first.run_at",
+        delay.alias("delay_seconds"),
+        "first.warm_up",
+        (bar_end < F.col("watched_from")).alias("backlog"),
+    )
+
+
 def fetch_outages(payloads: DataFrame) -> DataFrame:
     """Each stretch of a ticker's consecutive runs without a usable answer, and when it ended."""
     skipped = F.col("skipped")

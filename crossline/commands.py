@@ -13,7 +13,8 @@ from crossline.jobs.analysis import AnalysisSettings, run_analysis
 from crossline.jobs.backfill import backfill_statuses
 from crossline.jobs.collect import collect_quotes
 from crossline.jobs.csv_analysis import run_csv_analysis
-from crossline.jobs.dashboard import refresh_dashboard
+from crossline.jobs.dashboard import export_dashboard, refresh_dashboard
+from crossline.jobs.repair import repair_archive
 from crossline.jobs.tick_analysis import run_tick_analysis
 from crossline.jobs.upserts import BarStore, RevisionStore, SignalStore
 from crossline.jobs.watchlists import run_watchlists
@@ -32,7 +33,14 @@ from crossline.sources.csv_bars import read_bar_files
 from crossline.sources.quote_client import Provider
 from crossline.sources.quotes import requests_for
 from crossline.sources.tables import read_parquet
-from crossline.streaming.bars import LiveSignals, RevisedSignals, StatusBoard, WatchlistAlerts
+from crossline.streaming.bars import (
+    AlertCorrections,
+    LiveSignals,
+    RevisedSignals,
+    ScreenedSignals,
+    StatusBoard,
+    WatchlistAlerts,
+)
 from crossline.streaming.polling import QuotePoller, utc_now
 from crossline.streaming.runs import HistoryUpsert, NewAlerts, SnapshotRefresh
 from crossline.streaming.trades import ClosedBarSignals, FeedDelays, FeedSilences, LiveBars
@@ -44,6 +52,8 @@ _STREAMS = {
     "history": HistoryUpsert,
     "new-alerts": NewAlerts,
     "signals": LiveSignals,
+    "screened-signals": ScreenedSignals,
+    "alert-corrections": AlertCorrections,
     "revised-signals": RevisedSignals,
     "status-board": StatusBoard,
     "watchlist-alerts": WatchlistAlerts,
@@ -75,15 +85,20 @@ def collect(
     interval: str = Provider.interval,
     lookback: str = Provider.range,
     timeout_seconds: float = Provider.timeout_seconds,
+    attempts: int = Provider.attempts,
+    retry_wait_seconds: float = Provider.retry_wait_seconds,
+    refusal_wait_seconds: float = Provider.refusal_wait_seconds,
     period: int = PERIOD,
 ) -> None:
     """Request one run of quotes and land it; with --snapshots, analyse it too.
 
-    --run-at is in UTC and defaults to now. The token is read from QUOTE_PROVIDER_TOKEN.
+    --run-at is in UTC and defaults to now. The token is read from QUOTE_PROVIDER_TOKEN. A rate limit
+    is waited out for as long as the provider asks, or else for --refusal-wait-seconds.
     """
     started = run_at or utc_now()
     settings = AnalysisSettings(snapshots, period=period) if snapshots else None
-    source = Provider(provider, interval, lookback, timeout_seconds)
+    waits = {"retry_wait_seconds": retry_wait_seconds, "refusal_wait_seconds": refusal_wait_seconds}
+    source = Provider(provider, interval, lookback, timeout_seconds, attempts, **waits)
     payloads = collect_quotes(requests_for(spark, tickers, started), source, landing)
     if settings:
         run_analysis(payloads, settings, started)
@@ -140,10 +155,10 @@ def analyze_watchlists(spark: SparkSession, watchlists: str, bars: str, output:
 
 @_command
 def load_history(
-    spark: SparkSession, snapshots: str, output: str, prefix: str = SNAPSHOT_PREFIX
+    spark: SparkSession, snapshots: str, output: str, prefix: str = SNAPSHOT_PREFIX, only_new: bool = False
 ) -> None:
-    """Load a folder of snapshots into one history table."""
-    history.load_history(spark, snapshots, output, prefix)
+    """Load a folder of snapshots, or with --only-new the runs not loaded yet, into one history table."""
+    history.load_history(spark, snapshots, output, prefix, only_new)
 
 
 @_command
@@ -159,9 +174,26 @@ def consolidate(
 
 
 @_command
-def dashboard(spark: SparkSession, payloads: str, output: str, period: int = PERIOD) -> None:
-    """Publish the dashboard's four tables."""
-    refresh_dashboard(read_parquet(spark, payloads, schemas.QUOTE_PAYLOADS), output, period)
+def dashboard(spark: SparkSession, payloads: str, output: str, export: str | None = None, period: int = PERIOD) -> None:
+    """Publish the dashboard's four tables; with --export, also as plain Parquet at fixed paths."""
+    published = refresh_dashboard(read_parquet(spark, payloads, schemas.QUOTE_PAYLOADS), output, period)
+    if export:
+        export_dashboard(published, export)
+
+
+@_command
+def repair(
+    spark: SparkSession, bars: str, files: str, ticks: str, sessions: str, output: str, period: int = PERIOD
+) -> None:
+    """Fill the archive's missing bars from a table of CSV files or from trades, and store their signals."""
+    repair_archive(
+        _bars(spark, bars),
+        read_parquet(spark, files, schemas.BAR_FILES),
+        read_parquet(spark, ticks, schemas.TICKS),
+        read_parquet(spark, sessions, schemas.MARKET_SESSIONS),
+        output,
+        period,
+    )
 
 
 @_command
@@ -238,16 +270,19 @@ def stream(
     period: int | None = None,
     watchlists: str | None = None,
     sessions: str | None = None,
+    model_path: str | None = None,
 ) -> None:
     """Run a streaming --job until caught up, or at an interval such as --every "1 hour".
 
-    Jobs: refresh, history, new-alerts, signals, revised-signals, status-board, watchlist-alerts
-    (needs --watchlists), bars, tick-signals, delays and silences (needs --sessions). --finish declares
-    the end of the input, which closes open bars and sessions.
+    Jobs: refresh, history, new-alerts, signals, screened-signals (needs the --model-path of a trained
+    bad-quotes model), revised-signals, alert-corrections, status-board, watchlist-alerts (needs
+    --watchlists), bars, tick-signals, delays and silences (needs --sessions). --finish declares the end
+    of the input, which closes open bars and sessions.
     """
     kind = _choose(_STREAMS, job)
     settings = {
         "period": period,
+        "model_path": model_path,
         "watchlists": watchlists and read_parquet(spark, watchlists, schemas.WATCHLISTS),
         "sessions": sessions and read_parquet(spark, sessions, schemas.MARKET_SESSIONS),
     }
@@ -271,10 +306,14 @@ def poll(
     snapshots: str,
     every: str = "1 hour",
     requests_per_second: float = Provider.requests_per_second,
+    attempts: int = Provider.attempts,
+    retry_wait_seconds: float = Provider.retry_wait_seconds,
+    refusal_wait_seconds: float = Provider.refusal_wait_seconds,
     period: int = PERIOD,
 ) -> None:
     """Keep polling the provider for all watched tickers, and write a snapshot of each run."""
-    source = Provider(provider, requests_per_second=requests_per_second)
+    waits = {"retry_wait_seconds": retry_wait_seconds, "refusal_wait_seconds": refusal_wait_seconds}
+    source = Provider(provider, attempts=attempts, requests_per_second=requests_per_second, **waits)
     SnapshotRefresh(spark, inbox, snapshots, period=period).start("10 seconds")
     QuotePoller(spark, watchlists, source, inbox).start(every)
     spark.streams.awaitAnyTermination()

@@ -9,6 +9,7 @@ from crossline.jobs.backfill import backfill_statuses
 from crossline.jobs.csv_analysis import run_csv_analysis
 from crossline.jobs.dashboard import overview, refresh_dashboard
 from crossline.jobs.history import consolidate_history, load_history
+from crossline.jobs.repair import repair_archive
 from crossline.jobs.tick_analysis import run_tick_analysis
 from crossline.jobs.upserts import BarStore, RevisionStore, SignalStore
 from crossline.jobs.watchlists import run_watchlists
@@ -69,6 +70,12 @@ def status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_statuses(bars, runs, scratch_folder(spark, "statuses"))
 
 
+def archive_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the archive's missing bars from CSV files or raw trades, and store the relabelled series."""
+    inputs = [read_table(spark, data_dir, name) for name in ("bars", "bar_files", "ticks", "market_sessions")]
+    return repair_archive(*inputs, scratch_folder(spark, "repaired"))
+
+
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive, then merge the live feed's new, late and revised bars into it."""
     store = BarStore(spark, scratch_folder(spark, "bars"))

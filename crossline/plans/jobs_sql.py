@@ -88,3 +88,14 @@ BAR_REVISIONS = f"""
         QUALIFY row({VALUES}) IS DISTINCT FROM
                 lag(row({VALUES})) OVER (PARTITION BY ticker, datetime ORDER BY run_at))
     WINDOW w AS (PARTITION BY ticker, datetime ORDER BY run_at)"""
+
+_REPAIRED_BARS = f"""(
+    SELECT * FROM (
+        SELECT ticker, datetime, close, 'bars' AS origin, 1 AS choice FROM {STORED_BARS}
+        UNION ALL SELECT ticker, datetime, close, 'bar_files', 2 FROM {LAST_FILE_BARS}
+        UNION ALL SELECT ticker, datetime, close, 'ticks', 3 FROM {TRADE_BARS})
+    WHERE origin = 'bars' OR ticker IN (SELECT ticker FROM {STORED_BARS}) AND datetime IN (
+        SELECT unnest(range(opens_at, closes_at, INTERVAL 30 MINUTE)) FROM market_sessions)
+    QUALIFY choice = min(choice) OVER (PARTITION BY ticker, datetime))"""
+
+ARCHIVE_REPAIR_JOB = f"SELECT ticker, datetime, close, origin, mms, shown AS status FROM {labelled(_REPAIRED_BARS)}"

@@ -27,6 +27,11 @@ def signal_repaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_quality.signal_repaints(read_table(spark, data_dir, "quote_payloads"))
 
 
+def alert_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What hourly polling costs: the time from a bar's end to the first run that showed its alert."""
+    return run_quality.alert_delays(read_table(spark, data_dir, "quote_payloads"))
+
+
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of consecutive runs in which a ticker was skipped, and when it came back."""
     return run_quality.fetch_outages(read_table(spark, data_dir, "quote_payloads"))
@@ -38,6 +43,12 @@ def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_quality.missing_bars(read_table(spark, data_dir, "bars"), sessions)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest provider requests, each for one ticker and up to five days, that would fill all gaps."""
+    sessions = read_table(spark, data_dir, "market_sessions")
+    return archive_quality.refetch_plan(read_table(spark, data_dir, "bars"), sessions)
+
+
 def provider_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the tickers that have CSV files, the bars on which the two providers disagree."""
     files = read_table(spark, data_dir, "bar_files")

@@ -41,6 +41,15 @@ SIGNAL_REPAINTS = f"""
           QUALIFY pos = max(pos) OVER (PARTITION BY run_at, ticker, datetime))
     GROUP BY ticker, datetime HAVING count(DISTINCT status) > 1"""
 
+ALERT_DELAYS = f"""
+    SELECT ticker, datetime, status, run_at,
+           date_diff('second', datetime + INTERVAL 30 MINUTE, run_at) AS delay_seconds, pos <= 20 AS warm_up,
+           datetime + INTERVAL 30 MINUTE < watched_from AS backlog
+    FROM {LABELLED_RUNS}
+    JOIN (SELECT ticker, min(run_at) AS watched_from FROM quote_payloads GROUP BY ticker) USING (ticker)
+    WHERE status <> 'HOLD'
+    QUALIFY row_number() OVER (PARTITION BY ticker, datetime, status ORDER BY run_at, pos) = 1"""
+
 FETCH_OUTAGES = f"""
     SELECT ticker, min(run_at) AS first_run_at, max(run_at) AS last_run_at, count(*) AS run_count,
            count(*) FILTER (error = 'HTTP 429') AS rate_limited_count, recovered_at
@@ -58,6 +67,20 @@ MISSING_BARS = f"""
     SELECT ticker, min(slot) AS first_missing, max(slot) AS last_missing, count(*) AS missing_count
     FROM filled JOIN slots ON slot > datetime AND slot < next GROUP BY ticker, datetime"""
 
+REFETCH_PLAN = f"""
+    WITH RECURSIVE missing AS (
+        SELECT ticker, session_date FROM ({MISSING_BARS})
+        JOIN (SELECT session_date, unnest(range(opens_at, closes_at, INTERVAL 30 MINUTE)) AS slot
+              FROM market_sessions) ON slot BETWEEN first_missing AND last_missing),
+    requests AS (
+        SELECT ticker, 1 AS request_no, min(session_date) AS first_day FROM missing GROUP BY ticker
+        UNION ALL
+        SELECT ticker, request_no + 1, min(session_date) FROM requests JOIN missing USING (ticker)
+        WHERE session_date > first_day + 4 GROUP BY ticker, request_no)
+    SELECT ticker, request_no, first_day, max(session_date) AS last_day, count(*) AS missing_count
+    FROM requests JOIN missing USING (ticker)
+    WHERE session_date BETWEEN first_day AND first_day + 4 GROUP BY ALL"""
+
 PROVIDER_RECONCILIATION = f"""
     SELECT ticker, datetime, a.close AS archive_close, f.close AS file_close,
            CASE WHEN f.close IS NULL THEN 'only_archive' WHEN a.close IS NULL THEN 'only_file'

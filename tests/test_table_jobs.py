@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from crossline import schemas
 from crossline.functions.times import time_literal
-from crossline.jobs import csv_analysis, tick_analysis, validation, watchlists
+from crossline.jobs import csv_analysis, repair, tick_analysis, validation, watchlists
 from crossline.jobs.backfill import backfill_statuses
 from crossline.jobs.upserts import BarStore, RevisionStore, SignalStore
 from crossline.plans import jobs_sql
@@ -17,6 +18,7 @@ from crossline.plans.shared_sql import labelled
 from crossline.settings import SettingsError
 from crossline.sources.table_set import TableSet
 from crossline.sources.tables import read_table
+from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, bars_of, column, frame, slot
 
 
@@ -113,6 +115,43 @@ def test_updated_signals_equal_a_full_recomputation(spark, awkward_dir, tmp_path
         SignalStore(spark, str(tmp_path), period=8).apply(deliveries[0])
 
 
+@pytest.mark.parametrize(
+    ("time", "days_needed"),
+    [(slot(48 * 400 + 1), {*range(12, 20), 400}), (datetime(1970, 1, 1), {0, 1}), (slot(48 * 9), {7, 8, 9, 10, 11})],
+    ids=["after a long gap", "in 1970", "in the middle"],
+)
+def test_an_update_reads_only_the_days_around_it(spark, tmp_path, time, days_needed):
+    per_day = {day: 4 if day < 12 else 1 for day in [*range(20), 400]}
+    closes = {slot(48 * day + at): float((7 * day + 3 * at) % 11) for day in per_day for at in range(per_day[day])}
+    closes[datetime(1970, 1, 1)] = 5.0
+    store = SignalStore(spark, str(tmp_path), period=7)
+    store.load(frame(spark, [(1, "A", at, *[close] * 4, 1) for at, close in closes.items()], schemas.BARS))
+
+    # These files are made unreadable on purpose, so that opening any of them fails the test.
+    first_day = (slot(0) - datetime(1970, 1, 1)).days
+    unrelated = [path for day in per_day.keys() - days_needed for path in tmp_path.rglob(f"*={first_day + day}/part-*")]
+    contents = {path: path.read_bytes() for path in unrelated}
+    for path in unrelated:
+        path.write_bytes(b"?" * len(contents[path]))
+    store.apply(frame(spark, [(1, slot(0), "A", time, *[40.0] * 4, 1)], schemas.BAR_UPDATES))
+    for path in unrelated:
+        path.write_bytes(contents[path])
+
+    expected = brute_force.label([close for _, close in sorted((closes | {time: 40.0}).items())], 7)
+    assert len(unrelated) == len(per_day) - len(days_needed)
+    assert column(store.read(), "status") == [status for _, status in expected]
+    assert column(store.read(), "mms") == pytest.approx([float(mms) for mms, _ in expected])
+
+
+def test_a_repair_reports_its_origins_and_a_rerun_repeats_no_rows(spark, awkward_dir, tmp_path):
+    inputs = [read_table(spark, awkward_dir, name) for name in ("bars", "bar_files", "ticks", "market_sessions")]
+    for _ in range(2):
+        stored = repair.repair_archive(*inputs, str(tmp_path))
+    assert_matches_sql(stored, awkward_dir, jobs_sql.ARCHIVE_REPAIR_JOB)
+    origins = TableSet(spark, str(tmp_path)).read(repair.ORIGINS)
+    assert_same_rows(origins.collect(), stored.groupBy("origin").count().collect())
+
+
 def test_versions_can_be_added_run_by_run(spark, awkward_dir, tmp_path):
     payloads = read_table(spark, awkward_dir, "quote_payloads")
     run_at = F.col("run_at")
