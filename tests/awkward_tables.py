@@ -204,7 +204,7 @@ def _files(rng: Random) -> list[tuple]:
     files = [("TWIN1", None), ("TWIN2", ""), ("FILE3", "\n".join(BROKEN_LINES))]
     for ticker in [BUSY, BUSY, BUSY, "FLAT3", "FLAT3", *ODD_SYMBOLS[:5]]:
         first = rng.randrange(600, 700)
-        lines = [rng.choice(["", "﻿"]) + "time,open,high,low,close,volume"]
+        lines = [rng.choice(["", "\ufeff"]) + "time,open,high,low,close,volume"]
         for number, close in enumerate(_walk(rng, ticker, 250 if ticker == BUSY else 30), first):
             at = START + (number - (rng.random() < 0.05)) * HALF_HOUR
             close = round(close + rng.choice([0, 0, 0.005, 0.005001]), 7)

@@ -11,6 +11,13 @@ from crossline.session import build_session, session_options
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+DATA_VARIABLE = "TEST_DATA_DIR"
+
+
+def pytest_configure():
+    if not os.environ.get(DATA_VARIABLE):
+        raise pytest.UsageError(f"set {DATA_VARIABLE} to the folder that holds sf0.001 and sf0.01")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -43,12 +50,12 @@ def tiny_pieces(spark):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.environ[DATA_VARIABLE], "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.environ[DATA_VARIABLE], "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -32,7 +32,7 @@ REASONS = {
     f"{ONE_BAR}{ONE_BAR}": "malformed",
     f"{ONE_BAR},{ONE_BAR}": "malformed",
     f"{ONE_BAR}]}}": "malformed",
-    f"﻿{ONE_BAR}": "malformed",
+    f"\ufeff{ONE_BAR}": "malformed",
     ONE_BAR.replace("11", "NaN"): "malformed",
     ONE_BAR.replace("11", "011"): "malformed",
     ONE_BAR.replace("11", "11,"): "malformed",
@@ -104,7 +104,7 @@ def test_the_array_field_can_be_chosen(spark):
 def test_lines_are_numbered_and_bad_ones_explained(spark, monkeypatch, long_file_bytes):
     monkeypatch.setattr("crossline.sources.csv_bars.LONG_FILE_BYTES", long_file_bytes)
     lines = [
-        "﻿time,open,high,low,close,volume",
+        "\ufefftime,open,high,low,close,volume",
         " 2025-11-27T13:00:00 , n/d ,, 1e999 , +.5e1 ,500.0",
         "",
         "time, open, high, low, close, volume",

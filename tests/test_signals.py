@@ -39,6 +39,11 @@ def test_hand_worked_series(spark, closes, averages, statuses):
     assert found == list(zip(averages, statuses.split()))
 
 
+def test_hand_worked_errors(spark):
+    metrics = error_metrics(bars_of(spark, A=[10, 11, 9, 10, 12, 8]), period=3).first()
+    assert (metrics.mae, metrics.rmse) == pytest.approx((0.861111, 1.156703), abs=1e-6)
+
+
 def test_constant_prices_never_alert(spark):
     prices = {f"T{price}": [price] * 40 for price in (0.1, 32.28, 39.91, 65.65, 999_999.999999)}
     bars = bars_of(spark, **prices)
