@@ -17,9 +17,9 @@ from crossline.session import build_session
 from crossline.settings import SettingsError
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> None:
     """Run one command. Missing or invalid settings end the process with status 2."""
-    parser = build_parser()
+    parser = build_parser(commands)
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -30,11 +30,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser("crossline", description="Moving-average crossover analytics.")
+    parser = argparse.ArgumentParser("crossline")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             _dashed(command.__name__), help=description.splitlines()[0], description=description

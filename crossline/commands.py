@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ from crossline.settings import (
     PERIOD,
     SNAPSHOT_PREFIX,
     SettingsError,
+    choose,
 )
 from crossline.sources.csv_bars import read_bar_files
 from crossline.sources.quote_client import Provider
@@ -255,7 +256,7 @@ def train(
     spark: SparkSession, model: str, bars: str, model_path: str, output: str, period: int = PERIOD
 ) -> None:
     """Train and save a --model (next-close, next-alert or bad-quotes) and store its scores."""
-    scored = _choose(_MODELS, model)(_bars(spark, bars), model_path, period)
+    scored = choose(_MODELS, model)(_bars(spark, bars), model_path, period)
     scored.write.parquet(output)
 
 
@@ -279,7 +280,7 @@ def stream(
     --watchlists), bars, tick-signals, delays and silences (needs --sessions). --finish declares the end
     of the input, which closes open bars and sessions.
     """
-    kind = _choose(_STREAMS, job)
+    kind = choose(_STREAMS, job)
     settings = {
         "period": period,
         "model_path": model_path,
@@ -322,7 +323,7 @@ def poll(
 @_command
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query over a folder of tables, and show its first rows or write it as Parquet."""
-    result = _choose(named_queries(), name)(spark, data)
+    result = choose(named_queries(), name)(spark, data)
     if output:
         result.write.parquet(output)
     else:
@@ -333,12 +334,6 @@ def _bars(spark: SparkSession, location: str) -> DataFrame:
     return read_parquet(spark, location, schemas.BARS)
 
 
-def _choose(choices: Mapping[str, Callable], name: str) -> Callable:
-    if name not in choices:
-        raise SettingsError(f"{name!r} is not one of: {', '.join(sorted(choices))}")
-    return choices[name]
-
-
 def _load_and_update(
     spark: SparkSession, load: Callable, bars: str | None, update: Callable, updates: str | None
 ) -> None:

@@ -90,6 +90,11 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str = "1") -> H
     return HotKeys(tuple(keys), hot, max(1, limit // _PIECES_PER_PARTITION), names if is_named else ())
 
 
+def partition_share(spark: SparkSession, total: int) -> int:
+    """How much of ``total`` one shuffle partition gets if it is spread evenly."""
+    return total // _shuffle_partitions(spark)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,14 @@ from crossline.plans import ingest, jobs, models, quality, reports, signals, str
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (ingest, signals, reports, strategy, quality, jobs, streams, models)
 
-def named_queries() -> dict[str, Query]:
+
+def named_queries(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in (ingest, signals, reports, strategy, quality, jobs, streams, models)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

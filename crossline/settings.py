@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 PERIOD = 20
 LOOKBACK_DAYS = 5
 INTERVAL_MINUTES = 30
@@ -31,3 +33,10 @@ def require_positive(**settings: float | None) -> None:
     for name, value in settings.items():
         if value is None or value <= 0:
             raise SettingsError(f"{name} must be positive, not {value!r}")
+
+
+def choose(choices: Mapping[str, Callable], name: str) -> Callable:
+    """The choice with this name; fail with the list of all names if there is none."""
+    if name not in choices:
+        raise SettingsError(f"{name!r} is not one of: {', '.join(sorted(choices))}")
+    return choices[name]

@@ -25,7 +25,9 @@ def run(spark, small_dir, tmp_path, monkeypatch):
         "analyze-ticks --ticks {data}/ticks.parquet --output {out} --interval-minutes 5",
         "analyze-watchlists --watchlists {data}/watchlists.parquet --bars {data}/bars.parquet "
         "--output {out}",
-        "dashboard --payloads {data}/quote_payloads.parquet --output {out}",
+        "dashboard --payloads {data}/quote_payloads.parquet --output {out}/o --export {out}/plain",
+        "repair --bars {data}/bars.parquet --files {data}/bar_files.parquet --ticks {data}/ticks.parquet "
+        "--sessions {data}/market_sessions.parquet --output {out}",
         "validate-bars --bars {data}/bars.parquet --output {out}",
         "quarantine-payloads --payloads {data}/quote_payloads.parquet --output {out}",
         "merge-bars --store {out} --updates {data}/bar_updates.parquet",
@@ -74,6 +76,8 @@ def test_a_folder_of_csv_files_can_be_analysed(run, spark, tmp_path):
         ("analyze --payloads {data}/quote_payloads.parquet --output {out} --period 0", "period"),
         ("analyze-csv --output {out}", "--folder"),
         ("stream --job silences --inbox {out} --output {out}", "sessions"),
+        ("stream --job screened-signals --inbox {out} --output {out} --model-path {out}", "no quote profiles"),
+        ("collect --provider x --tickers A --landing {out} --attempts 3 --refusal-wait-seconds 0", "refusal_wait"),
         ("query --name nothing --data {data}", "crossover_signals"),
     ],
 )
