@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossline.cli import main
 from crossline.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table, store
 from crossline.llm.decontamination import decontaminate
 from crossline.llm.jaccard_join import drop_near_duplicates
-from crossline.llm.packing import pack_documents
+from crossline.llm.packing import assemble_sequences, pack_documents
 from crossline.llm.quality_attention import ACCEPTING_SCORE, fit_quality_classifier, score_quality
 from crossline.llm.queries import PACKING_END_ID
 from crossline.llm.sanitisation import sanitise
@@ -71,3 +72,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = store(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, data: str, output: str) -> None:
+    """Run all stages on a folder of tables, and write the training sequences as Parquet."""
+    assemble_sequences(run(spark, data)).write.parquet(output)
+
+
+if __name__ == "__main__":
+    main(commands=[build])
