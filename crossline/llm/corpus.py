@@ -2,7 +2,7 @@
 
 A document is a row with a ``doc_id`` and a ``text``:
 
-- A null text is an empty one.
+- A null text is an empty one. Bytes that are not valid UTF-8 become U+FFFD.
 - A row without a ``doc_id`` cannot be referred to, and is left out.
 - Rows that repeat a ``doc_id`` are one document. If their texts differ, the greatest counts.
 - Other columns are never read, so neither their names nor their nulls matter.
@@ -39,8 +39,8 @@ def one_row_per_id(docs: DataFrame, *carried: str) -> DataFrame:
     The ids alone are counted first, so that texts are shuffled only if some id does repeat.
     """
     share_library(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried)
-    rows = rows.where(F.col("doc_id").isNotNull())
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    rows = docs.select(F.col("doc_id").cast("long"), text, *carried).where(F.col("doc_id").isNotNull())
     if not rows.groupBy("doc_id").count().where("count > 1").count():
         return rows
     greatest = F.max(F.struct("text", *carried)).alias("row")

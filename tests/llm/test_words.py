@@ -42,3 +42,9 @@ def test_rows_that_repeat_an_id_are_one_document_and_rows_without_one_are_none(s
     rows = [(1, "a", "x"), (1, "b", None), (1, None, "z"), (2, None, "y"), (2, None, "y"), (None, "c", "x")]
     docs = frame(spark, rows, "doc_id INT, text STRING, lang STRING")
     assert_same_rows(one_row_per_id(docs, "lang").collect(), [(1, "b", None), (2, None, "y")])
+
+
+def test_broken_utf8_is_mended(spark):
+    # The stray byte is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert one_row_per_id(docs).toArrow()["text"].to_pylist() == ["a\ufffdb"]
