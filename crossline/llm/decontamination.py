@@ -49,7 +49,8 @@ class Matching:
     their template, and is used only for items that have nothing more specific.
 
     A copy scores as much as ``min_similarity`` of the item's words would, but at least as much as
-    ``min_words`` words, or the whole of a shorter item. ``enough_words`` suffice for any item.
+    ``min_words`` words, or the whole of a shorter item. ``enough_words`` suffice for any item, so an
+    excerpt of a long one counts too.
     """
 
     seed_words: int = 3
@@ -59,7 +60,7 @@ class Matching:
     template_items: int = 20
     min_similarity: float = 0.5
     min_words: int = 8
-    enough_words: int = 40
+    enough_words: int = 13
 
     def passing_score(self, item_words: int) -> float:
         """The lowest alignment score that makes a copy of an item of this length."""

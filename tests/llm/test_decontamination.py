@@ -39,12 +39,13 @@ def test_edited_copies_are_found_and_scattered_phrases_are_not(spark):
         3: " ".join("other" if place % 5 == 3 else word for place, word in enumerate(words)),
         4: " ".join([*words[:10], "two", "more", *words[10:25], *words[28:]]),
         5: f" {before} ".join(" ".join(words[at : at + 4]) for at in range(0, 40, 4)),
-        6: f"{before} {' '.join(words[:19])}",
-        7: after,
+        6: f"{before} {' '.join(words[:13])}",
+        7: f"{before} {' '.join(words[:12])}",
+        8: after,
     }
     leaks = find_leaks(documents(spark, texts), benchmark(spark, (9, item))).orderBy("doc_id").collect()
     assert leaks[0] == (1, 9, 80, 1.0, len(before) + 1, len(before) + len(item))
-    assert [(row.doc_id, row.score) for row in leaks[1:]] == [(2, 80), (3, 2 * 32 - 8), (4, 2 * 37 - 5)]
+    assert [(row.doc_id, row.score) for row in leaks[1:]] == [(2, 80), (3, 2 * 32 - 8), (4, 2 * 37 - 5), (6, 26)]
 
 
 def test_a_widespread_leak_is_found_and_a_shared_template_is_no_leak(spark):
