@@ -58,7 +58,7 @@ def sanitise(docs: DataFrame, *carried: str, disclosure: Disclosure = Disclosure
     carried column named ``spans`` is replaced.
     """
     rows = one_row_per_id(docs, *carried)
-    masked = _masked(rows.select("doc_id", "text", F.struct("*").alias("row")))
+    masked = _masked(rows.select("doc_id", "text"))
     risky = store(_risky_terms(masked, rows.count(), disclosure), "risky-terms")
     terms = masked.select("doc_id", F.explode(_terms(F.col("masked"))).alias("term"))
     exposed = lookup_join(terms.select("doc_id", F.xxhash64("term").alias("key")), risky, ["key"], "doc_id")
@@ -69,8 +69,9 @@ def sanitise(docs: DataFrame, *carried: str, disclosure: Disclosure = Disclosure
         "identifiers", lambda found: _span(found, found["kind"], F.format_string("[%S]", found["kind"]))
     )
     rewritten = replace_spans(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
+    judged = rows.select("doc_id", F.struct("*").alias("row")).join(per_document, "doc_id", "left")
     return (
-        _masked(masked.select("doc_id", "text", "row").join(per_document, "doc_id", "left"))
+        _masked(judged.withColumn("text", F.col("row.text")))
         .withColumn("spans", F.sort_array(F.concat(placeholders, _term_spans(disclosure))))
         .select(F.col("row").withField("text", rewritten).withField("spans", F.col("spans")).alias("row"))
         .select("row.*")
