@@ -26,6 +26,7 @@ _ENCODING_SIZE = 24
 _ATTENTION_SIZE = 12
 _STEPS = 800
 _BAGS_PER_STEP = 64
+_PASSAGES_PER_STEP = 2048
 _LEARNING_RATE = 0.02
 _PRIOR_PRECISION = 1.0
 _MOMENT_DECAYS = (0.9, 0.99)
@@ -96,6 +97,7 @@ class AttentionModel(TextScorer):
         moments = [np.zeros((2, *array.shape)) for array in weights]
         for step in range(1, _STEPS + 1):
             bags = random.integers(len(labels), size=_BAGS_PER_STEP)
+            bags = bags[: max(np.searchsorted(np.cumsum(sizes[bags]), _PASSAGES_PER_STEP), 1)]
             passages = features[arrays.ranges(starts[bags], sizes[bags])] - centre
             gradient = Pass(weights, passages, sizes[bags]).gradient(labels[bags])
             for array, slope, moment in zip(weights, gradient, moments):
