@@ -213,7 +213,8 @@ class FeedSilences(ClockedJob):
     """Stretches of over ``silence_minutes`` without arrivals for a ticker while the market is open.
 
     A silence is appended when an arrival ends it or when the clock reaches the session's close. The
-    state is one last arrival per ticker and open session.
+    state is one last arrival per ticker and open session. Between closes, only that of the tickers in
+    a delivery is touched.
     """
 
     input_schema = schemas.TICKS
@@ -226,6 +227,7 @@ class FeedSilences(ClockedJob):
     _LAST_ARRIVALS = Table(
         "last_arrivals",
         "ticker STRING, session_date DATE, closes_at TIMESTAMP_NTZ, silent_from TIMESTAMP_NTZ",
+        key=("ticker", "session_date", "closes_at"),
     )
 
     def __init__(
@@ -241,13 +243,17 @@ class FeedSilences(ClockedJob):
         self._silence = silence_minutes
 
     def advance(self, batch: DataFrame, draft: Draft, before: Column, now: Column) -> None:
-        remembered = draft.read(self._LAST_ARRIVALS).withColumnRenamed("silent_from", "received_at")
+        state = draft.read(self._LAST_ARRIVALS)
+        session_closes = not state.where(F.col("closes_at") <= now).isEmpty()
+        touched = state if session_closes else draft.read_tickers_of(self._LAST_ARRIVALS, batch)
+        remember = draft.replace if session_closes else draft.add
+        remembered = touched.withColumnRenamed("silent_from", "received_at")
         arrivals = self._in_session(batch, before).select(*remembered.columns)
         has_ended = F.col("resumed") | (F.col("closes_at") <= now)
         is_long = F.col("silent_to") > F.col("silent_from") + minutes(self._silence)
         with cached(self._pauses(arrivals.unionByName(remembered))) as pauses:
             draft.add(self.SILENCES, pauses.where(has_ended & is_long))
-            draft.replace(self._LAST_ARRIVALS, pauses.where(~has_ended))
+            remember(self._LAST_ARRIVALS, pauses.where(~has_ended))
 
     def all_final_at(self, draft: Draft) -> DataFrame:
         return draft.read(self._LAST_ARRIVALS).agg(F.max("closes_at"))
