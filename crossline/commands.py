@@ -169,15 +169,27 @@ def consolidate(
     output: str,
     prefix: str = SNAPSHOT_PREFIX,
     period: int = PERIOD,
+    only_new: bool = False,
 ) -> None:
-    """Merge a folder of overlapping snapshots into one series per ticker."""
-    history.consolidate_history(spark, snapshots, output, prefix, period)
+    """Merge a folder of overlapping snapshots, or with --only-new the latest ones, into one series per ticker."""
+    history.consolidate_history(spark, snapshots, output, prefix, period, only_new)
 
 
 @_command
-def dashboard(spark: SparkSession, payloads: str, output: str, export: str | None = None, period: int = PERIOD) -> None:
-    """Publish the dashboard's four tables; with --export, also as plain Parquet at fixed paths."""
-    published = refresh_dashboard(read_parquet(spark, payloads, schemas.QUOTE_PAYLOADS), output, period)
+def dashboard(
+    spark: SparkSession,
+    payloads: str,
+    output: str,
+    export: str | None = None,
+    period: int = PERIOD,
+    only_new: bool = False,
+) -> None:
+    """Publish the dashboard's four tables; with --export, also as plain Parquet at fixed paths.
+
+    --only-new takes in just the runs since the last refresh.
+    """
+    runs = read_parquet(spark, payloads, schemas.QUOTE_PAYLOADS)
+    published = refresh_dashboard(runs, output, period, only_new=only_new)
     if export:
         export_dashboard(published, export)
 

@@ -9,8 +9,8 @@ from crossline import schemas
 from crossline.analytics.dashboard import recent_alerts
 from crossline.functions.crossing import Average
 from crossline.functions.metrics import mae, rmse
-from crossline.functions.times import market_time
-from crossline.operators.bars import bar_series
+from crossline.functions.times import market_time, time_literal
+from crossline.operators.bars import bar_series, newest_time
 from crossline.operators.runs import final_answers, label_runs, newest_versions
 from crossline.operators.signals import label
 from crossline.schemas import BAR_KEY
@@ -28,18 +28,25 @@ TABLES = (TREND, ERROR_METRICS, ALERTS, RUN_HISTORY)
 
 
 def refresh_dashboard(
-    payloads: DataFrame, output: str, period: int = PERIOD, alert_count: int = RECENT_ALERTS
+    payloads: DataFrame, output: str, period: int = PERIOD, alert_count: int = RECENT_ALERTS, only_new: bool = False
 ) -> Version:
     """Rebuild the four tables from all runs and return the version that holds them.
 
-    Until the last table is written, readers keep seeing the previous four.
+    Until the last table is written, readers keep seeing the previous four. With ``only_new``, just the
+    runs after the newest stored one are parsed and appended, and the stored trend stands in for the rest.
     """
     tables = TableSet(payloads.sparkSession, output)
     average = Average(period)
-    runs = label_runs(final_answers(payloads), average, mark_last=True)
     with tables.update() as draft:
-        history = draft.replace(RUN_HISTORY, runs.withColumn("run_ts", market_time(F.col("run_at"))))
-        series = bar_series(newest_versions(history, ["run_at", "bar_no"]), sized_like=history)
+        if newest := only_new and draft.notes.get("period") == period and draft.notes.get("newest_run"):
+            payloads = payloads.where(F.col("run_at") > time_literal(newest))
+        runs = label_runs(final_answers(payloads), average, mark_last=True)
+        store = draft.add if newest else draft.replace
+        versions = store(RUN_HISTORY, runs.withColumn("run_ts", market_time(F.col("run_at"))))
+        draft.notes.update(period=period, newest_run=newest_time(versions, "run_at") or newest)
+        if newest:
+            versions = versions.unionByName(draft.read(TREND), allowMissingColumns=True)
+        series = bar_series(newest_versions(versions, ["run_at", "bar_no"]), sized_like=versions)
         continuous = label(series, average).frame.select(
             *BAR_KEY, "close", "mms", "status", average.error.alias("error")
         )

@@ -9,7 +9,7 @@ from crossline import schemas
 from crossline.operators.runs import newest_versions
 from crossline.operators.signals import signals
 from crossline.settings import PERIOD, SNAPSHOT_PREFIX, require_text
-from crossline.sources.snapshots import read_history
+from crossline.sources.snapshots import read_history, snapshot_names
 from crossline.sources.table_set import Table, TableSet
 from crossline.sources.tables import read_runs, replace_runs, stored_run_stamps
 from crossline.sources.workspace import cached
@@ -27,7 +27,7 @@ def load_history(
     """
     require_text(snapshots=snapshots, output=output)
     loaded = {f"{prefix}_{stamp}.csv" for stamp in stored_run_stamps(spark, output)} if only_new else ()
-    replace_runs(read_history(spark, snapshots, prefix, skip=loaded), output, run_time="run_ts")
+    replace_runs(read_history(spark, snapshots, prefix, lambda name: name not in loaded), output, run_time="run_ts")
     return read_runs(spark, output, HISTORY)
 
 
@@ -37,17 +37,23 @@ def consolidate_history(
     output: str,
     prefix: str = SNAPSHOT_PREFIX,
     period: int = PERIOD,
+    only_new: bool = False,
 ) -> DataFrame:
     """Replace and return one continuous, relabelled series per ticker, of each bar's newest version.
 
-    Where a snapshot repeats a bar, its last line counts.
+    Where a snapshot repeats a bar, its last line counts. With ``only_new``, the stored series stands in
+    for all snapshots up to the newest that it was built from.
     """
     require_text(snapshots=snapshots)
-    tables = TableSet(spark, output)
-    # A snapshot file is read by one task from start to end, so these ids follow its lines.
-    lines = read_history(spark, snapshots, prefix).withColumns(
-        {"part": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
-    )
-    newest = newest_versions(lines, ["run_ts", "part", "line"]).drop("part", "line")
-    with tables.update() as draft, cached(newest):
-        return draft.replace(CONSOLIDATED, signals(newest, period))
+    newest_name = max(snapshot_names(spark, snapshots, prefix), default="")
+    with TableSet(spark, output).update() as draft:
+        covered = draft.notes.get("newest_snapshot", "") if only_new else ""
+        # A snapshot file is read by one task from start to end, so these ids follow its lines.
+        lines = read_history(spark, snapshots, prefix, lambda name: covered < name <= newest_name).withColumns(
+            {"part": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
+        )
+        if covered:
+            lines = lines.unionByName(draft.read(CONSOLIDATED), allowMissingColumns=True)
+        draft.notes["newest_snapshot"] = max(covered, newest_name)
+        with cached(newest_versions(lines, ["run_ts", "part", "line"]).drop("part", "line")) as newest:
+            return draft.replace(CONSOLIDATED, signals(newest, period))

@@ -10,7 +10,7 @@ snapshots too.
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -88,17 +88,22 @@ def write_snapshots(rows: DataFrame, folder: str, names: Iterable[str]) -> None:
     snapshots.remove_own(draft)
 
 
+def snapshot_names(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> list[str]:
+    """The names of a folder's snapshots, oldest first; other entries are ignored."""
+    check_prefix(prefix)
+    return [name for name in Folder(spark, folder).names() if _is_snapshot(name, prefix)]
+
+
 def read_snapshots(
     spark: SparkSession,
     folder: str,
     prefix: str = SNAPSHOT_PREFIX,
     schema: str = schemas.SIGNALS,
-    skip: Container[str] = (),
+    wanted: Callable[[str], bool] = bool,
 ) -> DataFrame:
-    """All rows of a folder's snapshots after their ``file_name``; other entries and ``skip`` are ignored."""
-    check_prefix(prefix)
+    """All rows of the snapshots whose name is ``wanted``, after that ``file_name``."""
     entries = Folder(spark, folder)
-    locations = [entries.path(name) for name in entries.names() if _is_snapshot(name, prefix) and name not in skip]
+    locations = [entries.path(name) for name in snapshot_names(spark, folder, prefix) if wanted(name)]
     rows = read_csv(spark, locations, schema)
     after_prefix = F.substring_index("_metadata.file_path", f"{prefix}_", -1)
     file_name = F.concat(F.lit(f"{prefix}_"), F.left(after_prefix, F.lit(_ENDING_LENGTH)))
@@ -106,10 +111,10 @@ def read_snapshots(
 
 
 def read_history(
-    spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX, skip: Container[str] = ()
+    spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX, wanted: Callable[[str], bool] = bool
 ) -> DataFrame:
-    """The rows of all snapshots, tagged with ``run_ts``, the time in the snapshot's name."""
-    rows = read_snapshots(spark, folder, prefix, skip=skip)
+    """The rows of the ``wanted`` snapshots, tagged with ``run_ts``, the time in the snapshot's name."""
+    rows = read_snapshots(spark, folder, prefix, wanted=wanted)
     return rows.withColumn("run_ts", snapshot_time(F.col(FILE_NAME))).drop(FILE_NAME)
 
 

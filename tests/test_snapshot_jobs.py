@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from crossline import schemas
 from crossline.functions.times import time_literal
@@ -119,6 +120,21 @@ def test_history_can_load_only_new_runs(spark, payloads, tmp_path):
     assert loaded.count() == 8 and set(earlier) < set(loaded.inputFiles())
 
 
+def test_taking_in_only_new_runs_equals_starting_over(spark, payloads, tmp_path):
+    def tables(folder, runs, only_new):
+        snapshots = str(tmp_path / f"snapshots-{runs[0]:%H}-{len(runs)}")
+        delivered = payloads.where(F.col("run_at").isin(*map(time_literal, runs)))
+        run_analysis(delivered, AnalysisSettings(snapshots, period=3))
+        series = consolidate_history(spark, snapshots, f"{tmp_path}/{folder}/series", period=3, only_new=only_new)
+        published = dashboard.refresh_dashboard(delivered, f"{tmp_path}/{folder}/board", period=3, only_new=only_new)
+        return [series, *map(published.read, dashboard.TABLES)]
+
+    for runs in ([OLDER], [NEWER], [OLDER, NEWER]):
+        stepwise = tables("stepwise", runs, only_new=True)
+    for own, expected in zip(stepwise, tables("whole", [OLDER, NEWER], only_new=False)):
+        assert_same_rows(own.collect(), expected.collect())
+
+
 def test_the_exported_dashboard_is_plain_parquet_at_fixed_paths(payloads, tmp_path):
     for runs in (payloads.where("request_id = 1"), payloads):
         published = dashboard.refresh_dashboard(runs, str(tmp_path / "versions"), period=3)
