@@ -58,14 +58,15 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> Iterator[D
         groups = store(segments.groupBy("key").agg(F.sum("anchors").alias("load")).where("load > 1"), "anchors")
         hot_keys = find_hot_keys(groups, ["key"], weight="load")
         shared = hot_keys.join(segments, groups, spread_by=["doc_id", "start", "offset"])
+        shared = store(_with_text(shared, pieces), "shared")
         crowded = F.col("load") > max_group
 
-        dealt = _with_text(shared.where(~crowded), pieces).repartition("key").sortWithinPartitions("key")
+        dealt = shared.where(~crowded).repartition("key").sortWithinPartitions("key")
         yield store(dealt.mapInArrow(partial(_sort_groups, anchoring), _SPANS), "repeats")
         if groups.where(crowded).isEmpty():
             return
 
-        copies = store(_number_copies(_with_text(shared.where(crowded), pieces), max_group), "crowded")
+        copies = store(_number_copies(shared.where(crowded), max_group), "crowded")
         yield copies.where("is_copied").select("doc_id", "start", "end")
         pieces = copies.where(F.col("text").isNotNull()).select("doc_id", "start", "text")
         if anchoring.choices == 1:
