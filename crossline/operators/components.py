@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossline.sources.workspace import stage
+from crossline.sources.workspace import in_few_files, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes. All joins are between stored tables,
     which lets adaptive execution split the partitions of hubs.
     """
-    edges = stage(links.toDF("a", "b"), "edges")
-    merges = [stage(_choose_leaders(edges, 0), "leaders")]
-    while not (edges := stage(_contract(edges, merges[-1]), "edges")).isEmpty():
-        merges.append(stage(_choose_leaders(edges, len(merges)), "leaders"))
+    edges = _stored(links.toDF("a", "b"), "edges")
+    merges = [_stored(_choose_leaders(edges, 0), "leaders")]
+    while not (edges := _stored(_contract(edges, merges[-1]), "edges")).isEmpty():
+        merges.append(_stored(_choose_leaders(edges, len(merges)), "leaders"))
 
     components = merges.pop()
     for leaders in reversed(merges):
@@ -33,6 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def _stored(ids: DataFrame, label: str) -> DataFrame:
+    return stage(in_few_files(ids), label)
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     lots = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
     lower_end = F.least(*[F.struct(lots[end].alias("lot"), F.col(end).alias("id")) for end in "ab"])

@@ -17,6 +17,7 @@ from crossline.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_COALESCE_SHUFFLES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -35,6 +36,17 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def in_few_files(narrow: DataFrame) -> DataFrame:
+    """Keep a table of ids or counts from being written as one tiny file per shuffle partition.
+
+    Adaptive execution sees to that by default. Where it is turned off, this makes one file per core.
+    """
+    spark = narrow.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _COALESCE_SHUFFLES):
+        return narrow
+    return narrow.repartition(spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that :func:`stage` writes during a block, such as a micro-batch, when it ends."""
