@@ -34,9 +34,13 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
 def batch_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that ``column`` holds about ``max_bytes`` in each."""
+    """The batches, cut so that ``column`` holds about ``max_bytes`` in each.
+
+    After the last, Arrow returns its spare memory, which an idle worker would otherwise keep.
+    """
     for batch in batches:
         yield from (batch.slice(*bounds) for bounds in slice_bounds(batch[column], max_bytes))
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

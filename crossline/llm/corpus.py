@@ -25,7 +25,11 @@ CORPUS_TABLES = {
     "benchmark": "item_id BIGINT, text STRING",
 }
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held outside the heap, twice in the JVM and again in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -64,5 +68,5 @@ def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the shared scratch folder, free its shuffle files, and read it back."""
-    with session_options(frame.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+    with session_options(frame.sparkSession, _WHILE_STORING):
         return stage(frame, label)
