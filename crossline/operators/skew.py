@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.crossline.hotKeyMinRows"
+MAX_BROADCAST_ROWS = 500_000
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 20_000
 _MAX_NAMED_KEYS = 200
-_MAX_BROADCAST_ROWS = 500_000
 _PIECES_PER_PARTITION = 4
 
 
@@ -118,14 +118,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Adaptive execution finds that out too, but only after it has begun to shuffle the large side.
     """
-    return F.broadcast(lookup) if lookup.count() <= _MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join a narrow ``lookup``: broadcast if a count shows it is small, and salted otherwise."""
-    if lookup.count() <= _MAX_BROADCAST_ROWS:
+    if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

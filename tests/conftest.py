@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from crossline.operators.skew import HOT_KEY_ROWS_SETTING
+from crossline.operators import skew
 from crossline.session import build_session, session_options
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -44,7 +44,15 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tiny_pieces(spark):
     """Make even small keys count as hot, so that they are cut into pieces and salted."""
-    with session_options(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+    with session_options(spark, {skew.HOT_KEY_ROWS_SETTING: "5"}):
+        yield
+
+
+@pytest.fixture
+def as_if_large(spark, tiny_pieces, monkeypatch):
+    """Take the plans of a large input: besides splitting small keys, treat no table as small enough to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossline.operators.asof import asof_join
 from crossline.operators.running import running_count, running_last, running_max, running_sum
 from crossline.operators.series import Series
-from crossline.operators.skew import find_hot_keys, salted_join
+from crossline.operators.skew import find_hot_keys, lookup_join, salted_join
 from tests.support import assert_same_rows, frame, slot
 
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
@@ -41,6 +41,7 @@ def test_only_keys_above_a_partitions_share_are_hot(skewed):
     assert list(hot.rows.values()) == [ROWS // 3]
     assert skewed.where(hot.is_hot()).select("key").distinct().collect() == [("hot",)]
     assert not find_hot_keys(skewed, ["id"])
+    assert find_hot_keys(skewed.groupBy("key").count(), ["key"], weight="count") == hot
 
 
 @pytest.mark.parametrize(("before", "after"), [(20, 1), (0, 7), (200, 0), (5000, 5000)])
@@ -81,10 +82,12 @@ def test_a_flood_of_copies_becomes_one_row(spark, skewed):
     assert series.without_copies().frame.count() == ROWS + 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("join", [salted_join, lookup_join])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_the_plain_join(spark, skewed, how):
+def test_salted_join_equals_the_plain_join(spark, skewed, how, join):
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("7", 3), ("absent", 4)], "key STRING, tag INT")
-    salted = salted_join(skewed, lookup, ["key"], spread_by="id", how=how)
+    salted = join(skewed, lookup, ["key"], spread_by="id", how=how)
     assert_same_rows(salted.collect(), skewed.join(lookup, "key", how).collect())
 
 

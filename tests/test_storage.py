@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from crossline.session import session_options
 from crossline.settings import SettingsError
 from crossline.sources import table_set
 from crossline.sources.files import Folder
 from crossline.sources.table_set import Table, TableSet
-from crossline.sources.workspace import CHECKPOINT_SETTING, scratch_folder, short_lived_stages, stage
+from crossline.sources.workspace import CHECKPOINT_SETTING, in_few_files, scratch_folder, short_lived_stages, stage
 from tests.support import frame
 
 PRICES = Table("prices", "ticker STRING, price DOUBLE", key=("ticker",))
@@ -118,6 +119,13 @@ def test_stages_are_written_under_the_checkpoint_folder(spark):
     assert staged.collect() == [("A", 1.0)]
 
 
+def test_narrow_tables_get_few_files_even_without_adaptive_coalescing(spark):
+    options = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_options(spark, options):
+        staged = stage(in_few_files(spark.range(1000).groupBy("id").count()), "counts")
+    assert staged.count() == 1000 and len(staged.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match=CHECKPOINT_SETTING):
