@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,6 +49,7 @@ def test_edited_copies_are_found_and_scattered_phrases_are_not(spark):
     assert [(row.doc_id, row.score) for row in leaks[1:]] == [(2, 80), (3, 2 * 32 - 8), (4, 2 * 37 - 5), (6, 26)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_widespread_leak_is_found_and_a_shared_template_is_no_leak(spark):
     random, template = Random(7), "Which of the following is true about"
     items = [(number, f"{template} {prose(random, 24)}") for number in range(30)]

@@ -6,6 +6,7 @@ import re
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crossline.llm import queries
@@ -39,6 +40,7 @@ def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
     assert list(map(len, found_identifiers(spark, texts))) == [0, 0, 0, 1, 30_000]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_disclosing_terms_are_generalised_or_removed_also_where_the_entity_is_absent(spark):
     texts = dict.fromkeys(range(100), "the market is open")
     texts |= {number: f"Marlowe, Quixley: the {'m' if number % 2 else 'M'}@example.org" for number in range(4)}
