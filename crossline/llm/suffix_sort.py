@@ -61,12 +61,15 @@ def _prefix_hashes(suffixes: np.ndarray, base: int) -> np.ndarray:
 def _hashed_extension(hashes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The length of each pair's common prefix, by binary search on the prefix hashes."""
     depth = hashes.shape[1]
-    left, right = left * depth - 1, right * depth - 1
-    common = np.zeros(len(left), np.int64)
+    lengths = np.full(len(left), depth)
+    unequal = np.flatnonzero(hashes[left, -1] != hashes[right, -1])
+    left, right = left[unequal] * depth - 1, right[unequal] * depth - 1
+    common = np.zeros(len(unequal), np.int64)
     for bit in reversed(range(depth.bit_length())):
         trial = np.minimum(common + (1 << bit), depth)
         common = np.where(hashes.take(left + trial) == hashes.take(right + trial), trial, common)
-    return common
+    lengths[unequal] = common
+    return lengths
 
 
 def _exact_extension(suffixes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -82,7 +85,10 @@ def _precedes(suffixes: np.ndarray, left: np.ndarray, right: np.ndarray, extensi
 
 
 def _merge_sort(suffixes: np.ndarray, group_sizes: np.ndarray, extension: Extension) -> np.ndarray:
-    """Merge all pairs of sorted runs at once: each suffix finds its place in the other run by bisection."""
+    """Merge all pairs of sorted runs at once: each suffix finds its place in the other run by bisection.
+
+    The first probe is at the border between the runs, which settles runs that are already in order.
+    """
     order = np.arange(len(suffixes))
     places, sizes = arrays.ranges(0, group_sizes), np.repeat(group_sizes, group_sizes)
     group_starts = order - places
@@ -91,11 +97,13 @@ def _merge_sort(suffixes: np.ndarray, group_sizes: np.ndarray, extension: Extens
         run = places // width
         other_start = group_starts + np.minimum((run ^ 1) * width, sizes)
         low, high = other_start.copy(), np.minimum(other_start + width, group_starts + sizes)
+        probes = np.where(run % 2, high - 1, low)
         while len(searching := np.flatnonzero(low < high)):
-            middle = (low[searching] + high[searching]) // 2
+            middle = probes[searching]
             after = _precedes(suffixes, order[middle], order[searching], extension)
             low[searching[after]] = middle[after] + 1
             high[searching[~after]] = middle[~after]
+            probes = (low + high) // 2
         merged = order.copy()
         merged[group_starts + places - run % 2 * width + low - other_start] = order
         order, width = merged, 2 * width
