@@ -4,8 +4,9 @@ Only the suffixes at the anchors of :mod:`crossline.llm.anchors` are sorted, whi
 Anchors are counted over the whole corpus. The text around those that occur again is dealt to tasks by
 anchor, and there put in order by :mod:`crossline.llm.suffix_sort`.
 
-An anchor with too many suffixes for one task is not sorted as it is. Its equal segments are collapsed
-in salted groups, and the rest are anchored anew on longer substrings, which tell them apart.
+An anchor with more suffixes than fit one task, or than its share, is not sorted as it is. Its equal
+segments are collapsed in salted groups, and the rest are anchored anew on longer substrings, which tell
+them apart.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ from crossline.llm import arrays
 from crossline.llm.anchors import Anchoring
 from crossline.llm.corpus import document_texts, store
 from crossline.llm.spans import cut_spans
-from crossline.operators.skew import find_hot_keys
+from crossline.operators.skew import find_hot_keys, partition_share
 
 _SEGMENTS = "doc_id BIGINT, start BIGINT, offset BIGINT, size BIGINT, key BIGINT, anchors BIGINT"
 _SPANS = "doc_id BIGINT, start BIGINT, end BIGINT"
 _PIECE_WINDOWS = 1 << 17
 _ANCHORS_PER_SORT = 4096
 _CHOICES_DIVISOR = 8
+_SMALLEST_SPLIT = 1 / 32
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int = 8192) -> DataFrame:
@@ -59,7 +61,8 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> Iterator[D
         hot_keys = find_hot_keys(groups, ["key"], weight="load")
         shared = hot_keys.join(segments, groups, spread_by=["doc_id", "start", "offset"])
         shared = store(_with_text(shared, pieces), "shared")
-        crowded = F.col("load") > max_group
+        fair_load = partition_share(texts.sparkSession, groups.agg(F.sum("load")).first()[0] or 0)
+        crowded = F.col("load") > min(max(fair_load, max_group * _SMALLEST_SPLIT, 2), max_group)
 
         dealt = shared.where(~crowded).repartition("key").sortWithinPartitions("key")
         yield store(dealt.mapInArrow(partial(_sort_groups, anchoring), _SPANS), "repeats")
