@@ -17,11 +17,13 @@ from crossline.llm import arrays
 from crossline.llm.corpus import document_texts, store
 from crossline.llm.packing_plan import Slots, plan_packing
 from crossline.llm.tokens import ENCODING_BYTES, Vocabulary
+from crossline.llm.totals import with_totals_before
+from crossline.operators.skew import partition_share
 
 SEQUENCE_TOKENS = 4096
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_ROW_TOKENS = 16
+_SHARDS_PER_BAND = 256
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -57,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_tokens
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and are filled from offset 0
     without gaps. Pieces of equal length are ranked by a hash of their ids, so the result does not
-    depend on the order of the rows. They are numbered in shards of about ``shard_tokens``, which
+    depend on the order of the rows. They are numbered in shards of up to ``shard_tokens``, which
     spreads a common length over many tasks. No pieces give no rows.
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
@@ -99,17 +101,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int], shard_tokens: int) -> DataFrame:
     """``row, length, rank``: each piece with its number, from 0, among the pieces of its length."""
-    lengths, counts = (np.fromiter(values, np.int64) for values in (histogram, histogram.values()))
-    shard_counts = pa.table({"length": lengths, "shards": counts * (lengths + _ROW_TOKENS) // shard_tokens + 1})
+    spark = pieces.sparkSession
+    lengths, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+    shard_pieces = np.minimum(shard_tokens // lengths, partition_share(spark, counts.sum()) // 2)
+    shards = counts // np.maximum(shard_pieces, 1) + 1
+    by_length = {
+        "length": lengths,
+        "shards": shards,
+        "first_shard": arrays.offsets_of(shards)[:-1],
+        "shorter_pieces": arrays.offsets_of(counts)[:-1],
+    }
     sharded = (
         pieces.select(F.struct("*").alias("row"), "length")
-        .join(F.broadcast(pieces.sparkSession.createDataFrame(shard_counts)), "length")
-        .withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.piece"), "shards"))
-    )
-    earlier = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.zeroifnull(F.sum("count").over(earlier)).alias("before")
-    shards = sharded.groupBy("length", "shard").count().select("length", "shard", before)
-    in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece"))
-    return sharded.join(shards, ["length", "shard"]).select(
-        "row", "length", (F.col("before") + in_shard - 1).alias("rank")
+        .join(F.broadcast(spark.createDataFrame(pa.table(by_length))), "length")
+        .withColumn("shard", F.col("first_shard") + F.pmod(F.xxhash64("row.doc_id", "row.piece"), "shards"))
     )
+    sizes, band = sharded.groupBy("shard").count(), F.expr(f"shard DIV {_SHARDS_PER_BAND}")
+    placed_shards = with_totals_before(sizes, F.col("shard"), band, {"before": "count"})
+    in_shard = F.row_number().over(Window.partitionBy("shard").orderBy("row.doc_id", "row.piece"))
+    rank = F.col("before") - F.col("shorter_pieces") + in_shard - 1
+    return sharded.join(placed_shards, "shard").select("row", "length", rank.alias("rank"))
