@@ -21,11 +21,12 @@ from crossline.llm.corpus import document_texts, one_row_per_id, only_documents,
 from crossline.llm.shingles import Similarity
 from crossline.llm.voronoi import split_regions
 from crossline.operators.components import connected_components
-from crossline.operators.skew import lookup_join
+from crossline.operators.skew import lookup_join, partition_share
 
 TILE_LOAD = 1 << 19
 
-_DOCUMENT_LOAD = 400
+_FEWEST_BLOCK_DOCUMENTS = 24
+_MOST_BLOCK_DOCUMENTS = 1280
 _WORTH_SPLITTING = 0.75
 
 
@@ -74,16 +75,20 @@ class _RegionJoin:
 
     def __init__(self, texts: DataFrame, classes: DataFrame, similarity: Similarity, tile_load: int) -> None:
         self._similarity, self._tile_load = similarity, tile_load
-        load = _total_load(classes)
-        corpus = only_documents(texts, classes).selectExpr("0L AS region", f"{load}L AS load", "true AS is_member", "*")
-        cells = self._split(corpus, load)
+        corpus = only_documents(texts, classes).selectExpr("0L AS region", "0L AS load", "true AS is_member", "*")
+        cells = self._split(corpus, _total_shingles(classes))
+        # Besides its shingles, each document weighs enough to keep a block to one partition's share.
+        share = partition_share(texts.sparkSession, cells.count())
+        self._document_load = tile_load // min(max(share, _FEWEST_BLOCK_DOCUMENTS), _MOST_BLOCK_DOCUMENTS)
+        cells = self._with_loads(cells)
         candidates = only_documents(texts, cells).join(classes.select("doc_id", "copies"), "doc_id")
         self._texts = store(candidates, "candidates")
 
-        divisible = (F.col("load") > tile_load) & (F.col("load") <= _WORTH_SPLITTING * F.col("parent_load"))
+        has_shrunk = (F.col("parent_load") == 0) | (F.col("load") <= _WORTH_SPLITTING * F.col("parent_load"))
+        divisible = (F.col("load") > tile_load) & has_shrunk
         leaves = [cells.where(~divisible)]
-        while load := _total_load(cells.where(divisible)):
-            cells = self._split(cells.where(divisible).join(self._texts, "doc_id"), load)
+        while shingles := _total_shingles(cells.where(divisible)):
+            cells = self._with_loads(self._split(cells.where(divisible).join(self._texts, "doc_id"), shingles))
             leaves.append(cells.where(~divisible))
         self._regions = reduce(DataFrame.unionByName, leaves)
 
@@ -109,10 +114,21 @@ class _RegionJoin:
         cores = sizes.groupBy("region").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("core"))
         rest = lookup_join(known, store(cores, "cores"), ["region"], "doc_id")
         rest = rest.withColumn("is_member", F.col("component_id") != F.col("core"))
-        return forests.union(self._compare(_with_loads(rest.drop("load", "member_load"))))
+        return forests.union(self._compare(self._with_loads(rest.drop("load", "member_load"))))
 
-    def _split(self, rows: DataFrame, load: int) -> DataFrame:
-        return _with_loads(store(split_regions(rows, load, self._similarity), "cells"))
+    def _split(self, rows: DataFrame, shingles: int) -> DataFrame:
+        return store(split_regions(rows, shingles, self._similarity), "cells")
+
+    def _with_loads(self, placed: DataFrame) -> DataFrame:
+        """Add each region's ``load`` and ``member_load``, and drop regions with nothing to compare."""
+        load = F.col("n_shingles") + self._document_load
+        loads = placed.groupBy("region").agg(
+            F.count("*").alias("documents"),
+            F.sum(load).alias("load"),
+            F.sum(F.when(F.col("is_member"), load)).alias("member_load"),
+        )
+        needed = store(loads.where("documents > 1 AND member_load > 0").drop("documents"), "loads")
+        return lookup_join(placed, needed, ["region"], "doc_id")
 
     def _compare(self, regions: DataFrame) -> DataFrame:
         """``doc_id, root, reached`` from all tiles, each a block of members against a block of everyone."""
@@ -153,27 +169,8 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id BIGINT, n_shingles BIGINT, digest BINARY")
 
 
-def _load() -> Column:
-    """What a document adds to a tile: its shingles, and a fixed amount for its row of comparisons."""
-    return F.col("n_shingles") + _DOCUMENT_LOAD
-
-
-def _total_load(documents: DataFrame) -> int:
-    return documents.agg(F.sum(_load())).first()[0] or 0
-
-
-def _with_loads(placed: DataFrame) -> DataFrame:
-    """Add each region's ``load`` and ``member_load``, and drop regions with nothing to compare."""
-    loads = (
-        placed.groupBy("region")
-        .agg(
-            F.count("*").alias("documents"),
-            F.sum(_load()).alias("load"),
-            F.sum(F.when(F.col("is_member"), _load())).alias("member_load"),
-        )
-        .where("documents > 1 AND member_load > 0")
-    )
-    return lookup_join(placed, store(loads.drop("documents"), "loads"), ["region"], "doc_id")
+def _total_shingles(documents: DataFrame) -> int:
+    return documents.agg(F.sum("n_shingles")).first()[0] or 0
 
 
 def _components(forests: DataFrame) -> DataFrame:
