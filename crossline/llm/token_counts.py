@@ -21,7 +21,7 @@ from crossline.llm.corpus import document_texts, store
 from crossline.llm.tokens import ENCODING_BYTES, Vocabulary
 from crossline.llm.totals import with_totals_before
 
-_LENGTHS_PER_BAND = 4096
+_LENGTHS_PER_BAND = 128
 
 
 @dataclass(frozen=True)
