@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, *carried: str, similarity: Similarity
 
 
 class _RegionJoin:
-    """The final regions of a corpus, and the texts of the documents in them."""
+    """The first cells of a corpus and the texts of the documents in them, ready to be joined."""
 
     def __init__(self, texts: DataFrame, classes: DataFrame, similarity: Similarity, tile_load: int) -> None:
         self._similarity, self._tile_load = similarity, tile_load
@@ -80,31 +80,24 @@ class _RegionJoin:
         # Besides its shingles, each document weighs enough to keep a block to one partition's share.
         share = partition_share(texts.sparkSession, cells.count())
         self._document_load = tile_load // min(max(share, _FEWEST_BLOCK_DOCUMENTS), _MOST_BLOCK_DOCUMENTS)
-        cells = self._with_loads(cells)
         candidates = only_documents(texts, cells).join(classes.select("doc_id", "copies"), "doc_id")
-        self._texts = store(candidates, "candidates")
-
-        has_shrunk = (F.col("parent_load") == 0) | (F.col("load") <= _WORTH_SPLITTING * F.col("parent_load"))
-        divisible = (F.col("load") > tile_load) & has_shrunk
-        leaves = [cells.where(~divisible)]
-        while shingles := _total_shingles(cells.where(divisible)):
-            cells = self._with_loads(self._split(cells.where(divisible).join(self._texts, "doc_id"), shingles))
-            leaves.append(cells.where(~divisible))
-        self._regions = reduce(DataFrame.unionByName, leaves)
+        self._cells, self._texts = cells, store(candidates, "candidates")
 
     def all_links(self) -> DataFrame:
         """Compare every member with its whole region."""
-        return self._compare(self._regions)
+        return self._compare(self._final_regions(self._cells))
 
     def spanning_links(self) -> DataFrame:
         """Enough comparisons to find the same components.
 
-        A region that no pivot divides is mostly one group of near copies. One block of its members is
-        compared with all of it first. After that, only documents outside its largest component need be.
+        Each link is sought only from its central end, so pages that merely share a template cost nothing.
+        A region that no pivot divides is then mostly one group of near copies. One block of its members
+        is compared with all of it first. After that, only documents outside its largest component need be.
         """
+        regions = self._final_regions(self._cells.withColumn("is_member", F.expr("is_member AND is_central")))
         scouts = F.col("is_member") & (self._block("member_load") == 0)
-        forests = self._compare(self._regions.withColumns({"is_member": scouts, "member_load": F.lit(1)}))
-        crowded = self._regions.where(F.col("member_load") > self._tile_load)
+        forests = self._compare(regions.withColumns({"is_member": scouts, "member_load": F.lit(1)}))
+        crowded = regions.where(F.col("member_load") > self._tile_load)
         if crowded.isEmpty():
             return forests
 
@@ -116,6 +109,15 @@ class _RegionJoin:
         rest = rest.withColumn("is_member", F.col("component_id") != F.col("core"))
         return forests.union(self._compare(self._with_loads(rest.drop("load", "member_load"))))
 
+    def _final_regions(self, cells: DataFrame) -> DataFrame:
+        """Split every region that is too large for one tile, for as long as that makes it smaller."""
+        has_shrunk = (F.col("parent_load") == 0) | (F.col("load") <= _WORTH_SPLITTING * F.col("parent_load"))
+        divisible = (F.col("load") > self._tile_load) & has_shrunk
+        levels = [self._with_loads(cells)]
+        while shingles := _total_shingles(large := levels[-1].where(divisible)):
+            levels.append(self._with_loads(self._split(large.join(self._texts, "doc_id"), shingles)))
+        return reduce(DataFrame.unionByName, levels).where(~divisible)
+
     def _split(self, rows: DataFrame, shingles: int) -> DataFrame:
         return store(split_regions(rows, shingles, self._similarity), "cells")
 

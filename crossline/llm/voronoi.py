@@ -33,7 +33,7 @@ from crossline.llm import arrays
 from crossline.llm.shingles import Similarity
 
 _MESSAGES = "bucket BIGINT, block BIGINT, entries BINARY, documents BINARY"
-_PLACES = "region BIGINT, parent_load BIGINT, doc_id BIGINT, is_member BOOLEAN, n_shingles BIGINT"
+_PLACES = "region BIGINT, parent_load BIGINT, doc_id BIGINT, is_member BOOLEAN, is_central BOOLEAN, n_shingles BIGINT"
 
 _CLAIM = np.dtype([("key", "<u4"), ("row", "<u2"), ("is_shared", "?")])
 _ANSWER = np.dtype([("key", "<u4"), ("row", "<u2"), ("pivot", "<u8")])
@@ -51,8 +51,11 @@ def split_regions(rows: DataFrame, shingles: int, similarity: Similarity) -> Dat
     """Place documents in the cells of their regions, as members or in windows.
 
     ``rows`` has ``region, load, doc_id, is_member, text``, and about ``shingles`` shingles in all. The
-    result has ``region, parent_load, doc_id, is_member, n_shingles``, with each cell as a new region.
-    Only a member of a region becomes a member of one of its cells.
+    result has ``region, parent_load, doc_id, is_member, is_central, n_shingles``, with each cell as a new
+    region. Only a member of a region becomes a member of one of its cells.
+
+    The shingles that two documents have outside all pivots add up in their distance. A document
+    ``is_central`` if its own use at most half of the radius, as holds for one end of every link.
     """
     buckets = max(shingles // _CLAIMS_PER_BUCKET, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     step = _Step(similarity, buckets)
@@ -77,7 +80,9 @@ class _Step:
         documents, rows, pivots, held = _shingles_by_pivot(messages)
         sizes, radius = documents["size"], self.similarity.radius + _ROUNDING
         horizon = (1 - self.similarity.radius) * (1 - _HORIZON_MARGIN)
-        can_link = 100 * np.bincount(rows, held, len(sizes)) >= self.similarity.percent * sizes
+        in_pivots, percent = np.bincount(rows, held, len(sizes)), self.similarity.percent
+        can_link = 100 * in_pivots >= percent * sizes
+        is_central = 100 * in_pivots >= percent * (2 * sizes - in_pivots)
         nearest_first = np.lexsort((-held, rows))
         nearest_first = nearest_first[can_link[rows[nearest_first]]]
         rows, pivots = rows[nearest_first], pivots[nearest_first]
@@ -88,7 +93,8 @@ class _Step:
         inner = (distance <= least + 2 * radius) & (distance <= horizon + radius)
         outer = is_nearest & (distance >= horizon - radius)
         is_home = np.concatenate([(is_nearest & (distance < horizon))[inner], distance[outer] >= horizon])
-        placed = documents[np.concatenate([rows[inner], rows[outer]])]
+        rows = np.concatenate([rows[inner], rows[outer]])
+        placed = documents[rows]
         cells = np.concatenate([pivots[inner], np.zeros(outer.sum(), np.uint64)])
         return pa.table(
             {
@@ -96,6 +102,7 @@ class _Step:
                 "parent_load": placed["load"].copy(),
                 "doc_id": placed["doc_id"].copy(),
                 "is_member": placed["is_member"] & is_home,
+                "is_central": is_central[rows],
                 "n_shingles": placed["size"].copy(),
             }
         )

@@ -33,6 +33,20 @@ def tangled() -> dict[int, str]:
     return dict(enumerate(texts))
 
 
+def first_cells(spark, texts, similarity=Similarity()):
+    corpus = documents(spark, texts).selectExpr("0L AS region", "0L AS load", "true AS is_member", "*")
+    return split_regions(corpus, 0, similarity).collect()
+
+
+def test_pages_that_only_share_a_template_need_no_comparison(spark):
+    random = Random(6)
+    template = prose(random, 88)
+    texts = {doc_id: f"{template} {prose(random, 40 if doc_id % 2 else 16)}" for doc_id in range(200)}
+    places = first_cells(spark, texts)
+    assert {place.doc_id for place in places} == set(range(0, 200, 2))
+    assert not any(place.is_central for place in places)
+
+
 def test_the_threshold_short_texts_and_case(spark):
     texts = {1: " ".join(WORDS[:14]), 2: " ".join(WORDS[:12]), 3: " ".join(WORDS[3:14])}
     texts |= {4: "A b", 5: "a\t\nB ", 6: "b a", 7: "É", 8: "é", 9: "a a a a a a a", 10: "a a a a a", 11: "a a a a"}
@@ -44,15 +58,15 @@ def test_the_threshold_short_texts_and_case(spark):
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_a_member_finds_all_its_links_in_its_own_cell(spark, tangled, percent):
     similarity, everyone = Similarity(percent=percent), np.ones(len(tangled), bool)
-    corpus = documents(spark, tangled).selectExpr("0L AS region", "0L AS load", "true AS is_member", "*")
-    cells, homes = defaultdict(set), defaultdict(list)
-    for place in split_regions(corpus, 0, similarity).collect():
+    cells, homes, is_central = defaultdict(set), defaultdict(list), {}
+    for place in first_cells(spark, tangled, similarity):
         cells[place.region].add(place.doc_id)
         homes[place.doc_id] += [place.region] * place.is_member
+        is_central[place.doc_id] = place.is_central
     for doc_id, other in np.argwhere(similarity.links(column_of(tangled.values()), everyone, everyone)):
         if doc_id != other:
             [home] = homes[doc_id]
-            assert other in cells[home]
+            assert other in cells[home] and (is_central[doc_id] or is_central[other])
     assert percent == 50 or max(map(len, cells.values())) < len(tangled) / 2
 
 
