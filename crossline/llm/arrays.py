@@ -36,11 +36,12 @@ def batch_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that ``column`` holds about ``max_bytes`` in each.
 
-    After the last, Arrow returns its spare memory, which an idle worker would otherwise keep.
+    After the last, spare memory goes back to the system; an idle worker would otherwise keep it.
     """
     for batch in batches:
         yield from (batch.slice(*bounds) for bounds in slice_bounds(batch[column], max_bytes))
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

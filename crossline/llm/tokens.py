@@ -19,10 +19,10 @@ from crossline.settings import SettingsError
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 3 << 20
 
-_CACHED_WORDS = 600_000
-_CACHED_BYTES = 16 << 20
+_CACHED_WORDS = 200_000
+_CACHED_BYTES = 4 << 20
 _WORDS_PER_LINE = 256
 _BYTES_PER_CALL = 1 << 17
 
