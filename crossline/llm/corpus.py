@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crossline.operators.skew import broadcast_if_small
 from crossline.session import session_options, share_library
 from crossline.sources.tables import read_parquet, table_path
-from crossline.sources.workspace import stage
+from crossline.sources.workspace import in_few_files, stage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 CORPUS_TABLES = {
@@ -66,7 +66,10 @@ def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to the shared scratch folder, free its shuffle files, and read it back."""
+def store(frame: DataFrame, label: str, bulky: bool = False) -> DataFrame:
+    """Write ``frame`` to the shared scratch folder, free its shuffle files, and read it back.
+
+    A ``bulky`` table, one about as large as the texts, is always written as it is partitioned.
+    """
     with session_options(frame.sparkSession, _WHILE_STORING):
-        return stage(frame, label)
+        return stage(frame if bulky else in_few_files(frame), label)

@@ -81,7 +81,7 @@ class _RegionJoin:
         share = partition_share(texts.sparkSession, cells.count())
         self._document_load = tile_load // min(max(share, _FEWEST_BLOCK_DOCUMENTS), _MOST_BLOCK_DOCUMENTS)
         candidates = only_documents(texts, cells).join(classes.select("doc_id", "copies"), "doc_id")
-        self._cells, self._texts = cells, store(candidates, "candidates")
+        self._cells, self._texts = cells, store(candidates, "candidates", bulky=True)
 
     def all_links(self) -> DataFrame:
         """Compare every member with its whole region."""

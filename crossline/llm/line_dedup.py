@@ -54,7 +54,7 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
     """
     rank = F.coalesce(F.lit(rank).cast("double"), F.lit(float("inf")))
     ranked = document_texts(docs.select("doc_id", "text", rank.alias("rank")), "rank")
-    found = store(ranked.mapInArrow(partial(_hash_units, units), _UNITS), "units")
+    found = store(ranked.mapInArrow(partial(_hash_units, units), _UNITS), "units", bulky=True)
     firsts = store(
         found.groupBy(*_DIGEST)
         .agg(F.count("*").alias("copies"), F.min(F.struct("rank", "doc_id", "start")).alias("first"))

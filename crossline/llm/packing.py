@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_tokens
     depend on the order of the rows. They are numbered in shards of up to ``shard_tokens``, which
     spreads a common length over many tasks. No pieces give no rows.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = store(pieces.drop("sequence_id", "offset"), "pieces", bulky=True)
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     plan = np.array(plan_packing(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Slots._fields, plan.T))))

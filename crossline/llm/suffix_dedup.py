@@ -60,7 +60,7 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> Iterator[D
         groups = store(segments.groupBy("key").agg(F.sum("anchors").alias("load")).where("load > 1"), "anchors")
         hot_keys = find_hot_keys(groups, ["key"], weight="load")
         shared = hot_keys.join(segments, groups, spread_by=["doc_id", "start", "offset"])
-        shared = store(_with_text(shared, pieces), "shared")
+        shared = store(_with_text(shared, pieces), "shared", bulky=True)
         fair_load = partition_share(texts.sparkSession, groups.agg(F.sum("load")).first()[0] or 0)
         crowded = F.col("load") > min(max(fair_load, max_group * _SMALLEST_SPLIT, 2), max_group)
 
