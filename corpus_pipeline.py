@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads its predecessor's result from a Parquet table."""
     docs = read_corpus_table(spark, sf_dir)
     for name, apply in STAGES:
-        docs = store(apply(spark, docs, sf_dir), name)
+        docs = store(apply(spark, docs, sf_dir), name, bulky=True)
     return docs
 
 
