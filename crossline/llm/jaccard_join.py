@@ -51,7 +51,9 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "classes",
     )
-    join = _RegionJoin(texts, classes, similarity, tile_load)
+    copied = classes.where("copies > 1").selectExpr("digest", "doc_id AS representative")
+    represented = lookup_join(sets, copied, ["digest"], "doc_id").where("doc_id != representative")
+    join = _RegionJoin(without_documents(texts, store(represented, "represented")), classes, similarity, tile_load)
     forests = join.all_links() if count_links else join.spanning_links()
 
     linked = classes.join(_components(forests), "doc_id", "left").where("copies > 1 OR component_id IS NOT NULL")
@@ -71,11 +73,11 @@ def drop_near_duplicates(docs: DataFrame, *carried: str, similarity: Similarity
 
 
 class _RegionJoin:
-    """The first cells of a corpus and the texts of the documents in them, ready to be joined."""
+    """The first cells of the representatives and the texts of those in them, ready to be joined."""
 
     def __init__(self, texts: DataFrame, classes: DataFrame, similarity: Similarity, tile_load: int) -> None:
         self._similarity, self._tile_load = similarity, tile_load
-        corpus = only_documents(texts, classes).selectExpr("0L AS region", "0L AS load", "true AS is_member", "*")
+        corpus = texts.selectExpr("0L AS region", "0L AS load", "true AS is_member", "*")
         cells = self._split(corpus, _total_shingles(classes))
         # Besides its shingles, each document weighs enough to keep a block to one partition's share.
         share = partition_share(texts.sparkSession, cells.count())

@@ -1,12 +1,15 @@
-"""The corpus commands, run against the session of the tests."""
+"""The corpus commands and named queries, run against the session of the tests."""
 
 from __future__ import annotations
 
 import pytest
 
 from crossline import cli
+from crossline.llm import queries
 from crossline.llm.__main__ import COMMANDS
 from crossline.llm.tokens import Vocabulary
+from crossline.plans.catalog import named_queries
+from tests.llm.corpora import write_corpus
 
 
 @pytest.mark.parametrize(
@@ -22,3 +25,11 @@ def test_a_command_writes_its_output(spark, small_dir, tmp_path, monkeypatch, li
     words = [word.format(data=small_dir, tokenizer=Vocabulary.named().path) for word in line.split()]
     cli.main([*words, "--output", str(tmp_path / "output")], COMMANDS)
     assert list((tmp_path / "output").glob(written))
+
+
+@pytest.mark.parametrize("name", named_queries([queries]))
+def test_every_query_accepts_tables_of_nothing_but_nulls(spark, tmp_path, name):
+    nulls = [None] * 4
+    tables = {"documents": [(1, *nulls), (2, *nulls)], "labels": [(1, None, None)], "benchmark": [(None, None)]}
+    result = named_queries([queries])[name](spark, write_corpus(tmp_path, **tables))
+    assert len(result.collect()) == {"token_counts": 1, "benchmark_leaks": 0}.get(name, 2)

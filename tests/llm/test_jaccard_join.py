@@ -35,7 +35,7 @@ def tangled() -> dict[int, str]:
 
 def first_cells(spark, texts, similarity=Similarity()):
     corpus = documents(spark, texts).selectExpr("0L AS region", "0L AS load", "true AS is_member", "*")
-    return split_regions(corpus, 0, similarity).collect()
+    return split_regions(corpus.repartition(5, "doc_id"), 0, similarity).collect()
 
 
 def test_pages_that_only_share_a_template_need_no_comparison(spark):
@@ -70,6 +70,11 @@ def test_a_member_finds_all_its_links_in_its_own_cell(spark, tangled, percent):
     assert percent == 50 or max(map(len, cells.values())) < len(tangled) / 2
 
 
+def test_a_task_that_is_run_again_forms_the_same_cells(spark, tangled):
+    assert_same_rows(first_cells(spark, tangled), first_cells(spark, dict(reversed(tangled.items()))))
+
+
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("count_links", [False, True])
 def test_recursion_and_tiles_lose_no_link(spark, tangled, count_links):
     groups = near_duplicate_groups(documents(spark, tangled), count_links=count_links, tile_load=10_000)
