@@ -30,7 +30,7 @@ _SPANS = "doc_id BIGINT, start BIGINT, end BIGINT"
 _PIECE_WINDOWS = 1 << 17
 _ANCHORS_PER_SORT = 4096
 _CHOICES_DIVISOR = 8
-_SMALLEST_SPLIT = 1 / 32
+_FINEST_SPLIT = 32
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int = 8192) -> DataFrame:
@@ -62,14 +62,15 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> Iterator[D
         shared = hot_keys.join(segments, groups, spread_by=["doc_id", "start", "offset"])
         shared = store(_with_text(shared, pieces), "shared", bulky=True)
         fair_load = partition_share(texts.sparkSession, groups.agg(F.sum("load")).first()[0] or 0)
-        crowded = F.col("load") > min(max(fair_load, max_group * _SMALLEST_SPLIT, 2), max_group)
+        max_load = min(max(fair_load, max_group // _FINEST_SPLIT, 2), max_group)
+        crowded = F.col("load") > max_load
 
         dealt = shared.where(~crowded).repartition("key").sortWithinPartitions("key")
         yield store(dealt.mapInArrow(partial(_sort_groups, anchoring), _SPANS), "repeats")
         if groups.where(crowded).isEmpty():
             return
 
-        copies = store(_number_copies(shared.where(crowded), max_group), "crowded")
+        copies = store(_number_copies(shared.where(crowded), max_load), "crowded")
         yield copies.where("is_copied").select("doc_id", "start", "end")
         pieces = copies.where(F.col("text").isNotNull()).select("doc_id", "start", "text")
         if anchoring.choices == 1:
@@ -99,9 +100,9 @@ def _with_text(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def _number_copies(segments: DataFrame, max_group: int) -> DataFrame:
+def _number_copies(segments: DataFrame, max_load: int) -> DataFrame:
     """Mark segments that have an exact copy under the same salt, and keep the text of only one."""
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("load") / max_group))
+    salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("load") / max_load))
     equal = Window.partitionBy("key", salt, "text").orderBy("doc_id", "start")
     is_first = F.lag("start").over(equal).isNull()
     return segments.select(
