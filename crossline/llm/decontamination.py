@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crossline.llm import arrays
 from crossline.llm.alignment import GAP, MATCH, Alignment, smith_waterman
-from crossline.llm.corpus import document_texts, one_row_per_id, store, without_documents
+from crossline.llm.corpus import document_texts, one_row_per_id, only_documents, store, without_documents
 from crossline.llm.words import plain_words
 from crossline.operators.skew import lookup_join, salted_join
 
@@ -90,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .agg(F.collect_list(F.struct("item_id", "words", "seeds")).alias("items"))
     )
     schema = "doc_id BIGINT, item_id BIGINT, score BIGINT, similarity DOUBLE, start BIGINT, end BIGINT"
-    return texts.join(wanted, "doc_id").mapInArrow(partial(_align, matching), schema)
+    return only_documents(texts, pairs).join(wanted, "doc_id").mapInArrow(partial(_align, matching), schema)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, *carried: str, matching: Matching = Matching()) -> DataFrame:
