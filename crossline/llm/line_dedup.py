@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from crossline.llm.arrays import batch_slices
+from crossline.llm.arrays import batch_slices, ranges
 from crossline.llm.corpus import document_texts, store
 from crossline.llm.spans import cut_spans
 from crossline.llm.words import Words, is_blank, plain_words
@@ -38,12 +38,15 @@ class Units:
     The units are lines, or with ``paragraphs`` the blocks between blank lines. Those with fewer than
     ``min_words`` words repeat by chance and always stay. A passage is often pasted into the middle of
     a line, so from each sentence on, the fewest whole sentences with ``passage_words`` words form a
-    unit too; ``None`` turns that off.
+    unit too. Where ``stretch_words`` words in a row still enclose no unit, as in unpunctuated text or
+    verse, half of them form one. A repeat of that length therefore never stays whole, unless it overlaps
+    its first occurrence. With ``passage_words=None`` there are only lines or paragraphs.
     """
 
     paragraphs: bool = False
     min_words: int = 5
     passage_words: int | None = 15
+    stretch_words: int = 50
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -113,9 +116,10 @@ def _unit_bounds(words: Words, units: Units) -> np.ndarray:
     cuts = np.union1d(words.text_offsets, breaks + 1)
     long_enough = np.diff(np.searchsorted(words.starts, cuts)) >= max(units.min_words, 1)
     bounds = np.stack([cuts[:-1], cuts[1:]])[:, long_enough]
-    if units.passage_words:
-        return np.hstack([bounds, _passage_bounds(words, cuts, units.passage_words)])
-    return bounds
+    if not units.passage_words:
+        return bounds
+    bounds = np.hstack([bounds, _passage_bounds(words, cuts, units.passage_words)])
+    return np.hstack([bounds, _stretch_bounds(words, bounds, units.stretch_words)])
 
 
 def _passage_bounds(words: Words, unit_cuts: np.ndarray, size: int) -> np.ndarray:
@@ -134,3 +138,33 @@ def _passage_bounds(words: Words, unit_cuts: np.ndarray, size: int) -> np.ndarra
     inside = (counts >= size) & (counts < unit_counts) & (cuts[last] <= unit_cuts[unit + 1])
     starts, ends = cuts[first[inside]], cuts[last[inside]]
     return np.stack([starts, ends - (points[ends - 1] == _NEWLINE)])
+
+
+def _stretch_bounds(words: Words, bounds: np.ndarray, size: int) -> np.ndarray:
+    """In each stretch that encloses none of ``bounds``, the run of just over half its words that hashes lowest.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003). The choice depends on the stretch alone, so
+    all its copies make the same one, and the runs of neighbouring stretches overlap.
+    """
+    length = size // 2 + 1
+    choices = size - length + 1
+    texts, first_words, hashes = words.ngrams(length)
+    # Equal runs are told apart by their place in the text, or a periodic text would give one unit per word.
+    places = (first_words - words.offsets[texts]) % choices
+    lots = np.zeros(len(words.hashes), np.uint64)
+    lots[first_words] = hashes // choices * choices + places.astype(np.uint64)
+    chosen = bare = _bare_stretches(words, bounds, size)
+    for step in range(1, choices):
+        chosen = np.where(lots[bare + step] < lots[chosen], bare + step, chosen)
+    chosen = np.unique(chosen)
+    return np.stack([words.starts[chosen], words.ends[chosen + length - 1]])
+
+
+def _bare_stretches(words: Words, bounds: np.ndarray, size: int) -> np.ndarray:
+    """The first word of each run of ``size`` words that has no unit between its first and its last word."""
+    firsts, ends = np.searchsorted(words.starts, bounds)
+    nearest_end = np.full(len(words.hashes) + 1, len(words.hashes))
+    np.minimum.at(nearest_end, firsts, ends)
+    nearest_end = np.minimum.accumulate(nearest_end[::-1])[::-1]
+    stretches = ranges(words.offsets[:-1], np.maximum(words.counts - size + 1, 0))
+    return stretches[nearest_end[stretches + 1] >= stretches + size]

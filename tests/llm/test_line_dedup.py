@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossline.llm.line_dedup import Units, remove_repeated_units, repeated_units
-from tests.llm.corpora import documents, odd_table, odd_texts, prose, stored_texts
+from tests.llm.corpora import WORDS, documents, odd_table, odd_texts, prose, stored_texts
 from tests.support import assert_same_rows
 
 LINE = "The quick brown fox jumps"
@@ -45,6 +45,38 @@ def test_a_passage_in_the_middle_of_a_line_is_cut_out(spark):
     assert cleaned(documents(spark, texts)) == {1: texts[1], 2: f"{own[2]} {own[3]}", 3: "Hello. \nBye."}
 
 
+@pytest.mark.parametrize("separators", [[" "], [" ", " ", "\n"], [" "] * 39 + [". "]])
+def test_no_repeat_of_fifty_words_stays_whole_however_it_is_punctuated(spark, separators):
+    random = Random(3)
+
+    def words(count):
+        return [word + separators[at % len(separators)] for at, word in enumerate(random.choices(WORDS, k=count))]
+
+    passages = {number: words(50 + 4 * number) for number in range(40)}
+    texts = {
+        100 * copy + number: "".join(words(random.randrange(70)) + passage + words(random.randrange(70)))
+        for number, passage in passages.items()
+        for copy in range(2)
+    }
+    result = cleaned(documents(spark, texts))
+    for number, passage in passages.items():
+        before, _, after = texts[100 + number].partition("".join(passage))
+        left = result[100 + number]
+        assert result[number] == texts[number]
+        assert left.startswith(before) and left.endswith(after)
+        assert not any("".join(passage[at : at + 50]) in left for at in range(len(passage) - 49))
+
+
+def test_a_periodic_text_gives_few_units_whatever_shares_its_batch(spark):
+    chant = "la " * 2000
+    alone, *others = (
+        sorted(repeated_units(documents(spark, {1: "x " * before, 2: chant}).coalesce(1)).collect())
+        for before in (0, 7)
+    )
+    assert others == [alone] and len(alone) < 100
+    assert len(cleaned(documents(spark, {2: chant}))[2].split()) < 50
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_lines_match_a_single_pass_in_order_also_with_a_hot_line(spark, small_dir):
     texts = {doc_id: f"{LINE}\n{text}\n{LINE}" for doc_id, text in stored_texts(small_dir).items()}
