@@ -7,20 +7,25 @@ import logging
 from pyspark.sql import DataFrame
 
 from crossline import schemas
-from crossline.operators.signals import signals
-from crossline.operators.skew import last_per_key
-from crossline.schemas import BAR_COLUMNS, BAR_KEY
+from crossline.functions.crossing import Average
+from crossline.operators.bars import last_at_each_time
+from crossline.operators.series import Series
+from crossline.operators.signals import label
+from crossline.operators.skew import find_hot_keys
+from crossline.schemas import BAR_KEY, SIGNAL_COLUMNS
 from crossline.settings import PERIOD, require_positive, require_text
 from crossline.sources.csv_bars import bad_lines, good_lines, parse_lines
 from crossline.sources.snapshots import read_csv, write_csv
 from crossline.sources.tables import write_counted
-from crossline.sources.workspace import cached
+from crossline.sources.workspace import cached, stage
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT = "signals.csv"
 QUARANTINE = "quarantine"
 
+_LINE_ORDER = ("datetime", "file_id", "line_no")
+
 
 def run_csv_analysis(files: DataFrame, output: str, period: int = PERIOD) -> DataFrame:
     """Label the bars of ``files``, save them sorted by ticker and time, and return them as saved.
@@ -32,10 +37,21 @@ def run_csv_analysis(files: DataFrame, output: str, period: int = PERIOD) -> Dat
     require_positive(period=period)
     with cached(parse_lines(files)) as lines:
         quarantined = write_counted(bad_lines(lines), f"{output}/{QUARANTINE}", mode="overwrite")
-        bars = last_per_key(good_lines(lines), BAR_KEY, ["file_id", "line_no"])
-        labelled = signals(bars.select(*BAR_COLUMNS), period, sized_like=lines)
-        # Sorting samples its input first, which would run the windows twice.
-        with cached(labelled):
-            write_csv(labelled.orderBy(*BAR_KEY), f"{output}/{SNAPSHOT}")
+        write_csv(sorted_signals(lines, period), f"{output}/{SNAPSHOT}")
     log.info("saved %s/%s and quarantined %d lines", output, SNAPSHOT, quarantined)
     return read_csv(files.sparkSession, f"{output}/{SNAPSHOT}", schemas.SIGNALS)
+
+
+def sorted_signals(lines: DataFrame, period: int = PERIOD) -> DataFrame:
+    """The signals of the last good line of each ticker and time, in that order across all partitions.
+
+    One shuffle into ranges of tickers serves the overlaps, the windows and the order alike. A hot ticker
+    is labelled in pieces instead, and the result is then sorted in a second shuffle.
+    """
+    bars, hot = good_lines(lines), find_hot_keys(lines, ["ticker"])
+    series = Series.split(bars if hot else bars.repartitionByRange("ticker"), ["ticker"], _LINE_ORDER, hot)
+    labelled = label(last_at_each_time(series), Average(period), mark_last=True).frame.select(*SIGNAL_COLUMNS)
+    if not hot:
+        return labelled.sortWithinPartitions(*BAR_KEY)
+    # Sorting samples its input first, which would run the windows twice.
+    return stage(labelled, "signals").orderBy(*BAR_KEY)

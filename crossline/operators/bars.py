@@ -63,7 +63,12 @@ def bar_series(
 
 def newest_loaded(bars: DataFrame) -> Series:
     """Like :func:`bar_series`, keeping only the last loaded bar of each ticker and time."""
-    marked = bar_series(bars).rolling(
+    return last_at_each_time(bar_series(bars))
+
+
+def last_at_each_time(series: Series) -> Series:
+    """Of a series' bars with one ``datetime``, keep the last. This needs no shuffle or sort of its own."""
+    marked = series.rolling(
         lambda frame, window: frame.withColumn("next_time", F.lead("datetime").over(window)),
         after=1,
     )

@@ -8,10 +8,14 @@ import pytest
 
 from crossline.analytics.backtest import performance
 from crossline.analytics.execution import intrabar_crosses
+from crossline.jobs.csv_analysis import sorted_signals
 from crossline.operators.signals import trade_signals
 from crossline.operators.skew import find_hot_keys
 from crossline.plans.catalog import named_queries
+from crossline.session import session_options
+from crossline.sources.csv_bars import parse_lines
 from crossline.sources.tables import read_table
+from crossline.sources.workspace import stage
 
 
 @pytest.fixture
@@ -56,6 +60,17 @@ def test_all_windows_share_one_sort(plan_of, name):
     assert operators(plan_of(name)).count("Sort") == 1
 
 
+def test_csv_lines_are_shuffled_and_sorted_once_and_come_out_in_order(spark, small_dir, capsys):
+    lines = stage(parse_lines(read_table(spark, small_dir, "bar_files")), "lines")
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labelled = sorted_signals(lines)
+        labelled.explain("formatted")
+        keys = [(row.ticker, row.datetime) for row in labelled.collect()]
+    found = operators(capsys.readouterr().out)
+    assert (found.count("Exchange"), found.count("Sort")) == (1, 1)
+    assert keys == sorted(set(keys))
+
+
 def test_unused_columns_are_not_read(plan_of):
     columns = "bar_id:bigint,ticker:string,datetime:timestamp_ntz,close:double"
     assert f"ReadSchema: struct<{columns}>" in plan_of("trend_series")
