@@ -15,8 +15,9 @@ from crossline.analytics.dashboard import compact_alerts
 from crossline.functions.crossing import Average
 from crossline.functions.times import time_literal
 from crossline.operators.bars import filter_tickers
-from crossline.operators.runs import PAYLOAD_ORDER, answer_report, final_answers, label_runs
-from crossline.schemas import SIGNAL_COLUMNS
+from crossline.operators.runs import PAYLOAD_ORDER, answer_report, final_attempts, label_runs
+from crossline.operators.skew import find_hot_keys, last_per_key
+from crossline.schemas import RUN_KEY, SIGNAL_COLUMNS
 from crossline.settings import (
     BAR_ARRAY_FIELD,
     COMPACT_PREFIX,
@@ -26,6 +27,7 @@ from crossline.settings import (
     require_positive,
     require_text,
 )
+from crossline.sources.payloads import decode_payloads
 from crossline.sources.snapshots import (
     FILE_NAME,
     check_prefix,
@@ -94,12 +96,13 @@ def run_analysis(
 
     A ticker with a failed or unreadable answer is reported and skipped. Running a run again
     replaces its own snapshot and report and no others; if it now has no bars, it is left without a
-    snapshot. A failed write raises.
+    snapshot. A failed write raises. ``payloads`` is read more than once, so it should be a stored table.
     """
     if run_at is not None:
         payloads = payloads.where(F.col("run_at") == time_literal(run_at))
     wanted = filter_tickers(payloads, settings.tickers)
-    with cached(final_answers(wanted, settings.array_field)) as answers, cached(answer_report(answers)) as report:
+    with cached(_answers_in_ranges(wanted, settings)) as answers, cached(answer_report(answers)) as report:
+        # This fills the cache, which only then tells later plans how it is partitioned.
         summaries = _summarise(report, settings)
         write_snapshots(_snapshot_rows(answers, settings), settings.output, summaries)
         replace_runs(report, settings.report_location)
@@ -119,13 +122,22 @@ def read_ticker_report(spark: SparkSession, settings: AnalysisSettings) -> DataF
     return read_runs(spark, settings.report_location, TICKER_REPORT)
 
 
+def _answers_in_ranges(payloads: DataFrame, settings: AnalysisSettings) -> DataFrame:
+    """The decoded final answers, partitioned into ranges of ``file_name`` and ticker.
+
+    These ranges serve the choice of the final attempt, the windows and the files' order alike, so the
+    bodies are shuffled once and the bars never. Only a flood of retries is thinned out beforehand.
+    """
+    if flooded := find_hot_keys(payloads, RUN_KEY):
+        payloads = payloads.where(~flooded.is_hot()).union(final_attempts(payloads.where(flooded.is_hot())))
+    named = payloads.withColumn(FILE_NAME, snapshot_name(F.col("run_at"), settings.name_prefix))
+    final = last_per_key(named.repartitionByRange(FILE_NAME, "ticker"), [FILE_NAME, *RUN_KEY], ["request_id"])
+    return decode_payloads(final, settings.array_field).select(FILE_NAME, *RUN_KEY, "bars", "reason")
+
+
 def _snapshot_rows(answers: DataFrame, settings: AnalysisSettings) -> DataFrame:
-    named = answers.withColumn(FILE_NAME, snapshot_name(F.col("run_at"), settings.name_prefix))
-    # Ranges of whole payloads serve the windows and the files' order alike, so the bars are sorted
-    # once and never shuffled one by one.
-    ranges = named.repartitionByRange(FILE_NAME, "ticker")
     average = Average(settings.period, min_periods=settings.period if settings.compact else 1)
-    labelled = label_runs(ranges, average, mark_last=not settings.compact, run=FILE_NAME)
+    labelled = label_runs(answers, average, mark_last=not settings.compact, run=FILE_NAME)
     rows = labelled.sortWithinPartitions(FILE_NAME, "ticker", *PAYLOAD_ORDER)
     if settings.compact:
         return compact_alerts(rows.where(F.isnull("next_time")), settings.period, keep=[FILE_NAME])

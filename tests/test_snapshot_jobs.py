@@ -87,6 +87,14 @@ def test_the_compact_form_has_one_line_per_ticker(payloads, tmp_path):
     }
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_of_a_flood_of_retries_only_the_last_counts(spark, payloads, tmp_path):
+    retries = [(100 + attempt, NEWER, "C", body_of([attempt]), None) for attempt in range(60)]
+    run_analysis(payloads.union(frame(spark, retries, schemas.QUOTE_PAYLOADS)), AnalysisSettings(str(tmp_path)))
+    closes = column(read_history(spark, str(tmp_path)), "close", ["run_ts", "ticker", "datetime"])
+    assert closes == [10, 12, 11, 13, 14, 13, 14, 9, 59]
+
+
 def test_a_rerun_replaces_only_its_own_snapshot(spark, payloads, tmp_path):
     run_analysis(payloads, AnalysisSettings(str(tmp_path)))
     before = parts(tmp_path)
@@ -142,9 +150,17 @@ def test_the_exported_dashboard_is_plain_parquet_at_fixed_paths(payloads, tmp_pa
     assert [pq.read_table(tmp_path / table.name).num_rows for table in dashboard.TABLES] == [6, 1, 3, 8]
 
 
-def test_part_files_in_name_order_are_sorted_by_ticker_and_time(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize(
+    "options",
+    [
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false"},
+        {"spark.sql.adaptive.enabled": "false"},
+        {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.shuffle.partitions": "40"},
+    ],
+)
+def test_part_files_in_name_order_are_sorted_by_ticker_and_time(spark, medium_dir, tmp_path, options):
     answered = read_table(spark, medium_dir, "quote_payloads").where("error IS NULL")
-    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_options(spark, options):
         run_analysis(answered, AnalysisSettings(str(tmp_path)))
     assert any(len(files) > 1 for files in parts(tmp_path).values())
     for files in parts(tmp_path).values():
