@@ -158,7 +158,7 @@ def analyze_watchlists(spark: SparkSession, watchlists: str, bars: str, output:
 def load_history(
     spark: SparkSession, snapshots: str, output: str, prefix: str = SNAPSHOT_PREFIX, only_new: bool = False
 ) -> None:
-    """Load a folder of snapshots, or with --only-new the runs not loaded yet, into one history table."""
+    """Load a folder of snapshots, or with --only-new the new and changed ones, into one history table."""
     history.load_history(spark, snapshots, output, prefix, only_new)
 
 
@@ -171,7 +171,7 @@ def consolidate(
     period: int = PERIOD,
     only_new: bool = False,
 ) -> None:
-    """Merge a folder of overlapping snapshots, or with --only-new the latest ones, into one series per ticker."""
+    """Merge overlapping snapshots, or with --only-new the new and changed ones, into one series per ticker."""
     history.consolidate_history(spark, snapshots, output, prefix, period, only_new)
 
 

@@ -1,33 +1,54 @@
-"""Tables built from the folder of all CSV snapshots."""
+"""Tables built from the folder of all CSV snapshots.
+
+Each table notes which snapshots it has seen, so that an hourly call can take in just the changes.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossline import schemas
+from crossline.functions.times import time_literal
 from crossline.operators.runs import newest_versions
 from crossline.operators.signals import signals
 from crossline.settings import PERIOD, SNAPSHOT_PREFIX, require_text
-from crossline.sources.snapshots import read_history, snapshot_names
-from crossline.sources.table_set import Table, TableSet
-from crossline.sources.tables import read_runs, replace_runs, stored_run_stamps
+from crossline.sources.snapshots import read_history, replaced_versions, snapshot_names, time_in_name
+from crossline.sources.table_set import Draft, Table, TableSet
+from crossline.sources.tables import read_runs, replace_runs
 from crossline.sources.workspace import cached
 
 HISTORY = f"{schemas.SIGNALS}, run_ts TIMESTAMP_NTZ"
 CONSOLIDATED = Table("consolidated", HISTORY)
 
+_SEEN = Table("seen_snapshots", "name STRING, version STRING, is_current BOOLEAN")
+
+
+class _Snapshots(NamedTuple):
+    """Names of all snapshots, of those not taken in yet, and of the runs whose stored rows a rerun has voided."""
+
+    present: set[str]
+    unread: set[str]
+    voided: set[str]
+
 
 def load_history(
     spark: SparkSession, snapshots: str, output: str, prefix: str = SNAPSHOT_PREFIX, only_new: bool = False
 ) -> DataFrame:
     """Load every snapshot into the history table and return it; a reloaded run replaces itself.
 
-    With ``only_new``, the snapshots of runs that the table already has are not read.
+    A run whose snapshot was withdrawn by a rerun loses its rows. One whose snapshot has merely expired
+    keeps them. With ``only_new``, just the snapshots written since the last load are read.
     """
     require_text(snapshots=snapshots, output=output)
-    loaded = {f"{prefix}_{stamp}.csv" for stamp in stored_run_stamps(spark, output)} if only_new else ()
-    replace_runs(read_history(spark, snapshots, prefix, lambda name: name not in loaded), output, run_time="run_ts")
+    with TableSet(spark, f"{output}/_loads").update() as draft:
+        found = _take_stock(spark, snapshots, prefix, draft)
+        wanted = found.unread if only_new else found.present
+        lines = read_history(spark, snapshots, prefix, lambda name: name in wanted)
+        replace_runs(lines, output, run_time="run_ts", runs=map(time_in_name, found.voided))
     return read_runs(spark, output, HISTORY)
 
 
@@ -42,18 +63,34 @@ def consolidate_history(
     """Replace and return one continuous, relabelled series per ticker, of each bar's newest version.
 
     Where a snapshot repeats a bar, its last line counts. With ``only_new``, the stored series stands in
-    for all snapshots up to the newest that it was built from.
+    for the snapshots that it was built from. After a rerun the earlier ones are read again, since they
+    may hold a bar that the run no longer has.
     """
     require_text(snapshots=snapshots)
-    newest_name = max(snapshot_names(spark, snapshots, prefix), default="")
     with TableSet(spark, output).update() as draft:
-        covered = draft.notes.get("newest_snapshot", "") if only_new else ""
+        found = _take_stock(spark, snapshots, prefix, draft)
+        last_voided = max(found.voided, default="")
+        wanted = found.unread | {name for name in found.present if name < last_voided or not only_new}
         # A snapshot file is read by one task from start to end, so these ids follow its lines.
-        lines = read_history(spark, snapshots, prefix, lambda name: covered < name <= newest_name).withColumns(
+        lines = read_history(spark, snapshots, prefix, lambda name: name in wanted).withColumns(
             {"part": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
         )
-        if covered:
-            lines = lines.unionByName(draft.read(CONSOLIDATED), allowMissingColumns=True)
-        draft.notes["newest_snapshot"] = max(covered, newest_name)
+        if only_new:
+            is_void = F.col("run_ts").isin([time_literal(time_in_name(name)) for name in found.voided])
+            lines = lines.unionByName(draft.read(CONSOLIDATED).where(~is_void), allowMissingColumns=True)
         with cached(newest_versions(lines, ["run_ts", "part", "line"]).drop("part", "line")) as newest:
             return draft.replace(CONSOLIDATED, signals(newest, period))
+
+
+def _take_stock(spark: SparkSession, snapshots: str, prefix: str, draft: Draft) -> _Snapshots:
+    """Compare the folder with what was seen before, one entry per run or rerun, and note the news in ``draft``."""
+    earlier = replaced_versions(spark, snapshots, prefix)
+    present = set(snapshot_names(spark, snapshots, prefix))
+    # A current snapshot is known by the versions that it followed.
+    entries = {(name, " ".join(earlier.get(name, [])), True) for name in present}
+    entries |= {(name, mark, False) for name, marks in earlier.items() for mark in marks}
+    news = entries - set(map(tuple, draft.read(_SEEN).collect()))
+    if news:
+        draft.add(_SEEN, spark.createDataFrame(pa.table(list(zip(*news)), names=_SEEN.columns)).coalesce(1))
+    voided = {name for name, _, is_current in news if not is_current}
+    return _Snapshots(present, present & {name for name, _, _ in news}, voided)

@@ -10,6 +10,7 @@ snapshots too.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import datetime
 
@@ -94,6 +95,21 @@ def snapshot_names(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREF
     return [name for name in Folder(spark, folder).names() if _is_snapshot(name, prefix)]
 
 
+def replaced_versions(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> dict[str, list[str]]:
+    """For each snapshot that reruns have replaced or withdrawn, the unique marks of its earlier versions."""
+    versions = defaultdict(list)
+    for entry in Folder(spark, Folder(spark, folder).path(REPLACED)).names():
+        name, _, mark = entry.rpartition("-")
+        if _is_snapshot(name, prefix):
+            versions[name].append(mark)
+    return dict(versions)
+
+
+def time_in_name(name: str) -> datetime:
+    """:func:`snapshot_time` for a single name."""
+    return datetime.strptime(name[-_ENDING_LENGTH:], f"{RUN_STAMP_FORMAT}.csv")
+
+
 def read_snapshots(
     spark: SparkSession,
     folder: str,

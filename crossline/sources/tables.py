@@ -69,8 +69,3 @@ def replace_runs(
 def read_runs(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """All runs of a table that :func:`replace_runs` wrote."""
     return read_parquet(spark, location, f"{schema}, run STRING").drop("run")
-
-
-def stored_run_stamps(spark: SparkSession, location: str) -> list[str]:
-    """The times, as in file names, of the runs in a table that :func:`replace_runs` wrote."""
-    return [name.removeprefix("run=") for name in Folder(spark, location).names() if name.startswith("run=")]

@@ -143,6 +143,24 @@ def test_taking_in_only_new_runs_equals_starting_over(spark, payloads, tmp_path)
         assert_same_rows(own.collect(), expected.collect())
 
 
+def test_only_new_follows_late_repeated_and_withdrawn_runs(spark, tmp_path):
+    snapshots = str(tmp_path / "snapshots")
+
+    def after(run_at, closes):
+        """The closes of the history table and of the consolidated series."""
+        answer = frame(spark, [(1, run_at, "A", body_of(closes), None)], schemas.QUOTE_PAYLOADS)
+        run_analysis(answer, AnalysisSettings(snapshots))
+        history = load_history(spark, snapshots, str(tmp_path / "history"), only_new=True)
+        series = consolidate_history(spark, snapshots, str(tmp_path / "series"), only_new=True)
+        return column(history, "close", ["run_ts", "datetime"]), column(series, "close")
+
+    assert after(NEWER, [4, 5]) == ([4, 5], [4, 5])
+    assert after(OLDER, [1, 2, 3]) == ([1, 2, 3, 4, 5], [4, 5, 3])
+    assert after(NEWER, [6]) == ([1, 2, 3, 6], [6, 2, 3])
+    assert after(NEWER, []) == ([1, 2, 3], [1, 2, 3])
+    assert after(NEWER, [7]) == ([1, 2, 3, 7], [7, 2, 3])
+
+
 def test_the_exported_dashboard_is_plain_parquet_at_fixed_paths(payloads, tmp_path):
     for runs in (payloads.where("request_id = 1"), payloads):
         published = dashboard.refresh_dashboard(runs, str(tmp_path / "versions"), period=3)
