@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from crossline.llm import arrays
 from crossline.llm.alignment import GAP, MATCH, Alignment, smith_waterman
 from crossline.llm.corpus import document_texts, one_row_per_id, only_documents, store, without_documents
-from crossline.llm.words import plain_words
+from crossline.llm.words import Words, plain_words
 from crossline.operators.skew import lookup_join, salted_join
 
-_ITEMS = "item BIGINT, item_id BIGINT, words BINARY, seeds ARRAY<BIGINT>"
+_ITEMS = "item BIGINT, item_id BIGINT, words BINARY, seeds ARRAY<BIGINT>, excerpts ARRAY<BIGINT>"
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -50,7 +50,8 @@ class Matching:
 
     A copy scores as much as ``min_similarity`` of the item's words would, but at least as much as
     ``min_words`` words, or the whole of a shorter item. ``enough_words`` suffice for any item, so an
-    excerpt of a long one counts too.
+    excerpt of a long one counts too. Runs of that many words are therefore seeds as well, and join a
+    pair however many documents hold them.
     """
 
     seed_words: int = 3
@@ -62,6 +63,10 @@ class Matching:
     min_words: int = 8
     enough_words: int = 13
 
+    def __post_init__(self) -> None:
+        if not 0 < self.seed_words <= self.enough_words:
+            raise ValueError("seed_words must be from 1 to enough_words")
+
     def passing_score(self, item_words: int) -> float:
         """The lowest alignment score that makes a copy of an item of this length."""
         words = max(self.min_similarity * item_words, min(item_words, self.min_words))
@@ -82,7 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     texts = document_texts(docs)
     distinct = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     named = distinct.withColumn("item", F.xxhash64("text"))
-    items = store(named.mapInArrow(partial(_hash_items, matching.seed_words), _ITEMS), "items")
+    items = store(named.mapInArrow(partial(_hash_items, matching), _ITEMS), "items")
     pairs = store(_seeded_pairs(texts, _item_seeds(items, matching), matching), "seeded")
     wanted = (
         salted_join(pairs, items, ["item"], spread_by="doc_id")
@@ -100,26 +105,27 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *carried: str, matching
 
 
 def _item_seeds(items: DataFrame, matching: Matching) -> DataFrame:
-    """``seed, item, n_seeds``, without the seeds of templates."""
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
+    """``seed, item, is_excerpt`` and the item's ``n_seeds`` of that kind, without the seeds of templates."""
+    seeds = items.selectExpr("item", "false AS is_excerpt", "explode(seeds) AS seed")
+    seeds = seeds.union(items.selectExpr("item", "true", "explode(excerpts)"))
     sharing = seeds.groupBy("seed").agg(F.count("*").alias("items"))
-    of_item = Window.partitionBy("item")
+    of_item = Window.partitionBy("item", "is_excerpt")
     allowed = F.greatest(F.min("items").over(of_item), F.lit(matching.template_items))
     specific = salted_join(seeds, sharing, ["seed"], "item").withColumn("allowed", allowed).where("items <= allowed")
-    return store(specific.select("seed", "item", F.count("*").over(of_item).alias("n_seeds")), "seeds")
+    return store(specific.select("seed", "item", "is_excerpt", F.count("*").over(of_item).alias("n_seeds")), "seeds")
 
 
 def _seeded_pairs(texts: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
     """``doc_id, item`` for the pairs to align. Rarity is counted over all documents."""
-    scan = partial(_scan_for_seeds, _seed_filter(seeds), matching.seed_words)
+    scan = partial(_scan_for_seeds, _seed_filter(seeds), matching)
     hits = store(texts.mapInArrow(scan, "doc_id BIGINT, seed BIGINT"), "hits")
     rare_limit = max(matching.rare_documents, math.floor(matching.rare_share * texts.count()))
     rarity = hits.groupBy("seed").agg((F.count("*") <= rare_limit).alias("is_rare"))
     return (
         lookup_join(hits, store(seeds.join(rarity, "seed"), "rarity"), ["seed"], spread_by="doc_id")
         .groupBy("doc_id", "item")
-        .agg(F.bool_or("is_rare").alias("has_rare"), (F.count("*") / F.max("n_seeds")).alias("coverage"))
-        .where(F.col("has_rare") | (F.col("coverage") >= matching.common_coverage))
+        .agg(F.expr("bool_or(is_rare OR is_excerpt) AS is_telling"), F.expr("count(*) / max(n_seeds) AS coverage"))
+        .where(F.col("is_telling") | (F.col("coverage") >= matching.common_coverage))
         .select("doc_id", "item")
     )
 
@@ -137,29 +143,39 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(cells)
 
 
-def _hash_items(seed_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.batch_slices(batches):
         words = plain_words(batch["text"])
-        rows, _, hashes = words.ngrams(seed_words)
-        rows, seeds = _distinct_pairs(rows, hashes.view(np.int64))
         yield pa.record_batch(
             {
                 "item": batch["item"],
                 "item_id": batch["item_id"],
                 "words": arrays.binary_rows(words.hashes, words.offsets),
-                "seeds": pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), seeds),
+                "seeds": _ngram_sets(words, matching.seed_words),
+                "excerpts": _ngram_sets(words, matching.enough_words),
             }
         )
 
 
-def _scan_for_seeds(bitmap: Broadcast, seed_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ngram_sets(words: Words, size: int) -> pa.Array:
+    """Each text's distinct n-gram hashes, sorted."""
+    rows, _, hashes = words.ngrams(size)
+    rows, distinct = _distinct_pairs(rows, hashes.view(np.int64))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(words.offsets))), distinct)
+
+
+def _scan_for_seeds(
+    bitmap: Broadcast, matching: Matching, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     cells = bitmap.value
     for batch in arrays.batch_slices(batches):
-        rows, _, hashes = plain_words(batch["text"]).ngrams(seed_words)
-        hashes = hashes.view(np.int64)
-        passed = np.flatnonzero(cells.take((hashes >> 6) & (len(cells) - 1)) >> (hashes & 63) & 1)
-        rows, seeds = _distinct_pairs(rows[passed], hashes[passed])
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "seed": seeds})
+        words = plain_words(batch["text"])
+        for size in {matching.seed_words, matching.enough_words}:
+            rows, _, hashes = words.ngrams(size)
+            hashes = hashes.view(np.int64)
+            passed = np.flatnonzero(cells.take((hashes >> 6) & (len(cells) - 1)) >> (hashes & 63) & 1)
+            rows, seeds = _distinct_pairs(rows[passed], hashes[passed])
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "seed": seeds})
 
 
 def _distinct_pairs(rows: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -59,6 +59,15 @@ def test_a_widespread_leak_is_found_and_a_shared_template_is_no_leak(spark):
     assert dict(kept.collect()) == {doc_id: text for doc_id, text in texts.items() if doc_id % 3}
 
 
+def test_an_excerpt_of_a_long_item_is_found_however_many_documents_hold_it(spark):
+    random = Random(8)
+    item = prose(random, 400)
+    words = item.split()[100:]
+    texts = {doc_id: f"{prose(random, 24)} {' '.join(words[: 12 + doc_id % 2])}" for doc_id in range(100)}
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, (1, item)))
+    assert sorted(row.doc_id for row in leaks.collect()) == list(range(1, 100, 2))
+
+
 def test_odd_rows(spark):
     texts = odd_texts()
     ending = " ".join(texts[2**62].split()[-20:])
