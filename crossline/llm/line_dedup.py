@@ -26,6 +26,9 @@ _DIGEST = ["high", "low"]
 _UNITS = "high BIGINT, low BIGINT, rank DOUBLE, doc_id BIGINT, start BIGINT, end BIGINT"
 _NEWLINE = ord("\n")
 
+# Shorter lines, as in verse, are also hashed by the stretch, so that a copy wrapped otherwise is still found.
+_FULL_LINE_WORDS = 5
+
 # Marks that end a sentence if white space follows, and those of scripts that are written without it.
 _SPACED_STOPS = [ord(mark) for mark in ".!?"]
 _UNSPACED_STOPS = [ord(mark) for mark in "。！？"]
@@ -35,16 +38,16 @@ _UNSPACED_STOPS = [ord(mark) for mark in "。！？"]
 class Units:
     """What is hashed.
 
-    The units are lines, or with ``paragraphs`` the blocks between blank lines. Those with fewer than
-    ``min_words`` words repeat by chance and always stay. A passage is often pasted into the middle of
+    The units are lines, or with ``paragraphs`` the blocks between blank lines. All that have
+    ``min_words`` words count, by default all with a word. A passage is often pasted into the middle of
     a line, so from each sentence on, the fewest whole sentences with ``passage_words`` words form a
-    unit too. Where ``stretch_words`` words in a row still enclose no unit, as in unpunctuated text or
-    verse, half of them form one. A repeat of that length therefore never stays whole, unless it overlaps
-    its first occurrence. With ``passage_words=None`` there are only lines or paragraphs.
+    unit too. Where ``stretch_words`` words in a row enclose no unit but short lines, as in unpunctuated
+    text or verse, half of them form one. A repeat of that length therefore never stays whole, unless it
+    overlaps its first occurrence. With ``passage_words=None`` there are only lines or paragraphs.
     """
 
     paragraphs: bool = False
-    min_words: int = 5
+    min_words: int = 1
     passage_words: int | None = 15
     stretch_words: int = 50
 
@@ -114,12 +117,13 @@ def _unit_bounds(words: Words, units: Units) -> np.ndarray:
         texts = np.searchsorted(words.text_offsets, breaks, "right")
         breaks = breaks[1:][(np.diff(printed) == 0) & (np.diff(texts) == 0)]
     cuts = np.union1d(words.text_offsets, breaks + 1)
-    long_enough = np.diff(np.searchsorted(words.starts, cuts)) >= max(units.min_words, 1)
-    bounds = np.stack([cuts[:-1], cuts[1:]])[:, long_enough]
+    lines, counts = np.stack([cuts[:-1], cuts[1:]]), np.diff(np.searchsorted(words.starts, cuts))
+    counted = counts >= max(units.min_words, 1)
     if not units.passage_words:
-        return bounds
-    bounds = np.hstack([bounds, _passage_bounds(words, cuts, units.passage_words)])
-    return np.hstack([bounds, _stretch_bounds(words, bounds, units.stretch_words)])
+        return lines[:, counted]
+    passages = _passage_bounds(words, cuts, units.passage_words)
+    full = np.hstack([lines[:, counted & (counts >= _FULL_LINE_WORDS)], passages])
+    return np.hstack([lines[:, counted], passages, _stretch_bounds(words, full, units.stretch_words)])
 
 
 def _passage_bounds(words: Words, unit_cuts: np.ndarray, size: int) -> np.ndarray:

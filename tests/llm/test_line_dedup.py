@@ -21,13 +21,25 @@ def cleaned(docs, *settings, **named):
 
 def test_case_and_punctuation_are_ignored_and_offsets_are_those_of_the_original(spark):
     docs = documents(spark, {1: f"ok\n{LINE}\n{LINE}", 2: "é😀\n THE quick, brown fox  jumps!\r\nok"})
-    assert_same_rows(repeated_units(docs).collect(), [(1, 29, 54, 1, 3), (2, 3, 34, 1, 3)])
+    assert_same_rows(repeated_units(docs).collect(), [(1, 29, 54, 1, 3), (2, 3, 34, 1, 3), (2, 34, 36, 1, 0)])
     assert_same_rows(
         remove_repeated_units(docs).collect(),
-        [(1, 54, 25, [(29, 54)], f"ok\n{LINE}\n"), (2, 36, 31, [(3, 34)], "é😀\nok")],
+        [(1, 54, 25, [(29, 54)], f"ok\n{LINE}\n"), (2, 36, 33, [(3, 36)], "é😀\n")],
     )
 
 
+def test_short_lines_go_like_any_other_and_lines_without_words_stay(spark):
+    texts = {1: "Read more\n\n---\nHome", 2: "Own words\n\n---\nREAD MORE!\nhome\n", 3: "Home"}
+    assert cleaned(documents(spark, texts)) == {1: texts[1], 2: "Own words\n\n---\n", 3: ""}
+
+
+def test_a_copy_wrapped_into_short_lines_does_not_stay_whole(spark):
+    words = Random(4).sample(WORDS, 90)
+    texts = {1: " ".join(words), 2: "\n".join(" ".join(words[at : at + 3]) for at in range(0, 90, 3))}
+    result = cleaned(documents(spark, texts))
+    assert result[1] == texts[1] and len(result[2].split()) < 50
+
+
 def test_the_rank_decides_which_occurrence_stays(spark):
     docs = documents(spark, dict.fromkeys([1, 2, 3], LINE))
     assert cleaned(docs, rank=F.when(F.col("doc_id") > 1, 7)) == {1: "", 2: LINE, 3: ""}
@@ -36,7 +48,7 @@ def test_the_rank_decides_which_occurrence_stays(spark):
 def test_paragraphs_are_compared_whole_however_they_are_wrapped(spark):
     texts = {1: f"{LINE}\nover it\n\nend", 2: "The quick brown\nfox jumps over it\n \nend", 3: f"{LINE}\nunder it"}
     units = Units(paragraphs=True, passage_words=None)
-    assert cleaned(documents(spark, texts), units) == texts | {2: "end"}
+    assert cleaned(documents(spark, texts), units) == texts | {2: ""}
 
 
 def test_a_passage_in_the_middle_of_a_line_is_cut_out(spark):
@@ -84,7 +96,7 @@ def test_lines_match_a_single_pass_in_order_also_with_a_hot_line(spark, small_di
     for doc_id in sorted(texts):
         for line in re.findall(r"[^\n]*\n?", texts[doc_id]):
             words = tuple(re.findall(r"[^\W_]+", line.lower()))
-            expected[doc_id] += "" if len(words) >= 5 and words in seen else line
+            expected[doc_id] += "" if words and words in seen else line
             seen.add(words)
     assert cleaned(documents(spark, texts), Units(passage_words=None)) == expected
 
