@@ -21,6 +21,17 @@ class Alignment(NamedTuple):
     end: int
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no local alignment exceeds, found without filling the table.
+
+    It is that of the best run of the passage if each word that occurs anywhere in the item matched.
+    """
+    known = np.sort(item)
+    shared = known.searchsorted(passage, "right") > known.searchsorted(passage)
+    totals = np.concatenate([[0], np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum()])
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
     """The best local alignment; a score of 0 if the two share no word.
 

@@ -1,13 +1,12 @@
 """Finding verbatim and edited copies of benchmark items in training documents.
 
-Word n-grams that a document shares with an item are seeds. Rare seeds join the two, and the passages
+Word n-grams that a document shares with an item are seeds. Any seed joins the two, and the passages
 around the seeds are aligned with the item, which tolerates replaced, inserted and dropped words.
 Case, punctuation and spacing are ignored throughout.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.llm import arrays
-from crossline.llm.alignment import GAP, MATCH, Alignment, smith_waterman
+from crossline.llm.alignment import GAP, MATCH, Alignment, score_bound, smith_waterman
 from crossline.llm.corpus import document_texts, one_row_per_id, only_documents, store, without_documents
 from crossline.llm.words import Words, plain_words
 from crossline.operators.skew import lookup_join, salted_join
@@ -43,21 +42,17 @@ _MAX_FILTER_CELLS = 1 << 22
 class Matching:
     """When a document and an item are aligned, and when that counts as a copy.
 
-    A seed has ``seed_words`` words. It is rare if it occurs in at most ``rare_share`` of all documents,
-    or in ``rare_documents``. One rare seed joins a pair. A widely leaked item has none left, so sharing
-    ``common_coverage`` of an item's seeds does too. A seed of more than ``template_items`` items is
+    A seed has ``seed_words`` words. One shared seed joins a pair however many documents hold it, so a
+    document's verdict does not depend on the others. A seed of more than ``template_items`` items is
     their template, and is used only for items that have nothing more specific.
 
     A copy scores as much as ``min_similarity`` of the item's words would, but at least as much as
     ``min_words`` words, or the whole of a shorter item. ``enough_words`` suffice for any item, so an
-    excerpt of a long one counts too. Runs of that many words are therefore seeds as well, and join a
-    pair however many documents hold them.
+    excerpt of a long one counts too. Runs of that many words are therefore seeds as well: such a run
+    can be specific to an item even if all its shorter seeds belong to templates.
     """
 
     seed_words: int = 3
-    rare_share: float = 0.001
-    rare_documents: int = 20
-    common_coverage: float = 0.2
     template_items: int = 20
     min_similarity: float = 0.5
     min_words: int = 8
@@ -105,29 +100,22 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *carried: str, matching
 
 
 def _item_seeds(items: DataFrame, matching: Matching) -> DataFrame:
-    """``seed, item, is_excerpt`` and the item's ``n_seeds`` of that kind, without the seeds of templates."""
+    """``seed, item`` for the seeds of both lengths, without the seeds of templates."""
     seeds = items.selectExpr("item", "false AS is_excerpt", "explode(seeds) AS seed")
     seeds = seeds.union(items.selectExpr("item", "true", "explode(excerpts)"))
     sharing = seeds.groupBy("seed").agg(F.count("*").alias("items"))
     of_item = Window.partitionBy("item", "is_excerpt")
     allowed = F.greatest(F.min("items").over(of_item), F.lit(matching.template_items))
     specific = salted_join(seeds, sharing, ["seed"], "item").withColumn("allowed", allowed).where("items <= allowed")
-    return store(specific.select("seed", "item", "is_excerpt", F.count("*").over(of_item).alias("n_seeds")), "seeds")
+    return store(specific.select("seed", "item"), "seeds")
 
 
 def _seeded_pairs(texts: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
-    """``doc_id, item`` for the pairs to align. Rarity is counted over all documents."""
+    """``doc_id, item`` for the pairs to align: all that share a seed."""
     scan = partial(_scan_for_seeds, _seed_filter(seeds), matching)
     hits = store(texts.mapInArrow(scan, "doc_id BIGINT, seed BIGINT"), "hits")
-    rare_limit = max(matching.rare_documents, math.floor(matching.rare_share * texts.count()))
-    rarity = hits.groupBy("seed").agg((F.count("*") <= rare_limit).alias("is_rare"))
-    return (
-        lookup_join(hits, store(seeds.join(rarity, "seed"), "rarity"), ["seed"], spread_by="doc_id")
-        .groupBy("doc_id", "item")
-        .agg(F.expr("bool_or(is_rare OR is_excerpt) AS is_telling"), F.expr("count(*) / max(n_seeds) AS coverage"))
-        .where(F.col("is_telling") | (F.col("coverage") >= matching.common_coverage))
-        .select("doc_id", "item")
-    )
+    shared = lookup_join(hits, seeds, ["seed"], spread_by="doc_id")
+    return shared.select("doc_id", "item").distinct()
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -195,21 +183,28 @@ def _align(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
                 item_words = np.frombuffer(item["words"].as_buffer(), np.uint64)
                 seeds = item["seeds"].values.to_numpy()
                 seeded = seeds.take(np.searchsorted(seeds, ngrams[row]), mode="clip") == ngrams[row]
-                best = _best_alignment(item_words, words.hashes[own], np.flatnonzero(seeded))
-                if best.score >= matching.passing_score(len(item_words)):
+                passing = matching.passing_score(len(item_words))
+                best = _best_alignment(item_words, words.hashes[own], np.flatnonzero(seeded), passing)
+                if best.score >= passing:
                     span = words.starts[own][best.start] - origin, words.ends[own][best.end - 1] - origin
                     leak = doc_id, item["item_id"].as_py(), best.score, best.score / (MATCH * len(item_words))
                     leaks.append(dict(zip(_LEAK.names, leak + span)))
         yield pa.RecordBatch.from_pylist(leaks, _LEAK)
 
 
-def _best_alignment(item: np.ndarray, document: np.ndarray, seed_places: np.ndarray) -> Alignment:
-    """Align with each passage around seeds, wide enough for any alignment that passes through one."""
+def _best_alignment(item: np.ndarray, document: np.ndarray, seed_places: np.ndarray, passing: float) -> Alignment:
+    """Align with each passage around seeds, wide enough for any alignment that passes through one.
+
+    A passage is skipped only if no alignment in it can score ``passing``.
+    """
     reach = len(item) * (1 + MATCH // -GAP)
     best = Alignment(0, 0, 0)
     for cluster in np.split(seed_places, np.flatnonzero(np.diff(seed_places) > 2 * reach) + 1):
         first = max(cluster[0] - reach, 0)
-        score, start, end = smith_waterman(item, document[first : cluster[-1] + reach])
+        passage = document[first : cluster[-1] + reach]
+        if score_bound(item, passage) < passing:
+            continue
+        score, start, end = smith_waterman(item, passage)
         if score > best.score:
             best = Alignment(score, first + start, first + end)
     return best

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crossline.llm import queries
-from crossline.llm.alignment import smith_waterman
+from crossline.llm.alignment import score_bound, smith_waterman
 from crossline.llm.decontamination import decontaminate, find_leaks
 from tests.llm.brute_force import local_alignment_score
 from tests.llm.corpora import documents, edited, odd_table, odd_texts, prose, stored_texts
@@ -30,6 +30,12 @@ def test_the_alignment_equals_the_full_table(item, passage):
     assert score == local_alignment_score(item, passage) == local_alignment_score(item, passage[start:end])
 
 
+@settings(deadline=None, max_examples=300)
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(np.array(item), np.array(passage)) >= local_alignment_score(item, passage)
+
+
 def test_edited_copies_are_found_and_scattered_phrases_are_not(spark):
     random = Random(6)
     item, before, after = (prose(random, 40) for _ in range(3))
@@ -68,6 +74,17 @@ def test_an_excerpt_of_a_long_item_is_found_however_many_documents_hold_it(spark
     assert sorted(row.doc_id for row in leaks.collect()) == list(range(1, 100, 2))
 
 
+@pytest.mark.parametrize("copies", [20, 2000])
+def test_an_edited_excerpt_is_found_however_many_documents_hold_it(spark, copies):
+    random = Random(10)
+    item = prose(random, 59)
+    words = item.split()
+    excerpt = " ".join([*words[20:27], "other", *words[28:35]])
+    texts = {doc_id: f"own{doc_id // 2} {excerpt} end" for doc_id in range(copies)}
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, (1, item)))
+    assert_same_rows(leaks.select("doc_id", "score").collect(), [(doc_id, 27) for doc_id in texts])
+
+
 def test_odd_rows(spark):
     texts = odd_texts()
     ending = " ".join(texts[2**62].split()[-20:])
