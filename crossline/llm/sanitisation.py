@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossline.llm.corpus import one_row_per_id, store
+from crossline.llm.corpus import one_row_per_id, only_documents, store
 from crossline.llm.identifiers import find_identifiers
-from crossline.llm.text_columns import find_matches, replace_spans, with_slices
+from crossline.llm.text_columns import find_matches, replace_spans
 from crossline.operators.skew import lookup_join
 
 TERM_KIND = "term"
@@ -34,14 +34,13 @@ _STEM_MARK = "*"
 class Disclosure:
     """When a term gives an entity away.
 
-    They occur together if the term lies within ``context_chars`` of the entity, and that must hold in
+    They occur together if one document holds both, however far apart, and that must be so in
     ``min_documents`` documents to count. A term at or above ``threshold`` is generalised to its first
     ``stem_chars`` characters if that stem stays below the threshold, and removed otherwise.
     """
 
     threshold: float = 0.98
     min_documents: int = 2
-    context_chars: int = 200
     stem_chars: int = 3
 
 
@@ -90,50 +89,68 @@ def _risky_terms(masked: DataFrame, documents: int, disclosure: Disclosure) -> D
     Stems are judged like terms. A stem is taken to be only as frequent as its most frequent term,
     which can overstate what it discloses but never understates it.
     """
-    mentions = store(_mentions(masked, disclosure), "mentions")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    together = (
-        mentions.select("doc_id", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("doc_id").alias("with_both"))
-        .where(F.col("with_both") >= disclosure.min_documents)
-    )
     counted = masked.select(F.explode(_terms(F.col("masked"))).alias("term")).groupBy("term").count()
     frequencies = (
         counted.select(F.explode(F.array("term", _stem(F.col("term"), disclosure))).alias("term"), "count")
         .groupBy("term")
         .agg(F.max("count").alias("with_term"))
     )
-    # Among equally frequent entities, a term tells most about the one it meets most often.
-    strongest = (
-        lookup_join(store(together, "together"), store(entities, "entities"), ["entity"], "term")
-        .groupBy("term", "with_entity")
-        .agg(F.max("with_both").alias("with_both"))
-    )
-    information = F.log(F.lit(documents) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    discloses = F.try_divide(mutual_information, information) >= disclosure.threshold
+    together = _together(store(_mentions(masked, disclosure), "mentions"), frequencies, documents, disclosure)
+    discloses = _discloses(F.col("with_both"), documents, disclosure)
     hashes = F.xxhash64("term").alias("key"), F.xxhash64(_stem(F.col("term"), disclosure)).alias("stem")
-    risky = store(strongest.join(frequencies, "term").where(discloses).select(*hashes).distinct(), "disclosing")
+    risky = store(together.where(discloses).select(*hashes).distinct(), "disclosing")
     stems = risky.select(F.col("key").alias("stem"), F.lit(True).alias("is_risky"))
     judged = lookup_join(risky, stems, ["stem"], spread_by="key", how="left")
     return judged.select("key", F.col("is_risky").isNull().alias("has_safe_stem"))
 
 
+def _discloses(with_both: Column, documents: int, disclosure: Disclosure) -> Column:
+    """Whether a term in ``with_term`` documents gives away an entity in ``with_entity`` documents."""
+    information = F.log(F.lit(documents) / F.col("with_entity"))
+    mutual_information = information + F.log(with_both / F.col("with_term"))
+    return F.try_divide(mutual_information, information) >= disclosure.threshold
+
+
 def _mentions(masked: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """``doc_id, entity, terms``: each identifier with the whole terms near it, and their stems."""
-    whole_term = f"(?<!^|{_LETTER}){_LETTER}++(?!\\z)"
+    """``doc_id, entities, terms``: each document that has an identifier, with all its terms and their stems."""
+    with_stems = F.flatten(F.transform(_terms(F.col("masked")), lambda term: F.array(term, _stem(term, disclosure))))
+    described = F.struct(
+        F.array_distinct("identifiers.entity").alias("entities"), F.array_distinct(with_stems).alias("terms")
+    )
+    return masked.select("doc_id", F.inline(F.when(F.size("identifiers") > 0, F.array(described))))
+
 
-    def describe(between, found: Column) -> Column:
-        start = F.greatest(found["start"] - disclosure.context_chars, F.lit(0))
-        terms = _terms(between(start, found["end"] + disclosure.context_chars + 2), whole_term)
-        with_stems = F.flatten(F.transform(terms, lambda term: F.array(term, _stem(term, disclosure))))
-        return F.struct(found["entity"].alias("entity"), F.array_distinct(with_stems).alias("terms"))
+def _together(mentions: DataFrame, frequencies: DataFrame, documents: int, disclosure: Disclosure) -> DataFrame:
+    """``entity, term, with_entity, with_term, with_both``, all counted in whole documents.
 
-    # One more character on either side of a context shows whether a term at its edge is whole.
-    padded = F.concat(F.lit(" "), "masked", F.lit(" "))
-    described = with_slices(padded, lambda between: F.transform("identifiers", lambda found: describe(between, found)))
-    return masked.select("doc_id", F.inline(F.when(F.size("identifiers") > 0, described)))
+    A pair is not counted if the term is too frequent to disclose the entity even in all its documents.
+    """
+    holders = store(_holders(mentions, disclosure), "holders")
+    terms = only_documents(mentions, holders).select("doc_id", F.explode("terms").alias("term"))
+    needed = store(frequencies.join(terms.select("term").distinct(), "term"), "frequencies")
+    return (
+        lookup_join(lookup_join(terms, needed, ["term"], "doc_id"), holders, ["doc_id"], "term")
+        .where(_discloses(F.col("with_entity"), documents, disclosure))
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("with_both"))
+        .where(F.col("with_both") >= disclosure.min_documents)
+    )
+
+
+def _holders(mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """``doc_id, entity, with_entity`` for the entities that occur in enough documents.
+
+    Entities with the same documents, as in a copied directory, meet the same terms, so one stands for all.
+    """
+    held = mentions.select("doc_id", F.explode("entities").alias("entity"))
+    entities = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.sum(F.xxhash64("doc_id").cast("decimal(28)")).alias("digest"))
+        .where(F.col("with_entity") >= disclosure.min_documents)
+        .groupBy("with_entity", "digest")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup_join(held, store(entities.drop("digest"), "entities"), ["entity"], "doc_id")
 
 
 def _term_spans(disclosure: Disclosure) -> Column:
@@ -151,8 +168,8 @@ def _term_spans(disclosure: Disclosure) -> Column:
     return F.when(F.col("verdicts").isNotNull(), F.transform(matches, rewrite)).otherwise(F.array())
 
 
-def _terms(text: Column, pattern: str = _TERM) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
 def _stem(term: Column, disclosure: Disclosure) -> Column:

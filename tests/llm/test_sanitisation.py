@@ -53,9 +53,19 @@ def test_disclosing_terms_are_generalised_or_removed_also_where_the_entity_is_ab
     assert sanitised(documents(spark, texts), threshold=0.93) == texts | masked | generalised
 
 
-def test_only_whole_terms_within_the_context_count(spark):
-    texts = dict.fromkeys([1, 2], "far near a@b.c longer") | {3: "other"}
-    assert sanitised(documents(spark, texts), context_chars=5)[1] == "far [REMOVED] [EMAIL] longer"
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
+    body = "the market is open " * 50
+    texts = dict.fromkeys([1, 2], f"Quixley\n{body}\nq@example.org") | {3: body}
+    assert sanitised(documents(spark, texts)) == texts | dict.fromkeys([1, 2], f"[REMOVED]\n{body}\n[EMAIL]")
+
+
+def test_whole_terms_count_once_per_document_and_for_each_entity(spark):
+    texts = {1: "far a@b.c d@e.f", 2: "far near a@b.c d@e.f g@h.i", 3: "near nearly g@h.i nearly g@h.i", 4: "other"}
+    assert sanitised(documents(spark, texts)) == texts | {
+        1: "[REMOVED] [EMAIL] [EMAIL]",
+        2: "[REMOVED] [REMOVED] [EMAIL] [EMAIL] [EMAIL]",
+        3: "[REMOVED] nearly [EMAIL] nearly [EMAIL]",
+    }
 
 
 def test_odd_rows_and_overlapping_identifiers(spark):
