@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossline.operators.skew import top_per_key
 from crossline.settings import require_text
 from crossline.sources.quote_client import RATE_LIMITED, Provider
-from crossline.sources.quotes import ANSWERS, fetch_quotes
+from crossline.sources.quotes import ANSWERS, fetch_quotes, small_batches
 from crossline.sources.tables import read_runs, replace_runs
 from crossline.sources.workspace import stage
 
@@ -27,7 +27,8 @@ def collect_quotes(requests: DataFrame, provider: Provider, landing: str) -> Dat
     """
     require_text(landing=landing)
     # Stored first, so that no later step which has to be repeated asks the provider again.
-    answers = stage(fetch_quotes(requests, provider), "answers")
+    with small_batches(requests.sparkSession):
+        answers = stage(fetch_quotes(requests, provider), "answers")
     replace_runs(answers, landing)
     for run in refusal_report(answers).where("refusal_count > 0").orderBy("run_at").collect():
         log.warning("run %s was refused %d times and gave up %d tickers, among them %s", *run)

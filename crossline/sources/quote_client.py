@@ -26,6 +26,7 @@ import pyarrow as pa
 TOKEN_VARIABLE = "QUOTE_PROVIDER_TOKEN"
 UNKNOWN_SYMBOL = f"HTTP {HTTPStatus.NOT_FOUND.value}"
 RATE_LIMITED = f"HTTP {HTTPStatus.TOO_MANY_REQUESTS.value}"
+BATCH_BYTES = 1 << 20
 
 _MICROS = 1_000_000
 _OUTCOME = pa.schema(
@@ -198,13 +199,27 @@ class RecordedConnection(Connection):
 
 
 def answer_batches(provider: Provider, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``run_at, ticker`` into the same with ``attempts, refusals, answered_at, body, error``."""
+    """Turn batches of ``run_at, ticker`` into the same with ``attempts, refusals, answered_at, body, error``.
+
+    A batch has thousands of requests, so its answers are passed on whenever their bodies add up to about
+    :data:`BATCH_BYTES`.
+    """
     remote = HttpConnection(provider) if provider.is_remote else None
     connection_for = cache(lambda run_at: remote or RecordedConnection(provider, run_at))
     for batch in batches:
-        wanted = zip(batch["run_at"].cast(pa.int64()).to_pylist(), batch.drop_columns("run_at").to_pylist())
-        outcomes = pa.RecordBatch.from_pylist([connection_for(run_at).ask(one) for run_at, one in wanted], _OUTCOME)
-        yield outcomes.add_column(0, "run_at", batch["run_at"]).add_column(1, "ticker", batch["ticker"])
+        wanted = zip(batch["run_at"].cast(pa.int64()).to_pylist(), batch.drop_columns("run_at").to_struct_array())
+        outcomes, size = [], 0
+        for end, (run_at, one) in enumerate(wanted, 1):
+            outcomes.append(connection_for(run_at).ask(one.as_py()))
+            size += len(outcomes[-1]["body"] or "")
+            if size >= BATCH_BYTES or end == batch.num_rows:
+                yield _with_outcomes(batch[end - len(outcomes) : end], outcomes)
+                outcomes, size = [], 0
+
+
+def _with_outcomes(asked: pa.RecordBatch, outcomes: list[dict]) -> pa.RecordBatch:
+    answers = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+    return answers.add_column(0, "run_at", asked["run_at"]).add_column(1, "ticker", asked["ticker"])
 
 
 def _seconds_to_wait(retry_after: str | None) -> float | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +15,7 @@ from crossline import schemas
 from crossline.functions.times import time_literal
 from crossline.operators.skew import top_per_key
 from crossline.schemas import RUN_KEY
+from crossline.session import session_options
 from crossline.settings import SettingsError, require_positive, require_text
 from crossline.sources import quote_client
 from crossline.sources.quote_client import Provider
@@ -40,7 +42,7 @@ def fetch_quotes(requests: DataFrame, provider: Provider) -> DataFrame:
 
     The result has the columns of :data:`ANSWERS` and a ``request_id``, so it can be used as a
     payload table. A request that keeps failing gives a row with its ``error`` and affects no other.
-    Every evaluation asks again; write the result before using it twice.
+    Every evaluation asks again; write the result, within :func:`small_batches`, before using it twice.
     """
     require_text(location=provider.location, interval=provider.interval, range=provider.range)
     require_positive(
@@ -59,6 +61,11 @@ def fetch_quotes(requests: DataFrame, provider: Provider) -> DataFrame:
     return answers.withColumn("request_id", F.xxhash64(*RUN_KEY))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, send recorded bodies to Python a megabyte at a time instead of 10,000 at once."""
+    return session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(quote_client.BATCH_BYTES)})
+
+
 def _recorded_answers(spark: SparkSession, provider: Provider) -> DataFrame:
     """Per run and ticker, the recorded answers in order, as far as the attempts can reach.
 

@@ -15,7 +15,7 @@ from crossline.operators.watchlists import watched_tickers
 from crossline.settings import require_text
 from crossline.sources.files import Folder
 from crossline.sources.quote_client import Provider
-from crossline.sources.quotes import fetch_quotes
+from crossline.sources.quotes import fetch_quotes, small_batches
 from crossline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,8 @@ class QuotePoller:
             lists = read_parquet(self._spark, self._watchlists, schemas.WATCHLISTS)
             requests = watched_tickers(lists).withColumn("run_at", time_literal(run_at))
             draft = f"_{name}-{uuid4().hex[:8]}"
-            fetch_quotes(requests, self._provider).write.parquet(self._inbox.path(draft))
+            with small_batches(self._spark):
+                fetch_quotes(requests, self._provider).write.parquet(self._inbox.path(draft))
             self._inbox.publish(draft, name)
             log.info("delivered %s", self._inbox.path(name))
         return self._inbox.path(name)

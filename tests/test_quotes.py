@@ -5,22 +5,24 @@ from __future__ import annotations
 import io
 from dataclasses import replace
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
 
 from crossline.jobs.analysis import read_ticker_report
 from crossline.jobs.collect import collect_quotes, refusal_report
 from crossline.plans.ingest import rate_limit_recovery
 from crossline.settings import SettingsError
-from crossline.sources import quote_client
+from crossline.sources import quote_client, quotes
 from crossline.sources.quote_client import TOKEN_VARIABLE, HttpConnection, Provider
 from crossline.sources.quotes import fetch_quotes, requests_for
 from crossline.sources.tables import table_path
 from crossline.streaming import polling
 from crossline.streaming.runs import SnapshotRefresh
-from tests.support import assert_matches_sql, assert_same_rows, body_of, column, slot, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, body_of, column, slot, write_tables
 
 TOKEN = "made-up/token"
 REMOTE = Provider("https://quotes.example/api/", requests_per_second=4, connections=2)
@@ -111,6 +113,19 @@ def test_a_connection_keeps_to_its_share_of_the_rate_limit(network):
     assert seconds_of(network) == [0, 0.5, 1]
 
 
+def test_long_answers_are_passed_on_before_the_rest_are_requested(network):
+    bodies = {f"T{number}": f"{number:04}" * 50_000 for number in range(50)}
+    network.answers = [body.encode() for body in bodies.values()]
+    requests = arrow_table([(slot(0), ticker) for ticker in bodies], "run_at TIMESTAMP_NTZ, ticker STRING")
+    batches = quote_client.answer_batches(REMOTE, requests.to_batches())
+    first = next(batches)
+    assert len(network.requests) == first.num_rows <= 10
+
+    answers = pa.Table.from_batches([first, *batches]).to_pylist()
+    assert [(answer["ticker"], answer["body"]) for answer in answers] == list(bodies.items())
+    assert seconds_of(network) == [number / 2 for number in range(50)]
+
+
 def test_the_token_reaches_neither_errors_nor_bodies(network):
     def too_slow():
         network.sleep(REMOTE.timeout_seconds + 1)
@@ -190,6 +205,23 @@ def test_a_throttled_start_loses_no_ticker(spark, medium_dir):
     assert_matches_sql(landed, medium_dir, sql)
 
 
+def test_recorded_bodies_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def answer_measured(provider, batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            oversized.add(int(batch.nbytes > 2_000_000))
+            yield from quote_client.answer_batches(provider, [batch])
+
+    seen, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(quotes, "quote_client", SimpleNamespace(**vars(quote_client)))
+    monkeypatch.setattr(quotes.quote_client, "answer_batches", answer_measured)
+    payloads = [(number, slot(0), f"T{number}", f"{number:04}" * 50_000, None) for number in range(120)]
+    landed = rate_limit_recovery(spark, write_tables(tmp_path, quote_payloads=payloads))
+
+    assert_same_rows(landed.select("run_at", "ticker", "body", "error").collect(), [row[1:] for row in payloads])
+    assert (seen.value, oversized.value) == (120, 0)
+
+
 def test_the_polling_stream_feeds_the_refresh(spark, recorded, monkeypatch):
     monkeypatch.setattr(polling, "utc_now", lambda: slot(0))
     refresh = SnapshotRefresh(spark, f"{recorded}/inbox", f"{recorded}/snapshots")
