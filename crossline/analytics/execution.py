@@ -81,7 +81,7 @@ def intrabar_crosses(
 def _split_alike(bars: DataFrame, ticks: DataFrame) -> tuple[Series, Series]:
     hot = find_hot_keys(bars.select("ticker").union(ticks.select("ticker")), ["ticker"])
     trades = trade_series(ticks.select("ticker", *TRADE_ORDER, "price"), hot)
-    return Series.split(usable_bars(bars), ["ticker"], time_order(bars), hot), trades
+    return Series.split(usable_bars(bars), ["ticker"], time_order(bars), hot).in_small_tasks(hot.ordinary_rows), trades
 
 
 def _by_known_time(bars: Series, interval_minutes: int) -> Series:

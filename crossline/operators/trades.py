@@ -36,7 +36,8 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
 def trade_series(ticks: DataFrame, hot: HotKeys | None = None) -> Series:
     """Each trade once, as one series per ticker; hot tickers are looked for unless given."""
     hot = find_hot_keys(ticks, ["ticker"]) if hot is None else hot
-    return Series.split(ticks.where(is_trade()), ["ticker"], TRADE_ORDER, hot).without_copies()
+    series = Series.split(ticks.where(is_trade()), ["ticker"], TRADE_ORDER, hot)
+    return series.in_small_tasks(hot.ordinary_rows).without_copies()
 
 
 def resample_trades(trades: DataFrame, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossline.operators.backfill import statuses_at_runs
+from crossline.plans.catalog import named_queries
 from crossline.session import session_options
 from crossline.sources.tables import read_table
 from tests.support import assert_matches_sql, bar_rows, slot, stated_sql, write_tables
@@ -38,3 +39,10 @@ def test_a_wide_archive_is_backfilled_in_small_tasks(spark, wide_dir):
     statuses = statuses_at_runs(read_table(spark, wide_dir, "bars"), read_table(spark, wide_dir, "job_runs"))
     assert_matches_sql(statuses, wide_dir, stated_sql("status_backfill"))
     assert most_tickers_in_a_task(statuses) < 3 * TICKERS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["multi_interval_signals", "ohlcv_bars", "alert_first_trade"])
+def test_wide_tables_are_rolled_up_and_matched_in_small_tasks(spark, wide_dir, name):
+    result = named_queries()[name](spark, wide_dir)
+    assert_matches_sql(result, wide_dir, stated_sql(name))
+    assert most_tickers_in_a_task(result) < 3 * TICKERS_PER_TASK
