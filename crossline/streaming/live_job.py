stream_tick_signals: read and de-duplicate each delivery once

Symptom: Each micro-batch read its files up to three times, shuffled its trades twice to drop the same copies, and listed its tickers up to three times.
Evidence: On 4.0 million ticks the query read 20,455,384 rows and shuffled 321 MB through 77 exchanges; each delivery had a 49 MB de-duplication, and the later ones a second of 34 MB.
Fix: Cache the delivery as read instead of its de-duplicated copy, take the clock and the count of rows behind it in one pass, drop copies only when a bar closes or a trade is set aside, and list the tickers once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 962 s, shuffle 3.35 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 14.80 -> 11.05 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4588 -> 4509 s, shuffle 21.19 -> 13.46 GB, spill 5.38 -> 3.40 GB, read 91.62 -> 61.57 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1031 -> 1001 s, shuffle 3.18 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 10.91 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -102,17 +102,19 @@ class ClockedJob(TableJob):
     """
 
     def update(self, batch: DataFrame, draft: Draft) -> None:
-        behind = batch.where(F.col("received_at") < time_literal(draft.notes.get("clock"))).count()
+        received, before = F.col("received_at"), time_literal(draft.notes.get("clock"))
+        behind, now = batch.agg(F.count_if(received < before), _clock_at(F.max(received), draft)).first()
         draft.notes["behind_clock"] = draft.notes.get("behind_clock", 0) + behind
         if behind:
             log.warning("%d rows were received before %s and are delivered only now", behind, draft.notes["clock"])
-        self._move_clock(batch, draft, batch.agg(F.max("received_at")))
+        self._move_clock(batch, draft, now)
 
     def finish(self) -> None:
         with self.tables.update() as draft:
             draft.keep_settings(**self._settings)
             nothing = no_rows(self.spark, self.input_schema)
-            self._move_clock(nothing, draft, self.all_final_at(draft))
+            now = self.all_final_at(draft).toDF("time").select(_clock_at(F.col("time"), draft)).first()[0]
+            self._move_clock(nothing, draft, now)
 
     @abstractmethod
     def advance(self, batch: DataFrame, draft: Draft, before: Column, now: Column) -> None:
@@ -122,8 +124,12 @@ class ClockedJob(TableJob):
     def all_final_at(self, draft: Draft) -> DataFrame:
         """One row with the clock time at which everything still open becomes final."""
 
-    def _move_clock(self, batch: DataFrame, draft: Draft, target: DataFrame) -> None:
+    def _move_clock(self, batch: DataFrame, draft: Draft, now: str | None) -> None:
         before = time_literal(draft.notes.get("clock"))
-        now = target.toDF("time").select(F.greatest("time", before).cast("string")).first()[0]
         draft.notes["clock"] = now
         self.advance(batch, draft, before, time_literal(now))
+
+
+def _clock_at(time: Column, draft: Draft) -> Column:
+    """The clock, as text, once it has reached ``time``; it never goes back."""
+    return F.greatest(time, time_literal(draft.notes.get("clock"))).cast("string")

@@ -12,7 +12,7 @@ from crossline.functions.crossing import Average
 from crossline.functions.times import epoch_micros, microsecond, minutes, period_start, time_literal
 from crossline.operators.series import Series
 from crossline.operators.skew import broadcast_if_small
-from crossline.operators.trades import TRADE_ORDER, bar_deadline, distinct_trades, resample_trades
+from crossline.operators.trades import TRADE_ORDER, bar_deadline, distinct_trades, is_trade, resample_trades
 from crossline.schemas import BAR_KEY, PRICE_COLUMNS
 from crossline.settings import GRACE_MINUTES, INTERVAL_MINUTES, PERIOD
 from crossline.sources.table_set import Draft, Table
@@ -147,7 +147,7 @@ class ClosedBarSignals(ClockedJob):
 
     Each bar is appended once, when the clock has passed that deadline. Trades received after it are
     set aside. The state is a tail of closes per ticker, and the trades of the open bars, which are
-    only added to until a deadline passes.
+    only added to until a deadline passes. Their copies are dropped once, when the bar closes.
     """
 
     input_schema = schemas.TICKS
@@ -179,28 +179,34 @@ class ClosedBarSignals(ClockedJob):
         self._interval = interval_minutes
         self._grace = grace_minutes
 
+    def update(self, batch: DataFrame, draft: Draft) -> None:
+        # Every action on a micro-batch would read its files again, with all their columns.
+        with cached(batch):
+            super().update(batch, draft)
+
     def advance(self, batch: DataFrame, draft: Draft, before: Column, now: Column) -> None:
         deadline = F.col("deadline")
-        arrived = distinct_trades(batch).withColumn("deadline", bar_deadline(self._interval, self._grace))
+        arrived = batch.where(is_trade()).withColumn("deadline", bar_deadline(self._interval, self._grace))
         is_late = F.col("received_at") > deadline
-        with cached(arrived):
-            late = arrived.where(is_late)
-            draft.add(self.LATE_TRADES, late.join(draft.read_days_of(self.LATE_TRADES, late), "seq", "left_anti"))
-            on_time = arrived.where(~is_late & F.coalesce(deadline >= before, F.lit(True)))
-            trades = on_time.unionByName(draft.read(self._OPEN_TRADES))
-            due = trades.where(deadline < now)
-            if due.isEmpty():
-                draft.add(self._OPEN_TRADES, on_time)
-            else:
-                draft.replace(self._OPEN_TRADES, trades.where(deadline >= now))
-                self._close_bars(due, draft)
+        late = arrived.where(is_late)
+        set_aside = draft.read_days_of(self.LATE_TRADES, late)
+        draft.add(self.LATE_TRADES, distinct_trades(late).join(set_aside, "seq", "left_anti"))
+        on_time = arrived.where(~is_late & F.coalesce(deadline >= before, F.lit(True)))
+        trades = on_time.unionByName(draft.read(self._OPEN_TRADES))
+        due = trades.where(deadline < now)
+        if due.isEmpty():
+            draft.add(self._OPEN_TRADES, on_time)
+        else:
+            draft.replace(self._OPEN_TRADES, trades.where(deadline >= now))
+            self._close_bars(due, draft)
 
     def _close_bars(self, trades: DataFrame, draft: Draft) -> None:
         closed = resample_trades(distinct_trades(trades), self._interval)
-        # However busy a ticker is, it closes one bar per interval that the micro-batch covers.
-        series = Series.bounded(self._TAILS.followed_by(closed, draft, trades), ["ticker"], ["datetime"])
-        with self._TAILS.label(series, self._average, draft) as labelled:
-            draft.add(self.SIGNALS, labelled)
+        with cached(trades.select("ticker").distinct()) as tickers:
+            # However busy a ticker is, it closes one bar per interval that the micro-batch covers.
+            series = Series.bounded(self._TAILS.followed_by(closed, draft, tickers), ["ticker"], ["datetime"])
+            with self._TAILS.label(series, self._average, draft) as labelled:
+                draft.add(self.SIGNALS, labelled)
 
     def all_final_at(self, draft: Draft) -> DataFrame:
         return draft.read(self._OPEN_TRADES).agg(F.max("deadline") + microsecond())

@@ -197,6 +197,38 @@ def test_a_bar_is_appended_once_the_clock_has_passed_its_deadline(spark, tmp_pat
     assert column(job.result(), "trade_count") == [2, 1]
 
 
+def test_a_delivery_of_trades_is_read_once(spark, tmp_path):
+    job = ClosedBarSignals(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+    counter = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    for number, at in enumerate((0, 60, 120)):
+        ticks = ticks_of(spark, (at, "A", at, at), (at + 1, "B", at, at + 45))
+        job.handle(ticks.mapInArrow(count, ticks.schema), number)
+    assert counter.value == 6
+    assert column(job.result(), "close") == [0, 60, 120]
+
+
+def test_copies_count_once_and_unusable_ticks_only_move_the_clock(spark, tmp_path):
+    job = ClosedBarSignals(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+    deliver(job, ticks_of(spark))
+    deliver(job, ticks_of(spark, *[(1, "A", 5, 5), (2, None, 6, 6), (3, "", -60, 6)] * 2))
+    deliver(job, ticks_of(spark, *[(2, None, 6, 6), (3, "", -60, 6), (4, "A", 7, 7)] * 2))
+    assert job.result().isEmpty()
+
+    # These broken ticks are made up for the test.
+    broken = [(5, "A", None, 1.0), (6, "A", minute(8), None), (7, "A", minute(8), float("nan"))]
+    deliver(job, frame(spark, [(*tick, 1, minute(41)) for tick in broken], schemas.TICKS))
+    assert_same_rows(
+        job.result().collect(), [("A", slot(0), 4.0, 2, 4.0, "HOLD"), (None, slot(0), 2.0, 1, 2.0, "HOLD")]
+    )
+    assert column(job.tables.read(job.LATE_TRADES), "seq", ["seq"]) == [3]
+
+
 def test_late_trades_and_delays_agree_and_a_redelivery_changes_no_table(spark, tmp_path):
     inbox, weeks = str(tmp_path / "inbox"), 3 * 7 * 24 * 60
     jobs = [kind(spark, inbox, str(tmp_path / kind.__name__)) for kind in (ClosedBarSignals, FeedDelays, LiveBars)]
