@@ -16,7 +16,7 @@ from crossline.functions.times import time_literal
 from crossline.operators.runs import newest_versions
 from crossline.operators.signals import signals
 from crossline.settings import PERIOD, SNAPSHOT_PREFIX, require_text
-from crossline.sources.snapshots import read_history, replaced_versions, snapshot_names, time_in_name
+from crossline.sources.snapshots import read_history, replaced_versions, snapshot_names, snapshot_stamp, time_in_name
 from crossline.sources.table_set import Draft, Table, TableSet
 from crossline.sources.tables import read_runs, replace_runs
 from crossline.sources.workspace import cached
@@ -48,7 +48,7 @@ def load_history(
         found = _take_stock(spark, snapshots, prefix, draft)
         wanted = found.unread if only_new else found.present
         lines = read_history(spark, snapshots, prefix, lambda name: name in wanted)
-        replace_runs(lines, output, run_time="run_ts", runs=map(time_in_name, found.voided))
+        replace_runs(lines, output, runs=map(time_in_name, found.voided), file_stamp=snapshot_stamp(prefix))
     return read_runs(spark, output, HISTORY)
 
 

@@ -26,7 +26,8 @@ from crossline.sources.files import Folder
 FILE_NAME = "file_name"
 REPLACED = "_replaced"
 
-_ENDING_LENGTH = len("YYYY-MM-DD_HH-MM-SS.csv")
+_STAMP_LENGTH = len("YYYY-MM-DD_HH-MM-SS")
+_ENDING_LENGTH = _STAMP_LENGTH + len(".csv")
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -54,6 +55,11 @@ def snapshot_time(name: Column) -> Column:
     return F.to_timestamp_ntz(F.right(name, F.lit(_ENDING_LENGTH)), F.lit("yyyy-MM-dd_HH-mm-ss'.csv'"))
 
 
+def snapshot_stamp(prefix: str = SNAPSHOT_PREFIX) -> Column:
+    """On rows read from snapshots, the time in their snapshot's name as it is written there."""
+    return F.left(_after_prefix(prefix), F.lit(_STAMP_LENGTH))
+
+
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write one CSV table with a header and empty nulls, replacing what was there."""
     _csv_writer(rows).csv(location)
@@ -121,8 +127,7 @@ def read_snapshots(
     entries = Folder(spark, folder)
     locations = [entries.path(name) for name in snapshot_names(spark, folder, prefix) if wanted(name)]
     rows = read_csv(spark, locations, schema)
-    after_prefix = F.substring_index("_metadata.file_path", f"{prefix}_", -1)
-    file_name = F.concat(F.lit(f"{prefix}_"), F.left(after_prefix, F.lit(_ENDING_LENGTH)))
+    file_name = F.concat(F.lit(f"{prefix}_"), F.left(_after_prefix(prefix), F.lit(_ENDING_LENGTH)))
     return rows.select(file_name.alias(FILE_NAME), *rows.columns)
 
 
@@ -134,6 +139,10 @@ def read_history(
     return rows.withColumn("run_ts", snapshot_time(F.col(FILE_NAME))).drop(FILE_NAME)
 
 
+def _after_prefix(prefix: str) -> Column:
+    return F.substring_index("_metadata.file_path", f"{prefix}_", -1)
+
+
 def _is_snapshot(name: str, prefix: str) -> bool:
     pattern = f"{prefix}_{RUN_STAMP_FORMAT}.csv"
     try:

@@ -213,6 +213,41 @@ def test_history_reads_single_files_too_and_ignores_other_names(spark, tmp_path)
     )
 
 
+def write_lines(path, *lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in [",".join(schemas.SIGNAL_COLUMNS), *lines]))
+
+
+def test_history_is_written_without_a_shuffle(spark, payloads, tmp_path):
+    snapshots, context = str(tmp_path / "snapshots"), spark.sparkContext
+    run_analysis(payloads, AnalysisSettings(snapshots))
+    context.setJobGroup("history", "load the history table")
+    try:
+        history = load_history(spark, snapshots, str(tmp_path / "history"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("history")} == {1}
+    assert len(history.inputFiles()) == sum(map(len, parts(tmp_path / "snapshots").values()))
+
+
+def test_history_keeps_odd_lines_in_the_partition_of_their_run(spark, tmp_path):
+    snapshots, history = tmp_path / "analise_all snapshots", tmp_path / "history"
+    # These odd lines are made up for the test.
+    repeated, blank = "A,2025-11-27 13:00:00,,,,2,5,2,HOLD", ",,,,,,,,"
+    write_lines(snapshots / OLDER_NAME / "a.csv", repeated, blank)
+    write_lines(snapshots / OLDER_NAME / "b.csv", repeated)
+    write_lines(snapshots / NEWER_NAME, repeated)
+    write_lines(snapshots / "analise_2025-11-27_16-30-00.csv")
+    bar = ("A", slot(0), None, None, None, 2.0, 5, 2.0, "HOLD")
+    older, newer = datetime(2025, 11, 27, 14, 30), datetime(2025, 11, 27, 15, 30)
+    for _ in range(2):
+        loaded = load_history(spark, str(snapshots), str(history))
+        assert_same_rows(loaded.collect(), [(*bar, older), (*bar, older), ("", *[None] * 8, older), (*bar, newer)])
+    assert {path.name for path in history.glob("run=*")} == {"run=2025-11-27_14-30-00", "run=2025-11-27_15-30-00"}
+
+
 def test_history_keeps_overlaps_and_consolidation_relabels_them(spark, payloads, tmp_path):
     snapshots = str(tmp_path / "snapshots")
     run_analysis(payloads, AnalysisSettings(snapshots, period=3))
